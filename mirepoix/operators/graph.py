@@ -6,8 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import broadcast_if_small, hash_bucket
-from mirepoix.scratch import materialize
+from mirepoix.operators.skew import broadcast_if_small, hash_bucket, lookup_table
+from mirepoix.scratch import materialize, materialize_measuring
 
 # PageRank spreads the edges of a node over tasks in runs of about this many.
 EDGES_PER_TASK = 200_000
@@ -20,7 +20,8 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     Every step doubles the distance covered, so a chain of length n takes about log n steps.
     """
     paths = materialize(pointers.select("node", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended")))
-    while not paths.where(~F.col("ended")).isEmpty():
+    unfinished = True
+    while unfinished:
         onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
         advanced = paths.where(~F.col("ended")).join(onward, "target", "left").select(
             "node",
@@ -28,7 +29,8 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
-        paths = materialize(paths.where("ended").unionByName(advanced).hint("rebalance"))
+        paths = paths.where("ended").unionByName(advanced).hint("rebalance", "node")
+        paths, unfinished = materialize_measuring(paths, F.count_if(~F.col("ended")))
     return paths.drop("ended")
 
 
@@ -44,18 +46,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where(first != second).select(F.greatest(first, second), F.least(first, second)).toDF("high", "low").distinct()
     )
     while True:
-        lowest = edges.groupBy("high").agg(F.min(low).alias("least")).toDF("low", "least")
-        large = materialize(
-            edges.join(materialize(lowest), "low", "left").select(
-                high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
-            )
-        )
-        stars = materialize(
-            large.groupBy("high").agg(
-                F.min(low).alias("least"), (F.bool_or("moved") | (F.min(low) != F.max(low))).alias("changed")
-            )
+        lowest = lookup_table(edges.groupBy("high").agg(F.min(low)).toDF("low", "least"))
+        large = edges.join(lowest, "low", "left").select(
+            high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
         )
-        if stars.where("changed").isEmpty():
+        changed = (F.bool_or("moved") | (F.min(low) != F.max(low))).alias("changed")
+        stars = large.groupBy("high").agg(F.min(low).alias("least"), changed)
+        stars, changes = materialize_measuring(stars, F.count_if("changed"))
+        if not changes:
             break
         moved = large.join(stars, "high").where(low != least).select(low, least)
         edges = materialize(stars.select(high, least).union(moved).toDF("high", "low").distinct())

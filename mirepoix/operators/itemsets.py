@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.operators.cooccurrence import count_keys
-from mirepoix.operators.skew import broadcast_if_small
+from mirepoix.operators.skew import broadcast_if_small, lookup_table
 from mirepoix.scratch import materialize
 from mirepoix.session import task_count
 
@@ -30,10 +30,10 @@ def frequent_sets(keys: DataFrame, min_recipes: int, max_size: int) -> DataFrame
     A recipe is reduced to its frequent keys, of which there are at most (rows of ``keys``) / ``min_recipes``, and
     recipes that are then equal are counted as one weighted basket.
     """
-    singles = materialize(count_keys(keys).where(F.col("recipe_count") >= min_recipes))
+    singles = lookup_table(count_keys(keys).where(F.col("recipe_count") >= min_recipes))
     levels = [singles.select(F.array("ingredient").alias("items"), "recipe_count")]
     held = materialize(
-        keys.join(broadcast_if_small(singles), "ingredient", "left_semi")
+        keys.join(singles, "ingredient", "left_semi")
         .groupBy("recipe_id")
         .agg(F.sort_array(F.collect_list("ingredient")).alias("basket"))
         .groupBy("basket")
@@ -50,11 +50,10 @@ def frequent_sets(keys: DataFrame, min_recipes: int, max_size: int) -> DataFrame
         )
         if size > 1:
             counts = held.groupBy(*items).agg(F.sum("recipes").alias("recipe_count"))
-            frequent = materialize(counts.where(F.col("recipe_count") >= min_recipes))
+            frequent = lookup_table(counts.where(F.col("recipe_count") >= min_recipes))
             levels.append(frequent.select(F.array(*items).alias("items"), "recipe_count"))
-        if 1 < size < max_size:
-            held = held.join(broadcast_if_small(frequent), items, "left_semi")
-    return reduce(DataFrame.unionByName, levels)
+            held = held.join(frequent, items, "left_semi")
+    return materialize(reduce(DataFrame.unionByName, levels))
 
 
 def association_rules(sets: DataFrame, recipes: int, min_confidence: float) -> DataFrame:

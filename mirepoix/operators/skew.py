@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from mirepoix.scratch import materialize
+from mirepoix.scratch import materialize_measuring
 
 BROADCAST_BYTES = 32 << 20
 
@@ -20,30 +20,42 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return F.coalesce(F.sum(sum(_field_bytes(field) for field in table.schema)), F.lit(0))
+
+
+def _broadcast_within_limit(table: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored or materialised table and mark it for broadcast if it is under ``BROADCAST_BYTES``.
 
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys.
     """
-    size = table.agg(F.sum(sum(_field_bytes(field) for field in table.schema))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return _broadcast_within_limit(table, table.agg(_total_bytes(table)).first()[0])
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare computed rows as the lookup side of a join whose other side may have hot keys.
+    """Materialise the lookup side of a join, measure it and mark it for broadcast if it is small.
 
-    Adaptive execution cannot split a join that sits directly on an aggregate, so the rows are materialised even
-    if they turn out too large to broadcast.
+    Adaptive execution cannot split the hot keys of a join that sits directly on an aggregate, so this also prepares
+    rows that turn out too large to broadcast.
     """
-    return broadcast_if_small(materialize(rows))
+    return measured_lookup_table(rows)[0]
+
+
+def measured_lookup_table(rows: DataFrame, *aggregates: Column) -> tuple:
+    """A :func:`lookup_table`, followed by the values of some aggregates over it."""
+    table, size, *values = materialize_measuring(rows, _total_bytes(rows), *aggregates)
+    return _broadcast_within_limit(table, size), *values
 
 
 def oversized_groups(rows: DataFrame, group: str, limit: int) -> DataFrame | None:
     """The groups with over ``limit`` rows and the number of ``slices`` that each needs, or None if all fit."""
-    large = rows.groupBy(group).count().where(F.col("count") > limit)
-    if large.count() == 0:
-        return None
-    return lookup_table(large.select(group, F.ceil(F.col("count") / limit).cast("int").alias("slices")))
+    sized = rows.groupBy(group).agg(F.ceil(F.count("*") / limit).cast("int").alias("slices"))
+    large, count = measured_lookup_table(sized.where(F.col("slices") > 1), F.count("*"))
+    return large if count else None
 
 
 def hash_bucket(value: Column | str, buckets: Column | int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import KeyRule, plain_key
 from mirepoix.operators import cooccurrence, graph, itemsets
+from mirepoix.operators.communities import find_communities
 from mirepoix.operators.recipes import keyed_only, recipe_keys
 from mirepoix.operators.skew import lookup_table
 from mirepoix.operators.suggestions import suggest_ingredients
@@ -109,3 +110,9 @@ def ingredient_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each ingredient is in the weighted co-occurrence graph, after twenty PageRank iterations."""
     ranks = graph.pagerank(_pairs(spark, data_dir).toDF("source", "target", "weight"))
     return ranks.select("node", "degree", "strength", "score").toDF("ingredient", "partner_count", "strength", "score")
+
+
+def ingredient_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of ingredients that are used together, each named after its smallest key."""
+    communities = find_communities(_pairs(spark, data_dir).toDF("source", "target", "weight"))
+    return communities.withColumnRenamed("node", "ingredient")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -26,5 +26,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    scratch_root(spark)
+    saved = rows.checkpoint()._jdf
+    # A checkpoint inherits the size estimate of its plan, in which joins multiply. In a loop, that number soon has
+    # millions of digits and planning grinds to a halt, so the saved rows are wrapped anew, without an estimate.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(saved.logicalPlan().rdd(), saved.schema(), False), spark)
+
+
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialised ``rows``, followed by the values of some aggregates that are taken in the same pass."""
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, *[aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)])
+    saved = materialize(observed)
+    # An Observation object would wait for a listener event, which a busy cluster may drop.
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return saved, *(values.get(number) for number in range(len(aggregates)))

@@ -10,6 +10,7 @@ the rest carries too little mass for a match. Common terms therefore bring nothi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -17,25 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mirepoix.operators.skew import broadcast_if_small, hash_bucket
-from mirepoix.scratch import materialize
+from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.session import task_count
 
-# Either side of a block holds about this many vector entries at most.
-BLOCK_ENTRIES = 500_000
+# Either side of a block holds about this many vector entries at most; more where rows go to many blocks.
+CELL_ENTRIES = 500_000
+HOME_ENTRIES = 4_000_000
 # Cells with fewer rows are packed into blocks of about this many, to spread the fixed cost of a block.
 PACK_ROWS = 512
 
 
-def _roles() -> list[Column | str]:
-    return [
-        "row",
-        F.col("probe_id").isNotNull().alias("is_probe"),
-        F.col("match_id").isNotNull().alias("is_member"),
-        F.size("weights").alias("entries"),
-    ]
-
-
 def two_sided(probes: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of a search in which one table of vectors looks for matches in another."""
 
@@ -58,99 +50,107 @@ def leading_count(overlap: Column) -> Column:
     return F.aggregate(F.reverse("weights"), start, step)["leading"]
 
 
-def visits(rows: DataFrame, cells: Column) -> DataFrame:
+def _visits(rows: DataFrame, cells: Column) -> DataFrame:
     """One thin row for each of the ``cells`` that a row goes to."""
-    return rows.select(*_roles(), F.explode(cells).alias("cell"))
+    return rows.select(
+        "row",
+        F.col("probe_id").isNotNull().alias("is_probe"),
+        F.col("match_id").isNotNull().alias("is_member"),
+        F.size("weights").alias("entries"),
+        cells.alias("cells"),
+    ).select("row", "is_probe", "is_member", "entries", F.explode("cells").alias("cell"))
 
 
-def term_visits(rows: DataFrame) -> DataFrame:
-    """A cell per term, visited by the rows that have it among their ``leading`` ones. Best for short vectors."""
-    return visits(rows, F.slice("terms", 1, F.col("leading")))
+def _attach_vectors(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Only keys are routed. A vector is attached last, once per ``block``, with the ids of its roles there."""
+    merged = routes.repartition("row").groupBy("row", "block")
+    merged = merged.agg(F.bool_or("is_probe").alias("is_probe"), F.bool_or("is_member").alias("is_member"))
+    roles = {
+        "probe_id": F.when(F.col("is_probe"), F.col("probe_id")),
+        "match_id": F.when(F.col("is_member"), F.col("match_id")),
+    }
+    return rows.join(merged, "row").withColumns(roles).drop("is_probe", "is_member")
 
 
-def home_visits(rows: DataFrame, homes: int) -> DataFrame:
-    """Each member stays in one of ``homes`` cells; a probe visits those that hold one of its leading terms.
+def leading_terms() -> Column:
+    return F.slice("terms", 1, F.col("leading"))
 
-    This copies no member, so it suits long vectors and few probes. The directory from term to homes holds bit masks
-    of 64 homes each.
-    """
-    leading = term_visits(rows).withColumnRenamed("cell", "term")
-    home = hash_bucket("row", homes)
-    directory = (
-        leading.where("is_member")
-        .groupBy("term", F.shiftright(home, 6).alias("page"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), home % 64)).alias("mask"))
-    )
-    calls = (
-        leading.where("is_probe")
-        .join(broadcast_if_small(materialize(directory)), "term")
-        .groupBy("row", "entries", "page")
-        .agg(F.bit_or("mask").alias("mask"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(min(homes, 64) - 1))))
-        .where(F.getbit("mask", F.col("bit")) == 1)
-        .select("row", "entries", (F.col("page") * 64 + F.col("bit")).alias("cell"))
-        .withColumns({"is_probe": F.lit(True), "is_member": F.lit(False)})
-    )
-    stays = visits(rows, F.array(home)).where("is_member").withColumn("is_probe", F.lit(False))
-    return materialize(stays.unionByName(calls))
 
+def by_cell(rows: DataFrame, cells: Column) -> DataFrame:
+    """Blocks in which each probe meets every member that it shares one of its ``cells`` with.
 
-def _cut_cells(cell_visits: DataFrame) -> DataFrame:
-    """Turn visits into ``row``, ``block`` and roles. A large cell becomes a grid of member parts by probe lanes."""
+    A large cell is cut into a grid of member parts by probe lanes. Small cells are packed together.
+    """
 
     def pieces(role: str) -> Column:
-        return F.ceil(F.sum(F.when(F.col(role), F.col("entries"))) / BLOCK_ENTRIES)
-
-    cells = materialize(
-        cell_visits.groupBy("cell")
-        .agg(F.count("*").alias("rows"), pieces("is_member").alias("parts"), pieces("is_probe").alias("lanes"))
-        .where((F.col("rows") > 1) & (F.col("parts") > 0) & (F.col("lanes") > 0))
+        return F.ceil(F.sum(F.when(F.col(role), F.col("entries"))) / CELL_ENTRIES)
+
+    visits = _visits(rows, cells)
+    count, parts, lanes, tile = F.col("count"), F.col("parts"), F.col("lanes"), F.col("tile")
+    is_small = (count < PACK_ROWS) & (parts * lanes == 1)
+    sizes, small_rows = measured_lookup_table(
+        visits.groupBy("cell")
+        .agg(F.count("*").alias("count"), pieces("is_member").alias("parts"), pieces("is_probe").alias("lanes"))
+        .where((count > 1) & (parts > 0) & (lanes > 0)),
+        F.sum(F.when(is_small, count)),
     )
-    parts, lanes, tile = F.col("parts"), F.col("lanes"), F.col("tile")
-    is_small = (F.col("rows") < PACK_ROWS) & (parts * lanes == 1)
-    packs = (cells.where(is_small).agg(F.sum("rows")).first()[0] or 0) // PACK_ROWS + 1
-
-    place = F.struct("row", "cell")
-    part, lane = hash_bucket(place, parts), hash_bucket(place, lanes)
+    packs = (small_rows or 0) // PACK_ROWS + 1
+    part, lane = hash_bucket("row", parts), hash_bucket("row", lanes)
     tiles = F.array_union(
         F.when(F.col("is_member"), F.sequence(part * lanes, (part + 1) * lanes - 1)).otherwise(F.array()),
         F.when(F.col("is_probe"), F.sequence(lane, parts * lanes - 1, lanes)).otherwise(F.array()),
     )
-    return (
-        cell_visits.join(broadcast_if_small(cells), "cell")
+    routes = (
+        visits.join(sizes, "cell")
         .withColumn("tile", F.explode(tiles))
         .select(
             "row",
-            F.when(is_small, hash_bucket("cell", packs)).otherwise(F.xxhash64("cell", tile)).alias("block"),
+            F.when(is_small, hash_bucket("cell", packs)).otherwise(F.hash("cell", tile)).alias("block"),
             (F.col("is_probe") & (tile % lanes == lane)).alias("is_probe"),
             (F.col("is_member") & (F.floor(tile / lanes) == part)).alias("is_member"),
         )
     )
+    return _attach_vectors(rows, routes)
 
 
-def apply_to_blocks(
-    rows: DataFrame, cell_visits: DataFrame, reduce_block: Callable[[pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    """Run ``reduce_block`` on blocks in which every probe meets every member that it shares a cell with.
+def by_home(rows: DataFrame, entries: int) -> DataFrame:
+    """Blocks for a self-join of long vectors, which are too costly to copy for each of their leading terms.
 
-    Only keys are routed; a vector is attached last, once per block. Within a block, a row's ``probe_id`` or
-    ``match_id`` is null if it does not have that role there.
+    Every row has one home. Two homes form a block, to which each sends its rows that share a leading term with some
+    row of the other. The directory from term to homes holds bit masks of 64 homes each.
     """
-    routes = (
-        _cut_cells(cell_visits)
-        .repartition("row")
-        .groupBy("row", "block")
-        .agg(F.bool_or("is_probe").alias("is_probe"), F.bool_or("is_member").alias("is_member"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    homes = max(math.isqrt(2 * cores), math.ceil(entries / HOME_ENTRIES))
+    home, other, as_probe = hash_bucket("row", homes), F.col("page") * 64 + F.col("bit"), F.col("as_probe")
+    visits = _visits(rows, leading_terms())
+    directory = visits.groupBy("cell", F.shiftright(home, 6).alias("page")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), home % 64)).alias("mask")
     )
-    roles = {
-        "probe_id": F.when(F.col("is_probe"), F.col("probe_id")),
-        "match_id": F.when(F.col("is_member"), F.col("match_id")),
-    }
-    return (
-        rows.join(routes, "row")
-        .withColumns(roles)
-        .drop("row", "is_probe", "is_member")
-        .repartition(task_count(rows.sparkSession), "block")
-        .groupBy("block")
-        .applyInArrow(reduce_block, schema.toNullable())
+    routes = (
+        visits.join(lookup_table(directory), "cell")
+        .groupBy("row", "is_member", "page")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(min(homes, 64) - 1))))
+        .withColumn("as_probe", F.explode(F.lit([True, False])))
+        .where((F.getbit("mask", F.col("bit")) == 1) & (as_probe | F.col("is_member")))
+        .withColumn("tile", F.when(as_probe, home.cast("bigint") * homes + other).otherwise(other.cast("bigint") * homes + home))
+        .select("row", (F.col("tile") % 2**31).cast("int").alias("block"), as_probe.alias("is_probe"), (~as_probe).alias("is_member"))
     )
+    return _attach_vectors(rows, routes)
+
+
+def by_corpus_part(rows: DataFrame, entries: int) -> DataFrame:
+    """Blocks for a search with few probes: the corpus is cut into parts, and the probes are copied to each.
+
+    Like a broadcast, this is for probes of a measured, bounded size only. No member is copied.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = cores * max(1, math.ceil(entries / (CELL_ENTRIES * cores)))
+    own_part = F.when(F.col("probe_id").isNull(), F.array(hash_bucket("row", parts)))
+    return rows.withColumn("block", F.explode(own_part.otherwise(F.sequence(F.lit(0), F.lit(parts - 1)))))
+
+
+def reduce_blocks(placed: DataFrame, reduce_block: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    """Run ``reduce_block`` on the rows of each block."""
+    spread = placed.drop("row").repartitionById(task_count(placed.sparkSession), "block")
+    return spread.groupBy("block").applyInArrow(reduce_block, schema.toNullable())

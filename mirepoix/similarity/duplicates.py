@@ -30,9 +30,13 @@ def weigh_uploads(valid: DataFrame, model: IdfModel) -> DataFrame:
     return materialize(model.weigh(count_terms(texts)))
 
 
-def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES) -> DataFrame:
-    """The ``k`` stored recipes most similar to each valid upload, by TF-IDF cosine, then title, then id."""
-    return index.search(weigh_uploads(valid, index.model), k).withColumnsRenamed(UPLOAD_NAMES).select(*MATCH_COLUMNS)
+def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES, floor: float = 0.0) -> DataFrame:
+    """The ``k`` stored recipes most similar to each valid upload, by TF-IDF cosine, then title, then id.
+
+    Matches below ``floor`` are left out, and the higher it is, the fewer recipes are looked at.
+    """
+    matches = index.search(weigh_uploads(valid, index.model), k, floor)
+    return matches.withColumnsRenamed(UPLOAD_NAMES).select(*MATCH_COLUMNS)
 
 
 def explain_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES) -> DataFrame:

@@ -35,6 +35,7 @@ class SearchIndex:
     @classmethod
     def from_counts(cls, counts: DataFrame, documents: DataFrame) -> SearchIndex:
         """Index term counts. ``documents`` has the ``id`` and ``tie`` of every document, with terms or without."""
+        counts = materialize(counts)
         model = IdfModel.fit(counts, documents.count())
         postings = model.weigh(counts)
         return cls(model, postings, documents.join(masses(postings), "id", "left"))
@@ -53,11 +54,11 @@ class SearchIndex:
         """The vectors of weighted query terms. Unseen terms count in the mass only."""
         return pack(entries.where(F.col("df") > 0), masses(entries))
 
-    def search(self, entries: DataFrame, k: int) -> DataFrame:
+    def search(self, entries: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
         """The ``k`` best matches of each weighted query. Only the posting lists of the queries' terms are used."""
         asked = lookup_table(entries.select("term", "df").distinct())
         corpus = pack(self.postings.drop("df").join(asked, "term"), self.documents)
-        return best_matches(self.query_vectors(entries), corpus, k)
+        return best_matches(self.query_vectors(entries), corpus, k, floor)
 
     def score(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
         """The similarity of given, distinct ``pairs`` of a query's ``probe_id`` and a document's ``match_id``."""

@@ -14,9 +14,14 @@ _SLAB_SCORES = 1 << 20
 _SCATTER_COST = 200
 
 
+def roles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a block's probes and of its members."""
+    return np.flatnonzero(block["probe_id"].is_valid()), np.flatnonzero(block["match_id"].is_valid())
+
+
 def slabs(probes: int, members: int) -> Iterator[slice]:
     """Runs of probes whose scores against all members fit the memory budget."""
-    step = max(1, _SLAB_SCORES // members)
+    step = max(1, _SLAB_SCORES // max(1, members))
     return (slice(start, min(start + step, probes)) for start in range(0, probes, step))
 
 

@@ -8,6 +8,7 @@ per row. Identical vectors are thinned beforehand to the few that can win a tie.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.operators.ranking import top_k
-from mirepoix.scratch import materialize
+from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.similarity import blocks, kernel
 from mirepoix.similarity.vectors import COSINE, Measure, unpack
 
 # Up to this many probe entries, probes travel to the corpus. Beyond it, both sides are routed by term.
 TRAVELLING_ENTRIES = 500_000
-# The first pass of a large search finds the matches above this score, and a floor for each other probe.
-_FIRST_PASS_FLOOR = 0.8
+# Vectors with more leading terms than this, on average, are not copied for each of them.
+MAX_MEAN_LEADING = 32
+# The first pass of a large search is sure to find the matches from this score up.
+_STRONG_MATCH = 0.8
 # Filters let through scores this far below a floor, as they may reach it at the reported precision.
 _SLACK = 1e-4
 
+Slab = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""The rows of some probes and members of a block, and the matrix of their scores."""
 
-def _scored_slabs(block: pa.Table, measure: Measure) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+
+def _scored_slabs(block: pa.Table, measure: Measure) -> Iterator[Slab]:
     """Yield the probes that may reach their floor, the members, and their scores; -1 where they share no term."""
-    probes, members = (np.flatnonzero(block[role].is_valid()) for role in ("probe_id", "match_id"))
+    probes, members = kernel.roles(block)
     if not len(probes) or not len(members):
         return
     mass, floors = block["mass"].to_numpy(), block["floor"].to_numpy()
@@ -65,24 +71,44 @@ def _wide_scores(rows: DataFrame, measure: Measure) -> DataFrame:
     )
 
 
+def _best_first() -> list[Column | str]:
+    return [F.desc("similarity"), "tie", "match_id"]
+
+
+def rank_matches(matches: DataFrame, k: int) -> DataFrame:
+    """The top ``k`` per probe, from the best of each block. A pair may have met in several blocks."""
+    once = matches.repartition("probe_id").groupBy("probe_id", "match_id", "tie")
+    once = once.agg(F.max("similarity").alias("similarity"))
+    return top_k(once, "probe_id", _best_first(), k, "match_rank")
+
+
+def best_in_blocks(placed: DataFrame, k: int, scored_slabs: Callable[[pa.Table], Iterator[Slab]]) -> DataFrame:
+    """For each probe of each block, the ``k`` best members that reach its ``floor``."""
+    order = [("tie", "ascending"), ("id" if "id" in placed.columns else "match_id", "ascending")]
+
+    def reduce_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by(order)
+        floors = block["floor"].to_numpy()
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for probes, members, scores in scored_slabs(block):
+            row, column, value = kernel.top_columns(scores, k, floors[probes])
+            found.append((probes[row], members[column], value))
+        probe, match, similarity = (np.concatenate(part) for part in zip(*found))
+        matched = {name: block[name].take(match) for name in ("match_id", "tie")}
+        return pa.table({"probe_id": block["probe_id"].take(probe), **matched, "similarity": similarity})
+
+    schema = placed.select("probe_id", "match_id", "tie", F.lit(0.0).alias("similarity")).schema
+    return blocks.reduce_blocks(placed, reduce_block, schema)
+
+
+@dataclass(frozen=True)
 class _Search:
-    """One pass over rows that each have a ``floor`` to reach and a number of ``leading`` terms."""
-
-    # Vectors with more leading terms than this, on average, are too costly to copy to a cell per term.
-    MAX_MEAN_LEADING = 32
-
-    def __init__(self, rows: DataFrame, measure: Measure, by_term: bool | None = None) -> None:
-        member_entries = F.when(F.col("match_id").isNotNull(), F.size("weights"))
-        self.has_wide, entries, mean_leading = rows.agg(F.max("wide"), F.sum(member_entries), F.avg("leading")).first()
-        self.rows, self.measure = rows, measure
-        self.narrow = rows.where(~F.col("wide"))
-        if by_term is None:
-            by_term = (mean_leading or 0) <= self.MAX_MEAN_LEADING
-        if by_term:
-            self.visits = blocks.term_visits(self.narrow)
-        else:
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            self.visits = blocks.home_visits(self.narrow, cores + int(1.1 * (entries or 0) / blocks.BLOCK_ENTRIES))
+    """The ``rows`` of a search, and those that are not wide ``placed`` in blocks."""
+
+    rows: DataFrame
+    placed: DataFrame
+    has_wide: bool
+    measure: Measure = COSINE
 
     def best(
         self,
@@ -96,35 +122,25 @@ class _Search:
         given a block in tie order and the rows of its probes and members.
         """
         measure = self.measure
-        order = [("tie", "ascending"), ("id" if "id" in self.rows.columns else "match_id", "ascending")]
 
-        def reduce_block(block: pa.Table) -> pa.Table:
-            block = block.sort_by(order)
-            floors = block["floor"].to_numpy()
-            found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        def allowed_slabs(block: pa.Table) -> Iterator[Slab]:
             for probes, members, scores in _scored_slabs(block, measure):
                 if barred:
                     scores[barred(block, probes, members)] = -1
-                row, column, value = kernel.top_columns(scores, k, floors[probes])
-                found.append((probes[row], members[column], value))
-            probe, match, similarity = (np.concatenate(part) for part in zip(*found))
-            matched = block.select(["match_id", "tie"]).take(match)
-            return matched.append_column("probe_id", block["probe_id"].take(probe)).append_column(
-                "similarity", pa.array(similarity)
-            )
-
-        schema = self.rows.select("probe_id", "match_id", "tie").schema.add("similarity", "double")
-        matches = blocks.apply_to_blocks(self.narrow, self.visits, reduce_block, schema)
-        matches = matches.groupBy("probe_id", "match_id", "tie").agg(F.max("similarity").alias("similarity"))
+                yield probes, members, scores
+
+        matches = best_in_blocks(self.placed, k, allowed_slabs)
         if self.has_wide:
-            matches = matches.unionByName(keep_allowed(_wide_scores(self.rows, measure)).drop("probe_tie"))
-        return top_k(matches, "probe_id", [F.desc("similarity"), "tie", "match_id"], k, "match_rank")
+            wide = top_k(keep_allowed(_wide_scores(self.rows, measure)), "probe_id", _best_first(), k, "match_rank")
+            matches = matches.unionByName(wide.select(matches.columns))
+        return rank_matches(matches, k)
 
     def links(self) -> DataFrame:
         """Pairs of ``probe_id`` and ``match_id`` that connect the same records as all pairs above the floor."""
         measure = self.measure
 
         def reduce_block(block: pa.Table) -> pa.Table:
+            block = block.sort_by("id")
             floors, roots = block["floor"].to_numpy(), np.arange(len(block))
             for probes, members, scores in _scored_slabs(block, measure):
                 roots = kernel.merge_linked(roots, probes, members, scores >= floors[probes, None])
@@ -132,29 +148,40 @@ class _Search:
             return pa.table({"probe_id": block["id"].take(linked), "match_id": block["id"].take(roots[linked])})
 
         pair = ["probe_id", "match_id"]
-        links = blocks.apply_to_blocks(self.narrow, self.visits, reduce_block, self.rows.select(pair).schema)
+        links = blocks.reduce_blocks(self.placed, reduce_block, self.rows.select(pair).schema)
         return links.unionByName(_wide_scores(self.rows, measure).select(pair)) if self.has_wide else links
 
 
-def _with_floor(vectors: DataFrame, floor: Column | float, measure: Measure) -> DataFrame:
+def _with_floor(vectors: DataFrame, floor: Column | float, measure: Measure = COSINE) -> DataFrame:
+    """Add the ``floor`` that a match must reach and the number of ``leading`` terms that follows from it."""
     floor = F.lit(floor).cast("double")
     leading = F.when(floor > _SLACK, blocks.leading_count(measure.overlap(floor - _SLACK))).otherwise(F.size("weights"))
     return vectors.withColumns({"floor": floor, "leading": leading})
 
 
-def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
-    """The ids that are among the first ``copies`` of their vector, by tie and id."""
-    content = ("terms", "weights", F.round("mass", 9), F.when(F.col("wide"), F.col("id")))
-    fingerprint = F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content)).alias("fingerprint")
-    firsts = top_k(vectors.select("id", "tie", fingerprint), "fingerprint", ["tie", "id"], copies, "copy_no")
-    return firsts.select("id").distinct()
+def _retire_surplus_copies(rows: DataFrame, copies: int) -> DataFrame:
+    """Of the members with one and the same vector, only the first ``copies`` by tie and id stay members."""
+    content = ("terms", "weights", F.round("mass", 9))
+    fingerprint = F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content))
+    marked = rows.withColumns({"fingerprint": fingerprint, "place": F.struct("tie", "match_id")})
+    members = marked.where(F.col("match_id").isNotNull() & ~F.col("wide")).select("fingerprint", "place")
+    surplus = top_k(members, "fingerprint", ["place"], copies + 1, "copy_no").where(F.col("copy_no") > copies)
+    cutoffs = lookup_table(surplus.select("fingerprint", F.col("place").alias("cutoff")))
+    stays = F.col("cutoff").isNull() | (F.col("place") < F.col("cutoff"))
+    retired = marked.join(cutoffs, "fingerprint", "left").withColumn("match_id", F.when(stays, F.col("match_id")))
+    return retired.select(rows.columns)
 
 
-def _self_search(vectors: DataFrame, floor: float, measure: Measure, copies: int) -> _Search:
-    vectors = materialize(_with_floor(vectors, floor, measure))
-    members = _first_copies(vectors, copies).withColumn("match_id", F.col("id"))
-    rows = vectors.join(members, "id", "left").withColumns({"row": F.col("id"), "probe_id": F.col("id")})
-    return _Search(materialize(rows), measure)
+def _self_search(vectors: DataFrame, floor: float, measure: Measure, copies: int | None) -> _Search:
+    rows = _with_floor(vectors, floor, measure).withColumns(dict.fromkeys(("row", "probe_id", "match_id"), F.col("id")))
+    rows, has_wide, entries, leading = materialize_measuring(
+        rows, F.max("wide"), F.sum(F.size("weights")), F.avg(F.when(~F.col("wide"), F.col("leading")))
+    )
+    rows = _retire_surplus_copies(rows, copies) if copies else rows
+    narrow = rows.where(~F.col("wide"))
+    if (leading or 0) > MAX_MEAN_LEADING:
+        return _Search(rows, blocks.by_home(narrow, entries), has_wide, measure)
+    return _Search(rows, blocks.by_cell(narrow, blocks.leading_terms()), has_wide, measure)
 
 
 def _other_than_self(pairs: DataFrame) -> DataFrame:
@@ -180,10 +207,8 @@ def best_matches_except(vectors: DataFrame, excluded: DataFrame, k: int) -> Data
     def keep_allowed(pairs: DataFrame) -> DataFrame:
         return _other_than_self(pairs).join(excluded, ["probe_id", "match_id"], "left_anti")
 
-    exclusions = excluded.groupBy("probe_id").agg(F.collect_list("match_id").alias("excluded"))
-    rows = _with_floor(vectors, 0.0, COSINE).withColumns({name: F.col("id") for name in ("row", "probe_id", "match_id")})
-    search = _Search(materialize(rows.join(exclusions, "probe_id", "left")), COSINE, by_term=False)
-    return search.best(k, keep_allowed, barred)
+    exclusions = excluded.groupBy(F.col("probe_id").alias("id")).agg(F.collect_list("match_id").alias("excluded"))
+    return _self_search(vectors.join(exclusions, "id", "left"), 0.0, COSINE, copies=None).best(k, keep_allowed, barred)
 
 
 def best_earlier_match(vectors: DataFrame, floor: float) -> DataFrame:
@@ -198,26 +223,33 @@ def similarity_links(vectors: DataFrame, floor: float) -> DataFrame:
     return _self_search(vectors, floor, COSINE, copies=1).links()
 
 
-def best_matches(probes: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    """For each probe, the ``k`` corpus vectors with the highest cosine among those that share a term with it.
+def best_matches(probes: DataFrame, corpus: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
+    """For each probe, the ``k`` corpus vectors with the highest cosine that share a term with it and reach ``floor``.
 
-    Few probes, by their measured size, are sent to where the corpus lies. For many, a first pass looks among the
-    vectors with the same rarest terms. Its ``k``-th score is a floor for the probe, by which the second pass prunes.
+    Few probes, by their measured size, are sent to where the corpus lies. Many meet it by their leading terms: a
+    first pass finds the strong matches, and each probe's ``k``-th score so far is the floor for the second.
     """
-
-    def search(asking: DataFrame, corpus_floor: float, by_term: bool) -> DataFrame:
-        rows = blocks.two_sided(asking, _with_floor(corpus, corpus_floor, COSINE))
-        return _Search(rows, COSINE, by_term).best(k)
-
-    probes, corpus = materialize(probes), materialize(corpus)
-    if (probes.agg(F.sum(F.size("weights"))).first()[0] or 0) <= TRAVELLING_ENTRIES:
-        return search(_with_floor(probes, 0.0, COSINE), 0.0, by_term=False)
-
-    corpus = materialize(corpus.join(_first_copies(corpus, k), "id"))
-    first = materialize(search(_with_floor(probes, _FIRST_PASS_FLOOR, COSINE), _FIRST_PASS_FLOOR, by_term=True))
-    reached = first.where(F.col("match_rank") == k).select(F.col("probe_id").alias("id"), "similarity")
-    floor = F.coalesce("similarity", F.lit(0.0))
-    unsettled = probes.join(reached, "id", "left").where(floor < _FIRST_PASS_FLOOR)
-    unsettled = materialize(_with_floor(unsettled, floor, COSINE).drop("similarity"))
-    settled = first.join(unsettled.select(F.col("id").alias("probe_id")), "probe_id", "left_anti")
-    return settled.unionByName(search(unsettled, 0.0, by_term=True))
+    entries = F.size("weights")
+    rows, has_wide, all_entries, probe_entries = materialize_measuring(
+        blocks.two_sided(probes, corpus).withColumn("floor", F.lit(floor)),
+        F.max("wide"),
+        F.sum(entries),
+        F.sum(F.when(F.col("probe_id").isNotNull(), entries)),
+    )
+    if (probe_entries or 0) <= TRAVELLING_ENTRIES:
+        return _Search(rows, blocks.by_corpus_part(rows.where(~F.col("wide")), all_entries or 0), has_wide).best(k)
+
+    def search(pruned: DataFrame) -> DataFrame:
+        pruned = materialize(pruned.dropna("all", subset=["probe_id", "match_id"]))
+        return _Search(pruned, blocks.by_cell(pruned.where(~F.col("wide")), blocks.leading_terms()), has_wide).best(k)
+
+    rows = _retire_surplus_copies(rows, k)
+    if floor > 0:
+        return search(_with_floor(rows, floor))
+    first = materialize(search(_with_floor(rows, _STRONG_MATCH).withColumn("floor", F.lit(0.0))))
+    reached = first.where(F.col("match_rank") == k).select("probe_id", "similarity")
+    own_floor = F.coalesce("similarity", F.lit(0.0))
+    asking = rows.dropna(subset="probe_id").join(reached, "probe_id", "left").where(own_floor < _STRONG_MATCH)
+    members = _with_floor(rows.dropna(subset="match_id"), 0.0)
+    second = search(_with_floor(asking, own_floor).drop("similarity").unionByName(members))
+    return first.join(reached.where(own_floor >= _STRONG_MATCH), "probe_id", "left_semi").unionByName(second)

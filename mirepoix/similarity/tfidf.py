@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from mirepoix.functions.text import tokens
 from mirepoix.operators.skew import lookup_table
-from mirepoix.scratch import materialize
 
 
 def count_terms(texts: DataFrame, terms: Column | None = None) -> DataFrame:
-    """``term_count`` per ``id`` and ``term``, materialised. An id's ``text`` may come in any number of rows.
+    """``term_count`` per ``id`` and ``term``. An id's ``text`` may come in any number of rows.
 
     ``terms`` lists the terms of a row, by default the tokens of its text.
     """
     listed = texts.select("id", (tokens(F.col("text")) if terms is None else terms).alias("terms"))
     occurrences = listed.select("id", F.explode("terms").alias("term"))
-    return materialize(occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count")))
+    return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
@@ -58,14 +57,15 @@ class IdfModel:
 
 
 def vector_totals(entries: DataFrame) -> DataFrame:
-    """The ``token_count`` of each id and the ``norm`` of its weights."""
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    return entries.groupBy("id").agg(F.sum("term_count").alias("token_count"), norm.alias("norm"))
+    """The ``token_count`` of each id, its ``size`` in distinct terms and the ``norm`` of its weights."""
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
+    return entries.groupBy("id").agg(F.sum("term_count").alias("token_count"), F.count("*").alias("size"), norm)
 
 
-def scale_weights(entries: DataFrame) -> DataFrame:
+def scale_weights(entries: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Add ``tf`` and ``tfidf``, which are relative to the text's length, and scale ``weight`` to unit norm."""
     tf = F.col("term_count") / F.col("token_count")
-    return entries.join(lookup_table(vector_totals(entries)), "id").withColumns(
+    totals = lookup_table(vector_totals(entries)) if totals is None else totals
+    return entries.join(totals, "id").withColumns(
         {"tf": tf, "tfidf": tf * F.col("idf"), "weight": F.col("weight") / F.col("norm")}
     )

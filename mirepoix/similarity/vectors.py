@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import hash_bucket, oversized_groups
+from mirepoix.operators.skew import hash_bucket, lookup_table
+from mirepoix.scratch import materialize_measuring
 
 MAX_TERMS = 16_384
 
@@ -42,23 +43,23 @@ JACCARD = Measure(lambda dot, left, right: dot / (left + right - dot), lambda sc
 
 
 def masses(entries: DataFrame) -> DataFrame:
-    """The ``mass`` of each id: its squared Euclidean norm."""
-    return entries.groupBy("id").agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
+    """The ``mass`` of each id, which is its squared Euclidean norm, and its ``size`` in terms."""
+    return entries.groupBy("id").agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"), F.count("*").alias("size"))
 
 
 def pack(entries: DataFrame, records: DataFrame) -> DataFrame:
-    """Gather entries into vectors. ``records`` supplies the ``mass`` of each id and any further columns."""
-    large = oversized_groups(entries, "id", MAX_TERMS)
-    if large is None:
-        grouped, wide = entries.groupBy("id"), F.lit(False)
-    else:
-        slices = F.coalesce("slices", F.lit(1))
-        grouped = entries.join(large, "id", "left").groupBy("id", "slices", hash_bucket("term", slices))
-        wide = F.col("slices").isNotNull()
-    listed = grouped.agg(F.sort_array(F.collect_list(F.struct("df", "term", "weight"))).alias("listed"))
-    return listed.select(
-        "id", F.col("listed.term").alias("terms"), F.col("listed.weight").alias("weights"), wide.alias("wide")
-    ).join(records, "id")
+    """Gather entries into vectors. ``records`` has the ``mass`` and ``size`` of each id, and any further columns."""
+    records, largest = materialize_measuring(records, F.max("size"))
+    wide, grouped = F.col("size") > MAX_TERMS, entries.groupBy("id")
+    if (largest or 0) > MAX_TERMS:
+        slices = F.coalesce(F.ceil(F.col("size") / MAX_TERMS), F.lit(1))
+        sized = entries.join(lookup_table(records.where(wide).select("id", "size")), "id", "left")
+        grouped = sized.groupBy("id", hash_bucket("term", slices))
+    return (
+        grouped.agg(F.sort_array(F.collect_list(F.struct("df", "term", "weight"))).alias("listed"))
+        .select("id", F.col("listed.term").alias("terms"), F.col("listed.weight").alias("weights"))
+        .join(records.withColumn("wide", wide).drop("size"), "id")
+    )
 
 
 def unpack(vectors: DataFrame, *kept: Column | str) -> DataFrame:

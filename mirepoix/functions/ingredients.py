@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,15 +60,25 @@ ENGLISH = Vocabulary()
 
 
 def _any_of(words: Iterable[str]) -> str:
-    """A pattern for any of the words, which matches nothing if there are none."""
-    alternatives = "|".join(re.escape(word) for word in words)
+    """A pattern for any of the words, longest first. They are grouped by initial, so that few need to be tried."""
+    initials = groupby(sorted(words, reverse=True), key=lambda word: re.escape(word[0]))
+    alternatives = "|".join(f"{initial}(?:{'|'.join(re.escape(word[1:]) for word in group)})" for initial, group in initials)
     return f"(?:{alternatives})" if alternatives else "(?!)"
 
 
+def _measure(vocabulary: Vocabulary) -> str:
+    plurals = [f"{unit}s" for unit in vocabulary.counted_units]
+    return f"{_AMOUNT}|{_any_of([*vocabulary.counted_units, *plurals, *vocabulary.plain_units])}"
+
+
 def _blank_words(text: Column, pattern: str) -> Column:
     return F.regexp_replace(text, f"(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})", " ")
 
 
+def _blank_brackets(text: Column) -> Column:
+    return F.regexp_replace(text, _BRACKETS, " ")
+
+
 def fold_text(text: Column) -> Column:
     """Fold case and Unicode forms, and spell out '&'."""
     return F.replace(fold_case(text), F.lit("&"), F.lit(" and "))
@@ -75,8 +86,7 @@ def fold_text(text: Column) -> Column:
 
 def strip_measures(folded: Column, vocabulary: Vocabulary = ENGLISH) -> Column:
     """Replace each bracketed remark, free-standing amount and unit word with a space. ``100g`` stays."""
-    measure = f"{_AMOUNT}|{_any_of(vocabulary.counted_units)}s?|{_any_of(vocabulary.plain_units)}"
-    return _blank_words(F.regexp_replace(folded, _BRACKETS, " "), measure)
+    return _blank_words(_blank_brackets(folded), _measure(vocabulary))
 
 
 def strip_descriptors(folded: Column, vocabulary: Vocabulary = ENGLISH) -> Column:
@@ -86,7 +96,7 @@ def strip_descriptors(folded: Column, vocabulary: Vocabulary = ENGLISH) -> Colum
 
 def clean_punctuation(folded: Column) -> Column:
     """Keep words of a-z, 0-9 and '-', one space apart, with no hyphen at either end of the text."""
-    return F.btrim(F.regexp_replace(folded, "[^a-z0-9-]+", " "), F.lit(" -"))
+    return F.regexp_extract(F.regexp_replace(folded, "[^a-z0-9-]+", " "), "[^ -](?:.*[^ -])?", 0)
 
 
 def drop_single_characters(cleaned: Column) -> Column:
@@ -113,7 +123,8 @@ def null_if_empty(text: Column) -> Column:
 
 def cleaned_text(text: Column, vocabulary: Vocabulary = ENGLISH) -> Column:
     """An ingredient line without its measures, descriptors and punctuation; '' if nothing else is in it."""
-    return clean_punctuation(strip_descriptors(strip_measures(fold_text(text), vocabulary), vocabulary))
+    noise = f"{_measure(vocabulary)}|{_any_of(vocabulary.descriptors)}"
+    return clean_punctuation(_blank_words(_blank_brackets(fold_text(text)), noise))
 
 
 def ingredient_key(text: Column, vocabulary: Vocabulary = ENGLISH) -> Column:

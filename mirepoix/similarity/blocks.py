@@ -116,25 +116,28 @@ def by_cell(rows: DataFrame, cells: Column) -> DataFrame:
 def by_home(rows: DataFrame, entries: int) -> DataFrame:
     """Blocks for a self-join of long vectors, which are too costly to copy for each of their leading terms.
 
-    Every row has one home. Two homes form a block, to which each sends its rows that share a leading term with some
-    row of the other. The directory from term to homes holds bit masks of 64 homes each.
+    Every row has one home. Two homes form one block, to which each sends its rows that share a leading term with some
+    row of the other, so matches must be read in both directions. Rows that are no members have homes of their own,
+    which do not meet each other. The directory from term to homes holds bit masks of 64 homes each.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     homes = max(math.isqrt(2 * cores), math.ceil(entries / HOME_ENTRIES))
-    home, other, as_probe = hash_bucket("row", homes), F.col("page") * 64 + F.col("bit"), F.col("as_probe")
-    visits = _visits(rows, leading_terms())
-    directory = visits.groupBy("cell", F.shiftright(home, 6).alias("page")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), home % 64)).alias("mask")
+    home, other = F.col("home"), F.col("page") * 64 + F.col("bit")
+    high, low = F.greatest(home, other).cast("bigint"), F.least(home, other)
+    own_home = hash_bucket("row", homes) + F.when(F.col("is_member"), 0).otherwise(homes)
+    visits = _visits(rows, leading_terms()).withColumn("home", own_home)
+    directory = (
+        visits.groupBy("cell", F.shiftright(home, 6).alias("page"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), home % 64)).alias("mask"))
     )
     routes = (
         visits.join(lookup_table(directory), "cell")
-        .groupBy("row", "is_member", "page")
+        .groupBy("row", "home", "page")
         .agg(F.bit_or("mask").alias("mask"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(min(homes, 64) - 1))))
-        .withColumn("as_probe", F.explode(F.lit([True, False])))
-        .where((F.getbit("mask", F.col("bit")) == 1) & (as_probe | F.col("is_member")))
-        .withColumn("tile", F.when(as_probe, home.cast("bigint") * homes + other).otherwise(other.cast("bigint") * homes + home))
-        .select("row", (F.col("tile") % 2**31).cast("int").alias("block"), as_probe.alias("is_probe"), (~as_probe).alias("is_member"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(min(2 * homes, 64) - 1))))
+        .where((F.getbit("mask", F.col("bit")) == 1) & (low < homes))
+        .withColumn("block", ((F.shiftright(high * (high + 1), 1) + low) % 2**31).cast("int"))
+        .select("row", "block", (home >= other).alias("is_probe"), (home <= other).alias("is_member"))
     )
     return _attach_vectors(rows, routes)
 

@@ -8,10 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Scores held in memory at a time.
-_SLAB_SCORES = 1 << 20
+# Scores are made in tiles of this many probes by members, which fit a processor's cache.
+TILE_PROBES = 256
+TILE_MEMBERS = 2048
 # One scattered addition costs about as much as this many multiplications in a matrix product.
-_SCATTER_COST = 200
+_SCATTER_COST = 300
+# Below this floor, too many pairs would pass the screen for it to pay.
+_MIN_SCREENED_FLOOR = 0.55
+
+Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""The ascending rows of some probes and members of a block, and the matrix of their scores."""
 
 
 def roles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -19,70 +25,102 @@ def roles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(block["probe_id"].is_valid()), np.flatnonzero(block["match_id"].is_valid())
 
 
-def slabs(probes: int, members: int) -> Iterator[slice]:
-    """Runs of probes whose scores against all members fit the memory budget."""
-    step = max(1, _SLAB_SCORES // max(1, members))
-    return (slice(start, min(start + step, probes)) for start in range(0, probes, step))
-
-
-def dot_products(block: pa.Table, probes: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield runs of the ``probes`` rows with their dot products against the ``members`` rows, both ascending.
-
-    Terms that are common in the block go through a matrix product, the others through their posting lists.
-    """
-    terms = block["terms"].combine_chunks()
-    encoded = terms.flatten().dictionary_encode()
-    rows, columns = pc.list_parent_indices(terms).to_numpy(), encoded.indices.to_numpy()
-    weights = block["weights"].combine_chunks().flatten().to_numpy()
-
-    def entries(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        place = np.full(len(block), -1)
-        place[chosen] = np.arange(len(chosen))
-        kept = place[rows] >= 0
-        return place[rows[kept]], columns[kept], weights[kept]
-
-    probe_row, probe_term, probe_weight = entries(probes)
-    member_row, member_term, member_weight = entries(members)
-    list_length = np.bincount(member_term, minlength=len(encoded.dictionary))
-    meetings = list_length * np.bincount(probe_term, minlength=len(list_length))
-    common = meetings * _SCATTER_COST >= len(probes) * len(members)
-    slot, width = np.cumsum(common) - 1, int(common.sum())
-
-    def matrix(row: np.ndarray, term: np.ndarray, weight: np.ndarray, height: int) -> np.ndarray:
-        dense, kept = np.zeros((height, width)), common[term]
-        dense[row[kept], slot[term[kept]]] = weight[kept]
-        return dense
-
-    member_matrix = matrix(member_row, member_term, member_weight, len(members))
-    list_length[common | (meetings == 0)] = 0
-    listed = np.flatnonzero(list_length[member_term])
-    listed = listed[np.argsort(member_term[listed], kind="stable")]
-    posted_row, posted_weight, list_end = member_row[listed], member_weight[listed], np.cumsum(list_length)
-
-    for slab in slabs(len(probes), max(len(members), width)):
-        span = slice(*np.searchsorted(probe_row, [slab.start, slab.stop]))
-        row, term, weight = probe_row[span] - slab.start, probe_term[span], probe_weight[span]
-        dots = matrix(row, term, weight, slab.stop - slab.start) @ member_matrix.T
-        length = list_length[term]
-        postings = np.repeat(list_end[term] - np.cumsum(length), length) + np.arange(length.sum())
-        cells = np.repeat(row * len(members), length) + posted_row[postings]
-        np.add.at(dots.reshape(-1), cells, np.repeat(weight, length) * posted_weight[postings])
-        yield probes[slab], dots
-
-
-def top_columns(scores: np.ndarray, k: int, floors: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's ``k`` highest scores that reach its floor. Ties go to the left.
-
-    ``scores`` is used up.
-    """
-    rows, found = np.arange(len(scores)), []
+def runs(rows: np.ndarray, length: int) -> list[np.ndarray]:
+    return [rows[start : start + length] for start in range(0, len(rows), length)]
+
+
+def _spans(stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes of several ranges, one after the other."""
+    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+class UnitVectors:
+    """The vectors of a block, scaled by their mass, with terms numbered within the block."""
+
+    def __init__(self, block: pa.Table) -> None:
+        encoded = pc.list_flatten(block["terms"]).combine_chunks().dictionary_encode()
+        self.terms, self.term_count = encoded.indices.to_numpy(), len(encoded.dictionary)
+        self.sizes = pc.list_value_length(block["terms"]).to_numpy()
+        self.ends = np.cumsum(self.sizes)
+        self.weights = pc.list_flatten(block["weights"]).to_numpy() / np.sqrt(block["mass"].to_numpy()).repeat(self.sizes)
+
+    def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each entry of some rows: the place of its row among them, its term and its weight."""
+        entries = _spans(self.ends[rows], self.sizes[rows])
+        return np.arange(len(rows)).repeat(self.sizes[rows]), self.terms[entries], self.weights[entries]
+
+    def screen(self, probes: np.ndarray, members: np.ndarray, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield subsets of the probes and members that hold every pair whose cosine reaches ``floor``.
+
+        Terms are folded into a few buckets. By Cauchy-Schwarz, the product of bucket norms bounds the cosine.
+        """
+        if floor < _MIN_SCREENED_FLOOR:
+            yield probes, members
+            return
+        buckets = int(np.clip(2.5 * self.sizes.mean(), 64, 512))
+
+        def fold(rows: np.ndarray) -> np.ndarray:
+            place, term, weight = self._entries(rows)
+            squares = np.bincount(place * buckets + term % buckets, weight * weight, len(rows) * buckets)
+            return np.sqrt(squares, dtype=np.float32).reshape(len(rows), buckets)
+
+        asking = [(rows, fold(rows)) for rows in runs(probes, TILE_PROBES)]
+        for member_rows in runs(members, TILE_MEMBERS):
+            member_norms, kept_probes, kept_members = fold(member_rows).T, [], np.zeros(len(member_rows), bool)
+            for probe_rows, norms in asking:
+                close = without_self(probe_rows, member_rows, norms @ member_norms) >= floor
+                kept_probes.append(probe_rows[close.any(axis=1)])
+                kept_members |= close.any(axis=0)
+            if kept_members.any():
+                yield np.concatenate(kept_probes), member_rows[kept_members]
+
+    def cosines(self, probes: np.ndarray, members: np.ndarray) -> Iterator[Tile]:
+        """Yield exact cosines. Common terms go through a matrix product, the others through their posting lists."""
+        held = [np.bincount(self._entries(rows)[1], minlength=self.term_count) for rows in (probes, members)]
+        meetings = held[0] * held[1]
+        common = meetings > 1 + len(probes) * len(members) / _SCATTER_COST
+        rare, slot, width = ~common & (meetings > 0), np.cumsum(common) - 1, common.sum()
+
+        def split(rows: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+            place, term, weight = self._entries(rows)
+            dense, sparse = common[term], rare[term]
+            return (place[dense] * width + slot[term[dense]], weight[dense]), (place[sparse], term[sparse], weight[sparse])
+
+        def matrix(rows: np.ndarray, dense: tuple[np.ndarray, ...]) -> np.ndarray:
+            values = np.zeros((len(rows), width))
+            values.put(*dense)
+            return values
+
+        asking = [(rows, *split(rows)) for rows in runs(probes, TILE_PROBES)]
+        for member_rows in runs(members, TILE_MEMBERS):
+            member_dense, (posted_place, posted_term, posted_weight) = split(member_rows)
+            order, list_length = np.argsort(posted_term), np.bincount(posted_term, minlength=self.term_count)
+            posted_place, posted_weight, list_end = posted_place[order], posted_weight[order], np.cumsum(list_length)
+            member_matrix = matrix(member_rows, member_dense).T
+            for probe_rows, dense, (place, term, weight) in asking:
+                cosines, length = matrix(probe_rows, dense) @ member_matrix, list_length[term]
+                postings = _spans(list_end[term], length)
+                cells = np.repeat(place * len(member_rows), length) + posted_place[postings]
+                np.add.at(cosines.reshape(-1), cells, np.repeat(weight, length) * posted_weight[postings])
+                yield probe_rows, member_rows, without_self(probe_rows, member_rows, cosines)
+
+
+def without_self(probes: np.ndarray, members: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The scores, with 0 where a row meets itself."""
+    columns = np.searchsorted(members[:-1], probes)
+    rows = np.flatnonzero(members[columns] == probes)
+    scores[rows, columns[rows]] = 0
+    return scores
+
+
+def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``k`` highest scores; ties go to the left. ``scores`` is used up."""
+    rows, columns, values = np.arange(len(scores)), [], []
     for _ in range(k):
-        columns = scores.argmax(axis=1)
-        values = scores[rows, columns]
-        scores[rows, columns] = -np.inf
-        kept = values >= floors
-        found.append((rows[kept], columns[kept], values[kept]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+        columns.append(scores.argmax(axis=1))
+        values.append(scores[rows, columns[-1]])
+        scores[rows, columns[-1]] = -np.inf
+    return np.stack(columns, axis=1), np.stack(values, axis=1)
 
 
 def merge_linked(roots: np.ndarray, probes: np.ndarray, members: np.ndarray, linked: np.ndarray) -> np.ndarray:

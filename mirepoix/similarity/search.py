@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.operators.ranking import top_k
+from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.similarity import blocks, kernel
+from mirepoix.similarity.kernel import Tile
 from mirepoix.similarity.vectors import COSINE, Measure, unpack
 
 # Up to this many probe entries, probes travel to the corpus. Beyond it, both sides are routed by term.
@@ -30,24 +32,29 @@ _STRONG_MATCH = 0.8
 # Filters let through scores this far below a floor, as they may reach it at the reported precision.
 _SLACK = 1e-4
 
-Slab = tuple[np.ndarray, np.ndarray, np.ndarray]
-"""The rows of some probes and members of a block, and the matrix of their scores."""
 
+def _cosine_tiles(block: pa.Table, floor: float, mutual: bool) -> Iterator[Tile]:
+    """The cosines that may reach ``floor``. With ``mutual``, two separate sides look for matches in each other."""
+    vectors, (probes, members) = kernel.UnitVectors(block), kernel.roles(block)
+    mutual = mutual and not np.isin(probes, members).any()
+    for subsets in vectors.screen(probes, members, floor):
+        for down, across, cosines in vectors.cosines(*subsets):
+            yield down, across, cosines
+            if mutual:
+                yield across, down, cosines.T
 
-def _scored_slabs(block: pa.Table, measure: Measure) -> Iterator[Slab]:
-    """Yield the probes that may reach their floor, the members, and their scores; -1 where they share no term."""
-    probes, members = kernel.roles(block)
-    if not len(probes) or not len(members):
-        return
-    mass, floors = block["mass"].to_numpy(), block["floor"].to_numpy()
-    for rows, dots in kernel.dot_products(block, probes, members):
-        _, own_row, own_column = np.intersect1d(rows, members, assume_unique=True, return_indices=True)
-        dots[own_row, own_column] = 0
-        scores = measure.score(dots, mass[rows, None], mass[members])
-        hopeful = scores.max(axis=1) >= floors[rows] - _SLACK
-        scores = scores[hopeful]
-        scores[scores == 0] = -1
-        yield rows[hopeful], members, scores if measure.decimals is None else scores.round(measure.decimals)
+
+def _hopeful_tiles(block: pa.Table, floors: np.ndarray, measure: Measure, mutual: bool = False) -> Iterator[Tile]:
+    """The scores of those probes and members that may reach a probe's floor; -1 where they share no term."""
+    mass = block["mass"].to_numpy()
+    for probes, members, cosines in _cosine_tiles(block, measure.least_cosine(floors.min()) - _SLACK, mutual):
+        close = cosines > np.maximum(measure.least_cosine(floors[probes, None]) - _SLACK, 0)
+        rows = np.flatnonzero(close.any(axis=1))
+        if len(rows):
+            columns = np.flatnonzero(close[rows].any(axis=0))
+            probes, members, cosines = probes[rows], members[columns], cosines[:, columns][rows]
+            scores = measure.from_cosine(cosines, mass[probes, None], mass[members])
+            yield probes, members, np.where(cosines > 0, scores, -1)
 
 
 def _wide_scores(rows: DataFrame, measure: Measure) -> DataFrame:
@@ -65,7 +72,7 @@ def _wide_scores(rows: DataFrame, measure: Measure) -> DataFrame:
     return (
         meetings.groupBy("probe_id", "probe_mass", "probe_tie", "probe_floor", "match_id", "match_mass", "match_tie")
         .agg(F.sum(F.col("probe_weight") * F.col("match_weight")).alias("dot"))
-        .withColumn("similarity", measure.reported(F.col("dot"), F.col("probe_mass"), F.col("match_mass")))
+        .withColumn("similarity", measure.from_dot(F.col("dot"), F.col("probe_mass"), F.col("match_mass")))
         .where(F.col("similarity") >= F.col("probe_floor"))
         .select("probe_id", "probe_tie", "match_id", F.col("match_tie").alias("tie"), "similarity")
     )
@@ -82,20 +89,25 @@ def rank_matches(matches: DataFrame, k: int) -> DataFrame:
     return top_k(once, "probe_id", _best_first(), k, "match_rank")
 
 
-def best_in_blocks(placed: DataFrame, k: int, scored_slabs: Callable[[pa.Table], Iterator[Slab]]) -> DataFrame:
-    """For each probe of each block, the ``k`` best members that reach its ``floor``."""
-    order = [("tie", "ascending"), ("id" if "id" in placed.columns else "match_id", "ascending")]
+def best_in_blocks(placed: DataFrame, k: int, tiles: Callable[[pa.Table, np.ndarray], Iterator[Tile]]) -> DataFrame:
+    """For each probe of each block, the ``k`` best members that reach its ``floor``.
+
+    ``tiles`` scores a block. It also gets the score that each row has to reach, which rises as matches are found.
+    """
+    probe_id, match_id = ("id", "id") if "id" in placed.columns else ("probe_id", "match_id")
 
     def reduce_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by(order)
-        floors = block["floor"].to_numpy()
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for probes, members, scores in scored_slabs(block):
-            row, column, value = kernel.top_columns(scores, k, floors[probes])
-            found.append((probes[row], members[column], value))
-        probe, match, similarity = (np.concatenate(part) for part in zip(*found))
-        matched = {name: block[name].take(match) for name in ("match_id", "tie")}
-        return pa.table({"probe_id": block["probe_id"].take(probe), **matched, "similarity": similarity})
+        block = block.sort_by([("tie", "ascending"), (match_id, "ascending")])
+        floors = block["floor"].to_numpy().copy()
+        best_rows, best_scores = np.zeros((len(block), k), int), np.full((len(block), k), -np.inf)
+        for probes, members, scores in tiles(block, floors):
+            columns, best_scores[probes] = kernel.top_columns(np.hstack([best_scores[probes], scores]), k)
+            held = np.take_along_axis(best_rows[probes], columns.clip(max=k - 1), axis=1)
+            best_rows[probes] = np.where(columns < k, held, members[(columns - k).clip(min=0)])
+            floors[probes] = np.maximum(floors[probes], best_scores[probes, -1])
+        found = np.nonzero(best_scores >= floors[:, None])
+        matched = block.select([match_id, "tie"]).take(best_rows[found]).columns
+        return pa.table([block[probe_id].take(found[0]), *matched, best_scores[found]], names=schema.names)
 
     schema = placed.select("probe_id", "match_id", "tie", F.lit(0.0).alias("similarity")).schema
     return blocks.reduce_blocks(placed, reduce_block, schema)
@@ -109,6 +121,7 @@ class _Search:
     placed: DataFrame
     has_wide: bool
     measure: Measure = COSINE
+    mutual: bool = False
 
     def best(
         self,
@@ -121,15 +134,15 @@ class _Search:
         ``keep_allowed`` filters the pairs with a wide vector. For the others, ``barred`` indexes the scores to ignore,
         given a block in tie order and the rows of its probes and members.
         """
-        measure = self.measure
+        measure, mutual = self.measure, self.mutual
 
-        def allowed_slabs(block: pa.Table) -> Iterator[Slab]:
-            for probes, members, scores in _scored_slabs(block, measure):
+        def allowed_tiles(block: pa.Table, floors: np.ndarray) -> Iterator[Tile]:
+            for probes, members, scores in _hopeful_tiles(block, floors, measure, mutual):
                 if barred:
                     scores[barred(block, probes, members)] = -1
                 yield probes, members, scores
 
-        matches = best_in_blocks(self.placed, k, allowed_slabs)
+        matches = best_in_blocks(self.placed, k, allowed_tiles)
         if self.has_wide:
             wide = top_k(keep_allowed(_wide_scores(self.rows, measure)), "probe_id", _best_first(), k, "match_rank")
             matches = matches.unionByName(wide.select(matches.columns))
@@ -142,7 +155,7 @@ class _Search:
         def reduce_block(block: pa.Table) -> pa.Table:
             block = block.sort_by("id")
             floors, roots = block["floor"].to_numpy(), np.arange(len(block))
-            for probes, members, scores in _scored_slabs(block, measure):
+            for probes, members, scores in _hopeful_tiles(block, floors, measure):
                 roots = kernel.merge_linked(roots, probes, members, scores >= floors[probes, None])
             linked = np.flatnonzero(roots != np.arange(len(block)))
             return pa.table({"probe_id": block["id"].take(linked), "match_id": block["id"].take(roots[linked])})
@@ -180,7 +193,7 @@ def _self_search(vectors: DataFrame, floor: float, measure: Measure, copies: int
     rows = _retire_surplus_copies(rows, copies) if copies else rows
     narrow = rows.where(~F.col("wide"))
     if (leading or 0) > MAX_MEAN_LEADING:
-        return _Search(rows, blocks.by_home(narrow, entries), has_wide, measure)
+        return _Search(rows, blocks.by_home(narrow, entries), has_wide, measure, mutual=True)
     return _Search(rows, blocks.by_cell(narrow, blocks.leading_terms()), has_wide, measure)
 
 
@@ -201,7 +214,7 @@ def best_matches_except(vectors: DataFrame, excluded: DataFrame, k: int) -> Data
 
     def barred(block: pa.Table, probes: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lists = block["excluded"].take(probes).combine_chunks()
-        columns = pc.index_in(lists.flatten(), block["match_id"].take(members))
+        columns = pc.index_in(lists.flatten(), block["id"].take(members))
         return pc.list_parent_indices(lists).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()
 
     def keep_allowed(pairs: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ A record with over ``MAX_TERMS`` terms is never gathered in one row. It has seve
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +21,57 @@ from mirepoix.scratch import materialize_measuring
 MAX_TERMS = 16_384
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A similarity. Its functions work on Spark columns and NumPy arrays alike."""
+class Measure(Protocol):
+    """A similarity, with the bounds that let a search skip most pairs."""
 
-    score: Callable
-    """The similarity, given a dot product and the two masses."""
-    overlap: Callable
-    """The share of its mass that a vector must have on shared terms to reach a given similarity."""
-    decimals: int | None = None
-    """Scores are compared and reported at this precision."""
+    def from_dot(self, dot: Column, left_mass: Column, right_mass: Column) -> Column:
+        """The similarity of two vectors in a table."""
 
-    def reported(self, dot: Column, left_mass: Column, right_mass: Column) -> Column:
-        score = self.score(dot, left_mass, right_mass)
-        return score if self.decimals is None else F.round(score, self.decimals)
+    def from_cosine(self, cosine: np.ndarray, left_mass: np.ndarray, right_mass: np.ndarray) -> np.ndarray:
+        """The similarities within a block."""
 
+    def overlap(self, floor: Column) -> Column:
+        """The share of its mass that a vector must have on shared terms to reach ``floor``."""
 
-COSINE = Measure(lambda dot, left, right: dot * left**-0.5 * right**-0.5, lambda score: score * score, decimals=4)
-# For sets, whose weights are all 1.
-JACCARD = Measure(lambda dot, left, right: dot / (left + right - dot), lambda score: score)
+    def least_cosine(self, floor: np.ndarray) -> np.ndarray:
+        """The lowest cosine of two vectors that reach ``floor``."""
+
+
+class Cosine:
+    """The cosine, compared and reported at four decimal places."""
+
+    def from_dot(self, dot: Column, left_mass: Column, right_mass: Column) -> Column:
+        return F.round(dot / F.sqrt(left_mass * right_mass), 4)
+
+    def from_cosine(self, cosine: np.ndarray, left_mass: np.ndarray, right_mass: np.ndarray) -> np.ndarray:
+        return cosine.round(4)
+
+    def overlap(self, floor: Column) -> Column:
+        return floor * floor
+
+    def least_cosine(self, floor: np.ndarray) -> np.ndarray:
+        return floor
+
+
+class Jaccard:
+    """Intersection over union, for sets: vectors whose weights are all 1."""
+
+    def from_dot(self, dot: Column, left_mass: Column, right_mass: Column) -> Column:
+        return dot / (left_mass + right_mass - dot)
+
+    def from_cosine(self, cosine: np.ndarray, left_mass: np.ndarray, right_mass: np.ndarray) -> np.ndarray:
+        shared = np.rint(cosine * np.sqrt(left_mass) * np.sqrt(right_mass))
+        return shared / (left_mass + right_mass - shared)
+
+    def overlap(self, floor: Column) -> Column:
+        return floor
+
+    def least_cosine(self, floor: np.ndarray) -> np.ndarray:
+        return 2 * floor / (1 + floor)
+
+
+COSINE = Cosine()
+JACCARD = Jaccard()
 
 
 def masses(entries: DataFrame) -> DataFrame:
@@ -87,5 +119,5 @@ def score_pairs(pairs: DataFrame, probes: DataFrame, corpus: DataFrame, measure:
         .groupBy("probe_id", "match_id", "probe_mass", "match_mass")
         .agg(F.sum(dot_product(F.col("probe_weights"), F.col("match_weights"))).alias("dot"))
     )
-    similarity = measure.reported(F.col("dot"), F.col("probe_mass"), F.col("match_mass"))
+    similarity = measure.from_dot(F.col("dot"), F.col("probe_mass"), F.col("match_mass"))
     return dots.select("probe_id", "match_id", "dot", similarity.alias("similarity")).fillna(0.0, ["dot", "similarity"])

@@ -22,7 +22,7 @@ def _wording(text: str) -> Column:
 
 def _trigram_counts(wordings: DataFrame) -> DataFrame:
     padded = wordings.select(F.col("wording").alias("id"), F.format_string(" %s ", "wording").alias("text"))
-    return count_terms(padded, F.regexp_extract_all("text", F.lit("(?s)(?=(...))"), 1))
+    return count_terms(padded, terms=lambda text: F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
 
 
 def learn_prototypes(labelled: DataFrame) -> DataFrame:

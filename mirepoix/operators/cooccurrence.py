@@ -100,9 +100,8 @@ def describe_keys(keys: DataFrame) -> DataFrame:
 def with_key_counts(pairs: DataFrame, key_counts: DataFrame) -> DataFrame:
     """Add ``count_a`` and ``count_b``, the recipe counts of a pair's two keys."""
     counts = lookup_table(key_counts.select("ingredient", "recipe_count"))
-    return pairs.join(counts.toDF("ingredient_a", "count_a"), "ingredient_a").join(
-        counts.toDF("ingredient_b", "count_b"), "ingredient_b"
-    )
+    with_first = pairs.join(counts.toDF("ingredient_a", "count_a"), "ingredient_a")
+    return with_first.join(counts.toDF("ingredient_b", "count_b"), "ingredient_b")
 
 
 def common_keys_only(keys: DataFrame, min_recipes: int) -> DataFrame:

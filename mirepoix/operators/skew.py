@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
@@ -9,6 +11,8 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 from mirepoix.scratch import materialize_measuring
 
 BROADCAST_BYTES = 32 << 20
+# A key is hot if it holds at least one in this many rows, so there are never more hot keys than this.
+HOT_KEYS = 400_000
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -51,6 +55,35 @@ def measured_lookup_table(rows: DataFrame, *aggregates: Column) -> tuple:
     return _broadcast_within_limit(table, size), *values
 
 
+@dataclass(frozen=True)
+class FrequencyTable:
+    """A two-column table of keys and how often they occur, for joining back to the rows that they occur in.
+
+    If it is too large to broadcast, its ``hot`` keys still are. Their rows, which are most, are then not shuffled, and
+    those that are have no hot key.
+    """
+
+    table: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> FrequencyTable:
+        count = F.col(counts.columns[1])
+        table, size, total = materialize_measuring(counts, _total_bytes(counts), F.sum(count))
+        if size <= BROADCAST_BYTES or not total:
+            return cls(F.broadcast(table), None)
+        return cls(table, lookup_table(table.where(count >= total / HOT_KEYS)))
+
+    def attach(self, rows: DataFrame, key: str, count: str) -> DataFrame:
+        """Add the frequency of each row's ``key`` as the column ``count``; 0 for an unknown key."""
+        table = self.table.toDF(key, count)
+        if self.hot is None:
+            return rows.join(table, key, "left").fillna({count: 0})
+        hot = self.hot.toDF(key, count)
+        others = rows.join(hot, key, "left_anti").join(table, key, "left").fillna({count: 0})
+        return rows.join(hot, key).unionByName(others)
+
+
 def oversized_groups(rows: DataFrame, group: str, limit: int) -> DataFrame | None:
     """The groups with over ``limit`` rows and the number of ``slices`` that each needs, or None if all fit."""
     sized = rows.groupBy(group).agg(F.ceil(F.count("*") / limit).cast("int").alias("slices"))

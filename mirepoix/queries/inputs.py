@@ -18,7 +18,7 @@ from mirepoix.sources.tables import load_spread, load_table
 
 
 def scraped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "raw_recipes", "record_no")
+    return load_table(spark, data_dir, "raw_recipes")
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recipe_count(spark: SparkSession, data_dir: str) -> int:
-    return recipes.count_recipes(recipes.scraped_records(load_table(spark, data_dir, "raw_recipes")))
+    return recipes.count_recipes(records(spark, data_dir))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines with their keys."""
-    return recipes.with_keys(recipes.unordered_lines(records(spark, data_dir)))
+    spread = recipes.scraped_records(load_spread(spark, data_dir, "raw_recipes", "record_no"))
+    return recipes.with_keys(recipes.unordered_lines(spread))
 
 
 def keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_t
 from mirepoix.session import task_count
 
 # Either side of a block holds about this many vector entries at most; more where rows go to many blocks.
-CELL_ENTRIES = 500_000
+CELL_ENTRIES = 400_000
 HOME_ENTRIES = 4_000_000
+# A row costs about as much as this many entries, however short its vector.
+_ROW_ENTRIES = 32
 # Cells with fewer rows are packed into blocks of about this many, to spread the fixed cost of a block.
 PACK_ROWS = 512
 
@@ -56,7 +58,7 @@ def _visits(rows: DataFrame, cells: Column) -> DataFrame:
         "row",
         F.col("probe_id").isNotNull().alias("is_probe"),
         F.col("match_id").isNotNull().alias("is_member"),
-        F.size("weights").alias("entries"),
+        (F.size("weights") + _ROW_ENTRIES).alias("entries"),
         cells.alias("cells"),
     ).select("row", "is_probe", "is_member", "entries", F.explode("cells").alias("cell"))
 
@@ -79,7 +81,9 @@ def leading_terms() -> Column:
 def by_cell(rows: DataFrame, cells: Column) -> DataFrame:
     """Blocks in which each probe meets every member that it shares one of its ``cells`` with.
 
-    A large cell is cut into a grid of member parts by probe lanes. Small cells are packed together.
+    A large cell is cut into a grid of member parts by probe lanes, and small cells are packed together. Near-copies
+    share many cells, so cells are named by two min-hashes of their rows: those with nearly the same rows then fall
+    into the same blocks, where each pair is scored once.
     """
 
     def pieces(role: str) -> Column:
@@ -90,12 +94,18 @@ def by_cell(rows: DataFrame, cells: Column) -> DataFrame:
     is_small = (count < PACK_ROWS) & (parts * lanes == 1)
     sizes, small_rows = measured_lookup_table(
         visits.groupBy("cell")
-        .agg(F.count("*").alias("count"), pieces("is_member").alias("parts"), pieces("is_probe").alias("lanes"))
+        .agg(
+            F.count("*").alias("count"),
+            pieces("is_member").alias("parts"),
+            pieces("is_probe").alias("lanes"),
+            F.xxhash64(F.min(F.hash("row")), F.max(F.hash("row"))).alias("name"),
+        )
         .where((count > 1) & (parts > 0) & (lanes > 0)),
         F.sum(F.when(is_small, count)),
     )
     packs = (small_rows or 0) // PACK_ROWS + 1
     part, lane = hash_bucket("row", parts), hash_bucket("row", lanes)
+    block = F.when(is_small, hash_bucket("name", packs)).otherwise((F.hash("name", parts, lanes) + tile) % 2**31)
     tiles = F.array_union(
         F.when(F.col("is_member"), F.sequence(part * lanes, (part + 1) * lanes - 1)).otherwise(F.array()),
         F.when(F.col("is_probe"), F.sequence(lane, parts * lanes - 1, lanes)).otherwise(F.array()),
@@ -105,7 +115,7 @@ def by_cell(rows: DataFrame, cells: Column) -> DataFrame:
         .withColumn("tile", F.explode(tiles))
         .select(
             "row",
-            F.when(is_small, hash_bucket("cell", packs)).otherwise(F.hash("cell", tile)).alias("block"),
+            block.cast("int").alias("block"),
             (F.col("is_probe") & (tile % lanes == lane)).alias("is_probe"),
             (F.col("is_member") & (F.floor(tile / lanes) == part)).alias("is_member"),
         )

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 
 from mirepoix.operators.recipes import recipe_headers
 from mirepoix.operators.skew import lookup_table
-from mirepoix.scratch import materialize
+from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.similarity.search import best_matches, near_duplicates, similarity_links
 from mirepoix.similarity.tfidf import IdfModel, count_terms
 from mirepoix.similarity.vectors import masses, pack, score_pairs
 
+# The text of a recipe with more lines than this is not brought to one task.
+MAX_LINES_PER_TASK = 100_000
+
+
+def heavy_recipes(headers: DataFrame) -> DataFrame:
+    """The ``id`` of each recipe that has too many lines for one task."""
+    return lookup_table(headers.where(F.col("line_count") > MAX_LINES_PER_TASK).select(F.col("recipe_id").alias("id")))
+
 
 def recipe_texts(titles: DataFrame, records: DataFrame) -> DataFrame:
     """The text of recipes in pieces: a row for each of the ``titles`` and one for the lines of each record.
 
     Term counts do not depend on order, so the copies of an id never need to be put together.
     """
-    lines = records.select("recipe_id", F.concat_ws(" ", "ingredients"))
+    lines = records.where(F.size("ingredients") > 0).select("recipe_id", F.concat_ws(" ", "ingredients"))
     return titles.select("recipe_id", "title").union(lines).toDF("id", "text")
 
 
@@ -33,18 +41,21 @@ class SearchIndex:
     documents: DataFrame
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, documents: DataFrame) -> SearchIndex:
-        """Index term counts. ``documents`` has the ``id`` and ``tie`` of every document, with terms or without."""
+    def from_counts(cls, counts: DataFrame, documents: DataFrame, size: int | None = None) -> SearchIndex:
+        """Index term counts. ``documents`` has the ``id`` and ``tie`` of all ``size`` documents, even the empty ones."""
         counts = materialize(counts)
-        model = IdfModel.fit(counts, documents.count())
+        model = IdfModel.fit(counts, documents.count() if size is None else size)
         postings = model.weigh(counts)
         return cls(model, postings, documents.join(masses(postings), "id", "left"))
 
     @classmethod
     def from_records(cls, records: DataFrame) -> SearchIndex:
         """Index the stored recipes of some records by title and whole lines. Ties go by title."""
-        titles = materialize(recipe_headers(records).select("recipe_id", "title"))
-        return cls.from_counts(count_terms(recipe_texts(titles, records)), titles.toDF("id", "tie"))
+        headers = recipe_headers(records).select("recipe_id", "title", "line_count")
+        headers, size, most_lines = materialize_measuring(headers, F.count("*"), F.max("line_count"))
+        heavy = heavy_recipes(headers) if size and most_lines > MAX_LINES_PER_TASK else None
+        counts = count_terms(recipe_texts(headers, records), heavy)
+        return cls.from_counts(counts, headers.drop("line_count").toDF("id", "tie"), size)
 
     def vectors(self) -> DataFrame:
         """The vectors for comparing documents with each other, so without the terms that only one holds."""

@@ -6,23 +6,35 @@ and drops unseen tokens, which belong in a query's norm, and its idf lacks the f
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.functions.text import tokens
-from mirepoix.operators.skew import lookup_table
+from mirepoix.operators.skew import FrequencyTable, lookup_table
+from mirepoix.session import task_count
 
 
-def count_terms(texts: DataFrame, terms: Column | None = None) -> DataFrame:
-    """``term_count`` per ``id`` and ``term``. An id's ``text`` may come in any number of rows.
+def count_terms(
+    texts: DataFrame, heavy: DataFrame | None = None, terms: Callable[[Column], Column] = tokens
+) -> DataFrame:
+    """``term_count`` per ``id`` and ``term``. An id's ``text`` may come in several rows.
 
-    ``terms`` lists the terms of a row, by default the tokens of its text.
+    Texts are shuffled, not terms, which leaves each id's counts side by side for the steps that follow. That must not
+    happen to ids with very many rows: list those as ``heavy``, and they are counted apart and spread by term.
     """
-    listed = texts.select("id", (tokens(F.col("text")) if terms is None else terms).alias("terms"))
-    occurrences = listed.select("id", F.explode("terms").alias("term"))
-    return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        occurrences = rows.withColumn("terms", terms(F.col("text"))).select("id", F.explode("terms").alias("term"))
+        return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
+
+    tasks = task_count(texts.sparkSession)
+    if heavy is None:
+        return count(texts.repartition(tasks, "id"))
+    ordinary = texts.join(heavy, "id", "left_anti").repartition(tasks, "id")
+    return count(ordinary).unionByName(count(texts.join(heavy, "id", "left_semi")))
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
@@ -34,12 +46,12 @@ def document_frequency(counts: DataFrame) -> DataFrame:
 class IdfModel:
     """The document ``frequencies`` of a corpus, and its ``size``, in which documents without terms count."""
 
-    frequencies: DataFrame
+    frequencies: FrequencyTable
     size: int
 
     @classmethod
     def fit(cls, counts: DataFrame, size: int) -> IdfModel:
-        return cls(lookup_table(document_frequency(counts)), size)
+        return cls(FrequencyTable.of(document_frequency(counts)), size)
 
     @property
     def idf(self) -> Column:
@@ -49,8 +61,7 @@ class IdfModel:
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Add ``df``, ``idf`` and ``weight`` to term counts. An unseen term has a df of 0, hence the highest idf."""
         return (
-            counts.join(self.frequencies, "term", "left")
-            .withColumn("df", F.coalesce("df", F.lit(0)))
+            self.frequencies.attach(counts, "term", "df")
             .withColumn("idf", self.idf)
             .withColumn("weight", F.col("term_count") * F.col("idf"))
         )

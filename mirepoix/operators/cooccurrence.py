@@ -40,7 +40,7 @@ def _tiles(keys: DataFrame, is_new: Column) -> DataFrame:
     visits = slices.select(
         "recipe_id", F.col("new").alias("left"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     )
-    tiles = visits.join(slices, ["recipe_id", "slice"]).repartition(task_count(keys.sparkSession), "left")
+    tiles = visits.join(slices, ["recipe_id", "slice"]).repartition(task_count(keys.sparkSession), "left", "slice")
     return whole(keys.join(large, "recipe_id", "left_anti")).unionByName(tiles.drop("slice", "slices"))
 
 

@@ -9,7 +9,7 @@ from mirepoix.functions.ingredients import KeyRule, ingredient_key
 from mirepoix.functions.text import or_empty
 from mirepoix.operators.cooccurrence import top_partners
 from mirepoix.operators.ranking import ordered_list
-from mirepoix.operators.skew import lookup_table
+from mirepoix.operators.skew import lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize
 
 DEFAULT_LIMIT = 10
@@ -40,9 +40,14 @@ def key_lookups(lookups: DataFrame, key_rule: KeyRule = ingredient_key) -> DataF
 
 
 def pairs_of(pairs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The pairs whose first key is the ``ingredient`` of some row of ``asked``."""
+    """The pairs whose first key is the ``ingredient`` of some row of ``asked``.
+
+    The range of the keys is pushed down to the scan, so a single lookup reads only its own part of each file.
+    """
+    first = F.col("ingredient_a")
     wanted = asked.select(F.col("ingredient").alias("ingredient_a")).distinct()
-    return pairs.join(lookup_table(wanted), "ingredient_a", "left_semi")
+    wanted, lowest, highest = measured_lookup_table(wanted, F.min(first), F.max(first))
+    return pairs.where(first.between(lowest or "", highest or "")).join(wanted, "ingredient_a", "left_semi")
 
 
 def nest_partners(ranked: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from mirepoix.plans.index_store import read_index
 from mirepoix.plans.recipe_store import PAIRS, RECIPES
 from mirepoix.queries import inputs
 from mirepoix.sources.recipe_json import SCRAPED_SCHEMA
+from mirepoix.sources.requests import LOOKUP_SCHEMA, UPLOAD_SCHEMA
 from mirepoix.sources.store import Store
 from mirepoix.sources.tables import load_table
 from mirepoix.streaming import flights, recipes, requests, sources
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sources.replay(load_table(spark, data_dir, "ingredient_lookups"), sources.LOOKUP_SCHEMA)
+    return sources.replay(load_table(spark, data_dir, "ingredient_lookups"), LOOKUP_SCHEMA)
 
 
 def stream_ingest_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def stream_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of each arriving upload in the stored index; a repeated upload is answered once."""
-    uploads = sources.replay(load_table(spark, data_dir, "recipe_uploads"), sources.UPLOAD_SCHEMA)
+    uploads = sources.replay(load_table(spark, data_dir, "recipe_uploads"), UPLOAD_SCHEMA)
     store = Store.in_scratch(spark, "matches")
     requests.check_uploads(uploads, read_index(inputs.index_store(spark, data_dir).snapshot()), store).awaitTermination()
     return store.read(requests.MATCHES)

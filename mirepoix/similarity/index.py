@@ -23,13 +23,15 @@ def heavy_recipes(headers: DataFrame) -> DataFrame:
     return lookup_table(headers.where(F.col("line_count") > MAX_LINES_PER_TASK).select(F.col("recipe_id").alias("id")))
 
 
-def recipe_texts(titles: DataFrame, records: DataFrame) -> DataFrame:
-    """The text of recipes in pieces: a row for each of the ``titles`` and one for the lines of each record.
+def joined_lines(records: DataFrame) -> DataFrame:
+    """``recipe_id`` and the lines of each record as one ``raw_text``."""
+    with_lines = records.where(F.size("ingredients") > 0)
+    return with_lines.select("recipe_id", F.concat_ws(" ", "ingredients").alias("raw_text"))
 
-    Term counts do not depend on order, so the copies of an id never need to be put together.
-    """
-    lines = records.where(F.size("ingredients") > 0).select("recipe_id", F.concat_ws(" ", "ingredients"))
-    return titles.select("recipe_id", "title").union(lines).toDF("id", "text")
+
+def recipe_texts(titles: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of recipes in pieces. Term counts do not depend on order, so these never need to be put together."""
+    return titles.select("recipe_id", "title").union(lines.select("recipe_id", "raw_text")).toDF("id", "text")
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,16 @@ class SearchIndex:
 
     @classmethod
     def from_records(cls, records: DataFrame) -> SearchIndex:
-        """Index the stored recipes of some records by title and whole lines. Ties go by title."""
-        headers = recipe_headers(records).select("recipe_id", "title", "line_count")
+        """Index the recipes of some records."""
+        return cls.from_recipes(recipe_headers(records), joined_lines(records))
+
+    @classmethod
+    def from_recipes(cls, headers: DataFrame, lines: DataFrame) -> SearchIndex:
+        """Index recipes by their title and the ``raw_text`` of their lines. Ties go by title."""
+        headers = headers.select("recipe_id", "title", "line_count")
         headers, size, most_lines = materialize_measuring(headers, F.count("*"), F.max("line_count"))
         heavy = heavy_recipes(headers) if size and most_lines > MAX_LINES_PER_TASK else None
-        counts = count_terms(recipe_texts(headers, records), heavy)
+        counts = count_terms(recipe_texts(headers, lines), heavy)
         return cls.from_counts(counts, headers.drop("line_count").toDF("id", "tie"), size)
 
     def vectors(self) -> DataFrame:

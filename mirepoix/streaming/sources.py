@@ -10,11 +10,6 @@ from pyspark.sql.types import StructType
 from mirepoix.scratch import scratch_path
 from mirepoix.sources.files import named_contents
 
-LOOKUP_SCHEMA = "query_id bigint, requested_at timestamp_ntz, ingredient string, result_limit int"
-UPLOAD_SCHEMA = (
-    "query_id bigint, uploaded_at timestamp_ntz, "
-    "recipe struct<name: string, ingredients: array<struct<name: string, quantity: string>>>"
-)
 FLIGHT_EVENT_SCHEMA = (
     "flight_id string, event_date string, event_time string, flight string, origin_iata string, origin_icao string, "
     "destination_iata string, destination_icao string, equipment string, operator string, registration string"

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
+import pytest
+from pyspark.sql import SparkSession
+
 import mirepoix.queries
 
 _NAMES = [module.name for module in pkgutil.iter_modules(mirepoix.queries.__path__)]
@@ -23,3 +28,15 @@ SQL = {
     for name, function in QUERIES.items()
     if (statement := getattr(_MODULES.get(f"{function.__module__.rpartition('.')[2]}_sql"), name.upper(), None))
 }
+
+
+def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """The rows of several queries. On small tables a query leaves most cores idle, so they run side by side."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).collect(), QUERIES[name]) for name in names}
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of the selected tests that use a fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in users))

@@ -1,16 +1,50 @@
-"""Every query with a fixed result, against its brute-force version."""
+"""Every query with a fixed result: against its brute-force version on odd rows, and against its SQL on the samples."""
 
+import re
+from pathlib import Path
+
+import duckdb
 import pytest
 
-from tests.catalog import QUERIES
+from tests.catalog import QUERIES, SQL, run_queries, selected_names
 from tests.compare import assert_same_rows
 from tests.naive import Naive, naive
 
 EXACT = [name for name in QUERIES if hasattr(Naive, name)]
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    return run_queries(spark, odd_dir, selected_names(request))
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_queries(spark, sample_dir, selected_names(request))
+
+
+@pytest.fixture(scope="module")
+def sample_database(sample_dir):
+    database = duckdb.connect()
+    for table in Path(sample_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+    return database
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_brute_force_on_odd_rows(spark, odd_dir, name):
+def test_query_equals_brute_force_on_odd_rows(odd_results, odd_dir, name):
     expected = list(getattr(naive(odd_dir), name)())
     assert expected, "the odd tables must give this query something to do"
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(odd_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_equals_its_sql(sample_results, sample_database, name):
+    rows, expected = sample_results[name].result(), sample_database.sql(SQL[name])
+    assert_same_rows(rows, expected.fetchall())
+    assert all(list(row.asDict()) == expected.columns for row in rows[:1])
+
+
+def test_every_other_query_has_a_quality_test():
+    tested = re.findall(r'QUERIES\["(\w+)"\]', Path(__file__).with_name("test_quality.py").read_text())
+    assert set(QUERIES) == {*EXACT, *tested}

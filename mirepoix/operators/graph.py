@@ -63,41 +63,43 @@ def connected_components(links: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node``, ``degree``, ``strength`` and ``score`` in a symmetric graph of ``source``, ``target`` and ``weight``.
 
-    The edges are partitioned once, with those of a hub salted over several tasks. An iteration then shuffles only
-    scores and their partial sums.
+    Nodes are numbered and edges partitioned once, with those of a hub salted over several tasks. An iteration then
+    shuffles only scores and their partial sums.
     """
     edges = materialize(edges)
     nodes = materialize(
         edges.groupBy(F.col("source").alias("node"))
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
         .withColumn("salts", F.ceil(F.col("degree") / EDGES_PER_TASK).cast("int"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     node_count, known = max(nodes.count(), 1), broadcast_if_small(nodes)
     shares = (
         edges.join(known.withColumnRenamed("node", "source"), "source")
         .select(
-            "source",
+            F.col("number").alias("source"),
             hash_bucket("target", F.col("salts")).alias("salt"),
             F.col("target").alias("node"),
             (F.col("weight") / F.col("strength")).alias("share"),
         )
-        .join(known.select("node", "salts"), "node")
+        .join(known.select("node", "number", "salts"), "node")
+        .drop("node")
         .repartition("source", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    scores = nodes.select("node", "salts", F.lit(1 / node_count).alias("score"))
+    scores = nodes.select("number", "salts", F.lit(1 / node_count).alias("score"))
     try:
         for iteration in range(1, iterations + 1):
             salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-            sent = scores.select(F.col("node").alias("source"), salt.alias("salt"), "score")
+            sent = scores.select(F.col("number").alias("source"), salt.alias("salt"), "score")
             received = F.sum(F.col("score") * F.col("share"))
             scores = (
                 shares.join(sent.hint("shuffle_hash"), ["source", "salt"])
-                .groupBy("node", "salts")
+                .groupBy("number", "salts")
                 .agg(((1 - damping) / node_count + damping * received).alias("score"))
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
         shares.unpersist()
-    return nodes.join(scores, ["node", "salts"]).drop("salts")
+    return nodes.join(scores, ["number", "salts"]).drop("number", "salts")

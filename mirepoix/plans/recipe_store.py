@@ -45,13 +45,13 @@ def accept_files(tables: Transaction, files: DataFrame, strict: bool = False) ->
     A file is known by its name and content, so a delivery that is applied twice counts once.
     """
     identity = ["file_name", "sha256"]
-    files = files.withColumn("sha256", F.sha2("content", 256))
+    judged = materialize(judge_elements(parse_recipe_files(files.withColumn("sha256", F.sha2("content", 256)))))
+    is_first_of_file = F.coalesce("element_pos", F.lit(0)) == 0
     if LOADED_FILES in tables:
-        seen = tables.read(LOADED_FILES, matching=lookup_table(files.select(identity)))
-        files = files.join(lookup_table(seen), identity, "left_anti")
-    judged = materialize(judge_elements(parse_recipe_files(files)))
+        seen = tables.read(LOADED_FILES, matching=lookup_table(judged.where(is_first_of_file).select(identity)))
+        judged = judged.join(lookup_table(seen), identity, "left_anti")
     set_aside(tables, recipes.file_rejects(judged), strict)
-    tables.append(LOADED_FILES, files.select(identity))
+    tables.append(LOADED_FILES, judged.where(is_first_of_file).select(identity))
     return recipes.file_records(judged)
 
 

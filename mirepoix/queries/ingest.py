@@ -10,15 +10,17 @@ from mirepoix.plans import recipe_store
 from mirepoix.queries import inputs
 from mirepoix.scratch import materialize, scratch_path
 from mirepoix.sources import recipe_json
-from mirepoix.sources.files import read_whole_files
 from mirepoix.sources.store import Store
 from mirepoix.sources.tables import load_table
 
 
-def read_recipe_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a folder of JSON array files and report each as 'ok', 'repaired' or 'broken', with what it holds."""
-    files = read_whole_files(spark, inputs.recipe_folder(spark, data_dir))
-    return recipe_json.describe_files(recipe_json.parse_recipe_files(files))
+def read_recipe_json(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Read a folder of JSON array files and report each as 'ok', 'repaired' or 'broken', with what it holds.
+
+    With ``strict``, any file that is not 'ok' is an error.
+    """
+    parsed = recipe_json.read_recipe_files(spark, inputs.recipe_folder(spark, data_dir), strict)
+    return recipe_json.describe_files(parsed)
 
 
 def read_recipe_json_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from mirepoix.operators.lookups import distinct_requests
 from mirepoix.operators.uploads import invalid_uploads, valid_uploads
 from mirepoix.plans.index_store import write_index
 from mirepoix.plans.recipe_store import write_pair_table
-from mirepoix.scratch import scratch_path
+from mirepoix.scratch import materialize, scratch_path
 from mirepoix.similarity.index import SearchIndex
 from mirepoix.sources.files import unpack_files
 from mirepoix.sources.store import Store
@@ -81,8 +81,8 @@ def lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uploads(spark: SparkSession, data_dir: str, keep_rejects: bool = False) -> DataFrame:
-    """Each valid upload once. With ``keep_rejects``, the others are written to a folder with their errors."""
-    received = distinct_requests(load_table(spark, data_dir, "recipe_uploads"))
+    """Each valid upload once, materialised. With ``keep_rejects``, the others are written out with their errors."""
+    received = materialize(distinct_requests(load_table(spark, data_dir, "recipe_uploads")))
     if keep_rejects:
         invalid_uploads(received).write.json(scratch_path(spark, "invalid-uploads"))
     return valid_uploads(received)

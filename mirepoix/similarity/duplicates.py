@@ -42,7 +42,8 @@ def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES,
 def explain_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES) -> DataFrame:
     """The matches of :func:`find_duplicates` with a row per shared ``token``, whose ``contribution``s sum to the score."""
     entries = weigh_uploads(valid, index.model)
-    return index.shared_terms(entries, index.search(entries, k)).withColumnsRenamed(UPLOAD_NAMES).select(
+    shared = index.shared_terms(entries, materialize(index.search(entries, k)))
+    return shared.withColumnsRenamed(UPLOAD_NAMES).select(
         *MATCH_COLUMNS,
         F.col("term").alias("token"),
         F.col("probe_weight").alias("upload_weight"),
@@ -106,8 +107,8 @@ def usable_reviews(reviews: DataFrame, valid: DataFrame, index: SearchIndex) ->
 
 
 def reviewed_pairs(usable: DataFrame) -> DataFrame:
-    """Each reviewed pair once, as ``probe_id`` and ``match_id``."""
-    return usable.select("query_id", "recipe_id").toDF("probe_id", "match_id").distinct()
+    """Each reviewed pair once, as ``probe_id`` and ``match_id``, materialised."""
+    return materialize(usable.select("query_id", "recipe_id").toDF("probe_id", "match_id").distinct())
 
 
 def score_reviews(usable: DataFrame, valid: DataFrame, index: SearchIndex) -> DataFrame:

@@ -12,7 +12,7 @@ from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.similarity.search import best_matches, near_duplicates, similarity_links
 from mirepoix.similarity.tfidf import IdfModel, count_terms
-from mirepoix.similarity.vectors import masses, pack, score_pairs
+from mirepoix.similarity.vectors import COSINE, masses, pack
 
 # The text of a recipe with more lines than this is not brought to one task.
 MAX_LINES_PER_TASK = 100_000
@@ -68,38 +68,38 @@ class SearchIndex:
         """The vectors for comparing documents with each other, so without the terms that only one holds."""
         return pack(self.postings.where(F.col("df") > 1), self.documents)
 
-    def query_vectors(self, entries: DataFrame) -> DataFrame:
-        """The vectors of weighted query terms. Unseen terms count in the mass only."""
-        return pack(entries.where(F.col("df") > 0), masses(entries))
-
     def search(self, entries: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
-        """The ``k`` best matches of each weighted query. Only the posting lists of the queries' terms are used."""
+        """The ``k`` best matches of each weighted query, from ``floor`` up.
+
+        Only the posting lists of the queries' terms are used. Unseen terms count in a query's mass only.
+        """
         asked = lookup_table(entries.select("term", "df").distinct())
         corpus = pack(self.postings.drop("df").join(asked, "term"), self.documents)
-        return best_matches(self.query_vectors(entries), corpus, k, floor)
-
-    def score(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The similarity of given, distinct ``pairs`` of a query's ``probe_id`` and a document's ``match_id``."""
-        wanted = self.postings.join(pairs.select(F.col("match_id").alias("id")).distinct(), "id", "left_semi")
-        return score_pairs(pairs, self.query_vectors(entries), pack(wanted, self.documents))
+        return best_matches(pack(entries.where(F.col("df") > 0), masses(entries)), corpus, k, floor)
 
     def shared_terms(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """A row for each term that a pair shares, with its ``probe_weight`` and ``match_weight`` at unit norm."""
+        """A row for each term that a query and a document share, for materialised, distinct ``pairs`` of the two.
+
+        The pairs have ``probe_id`` and ``match_id``. Either side gains its ``norm`` and its ``weight`` at unit norm.
+        """
 
         def side(weighted: DataFrame, role: str) -> DataFrame:
-            return weighted.select("id", "term", "weight").toDF(f"{role}_id", "term", f"{role}_weight")
-
-        def norms(records: DataFrame, role: str) -> DataFrame:
-            return records.select("id", F.sqrt("mass")).toDF(f"{role}_id", f"{role}_norm")
-
-        unit = {f"{role}_weight": F.col(f"{role}_weight") / F.col(f"{role}_norm") for role in ("probe", "match")}
-        return (
-            pairs.join(norms(self.documents, "match"), "match_id")
-            .join(norms(masses(entries), "probe"), "probe_id")
-            .join(side(entries, "probe"), "probe_id")
-            .join(side(self.postings, "match"), ["match_id", "term"])
-            .withColumns(unit)
+            norms = lookup_table(masses(weighted).select("id", F.sqrt("mass").alias("norm")))
+            scaled = weighted.join(norms, "id").select("id", "term", F.col("weight") / F.col("norm"), "norm")
+            return scaled.toDF(f"{role}_id", "term", f"{role}_weight", f"{role}_norm")
+
+        matched = lookup_table(pairs.select(F.col("match_id").alias("id")).distinct())
+        postings = materialize(self.postings.select("id", "term", "weight").join(matched, "id", "left_semi"))
+        return pairs.join(side(entries, "probe"), "probe_id").join(side(postings, "match"), ["match_id", "term"])
+
+    def score(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add ``dot`` and ``similarity`` to such ``pairs``. Both are 0 without a shared term."""
+        pair, product = ["probe_id", "match_id"], F.col("probe_weight") * F.col("match_weight")
+        sums = self.shared_terms(entries, pairs).groupBy(pair).agg(
+            F.sum(product * F.col("probe_norm") * F.col("match_norm")).alias("dot"),
+            COSINE.from_dot(F.sum(product), F.lit(1), F.lit(1)).alias("similarity"),
         )
+        return pairs.join(sums, pair, "left").fillna(0.0, ["dot", "similarity"])
 
     def near_duplicates(self, threshold: float, k: int) -> DataFrame:
         """For each document, its ``k`` best matches among the others that reach ``threshold``."""

@@ -57,7 +57,8 @@ class Snapshot:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if keys and len(parts) > 1:
-            rows = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "_part").alias("row")).select("row.*")
+            newest = [F.max_by(name, "_part").alias(name) for name in rows.columns if name not in keys]
+            rows = rows.groupBy(*keys).agg(*newest)
         return rows.select(*schema.names)
 
 

@@ -61,9 +61,11 @@ ENGLISH = Vocabulary()
 
 def _any_of(words: Iterable[str]) -> str:
     """A pattern for any of the words, longest first. They are grouped by initial, so that few need to be tried."""
-    initials = groupby(sorted(words, reverse=True), key=lambda word: re.escape(word[0]))
-    alternatives = "|".join(f"{initial}(?:{'|'.join(re.escape(word[1:]) for word in group)})" for initial, group in initials)
-    return f"(?:{alternatives})" if alternatives else "(?!)"
+    branches = []
+    for initial, group in groupby(sorted(words, reverse=True), key=lambda word: word[0]):
+        endings = "|".join(re.escape(word[1:]) for word in group)
+        branches.append(f"{re.escape(initial)}(?:{endings})")
+    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
 
 
 def _measure(vocabulary: Vocabulary) -> str:

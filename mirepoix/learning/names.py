@@ -55,4 +55,5 @@ def predict_names(lines: DataFrame, prototypes: DataFrame) -> DataFrame:
     nearest = index.search(materialize(index.model.weigh(_trigram_counts(new_wordings))), k=1)
     names = lookup_table(prototypes.select("wording", "name").union(nearest.select("probe_id", "tie")))
     commonest = prototypes.agg(F.max(F.struct("votes", "name"))["name"]).scalar()
-    return worded.join(names, "wording", "left").select(*lines.columns, F.coalesce("name", commonest).alias("predicted_name"))
+    predicted = F.coalesce("name", commonest).alias("predicted_name")
+    return worded.join(names, "wording", "left").select(*lines.columns, predicted)

@@ -13,41 +13,49 @@ _MOVING_PERCENT = 70
 _MAX_SWEEPS = 20
 
 
+def _weigh_moves(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """For each labelled node: its ``own`` community, the best ``choice`` among its neighbours', and what is at stake.
+
+    ``surplus`` is the node's part in the present modularity and ``regret`` what its move would add, both times the
+    ``total`` weight.
+    """
+    community, strength, volume = F.col("community"), F.col("strength"), F.col("volume")
+    to_others = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
+    ties = (
+        edges.join(labels.select(F.col("node").alias("target"), community), "target")
+        .select(F.col("source").alias("node"), community, "weight", to_others.alias("pull"))
+        .union(labels.select("node", community, F.lit(0), F.lit(0)))
+        .groupBy("node", "community")
+        .agg(F.sum("weight").alias("weight"), F.sum("pull").alias("pull"))
+    )
+    volumes = lookup_table(labels.groupBy("community").agg(F.sum(strength).alias("volume")))
+    at_home = community == F.col("own")
+    gain = F.col("pull") - strength / total * (volume - F.when(at_home, strength).otherwise(0))
+    return (
+        ties.join(labels.select("node", strength, community.alias("own")), "node")
+        .join(volumes, "community")
+        .groupBy("node", "strength", "own")
+        .agg(
+            F.max(F.struct(gain, at_home, community))["community"].alias("choice"),
+            F.sum(F.when(at_home, F.col("weight") - strength / total * volume)).alias("surplus"),
+            (F.max(gain) - F.max(F.when(at_home, gain))).alias("regret"),
+        )
+    )
+
+
 def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
-    """Sweep after sweep, move nodes to their best neighbouring community. Returns the best split and its modularity."""
-    own, community, strength = F.col("own"), F.col("community"), F.col("strength")
+    """Move nodes to their best community, sweep after sweep. Returns the best split seen and its modularity."""
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     labels = lookup_table(nodes.withColumn("community", F.col("node")))
     best, best_modularity = labels, float("-inf")
     for sweep in range(_MAX_SWEEPS):
-        volumes = lookup_table(labels.groupBy("community").agg(F.sum(strength).alias("volume")))
-        to_others = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
-        ties = (
-            edges.join(labels.select(F.col("node").alias("target"), community), "target")
-            .select(F.col("source").alias("node"), community, "weight", to_others.alias("pull"))
-            .union(labels.select("node", community, F.lit(0), F.lit(0)))
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("weight"), F.sum("pull").alias("pull"))
-        )
-        at_home = community == own
-        gain = F.col("pull") - strength / total * (F.col("volume") - F.when(at_home, strength).otherwise(0))
-        surplus = F.when(at_home, F.col("weight") - strength / total * F.col("volume"))
         may_move = hash_bucket(F.struct("node", F.lit(sweep)), 100) < _MOVING_PERCENT
-        choices = (
-            ties.join(labels.select("node", strength, community.alias("own")), "node")
-            .join(volumes, "community")
-            .groupBy("node", "strength", "own")
-            .agg(
-                F.max(F.struct(gain, at_home, community))["community"].alias("choice"),
-                F.sum(surplus).alias("surplus"),
-                (F.max(gain) - F.max(F.when(at_home, gain))).alias("regret"),
-            )
-            .select("node", strength, F.when(may_move, F.col("choice")).otherwise(own).alias("community"), "surplus", "regret")
-        )
-        moved, surplus_sum, regret_sum = measured_lookup_table(choices, F.sum("surplus"), F.sum("regret"))
-        if surplus_sum / total > best_modularity + 1e-9:
-            best, best_modularity = labels, surplus_sum / total
-        if regret_sum / total < min_gain:
+        chosen = F.when(may_move, F.col("choice")).otherwise(F.col("own"))
+        moves = _weigh_moves(edges, labels, total).withColumn("community", chosen).drop("own", "choice")
+        moved, surplus, regret = measured_lookup_table(moves, F.sum("surplus"), F.sum("regret"))
+        if surplus / total > best_modularity + 1e-9:
+            best, best_modularity = labels, surplus / total
+        if regret / total < min_gain:
             break
         labels = moved
     return best.select("node", "community"), best_modularity
@@ -76,4 +84,4 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
         members = materialize(members.toDF("node", "part").join(labels.toDF("part", "community"), "part").drop("part"))
         gain, modularity = merged_modularity - modularity, merged_modularity
     named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
-    return members.join(lookup_table(named), "community").select("node", F.col("name").alias("community"), "community_size")
+    return members.join(lookup_table(named), "community").drop("community").withColumnRenamed("name", "community")

@@ -74,6 +74,14 @@ def count_pairs(keys: DataFrame, is_new: Column | None = None) -> DataFrame:
     return both_directions(recipe_pairs(keys, is_new).groupBy(*PAIR_KEY).agg(F.count("*").alias("pair_count")))
 
 
+def count_pairs_without(keys: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The pair table with ``kept_count``: what each count would be without the ``dropped`` recipes."""
+    dropped_keys = keys.join(lookup_table(dropped.select("recipe_id")), "recipe_id", "left_semi")
+    inflation = count_pairs(dropped_keys).withColumnRenamed("pair_count", "dropped")
+    kept_count = F.col("pair_count") - F.coalesce("dropped", F.lit(0))
+    return count_pairs(keys).join(inflation, PAIR_KEY, "left").withColumn("kept_count", kept_count).drop("dropped")
+
+
 def count_keys(keys: DataFrame) -> DataFrame:
     """The ``recipe_count`` of each ``ingredient``."""
     return keys.groupBy("ingredient").agg(F.count("*").alias("recipe_count"))

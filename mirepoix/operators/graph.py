@@ -42,9 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = (F.col(name) for name in links.columns)
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    edges = materialize(
-        links.where(first != second).select(F.greatest(first, second), F.least(first, second)).toDF("high", "low").distinct()
-    )
+    edges = links.where(first != second).select(F.greatest(first, second), F.least(first, second))
+    edges = materialize(edges.toDF("high", "low").distinct())
     while True:
         lowest = lookup_table(edges.groupBy("high").agg(F.min(low)).toDF("low", "least"))
         large = edges.join(lowest, "low", "left").select(

@@ -26,7 +26,9 @@ LATEST_EXPORT = "latest_export"
 
 
 def _not_loaded(tables: Snapshot, files: DataFrame) -> DataFrame:
-    return materialize(files.join(tables.read(LOADED_FILES), "file_name", "left_anti") if LOADED_FILES in tables else files)
+    if LOADED_FILES in tables:
+        files = files.join(tables.read(LOADED_FILES), "file_name", "left_anti")
+    return materialize(files)
 
 
 def _append_events(tables: Transaction, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,7 +74,8 @@ def upsert_aircraft(store: Store, delivered: DataFrame) -> DataFrame:
     Returns the capacity rows that changed, with their earlier values as the struct ``old``.
     """
     with store.transaction() as tables:
-        changed_types = tables.upsert(AIRCRAFT, _changed_types(tables.read(AIRCRAFT), delivered), ["code_icao"])
+        stored = tables.read(AIRCRAFT)
+        changed_types = tables.upsert(AIRCRAFT, delivered.select(stored.columns).subtract(stored), ["code_icao"])
         codes = broadcast_if_small(changed_types.select(F.col("code_icao").alias("equipment")))
         before = tables.read(CAPACITY).join(codes, "equipment", "left_semi")
         after = tables.upsert(CAPACITY, with_capacity(before, changed_types), ["flight_id"])
@@ -80,10 +83,6 @@ def upsert_aircraft(store: Store, delivered: DataFrame) -> DataFrame:
     return after.join(before.select("flight_id", values.alias("old")), "flight_id").where(values != F.col("old"))
 
 
-def _changed_types(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return delivered.select(stored.columns).subtract(stored)
-
-
 def export_capacity(spark: SparkSession, event_folder: str, aircraft_file: str, output: str) -> str:
     """Run the whole flight job into the store at ``output`` and return the folder of its CSV export.
 

@@ -11,8 +11,8 @@ import unicodedata
 from mirepoix.functions.ingredients import COUNTED_UNITS, DESCRIPTORS, INVARIANT_WORDS, PLAIN_UNITS
 
 # DuckDB has NFC only. NFKC is spelled out for Latin-1, spaces, letterlike symbols, fractions, ligatures and wide forms.
-_COMPATIBILITY_BLOCKS = ((0xA0, 0xBF), (0x2000, 0x200B), (0x2120, 0x2123), (0x2150, 0x215F), (0xFB00, 0xFB07), (0xFF01, 0xFF5F))
-_COMPATIBLE = "".join(chr(point) for block in _COMPATIBILITY_BLOCKS for point in range(*block))
+_BLOCKS = ((0xA0, 0xBF), (0x2000, 0x200B), (0x2120, 0x2123), (0x2150, 0x215F), (0xFB00, 0xFB07), (0xFF01, 0xFF5F))
+_COMPATIBLE = "".join(chr(point) for block in _BLOCKS for point in range(*block))
 _PLAIN_FORMS = ", ".join("'" + unicodedata.normalize("NFKC", c).replace("'", "''") + "'" for c in _COMPATIBLE)
 
 
@@ -106,7 +106,8 @@ lines AS (
 uploads AS (
     SELECT DISTINCT query_id, uploaded_at, recipe.name AS name, [x.name for x in recipe.ingredients] AS ingredients
     FROM recipe_uploads
-    WHERE recipe.name IS NOT NULL AND len([1 for x in recipe.ingredients if x.name IS NULL OR x.quantity IS NULL]) = 0)"""
+    WHERE recipe.name IS NOT NULL
+        AND len([1 for x in recipe.ingredients if x.name IS NULL OR x.quantity IS NULL]) = 0)"""
 
 RECIPE_COUNT = "(SELECT count(*) FROM recipes)"
 
@@ -121,7 +122,9 @@ key_counts AS (SELECT ingredient, count(*) AS recipe_count FROM key_sets GROUP B
 baskets AS (SELECT recipe_id, list(ingredient ORDER BY ingredient) AS items FROM key_sets GROUP BY ALL),
 pairs AS (
     SELECT ingredient_a, ingredient_b, count(*) AS pair_count
-    FROM (SELECT ingredient_a, unnest(items) AS ingredient_b FROM (SELECT items, unnest(items) AS ingredient_a FROM baskets))
+    FROM (
+        SELECT ingredient_a, unnest(items) AS ingredient_b
+        FROM (SELECT items, unnest(items) AS ingredient_a FROM baskets))
     WHERE ingredient_a <> ingredient_b GROUP BY ALL),
 partners AS (
     SELECT ingredient_a AS ingredient,
@@ -159,7 +162,8 @@ shared AS (
     SELECT query_id, recipe_id, token, upload_weight, weight AS recipe_weight,
         upload_count * term_count * idf * idf AS product
     FROM (
-        SELECT *, upload_count * idf / sqrt(sum((upload_count * idf) ** 2) OVER (PARTITION BY query_id)) AS upload_weight
+        SELECT *,
+            upload_count * idf / sqrt(sum((upload_count * idf) ** 2) OVER (PARTITION BY query_id)) AS upload_weight
         FROM upload_terms)
     JOIN postings USING (token)),
 matches AS (

@@ -36,7 +36,8 @@ SELECT ingredient, json_object('ingredient', ingredient, 'cooccurrence', {_PARTN
 FROM partners WHERE partner_rank <= 10 GROUP BY ingredient"""
 
 _UNKNOWN = """
-SELECT ingredient, CASE WHEN ingredient = '' THEN 'no_key' WHEN recipe_count > 0 THEN 'alone' ELSE 'unseen' END AS reason,
+SELECT ingredient,
+    CASE WHEN ingredient = '' THEN 'no_key' WHEN recipe_count > 0 THEN 'alone' ELSE 'unseen' END AS reason,
     count(*) AS lookup_count, min(requested_at) AS first_at, max(requested_at) AS last_at, min(typed) AS example_text
 FROM asked LEFT JOIN key_counts USING (ingredient) ANTI JOIN partners USING (ingredient) GROUP BY ALL"""
 
@@ -45,5 +46,6 @@ UNKNOWN_LOOKUPS = WITH_LOOKUPS + _UNKNOWN
 SUGGEST_LOOKUP_CORRECTIONS = WITH_LOOKUPS + f"""
 SELECT u.ingredient, k.ingredient AS suggestion, levenshtein(u.ingredient, k.ingredient)::INT AS edit_distance
 FROM (SELECT * FROM ({_UNKNOWN}) WHERE reason = 'unseen') u
-LEFT JOIN (SELECT * FROM key_counts SEMI JOIN partners USING (ingredient)) k ON levenshtein(u.ingredient, k.ingredient) <= 2
+LEFT JOIN (SELECT * FROM key_counts SEMI JOIN partners USING (ingredient)) k
+    ON levenshtein(u.ingredient, k.ingredient) <= 2
 QUALIFY row_number() OVER (PARTITION BY u.ingredient ORDER BY edit_distance, recipe_count DESC, suggestion) = 1"""

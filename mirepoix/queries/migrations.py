@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirepoix.operators import merge
 from mirepoix.operators.cooccurrence import count_pairs
-from mirepoix.operators.recipes import comma_joined_lines
+from mirepoix.operators.recipes import comma_joined_lines, recipe_headers
 from mirepoix.plans import migrations
 from mirepoix.plans.recipe_store import LINES, PAIRS
 from mirepoix.queries import inputs
 from mirepoix.session import configure
+from mirepoix.similarity.duplicates import find_duplicates
+from mirepoix.similarity.index import SearchIndex
 from mirepoix.sources.files import exists
 from mirepoix.sources.store import Store
 from mirepoix.sources.tables import load_table, table_path
@@ -63,3 +65,10 @@ def pair_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lines as the older store's comma-joined read-back would have returned them."""
     return comma_joined_lines(inputs.lines(spark, data_dir))
+
+
+def find_duplicates_comma_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of each upload with the scores of the older store, which compared those cut lines."""
+    fragments = split_zip_lines(spark, data_dir).withColumnRenamed("fragment", "raw_text")
+    index = SearchIndex.from_recipes(recipe_headers(inputs.records(spark, data_dir)), fragments)
+    return find_duplicates(inputs.uploads(spark, data_dir), index)

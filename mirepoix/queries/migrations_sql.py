@@ -25,7 +25,8 @@ UPSERT_PAIRS = using(
     _OLD_PAIRS,
     """recounted AS (
     SELECT a.canonical_name AS ingredient_a, b.canonical_name AS ingredient_b, count(DISTINCT recipe_id) AS new_count
-    FROM legacy_lines a JOIN legacy_lines b USING (recipe_id) WHERE a.canonical_name <> b.canonical_name GROUP BY ALL)""",
+    FROM legacy_lines a JOIN legacy_lines b USING (recipe_id)
+    WHERE a.canonical_name <> b.canonical_name GROUP BY ALL)""",
 ) + """
 SELECT ingredient_a, ingredient_b, coalesce(new_count, old_count) AS pair_count,
     CASE WHEN new_count IS NULL THEN 'kept' WHEN old_count IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome

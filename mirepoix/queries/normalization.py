@@ -73,7 +73,8 @@ def apply_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingredient_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient vocabulary: recipes, lines and spellings per key, and its commonest spelling."""
-    return vocabulary.ingredient_frequency(inputs.unordered_lines(spark, data_dir), inputs.recipe_count(spark, data_dir))
+    lines = inputs.unordered_lines(spark, data_dir)
+    return vocabulary.ingredient_frequency(lines, inputs.recipe_count(spark, data_dir))
 
 
 def approx_distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def basket_top_partners(spark: SparkSession, data_dir: str, key_rule: KeyRule =
     parts = load_table(spark, data_dir, "part").select("p_partkey", key_rule(F.col("p_name")).alias("normalized_key"))
     items = load_table(spark, data_dir, "lineitem").select(F.col("l_orderkey").alias("recipe_id"), "l_partkey")
     lines = items.join(lookup_table(keyed_only(parts)), F.col("l_partkey") == F.col("p_partkey"))
-    return cooccurrence.top_partners(cooccurrence.count_pairs(recipe_keys(lines))).withColumnRenamed("ingredient", "item")
+    pairs = cooccurrence.count_pairs(recipe_keys(lines))
+    return cooccurrence.top_partners(pairs).withColumnRenamed("ingredient", "item")
 
 
 def pair_association_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def _frequent_sets(spark: SparkSession, data_dir: str, recipes: int) -> DataFram
 def frequent_ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of two to four keys in at least 0.5% of the recipes, and at least five."""
     sets = _frequent_sets(spark, data_dir, inputs.recipe_count(spark, data_dir)).where(F.size("items") > 1)
-    return sets.select(F.array_join("items", ",").alias("ingredients"), F.size("items").alias("set_size"), "recipe_count")
+    ingredients = F.array_join("items", ",").alias("ingredients")
+    return sets.select(ingredients, F.size("items").alias("set_size"), "recipe_count")
 
 
 def ingredient_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

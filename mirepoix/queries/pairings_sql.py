@@ -83,7 +83,8 @@ _NODE_COUNT = "(SELECT count(*) FROM nodes)"
 
 INGREDIENT_PAGERANK = using(
     KEY_STEPS,
-    "nodes AS (SELECT ingredient, count(*) AS partner_count, sum(pair_count)::BIGINT AS strength FROM partners GROUP BY 1)",
+    """nodes AS (
+    SELECT ingredient, count(*) AS partner_count, sum(pair_count)::BIGINT AS strength FROM partners GROUP BY ALL)""",
     f"scores_0 AS (SELECT ingredient, 1 / {_NODE_COUNT} AS score FROM nodes)",
     *[
         f"""scores_{step + 1} AS (

@@ -39,8 +39,8 @@ def stream_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of each arriving upload in the stored index; a repeated upload is answered once."""
     uploads = sources.replay(load_table(spark, data_dir, "recipe_uploads"), UPLOAD_SCHEMA)
-    store = Store.in_scratch(spark, "matches")
-    requests.check_uploads(uploads, read_index(inputs.index_store(spark, data_dir).snapshot()), store).awaitTermination()
+    index, store = read_index(inputs.index_store(spark, data_dir).snapshot()), Store.in_scratch(spark, "matches")
+    requests.check_uploads(uploads, index, store).awaitTermination()
     return store.read(requests.MATCHES)
 
 

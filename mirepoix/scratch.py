@@ -25,13 +25,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint, which Spark drops once it is unused."""
     spark = rows.sparkSession
     scratch_root(spark)
-    saved = rows.checkpoint()._jdf
+    checkpoint = rows.checkpoint()._jdf
+    saved, cleaner = checkpoint.logicalPlan().rdd(), spark._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().registerRDDCheckpointDataForCleanup(saved, saved.id())
     # A checkpoint inherits the size estimate of its plan, in which joins multiply. In a loop, that number soon has
     # millions of digits and planning grinds to a halt, so the saved rows are wrapped anew, without an estimate.
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(saved.logicalPlan().rdd(), saved.schema(), False), spark)
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(saved, checkpoint.schema(), False), spark)
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:

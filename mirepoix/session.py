@@ -20,8 +20,6 @@ _SQL_SETTINGS = {
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Lets Spark drop the checkpoints of finished steps, which a long-running stream would otherwise pile up.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and iterations repeat the same stages, whose generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Noting the Python call site of every column expression takes longer than building the expression.

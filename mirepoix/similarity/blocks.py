@@ -3,15 +3,15 @@
 The rows of a search are vectors with a unique ``row`` key and two roles. A *probe* looks for matches and has a
 ``probe_id``; a *member* can be found and has a ``match_id``. In a self-join a row has both.
 
-Rows meet in *cells*. By the prefix filter of Bayardo, Ma and Srikant ("Scaling Up All Pairs Similarity Search",
-2007), two vectors can be similar only if they share one of their *leading* terms: their rarest ones, up to where
-the rest carries too little mass for a match. Common terms therefore bring nothing together, yet no match is lost.
+A *visit* says that a row goes to a ``cell``, where its probes must meet its members. Cells may have any size; the
+*blocks* that they are cut or packed into fit one task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,27 +40,39 @@ def two_sided(probes: DataFrame, members: DataFrame) -> DataFrame:
     return keyed(probes, "probe_id").unionByName(keyed(members, "match_id"), allowMissingColumns=True)
 
 
-def leading_count(overlap: Column) -> Column:
-    """The number of leading terms of a vector whose matches must cover the share ``overlap`` of its mass."""
-    needed = overlap * F.col("mass")
-
-    def step(tail: Column, weight: Column) -> Column:
-        mass = tail["mass"] + weight * weight
-        return F.struct(mass.alias("mass"), (tail["leading"] + (mass >= needed).cast("int")).alias("leading"))
-
-    start = F.struct(F.lit(0.0).alias("mass"), F.lit(0).alias("leading"))
-    return F.aggregate(F.reverse("weights"), start, step)["leading"]
-
-
-def _visits(rows: DataFrame, cells: Column) -> DataFrame:
-    """One thin row for each of the ``cells`` that a row goes to."""
-    return rows.select(
+def visits(rows_with_cell: DataFrame, *kept: str) -> DataFrame:
+    """Reduce rows that have a ``cell`` to what routing needs, and the ``kept`` columns."""
+    return rows_with_cell.select(
         "row",
+        "cell",
         F.col("probe_id").isNotNull().alias("is_probe"),
         F.col("match_id").isNotNull().alias("is_member"),
         (F.size("weights") + _ROW_ENTRIES).alias("entries"),
-        cells.alias("cells"),
-    ).select("row", "is_probe", "is_member", "entries", F.explode("cells").alias("cell"))
+        *kept,
+    )
+
+
+def cell_sizes(cell_visits: DataFrame, *kept: str) -> DataFrame:
+    """The cells in which a probe meets a member: their ``rows``, member ``parts``, probe ``lanes`` and ``name``.
+
+    Near-copies share many cells. A cell is therefore named by two min-hashes of its rows: cells with nearly the same
+    rows fall into the same blocks, where each pair is scored once.
+    """
+
+    def pieces(role: str) -> Column:
+        return F.ceil(F.sum(F.when(F.col(role), F.col("entries"))) / CELL_ENTRIES)
+
+    sizes = cell_visits.groupBy("cell", *kept).agg(
+        F.count("*").alias("rows"),
+        pieces("is_member").alias("parts"),
+        pieces("is_probe").alias("lanes"),
+        F.xxhash64(F.min(F.hash("row")), F.max(F.hash("row"))).alias("name"),
+    )
+    return sizes.where((F.col("rows") > 1) & (F.col("parts") > 0) & (F.col("lanes") > 0))
+
+
+def _is_small() -> Column:
+    return (F.col("rows") < PACK_ROWS) & (F.col("parts") * F.col("lanes") == 1)
 
 
 def _attach_vectors(rows: DataFrame, routes: DataFrame) -> DataFrame:
@@ -74,74 +86,56 @@ def _attach_vectors(rows: DataFrame, routes: DataFrame) -> DataFrame:
     return rows.join(merged, "row").withColumns(roles).drop("is_probe", "is_member")
 
 
-def leading_terms() -> Column:
-    return F.slice("terms", 1, F.col("leading"))
-
+@dataclass(frozen=True)
+class Cells:
+    """Some ``visits``, their cells' ``sizes``, the ``packs`` for the small cells and the ``most_blocks`` of any."""
 
-def by_cell(rows: DataFrame, cells: Column) -> DataFrame:
-    """Blocks in which each probe meets every member that it shares one of its ``cells`` with.
-
-    A large cell is cut into a grid of member parts by probe lanes, and small cells are packed together. Near-copies
-    share many cells, so cells are named by two min-hashes of their rows: those with nearly the same rows then fall
-    into the same blocks, where each pair is scored once.
-    """
-
-    def pieces(role: str) -> Column:
-        return F.ceil(F.sum(F.when(F.col(role), F.col("entries"))) / CELL_ENTRIES)
+    visits: DataFrame
+    sizes: DataFrame
+    packs: int
+    most_blocks: int
 
-    visits = _visits(rows, cells)
-    count, parts, lanes, tile = F.col("count"), F.col("parts"), F.col("lanes"), F.col("tile")
-    is_small = (count < PACK_ROWS) & (parts * lanes == 1)
-    sizes, small_rows = measured_lookup_table(
-        visits.groupBy("cell")
-        .agg(
-            F.count("*").alias("count"),
-            pieces("is_member").alias("parts"),
-            pieces("is_probe").alias("lanes"),
-            F.xxhash64(F.min(F.hash("row")), F.max(F.hash("row"))).alias("name"),
+    @classmethod
+    def measure(cls, cell_visits: DataFrame) -> Cells:
+        sizes, small_rows, most_blocks = measured_lookup_table(
+            cell_sizes(cell_visits), F.sum(F.when(_is_small(), F.col("rows"))), F.max(F.col("parts") * F.col("lanes"))
         )
-        .where((count > 1) & (parts > 0) & (lanes > 0)),
-        F.sum(F.when(is_small, count)),
-    )
-    packs = (small_rows or 0) // PACK_ROWS + 1
-    part, lane = hash_bucket("row", parts), hash_bucket("row", lanes)
-    block = F.when(is_small, hash_bucket("name", packs)).otherwise((F.hash("name", parts, lanes) + tile) % 2**31)
-    tiles = F.array_union(
-        F.when(F.col("is_member"), F.sequence(part * lanes, (part + 1) * lanes - 1)).otherwise(F.array()),
-        F.when(F.col("is_probe"), F.sequence(lane, parts * lanes - 1, lanes)).otherwise(F.array()),
-    )
-    routes = (
-        visits.join(sizes, "cell")
-        .withColumn("tile", F.explode(tiles))
-        .select(
+        return cls(cell_visits, sizes, (small_rows or 0) // PACK_ROWS + 1, most_blocks or 0)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows in their blocks. A large cell is cut into a grid of parts by lanes; small ones are packed."""
+        parts, lanes, tile = F.col("parts"), F.col("lanes"), F.col("tile")
+        part, lane = hash_bucket("row", parts), hash_bucket("row", lanes)
+        tiles = F.array_union(
+            F.when(F.col("is_member"), F.sequence(part * lanes, (part + 1) * lanes - 1)).otherwise(F.array()),
+            F.when(F.col("is_probe"), F.sequence(lane, parts * lanes - 1, lanes)).otherwise(F.array()),
+        )
+        own_block = (F.hash("name", parts, lanes) + tile) % 2**31
+        routes = self.visits.join(self.sizes, "cell").withColumn("tile", F.explode(tiles)).select(
             "row",
-            block.cast("int").alias("block"),
+            F.when(_is_small(), hash_bucket("name", self.packs)).otherwise(own_block).cast("int").alias("block"),
             (F.col("is_probe") & (tile % lanes == lane)).alias("is_probe"),
             (F.col("is_member") & (F.floor(tile / lanes) == part)).alias("is_member"),
         )
-    )
-    return _attach_vectors(rows, routes)
+        return _attach_vectors(rows, routes)
 
 
-def by_home(rows: DataFrame, entries: int) -> DataFrame:
-    """Blocks for a self-join of long vectors, which are too costly to copy for each of their leading terms.
+def by_home(rows: DataFrame, cell_visits: DataFrame, entries: int) -> DataFrame:
+    """Blocks for a self-join of long vectors, with ``entries`` in all, which are too costly to copy for each visit.
 
-    Every row has one home. Two homes form one block, to which each sends its rows that share a leading term with some
-    row of the other, so matches must be read in both directions. Rows that are no members have homes of their own,
-    which do not meet each other. The directory from term to homes holds bit masks of 64 homes each.
+    Every row has one home. Two homes form one block, to which each sends its rows that share a cell with some row of
+    the other, so matches must be read in both directions. Rows that are no members have homes of their own, which do
+    not meet each other. The directory from cell to homes holds bit masks of 64 homes each.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     homes = max(math.isqrt(2 * cores), math.ceil(entries / HOME_ENTRIES))
     home, other = F.col("home"), F.col("page") * 64 + F.col("bit")
     high, low = F.greatest(home, other).cast("bigint"), F.least(home, other)
-    own_home = hash_bucket("row", homes) + F.when(F.col("is_member"), 0).otherwise(homes)
-    visits = _visits(rows, leading_terms()).withColumn("home", own_home)
-    directory = (
-        visits.groupBy("cell", F.shiftright(home, 6).alias("page"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), home % 64)).alias("mask"))
-    )
+    housed = cell_visits.withColumn("home", hash_bucket("row", homes) + F.when(F.col("is_member"), 0).otherwise(homes))
+    home_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), home % 64)
+    directory = housed.groupBy("cell", F.shiftright(home, 6).alias("page")).agg(F.bit_or(home_bit).alias("mask"))
     routes = (
-        visits.join(lookup_table(directory), "cell")
+        housed.join(lookup_table(directory), "cell")
         .groupBy("row", "home", "page")
         .agg(F.bit_or("mask").alias("mask"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(min(2 * homes, 64) - 1))))
@@ -164,6 +158,6 @@ def by_corpus_part(rows: DataFrame, entries: int) -> DataFrame:
 
 
 def reduce_blocks(placed: DataFrame, reduce_block: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
-    """Run ``reduce_block`` on the rows of each block."""
+    """Run ``reduce_block`` on the rows of each block. Consecutive blocks go to different tasks."""
     spread = placed.drop("row").repartitionById(task_count(placed.sparkSession), "block")
     return spread.groupBy("block").applyInArrow(reduce_block, schema.toNullable())

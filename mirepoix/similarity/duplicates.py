@@ -40,7 +40,7 @@ def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES,
 
 
 def explain_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES) -> DataFrame:
-    """The matches of :func:`find_duplicates` with a row per shared ``token``, whose ``contribution``s sum to the score."""
+    """The matches of :func:`find_duplicates` with each shared ``token`` and its ``contribution`` to the score."""
     entries = weigh_uploads(valid, index.model)
     shared = index.shared_terms(entries, materialize(index.search(entries, k)))
     return shared.withColumnsRenamed(UPLOAD_NAMES).select(

@@ -44,7 +44,7 @@ class SearchIndex:
 
     @classmethod
     def from_counts(cls, counts: DataFrame, documents: DataFrame, size: int | None = None) -> SearchIndex:
-        """Index term counts. ``documents`` has the ``id`` and ``tie`` of all ``size`` documents, even the empty ones."""
+        """Index term counts. ``documents`` has the ``id`` and ``tie`` of all ``size`` documents, empty or not."""
         counts = materialize(counts)
         model = IdfModel.fit(counts, documents.count() if size is None else size)
         postings = model.weigh(counts)

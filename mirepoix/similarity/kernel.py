@@ -42,7 +42,8 @@ class UnitVectors:
         self.terms, self.term_count = encoded.indices.to_numpy(), len(encoded.dictionary)
         self.sizes = pc.list_value_length(block["terms"]).to_numpy()
         self.ends = np.cumsum(self.sizes)
-        self.weights = pc.list_flatten(block["weights"]).to_numpy() / np.sqrt(block["mass"].to_numpy()).repeat(self.sizes)
+        norms = np.sqrt(block["mass"].to_numpy())
+        self.weights = pc.list_flatten(block["weights"]).to_numpy() / norms.repeat(self.sizes)
 
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each entry of some rows: the place of its row among them, its term and its weight."""
@@ -82,9 +83,11 @@ class UnitVectors:
         rare, slot, width = ~common & (meetings > 0), np.cumsum(common) - 1, common.sum()
 
         def split(rows: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+            """The matrix cell and weight of each common entry; the place, term and weight of each rare one."""
             place, term, weight = self._entries(rows)
             dense, sparse = common[term], rare[term]
-            return (place[dense] * width + slot[term[dense]], weight[dense]), (place[sparse], term[sparse], weight[sparse])
+            cells = place[dense] * width + slot[term[dense]]
+            return (cells, weight[dense]), (place[sparse], term[sparse], weight[sparse])
 
         def matrix(rows: np.ndarray, dense: tuple[np.ndarray, ...]) -> np.ndarray:
             values = np.zeros((len(rows), width))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
-from mirepoix.similarity import blocks, kernel
+from mirepoix.similarity import blocks, kernel, prefix_filter
 from mirepoix.similarity.kernel import Tile
 from mirepoix.similarity.vectors import COSINE, Measure, unpack
 
@@ -168,8 +168,8 @@ class _Search:
 def _with_floor(vectors: DataFrame, floor: Column | float, measure: Measure = COSINE) -> DataFrame:
     """Add the ``floor`` that a match must reach and the number of ``leading`` terms that follows from it."""
     floor = F.lit(floor).cast("double")
-    leading = F.when(floor > _SLACK, blocks.leading_count(measure.overlap(floor - _SLACK))).otherwise(F.size("weights"))
-    return vectors.withColumns({"floor": floor, "leading": leading})
+    overlap = measure.overlap(F.greatest(floor - _SLACK, F.lit(0.0)))
+    return prefix_filter.with_leading(vectors, overlap).withColumn("floor", floor)
 
 
 def _retire_surplus_copies(rows: DataFrame, copies: int) -> DataFrame:
@@ -186,6 +186,7 @@ def _retire_surplus_copies(rows: DataFrame, copies: int) -> DataFrame:
 
 
 def _self_search(vectors: DataFrame, floor: float, measure: Measure, copies: int | None) -> _Search:
+    """A search of vectors among themselves, in which up to so many ``copies`` of each can be found."""
     rows = _with_floor(vectors, floor, measure).withColumns(dict.fromkeys(("row", "probe_id", "match_id"), F.col("id")))
     rows, has_wide, entries, leading = materialize_measuring(
         rows, F.max("wide"), F.sum(F.size("weights")), F.avg(F.when(~F.col("wide"), F.col("leading")))
@@ -193,8 +194,9 @@ def _self_search(vectors: DataFrame, floor: float, measure: Measure, copies: int
     rows = _retire_surplus_copies(rows, copies) if copies else rows
     narrow = rows.where(~F.col("wide"))
     if (leading or 0) > MAX_MEAN_LEADING:
-        return _Search(rows, blocks.by_home(narrow, entries), has_wide, measure, mutual=True)
-    return _Search(rows, blocks.by_cell(narrow, blocks.leading_terms()), has_wide, measure)
+        placed = blocks.by_home(narrow, prefix_filter.leading_visits(narrow), entries)
+        return _Search(rows, placed, has_wide, measure, mutual=True)
+    return _Search(rows, prefix_filter.prefix_cells(narrow).place(narrow), has_wide, measure)
 
 
 def _other_than_self(pairs: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def near_duplicates(vectors: DataFrame, floor: float, k: int, measure: Measure =
 
 
 def best_matches_except(vectors: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """For each vector, the ``k`` most similar others, leaving out ``excluded`` pairs of ``probe_id`` and ``match_id``."""
+    """For each vector, the ``k`` most similar others, but for ``excluded`` pairs of ``probe_id`` and ``match_id``."""
 
     def barred(block: pa.Table, probes: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lists = block["excluded"].take(probes).combine_chunks()
@@ -254,7 +256,8 @@ def best_matches(probes: DataFrame, corpus: DataFrame, k: int, floor: float = 0.
 
     def search(pruned: DataFrame) -> DataFrame:
         pruned = materialize(pruned.dropna("all", subset=["probe_id", "match_id"]))
-        return _Search(pruned, blocks.by_cell(pruned.where(~F.col("wide")), blocks.leading_terms()), has_wide).best(k)
+        narrow = pruned.where(~F.col("wide"))
+        return _Search(pruned, prefix_filter.prefix_cells(narrow).place(narrow), has_wide).best(k)
 
     rows = _retire_surplus_copies(rows, k)
     if floor > 0:

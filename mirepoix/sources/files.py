@@ -91,8 +91,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     require_files(spark, path)
     scan = spark.read.format("binaryFile").load(path)
     name = delivered_name(F.col("file_path")).alias("file_name")
-    filled = scan.select("_metadata.file_path", "modificationTime").select(name, F.col("modificationTime").alias("modified"))
-    return spark.createDataFrame(pa.table({"file_path": scan.inputFiles()})).select(name).join(filled, "file_name", "left")
+    filled = scan.select("_metadata.file_path", F.col("modificationTime").alias("modified")).select(name, "modified")
+    listed = spark.createDataFrame(pa.table({"file_path": scan.inputFiles()}))
+    return listed.select(name).join(filled, "file_name", "left")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +120,8 @@ def unpack_files(archive: DataFrame, folder: str) -> str:
             yield batch.select(["file_name"])
 
     given = F.col("file_name")
-    safe = F.when(given.rlike(_PLAIN_NAME), given).otherwise(F.concat(F.lit(_ESCAPED), F.url_encode(given)))
+    escaped = F.concat(F.lit(_ESCAPED), F.replace(F.url_encode(given), F.lit("."), F.lit("%2E")))
+    safe = F.when(given.rlike(_PLAIN_NAME), given).otherwise(escaped)
     written = archive.select(safe.alias("file_name"), "content").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
     return folder

@@ -60,4 +60,5 @@ def read_route_capacity(tables: Snapshot) -> DataFrame:
         F.when(F.col(f"flights_with_{name}") > 0, F.col(f"total_{name}").cast("double")).alias(f"total_{name}")
         for name in _MEASURES
     ]
-    return tables.read(ROUTES).where(F.col("total_flights") > 0).select(*ROUTE_KEY, "total_flights", "unknown_flights", *sums)
+    routes = tables.read(ROUTES).where(F.col("total_flights") > 0)
+    return routes.select(*ROUTE_KEY, "total_flights", "unknown_flights", *sums)

@@ -115,8 +115,17 @@ class Duplicates(Pairings):
         weights = group(entry for vector in after.vectors.values() for entry in vector.items())
         return [(token, self.corpus.df[token], df, after.idf(token), sum(weights[token])) for token, df in after.df.items()]
 
+    def find_duplicates_comma_joined(self):
+        fragments = group((recipe, fragment) for recipe, _, fragment, _ in self.split_zip_lines())
+        cut = Corpus({recipe: " ".join([title, *fragments.get(recipe, [])]) for recipe, title in self.titles.items()})
+        uploads = {query: cut.unit(counts) for query, counts in self.upload_counts.items()}
+        return self.best_matches(all_scores(uploads, cut.vectors), 5)
+
     def find_duplicates(self, k: int = 5):
-        for query, scores in self.upload_scores.items():
+        return self.best_matches(self.upload_scores, k)
+
+    def best_matches(self, upload_scores: dict, k: int):
+        for query, scores in upload_scores.items():
             ranked = first(((-score, self.titles[recipe], recipe) for recipe, score in scores.items()), k)
             yield from ((query, rank, recipe, title, -score) for rank, (score, title, recipe) in ranked)
 

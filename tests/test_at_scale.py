@@ -1,13 +1,18 @@
-"""The paths that only large or skewed data takes, reached by shrinking every size limit until the odd tables exceed it."""
+"""The paths that only large or skewed data takes, reached by shrinking every size limit."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from mirepoix.operators import cooccurrence, graph, skew
-from mirepoix.similarity import blocks, index, kernel, search, vectors
+from mirepoix.similarity import blocks, index, kernel, prefix_filter, search, vectors
+from mirepoix.similarity.tfidf import count_terms
 from tests.catalog import run_queries, selected_names
 from tests.compare import assert_same_rows
 from tests.naive import naive
+from tests.naive.basics import first
+from tests.naive.duplicates import Corpus, all_scores
 
 TINY_LIMITS = {
     (skew, "BROADCAST_BYTES"): 0,
@@ -20,6 +25,7 @@ TINY_LIMITS = {
     (blocks, "CELL_ENTRIES"): 200,
     (blocks, "HOME_ENTRIES"): 40,
     (blocks, "PACK_ROWS"): 6,
+    (prefix_filter, "CROWDED_BLOCKS"): 2,
     (kernel, "TILE_PROBES"): 3,
     (kernel, "TILE_MEMBERS"): 4,
 }
@@ -76,12 +82,38 @@ def test_the_layout_for_long_vectors_changes_no_result(long_vector_results, odd_
 def test_a_hot_cell_is_cut_into_bounded_blocks_in_which_each_pair_meets_once(spark, monkeypatch):
     monkeypatch.setattr(blocks, "CELL_ENTRIES", 3_500)
     rows = spark.range(900).withColumns(dict.fromkeys(("row", "probe_id", "match_id"), F.col("id")))
-    placed = blocks.by_cell(rows.withColumn("weights", F.lit([1.0, 1.0, 1.0])), F.lit(["salt", "sugar", "flour"]))
+    visiting = rows.withColumns({"weights": F.lit([1.0] * 3), "cell": F.explode(F.lit(["salt", "sugar", "flour"]))})
+    placed = blocks.Cells.measure(blocks.visits(visiting)).place(rows)
     sizes = placed.groupBy("block").agg(F.count("probe_id"), F.count("match_id")).collect()
     assert max(max(probes, members) for _, probes, members in sizes) < 140
     assert sum(probes * members for _, probes, members in sizes) == 900 * 900
 
 
+def test_crowded_cells_are_split_by_further_terms_and_lose_no_match(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = {n: " ".join(rng.choices([f"w{word}" for word in range(14)], k=rng.randint(1, 9))) for n in range(700)}
+    largest, measure = [], blocks.Cells.measure
+
+    def note_largest(visits):
+        cells = measure(visits)
+        largest.append(cells.most_blocks)
+        return cells
+
+    monkeypatch.setattr(blocks, "CELL_ENTRIES", 400)
+    monkeypatch.setattr(blocks.Cells, "measure", note_largest)
+    frame = spark.createDataFrame(list(texts.items()), ["id", "text"])
+    built = index.SearchIndex.from_counts(count_terms(frame), frame.select("id", F.lit(0).alias("tie")))
+    found = built.near_duplicates(0.8, 9).select("probe_id", "match_rank", "match_id", "similarity")
+    unit = Corpus(texts).vectors
+    expected = [
+        (probe, rank, match, -score)
+        for probe, scores in all_scores(unit, unit, 0.8).items()
+        for rank, (score, match) in first(((-score, match) for match, score in scores.items() if match != probe), 9)
+    ]
+    assert_same_rows(found, expected)
+    assert largest[-1] < largest[0] / 3
+
+
 def test_the_pairs_of_a_huge_recipe_are_made_in_many_tasks(spark):
     keys = spark.range(3_000).select(F.lit("huge").alias("recipe_id"), F.col("id").cast("string").alias("ingredient"))
     shares = [row[1] for row in cooccurrence.recipe_pairs(keys).groupBy(F.spark_partition_id()).count().collect()]

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.operators.ranking import top_k
-from mirepoix.operators.skew import hash_bucket, lookup_table, oversized_groups
+from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.session import task_count
 
 PAIR_KEY = ["ingredient_a", "ingredient_b"]
 
 # A recipe with more keys than this is cut into slices, whose pairs are made in separate tasks.
 SLICE_KEYS = 256
+_PAIRS_PER_TASK = 10_000_000
 
 
 def _tiles(keys: DataFrame, is_new: Column) -> DataFrame:
@@ -29,8 +30,9 @@ def _tiles(keys: DataFrame, is_new: Column) -> DataFrame:
     def whole(recipes: DataFrame) -> DataFrame:
         return recipes.groupBy("recipe_id").agg(*lists).withColumn("left", F.col("new"))
 
-    large = oversized_groups(keys, "recipe_id", SLICE_KEYS)
-    if large is None:
+    sized = keys.groupBy("recipe_id").agg(F.ceil(F.count("*") / SLICE_KEYS).alias("slices"))
+    large, tile_count = measured_lookup_table(sized.where(F.col("slices") > 1), F.sum(F.col("slices") ** 2))
+    if not tile_count:
         return whole(keys)
     slices = (
         keys.join(large, "recipe_id")
@@ -40,7 +42,8 @@ def _tiles(keys: DataFrame, is_new: Column) -> DataFrame:
     visits = slices.select(
         "recipe_id", F.col("new").alias("left"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     )
-    tiles = visits.join(slices, ["recipe_id", "slice"]).repartition(task_count(keys.sparkSession), "left", "slice")
+    tasks = task_count(keys.sparkSession, tile_count * SLICE_KEYS**2, _PAIRS_PER_TASK)
+    tiles = visits.join(slices, ["recipe_id", "slice"]).repartition(tasks, "left", "slice")
     return whole(keys.join(large, "recipe_id", "left_anti")).unionByName(tiles.drop("slice", "slices"))
 
 

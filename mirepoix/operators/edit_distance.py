@@ -14,8 +14,6 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.session import task_count
-
 _SEGMENTS = 10
 
 
@@ -37,7 +35,7 @@ def _signatures(rows: DataFrame, column: str, edits: int, growths: tuple[int, ..
     ends = [*[boundary(masked[edit]) + shifts[edit] for edit in range(edits)], F.length(text)]
     kept = [F.substr(text, start + 1, end - start) for start, end in zip(starts, ends)]
     return (
-        rows.repartition(task_count(rows.sparkSession), column)
+        rows.repartition(column)
         .select("*", F.inline(listed))
         .select(*rows.columns, F.xxhash64(length, masked, *kept).alias("signature"))
     )

@@ -6,11 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import broadcast_if_small, hash_bucket, lookup_table
+from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
+from mirepoix.session import task_count
 
-# PageRank spreads the edges of a node over tasks in runs of about this many.
-EDGES_PER_TASK = 200_000
+# PageRank gives a task about this many edges, and spreads those of one node in runs of a tenth of that.
+EDGES_PER_TASK = 2_000_000
+EDGES_PER_SALT = 200_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -65,25 +67,25 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Nodes are numbered and edges partitioned once, with those of a hub salted over several tasks. An iteration then
     shuffles only scores and their partial sums.
     """
-    edges = materialize(edges)
-    nodes = materialize(
+    edges, edge_count = materialize_measuring(edges, F.count("*"))
+    nodes, node_count = measured_lookup_table(
         edges.groupBy(F.col("source").alias("node"))
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-        .withColumn("salts", F.ceil(F.col("degree") / EDGES_PER_TASK).cast("int"))
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("salts", F.ceil(F.col("degree") / EDGES_PER_SALT).cast("int"))
+        .withColumn("number", F.monotonically_increasing_id()),
+        F.greatest(F.count("*"), F.lit(1)),
     )
-    node_count, known = max(nodes.count(), 1), broadcast_if_small(nodes)
     shares = (
-        edges.join(known.withColumnRenamed("node", "source"), "source")
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .select(
             F.col("number").alias("source"),
             hash_bucket("target", F.col("salts")).alias("salt"),
             F.col("target").alias("node"),
             (F.col("weight") / F.col("strength")).alias("share"),
         )
-        .join(known.select("node", "number", "salts"), "node")
+        .join(nodes.select("node", "number", "salts"), "node")
         .drop("node")
-        .repartition("source", "salt")
+        .repartition(task_count(edges.sparkSession, edge_count, EDGES_PER_TASK), "source", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     scores = nodes.select("number", "salts", F.lit(1 / node_count).alias("score"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from mirepoix.operators.cooccurrence import count_keys
 from mirepoix.operators.skew import broadcast_if_small, lookup_table
 from mirepoix.scratch import materialize
-from mirepoix.session import task_count
 
 
 def min_support(recipes: int, share: Fraction, at_least: int = 5) -> int:
@@ -38,7 +37,6 @@ def frequent_sets(keys: DataFrame, min_recipes: int, max_size: int) -> DataFrame
         .agg(F.sort_array(F.collect_list("ingredient")).alias("basket"))
         .groupBy("basket")
         .agg(F.count("*").alias("recipes"), F.lit(-1).alias("last"))
-        .repartition(task_count(keys.sparkSession), "basket")
     )
     items = []
     for size in range(1, max_size + 1):

@@ -84,13 +84,6 @@ class FrequencyTable:
         return rows.join(hot, key).unionByName(others)
 
 
-def oversized_groups(rows: DataFrame, group: str, limit: int) -> DataFrame | None:
-    """The groups with over ``limit`` rows and the number of ``slices`` that each needs, or None if all fit."""
-    sized = rows.groupBy(group).agg(F.ceil(F.count("*") / limit).cast("int").alias("slices"))
-    large, count = measured_lookup_table(sized.where(F.col("slices") > 1), F.count("*"))
-    return large if count else None
-
-
 def hash_bucket(value: Column | str, buckets: Column | int) -> Column:
     """A bucket from 0 to ``buckets - 1`` that depends on the value alone, so a retried task picks the same."""
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ _SQL_SETTINGS = {
     # Split a hot join key over tasks, even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled recipe turns into dozens of lines, terms or pairs, so even small partitions are worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # JSON allows an object to repeat a field; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -49,6 +52,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work is large although its input is small, so that size is no guide."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """Tasks for a stage whose ``work`` is known better than from its input size: whole waves over all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(work / (work_per_task * cores)))

@@ -28,6 +28,8 @@ HOME_ENTRIES = 4_000_000
 _ROW_ENTRIES = 32
 # Cells with fewer rows are packed into blocks of about this many, to spread the fixed cost of a block.
 PACK_ROWS = 512
+# A task works through blocks with about this many rows in all.
+_TASK_ROWS = 200_000
 
 
 def two_sided(probes: DataFrame, members: DataFrame) -> DataFrame:
@@ -75,6 +77,16 @@ def _is_small() -> Column:
     return (F.col("rows") < PACK_ROWS) & (F.col("parts") * F.col("lanes") == 1)
 
 
+def row_copies() -> Column:
+    """About how many rows the blocks of a cell hold in all."""
+    return F.col("rows") * (F.col("parts") + F.col("lanes") - 1)
+
+
+def _deal(placed: DataFrame, tasks: int) -> DataFrame:
+    """Hand out the blocks in turn. Hashing would give some tasks several of a few large blocks and others none."""
+    return placed.drop("row").repartitionById(tasks, "block")
+
+
 def _attach_vectors(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Only keys are routed. A vector is attached last, once per ``block``, with the ids of its roles there."""
     merged = routes.repartition("row").groupBy("row", "block")
@@ -88,19 +100,24 @@ def _attach_vectors(rows: DataFrame, routes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cells:
-    """Some ``visits``, their cells' ``sizes``, the ``packs`` for the small cells and the ``most_blocks`` of any."""
+    """Some ``visits`` and their cells' ``sizes``, with the ``most_blocks`` of any and the packs and tasks for all."""
 
     visits: DataFrame
     sizes: DataFrame
-    packs: int
     most_blocks: int
+    packs: int
+    tasks: int
 
     @classmethod
     def measure(cls, cell_visits: DataFrame) -> Cells:
-        sizes, small_rows, most_blocks = measured_lookup_table(
-            cell_sizes(cell_visits), F.sum(F.when(_is_small(), F.col("rows"))), F.max(F.col("parts") * F.col("lanes"))
+        sizes, most_blocks, small_rows, copies = measured_lookup_table(
+            cell_sizes(cell_visits),
+            F.max(F.col("parts") * F.col("lanes")),
+            F.sum(F.when(_is_small(), F.col("rows"))),
+            F.sum(row_copies()),
         )
-        return cls(cell_visits, sizes, (small_rows or 0) // PACK_ROWS + 1, most_blocks or 0)
+        tasks = task_count(cell_visits.sparkSession, copies or 0, _TASK_ROWS)
+        return cls(cell_visits, sizes, most_blocks or 0, (small_rows or 0) // PACK_ROWS + 1, tasks)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows in their blocks. A large cell is cut into a grid of parts by lanes; small ones are packed."""
@@ -117,7 +134,7 @@ class Cells:
             (F.col("is_probe") & (tile % lanes == lane)).alias("is_probe"),
             (F.col("is_member") & (F.floor(tile / lanes) == part)).alias("is_member"),
         )
-        return _attach_vectors(rows, routes)
+        return _deal(_attach_vectors(rows, routes), self.tasks)
 
 
 def by_home(rows: DataFrame, cell_visits: DataFrame, entries: int) -> DataFrame:
@@ -143,7 +160,7 @@ def by_home(rows: DataFrame, cell_visits: DataFrame, entries: int) -> DataFrame:
         .withColumn("block", ((F.shiftright(high * (high + 1), 1) + low) % 2**31).cast("int"))
         .select("row", "block", (home >= other).alias("is_probe"), (home <= other).alias("is_member"))
     )
-    return _attach_vectors(rows, routes)
+    return _deal(_attach_vectors(rows, routes), math.comb(homes + 1, 2))
 
 
 def by_corpus_part(rows: DataFrame, entries: int) -> DataFrame:
@@ -151,13 +168,11 @@ def by_corpus_part(rows: DataFrame, entries: int) -> DataFrame:
 
     Like a broadcast, this is for probes of a measured, bounded size only. No member is copied.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = cores * max(1, math.ceil(entries / (CELL_ENTRIES * cores)))
+    parts = task_count(rows.sparkSession, entries, CELL_ENTRIES)
     own_part = F.when(F.col("probe_id").isNull(), F.array(hash_bucket("row", parts)))
-    return rows.withColumn("block", F.explode(own_part.otherwise(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    return _deal(rows.withColumn("block", F.explode(own_part.otherwise(F.sequence(F.lit(0), F.lit(parts - 1))))), parts)
 
 
 def reduce_blocks(placed: DataFrame, reduce_block: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
-    """Run ``reduce_block`` on the rows of each block. Consecutive blocks go to different tasks."""
-    spread = placed.drop("row").repartitionById(task_count(placed.sparkSession), "block")
-    return spread.groupBy("block").applyInArrow(reduce_block, schema.toNullable())
+    """Run ``reduce_block`` on the rows of each block."""
+    return placed.groupBy("block").applyInArrow(reduce_block, schema.toNullable())

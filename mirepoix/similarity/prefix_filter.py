@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mirepoix.operators.skew import measured_lookup_table
 from mirepoix.scratch import materialize
-from mirepoix.similarity.blocks import Cells, cell_sizes, visits
+from mirepoix.similarity.blocks import Cells, cell_sizes, row_copies, visits
 
 # A cell of at least this many blocks may be split, by paths of up to this many terms.
 CROWDED_BLOCKS = 16
@@ -72,7 +72,7 @@ def prefix_cells(rows: DataFrame) -> Cells:
 
     It does not for a group of near-copies, which share their further terms as well, so such a cell stays whole.
     """
-    copies = F.col("rows") * (F.col("parts") + F.col("lanes") - 1)
+    copies = row_copies()
     paths, settled = _first_terms(rows), []
     cells = Cells.measure(visits(paths))
     while cells.most_blocks >= CROWDED_BLOCKS and len(settled) + 1 < _MAX_PATH_TERMS:

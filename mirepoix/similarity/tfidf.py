@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mirepoix.functions.text import tokens
 from mirepoix.operators.skew import FrequencyTable, lookup_table
-from mirepoix.session import task_count
 
 
 def count_terms(
@@ -30,10 +29,9 @@ def count_terms(
         occurrences = rows.withColumn("terms", terms(F.col("text"))).select("id", F.explode("terms").alias("term"))
         return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
 
-    tasks = task_count(texts.sparkSession)
     if heavy is None:
-        return count(texts.repartition(tasks, "id"))
-    ordinary = texts.join(heavy, "id", "left_anti").repartition(tasks, "id")
+        return count(texts.repartition("id"))
+    ordinary = texts.join(heavy, "id", "left_anti").repartition("id")
     return count(ordinary).unionByName(count(texts.join(heavy, "id", "left_semi")))
 
 

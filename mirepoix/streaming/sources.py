@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mirepoix.scratch import scratch_path
-from mirepoix.sources.files import named_contents
+from mirepoix.session import configure, task_count
+from mirepoix.sources.files import named_contents, total_bytes
 
 FLIGHT_EVENT_SCHEMA = (
     "flight_id string, event_date string, event_time string, flight string, origin_iata string, origin_icao string, "
@@ -16,6 +17,7 @@ FLIGHT_EVENT_SCHEMA = (
 )
 
 REPLAY_BATCHES = 3
+_PARTITION_BYTES = 16 << 20
 
 
 def watch_folder(
@@ -36,9 +38,14 @@ def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATC
 
 
 def replay(log: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all rows of a stored log in about so many ``batches``, as when a streaming job is backfilled."""
+    """Stream all rows of a stored log in about so many ``batches``, as when a streaming job is backfilled.
+
+    Streaming state is never coalesced, so the stream gets a session whose partitions are sized for the log.
+    """
     spark = log.sparkSession
     folder = scratch_path(spark, "replay")
     fields = StructType.fromDDL(schema).names
     log.select(fields).repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(folder)
-    return watch_folder(spark, folder, schema, "parquet", files_per_batch(spark, folder, batches))
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", task_count(spark, total_bytes(spark, folder), _PARTITION_BYTES))
+    return watch_folder(session, folder, schema, "parquet", files_per_batch(spark, folder, batches))

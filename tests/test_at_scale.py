@@ -18,7 +18,7 @@ TINY_LIMITS = {
     (skew, "BROADCAST_BYTES"): 0,
     (skew, "HOT_KEYS"): 60,
     (cooccurrence, "SLICE_KEYS"): 4,
-    (graph, "EDGES_PER_TASK"): 10,
+    (graph, "EDGES_PER_SALT"): 10,
     (index, "MAX_LINES_PER_TASK"): 5,
     (vectors, "MAX_TERMS"): 11,
     (search, "TRAVELLING_ENTRIES"): 0,

@@ -24,9 +24,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint, which Spark drops once it is unused."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint, which Spark drops once it is unused.
+
+    The result belongs to ``spark``, by default the session of the rows.
+    """
+    spark = spark or rows.sparkSession
     scratch_root(spark)
     checkpoint = rows.checkpoint()._jdf
     saved, cleaner = checkpoint.logicalPlan().rdd(), spark._jsc.sc().cleaner()

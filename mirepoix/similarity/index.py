@@ -77,6 +77,11 @@ class SearchIndex:
         corpus = pack(self.postings.drop("df").join(asked, "term"), self.documents)
         return best_matches(pack(entries.where(F.col("df") > 0), masses(entries)), corpus, k, floor)
 
+    def postings_of(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The postings of the documents that some rows name, materialised."""
+        named = lookup_table(rows.select(F.col(id_column).alias("id")).distinct())
+        return materialize(self.postings.select("id", "term", "weight").join(named, "id", "left_semi"))
+
     def shared_terms(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
         """A row for each term that a query and a document share, for materialised, distinct ``pairs`` of the two.
 
@@ -88,8 +93,7 @@ class SearchIndex:
             scaled = weighted.join(norms, "id").select("id", "term", F.col("weight") / F.col("norm"), "norm")
             return scaled.toDF(f"{role}_id", "term", f"{role}_weight", f"{role}_norm")
 
-        matched = lookup_table(pairs.select(F.col("match_id").alias("id")).distinct())
-        postings = materialize(self.postings.select("id", "term", "weight").join(matched, "id", "left_semi"))
+        postings = self.postings_of(pairs, "match_id")
         return pairs.join(side(entries, "probe"), "probe_id").join(side(postings, "match"), ["match_id", "term"])
 
     def score(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -98,26 +98,3 @@ def unpack(vectors: DataFrame, *kept: Column | str) -> DataFrame:
     """One row of ``term`` and ``weight`` per entry of each vector, after the ``kept`` columns."""
     entries = vectors.select(*kept, "weights", F.posexplode("terms").alias("index", "term"))
     return entries.withColumn("weight", F.col("weights")[F.col("index")]).drop("weights", "index")
-
-
-def dot_product(left: Column, right: Column) -> Column:
-    """The dot product of two maps from term to weight."""
-    products = F.map_values(F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def score_pairs(pairs: DataFrame, probes: DataFrame, corpus: DataFrame, measure: Measure = COSINE) -> DataFrame:
-    """``dot`` and ``similarity`` for given, distinct pairs of ``probe_id`` and ``match_id``; 0 if nothing is shared."""
-
-    def side(vectors: DataFrame, name: str) -> DataFrame:
-        columns = vectors.select("id", F.map_from_arrays("terms", "weights"), "mass")
-        return columns.toDF(f"{name}_id", f"{name}_weights", f"{name}_mass")
-
-    dots = (
-        pairs.join(side(probes, "probe"), "probe_id", "left")
-        .join(side(corpus, "match"), "match_id", "left")
-        .groupBy("probe_id", "match_id", "probe_mass", "match_mass")
-        .agg(F.sum(dot_product(F.col("probe_weights"), F.col("match_weights"))).alias("dot"))
-    )
-    similarity = measure.from_dot(F.col("dot"), F.col("probe_mass"), F.col("match_mass"))
-    return dots.select("probe_id", "match_id", "dot", similarity.alias("similarity")).fillna(0.0, ["dot", "similarity"])

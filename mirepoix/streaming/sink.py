@@ -32,7 +32,8 @@ def commit_batches(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch is computed in full, because that is what brings the stream's state up to date.
-        batch = materialize(batch)
+        # From here on it is ordinary batch work, for the store's session rather than the stream's.
+        batch = materialize(batch, store.spark)
         with store.transaction() as tables:
             if batch_id > tables.properties.get(last_batch, -1):
                 apply_batch(tables, batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from mirepoix.scratch import scratch_path
@@ -20,19 +21,24 @@ REPLAY_BATCHES = 3
 _PARTITION_BYTES = 16 << 20
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default, Spark would ignore a file that is over a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, file_format: str = "json", files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the JSON Lines or Parquet files that land in a folder."""
-    return spark.readStream.load(folder, format=file_format, schema=schema, maxFilesPerTrigger=files_per_batch)
+    return _reader(spark, files_per_batch).load(folder, format=file_format, schema=schema)
 
 
 def watch_whole_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """``file_name`` and ``content`` of each file that lands in a folder."""
-    return named_contents(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True))
+    return named_contents(_reader(spark, files_per_batch).text(folder, wholetext=True))
 
 
-def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
+def batch_size(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
     """How many files to take at a time to work off a folder in so many ``batches``."""
     return max(1, math.ceil(len(spark.read.text(folder).inputFiles()) / batches))
 
@@ -48,4 +54,4 @@ def replay(log: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFr
     log.select(fields).repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(folder)
     session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", task_count(spark, total_bytes(spark, folder), _PARTITION_BYTES))
-    return watch_folder(session, folder, schema, "parquet", files_per_batch(spark, folder, batches))
+    return watch_folder(session, folder, schema, "parquet", batch_size(spark, folder, batches))

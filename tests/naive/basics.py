@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 
 # Units with an optional plural, units without one, and words for preparation and size.
 COUNTED = (
-    "bottle can cup gram jar kilogram lb liter litre milliliter millilitre ounce package packet pound tablespoon teaspoon"
+    "bottle can cup gram jar kilogram lb liter litre milliliter millilitre ounce package packet pound "
+    "tablespoon teaspoon"
 ).split()
 UNITS = {*COUNTED, *(unit + "s" for unit in COUNTED), *"dash g kg l ml oz pinch tbsp tsp".split()}
 DESCRIPTORS = set(

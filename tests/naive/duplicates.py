@@ -73,7 +73,11 @@ class Duplicates(Pairings):
     @cached_property
     def usable_reviews(self) -> list[dict]:
         given = [review for review in self.table("duplicate_reviews") if review["is_duplicate"] is not None]
-        return [review for review in given if review["query_id"] in self.upload_counts and review["recipe_id"] in self.recipes]
+        return [
+            review
+            for review in given
+            if review["query_id"] in self.upload_counts and review["recipe_id"] in self.recipes
+        ]
 
     @cached_property
     def judged_pairs(self) -> set[tuple]:
@@ -90,7 +94,9 @@ class Duplicates(Pairings):
         return [(recipe, tokens(text), len(tokens(text))) for recipe, text in self.build_document_text()]
 
     def term_frequency(self):
-        return [(r, token, n, n / counts.total()) for r, counts in self.corpus.counts.items() for token, n in counts.items()]
+        return [
+            (r, token, n, n / counts.total()) for r, counts in self.corpus.counts.items() for token, n in counts.items()
+        ]
 
     def smoothed_idf(self):
         return [(token, df, len(self.recipes), self.corpus.idf(token)) for token, df in self.corpus.df.items()]
@@ -99,7 +105,9 @@ class Duplicates(Pairings):
         return [row[:-1] for row in self.smoothed_idf()]
 
     def idf_lookup(self):
-        return [(q, t, self.corpus.df[t], self.corpus.idf(t)) for q, counts in self.upload_counts.items() for t in counts]
+        return [
+            (q, t, self.corpus.df[t], self.corpus.idf(t)) for q, counts in self.upload_counts.items() for t in counts
+        ]
 
     def tfidf_weights(self):
         return [(recipe, token, tf * self.corpus.idf(token)) for recipe, token, _, tf in self.term_frequency()]
@@ -113,7 +121,9 @@ class Duplicates(Pairings):
     def update_inverted_index(self):
         after = Corpus(texts_of(self.records + self.delivered))
         weights = group(entry for vector in after.vectors.values() for entry in vector.items())
-        return [(token, self.corpus.df[token], df, after.idf(token), sum(weights[token])) for token, df in after.df.items()]
+        return [
+            (token, self.corpus.df[token], df, after.idf(token), sum(weights[token])) for token, df in after.df.items()
+        ]
 
     def find_duplicates_comma_joined(self):
         fragments = group((recipe, fragment) for recipe, _, fragment, _ in self.split_zip_lines())
@@ -143,10 +153,14 @@ class Duplicates(Pairings):
         return [(*match, len(self.shared(match[0], match[2]))) for match in self.find_duplicates()]
 
     def explain_duplicate_matches(self):
-        return [(q, token, r, a, b, a * b) for q, _, r, *_ in self.top_duplicates() for token, a, b in self.shared(q, r)]
+        return [
+            (q, token, r, a, b, a * b) for q, _, r, *_ in self.top_duplicates() for token, a, b in self.shared(q, r)
+        ]
 
     def upload_batch_duplicates(self):
-        order = {upload["query_id"]: (upload["uploaded_at"], upload["query_id"]) for upload in self.table("recipe_uploads")}
+        order = {
+            upload["query_id"]: (upload["uploaded_at"], upload["query_id"]) for upload in self.table("recipe_uploads")
+        }
         for query, scores in all_scores(self.upload_vectors, self.upload_vectors, 0.8).items():
             earlier = [(-score, *order[other]) for other, score in scores.items() if order[other] < order[query]]
             yield from ((query, other, -score) for _, (score, _, other) in first(earlier, 1))
@@ -166,11 +180,14 @@ class Duplicates(Pairings):
         return [(query, recipe, score) for query, recipe, score in self.cosine_scores() if self.shared(query, recipe)]
 
     def calibrate_duplicate_threshold(self):
-        scored = [(self.upload_scores[r["query_id"]].get(r["recipe_id"], 0), r["is_duplicate"]) for r in self.usable_reviews]
+        scored = [
+            (self.upload_scores[r["query_id"]].get(r["recipe_id"], 0), r["is_duplicate"]) for r in self.usable_reviews
+        ]
         for percent in range(5, 101, 5):
             cases = Counter((score >= percent / 100, verdict) for score, verdict in scored)
-            hits, alarms, misses, rest = (cases[flagged, verdict] for flagged in (True, False) for verdict in (True, False))
-            yield percent, hits, alarms, misses, rest, *(hits / (hits + n) if hits + n else None for n in (alarms, misses))
+            hits, alarms, misses = cases[True, True], cases[True, False], cases[False, True]
+            rates = [hits / (hits + wrong) if hits + wrong else None for wrong in (alarms, misses)]
+            yield percent, hits, alarms, misses, cases[False, False], *rates
 
     def corpus_duplicates(self):
         for recipe, scores in self.links.items():

@@ -33,7 +33,9 @@ def events_in(content: str):
 
 
 def flights_of(events: list[dict]) -> list[dict]:
-    reports = group((event["flight_id"], [event[name] or "" for name in ORDER]) for event in events if event["flight_id"])
+    reports = group(
+        (event["flight_id"], [event[name] or "" for name in ORDER]) for event in events if event["flight_id"]
+    )
     latest = {flight: max(values) for flight, values in reports.items()}
     return [
         {"flight_id": flight, "number": number, "date": day, **dict(zip(DETAILS, details))}
@@ -43,7 +45,10 @@ def flights_of(events: list[dict]) -> list[dict]:
 
 def capacity_of(flights: list[dict], aircraft: dict[str, dict]) -> list[dict]:
     unknown = {"full_name": "Unknown Aircraft", "category": "unknown_aircraft", "volume": None, "payload": None}
-    return [flight | {name: aircraft.get(flight["equipment"] or None, unknown)[name] for name in unknown} for flight in flights]
+    return [
+        flight | {name: aircraft.get(flight["equipment"] or None, unknown)[name] for name in unknown}
+        for flight in flights
+    ]
 
 
 def sums(flights: list[dict]) -> list[float | None]:
@@ -65,7 +70,9 @@ class Flights(Tables):
 
     @cached_property
     def delivered_types(self) -> dict[str, dict]:
-        records = [load_json(row["json_text"]) for row in sorted(self.table("aircraft_lines"), key=lambda r: r["line_no"])]
+        records = [
+            load_json(row["json_text"]) for row in sorted(self.table("aircraft_lines"), key=lambda r: r["line_no"])
+        ]
         kinds = dict(zip(AIRCRAFT_FIELDS, [(str,)] * 4 + [(float, int)] * 3))
         return {
             record["code_icao"]: {name: kind[0](record[name]) for name, kind in kinds.items()}
@@ -75,7 +82,9 @@ class Flights(Tables):
 
     @cached_property
     def deliveries(self) -> dict[str, list[dict]]:
-        return group((row["file_name"], row) for row in sorted(self.table("event_files"), key=lambda r: r["delivery_no"]))
+        return group(
+            (row["file_name"], row) for row in sorted(self.table("event_files"), key=lambda r: r["delivery_no"])
+        )
 
     @cached_property
     def capacity(self) -> list[dict]:
@@ -91,7 +100,9 @@ class Flights(Tables):
         return [flight for flight in flights if not day or (flight["date"] == day and is_real_date(day))]
 
     def read_event_csv(self):
-        return [(row["delivery_no"], *e.values()) for row in self.table("event_files") for e in events_in(row["content"])]
+        return [
+            (row["delivery_no"], *e.values()) for row in self.table("event_files") for e in events_in(row["content"])
+        ]
 
     def read_aircraft_ndjson(self):
         return self.delivered_types.values()

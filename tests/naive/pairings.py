@@ -95,7 +95,8 @@ class Pairings(Recipes):
                 given = tuple(item for item in items if item != then)
                 confidence = count / self.frequent_sets[given]
                 if confidence >= 0.5:
-                    yield ",".join(given), then, count, confidence, confidence * len(self.recipes) / self.key_counts[then]
+                    lift = confidence * len(self.recipes) / self.key_counts[then]
+                    yield ",".join(given), then, count, confidence, lift
 
     def ingredient_substitutes(self):
         total, counts = len(self.recipes), self.key_counts
@@ -129,7 +130,8 @@ class Pairings(Recipes):
     def validate_lookups(self):
         for lookup in self.requests("ingredient_lookups"):
             text, limit = lookup["ingredient"], 10 if lookup["result_limit"] is None else lookup["result_limit"]
-            yield lookup["query_id"], text, limit, "ingredient" if not text else None if 1 <= limit <= 50 else "result_limit"
+            fault = "ingredient" if not text else None if 1 <= limit <= 50 else "result_limit"
+            yield lookup["query_id"], text, limit, fault
 
     def filter_pairs_by_key(self):
         asked = {key(lookup["ingredient"]) for lookup in self.valid_lookups}
@@ -183,7 +185,11 @@ class Pairings(Recipes):
     def ingredient_set_matches(self):
         for recipe, a in self.key_sets.items():
             others = ((other, len(a & b), len(a | b)) for other, b in self.key_sets.items() if not a.isdisjoint(b))
-            close = [(-both / either, other, both) for other, both, either in others if other != recipe and 5 * both >= 3 * either]
+            close = [
+                (-both / either, other, both)
+                for other, both, either in others
+                if other != recipe and 5 * both >= 3 * either
+            ]
             yield from ((recipe, rank, other, both, -score) for rank, (score, other, both) in first(close, 5))
 
     def upload_containment_counts(self):

@@ -22,7 +22,8 @@ from tests.naive.basics import (
 
 
 def header(record: dict) -> tuple:
-    return record["id"], record.get("title") or record.get("name") or "", record.get("name") or "", record.get("description") or ""
+    name = record.get("name") or ""
+    return record["id"], record.get("title") or name, name, record.get("description") or ""
 
 
 def lines_of(*records: dict) -> list[str]:
@@ -177,10 +178,14 @@ class Recipes(Tables):
 
     def recipes_left_join_lines(self):
         lines = group((recipe, line) for recipe, *line in self.normalize_ingredients())
-        return [(recipe, title, *line) for recipe, title in self.titles.items() for line in lines.get(recipe, [[None] * 3])]
+        return [
+            (recipe, title, *line) for recipe, title in self.titles.items() for line in lines.get(recipe, [[None] * 3])
+        ]
 
     def assemble_recipes(self):
-        return [(*header(copies[0]), [(line, key(line)) for line in lines_of(*copies)]) for copies in self.recipes.values()]
+        return [
+            (*header(copies[0]), [(line, key(line)) for line in lines_of(*copies)]) for copies in self.recipes.values()
+        ]
 
     def list_recipes_by_title(self):
         catalogue = sorted(self.assemble_recipes(), key=lambda recipe: (recipe[1], recipe[0]))
@@ -205,7 +210,9 @@ class Recipes(Tables):
     def apply_aliases(self):
         aliases = {"garlic clov": "garlic", "clov garlic": "garlic", "confectioner sugar": "powdered sugar"}
         merged = Counter(alias for items in self.key_sets.values() for alias in {aliases.get(i, i) for i in items})
-        return [(item, aliases.get(item, item), n, merged[aliases.get(item, item)]) for item, n in self.key_counts.items()]
+        return [
+            (item, aliases.get(item, item), n, merged[aliases.get(item, item)]) for item, n in self.key_counts.items()
+        ]
 
     def ingredient_frequency(self):
         for item, lines in group((item, line) for *_, line, item in self.filter_keyed_lines()).items():

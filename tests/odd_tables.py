@@ -19,7 +19,8 @@ ODD_LINES = [
     "to  taste", "extra(!)virgin oil", "extra-virgin-oil", "a (b (c) d) e", "nuts (unclosed", "two\nlines (x\ny) z",
     "tab\tand space", "1.5cups 100g 3_4", "1/2/3 1..2", "sun-dried tomatoes", "whole-wheat flour", "2 pinches salt",
     "pies toes axes bases sizes gas hummus glass -es oes ies", "asparagus couscous x-molasses", "2 cloves garlic",
-    "garlic cloves", "garlic", "confectioners' sugar", 'say "hi" \\ 100%s', "long " * 400 + "line", "long " * 400 + "lane",
+    "garlic cloves", "garlic", "confectioners' sugar", 'say "hi" \\ 100%s',
+    "long " * 400 + "line", "long " * 400 + "lane",
 ]
 DISHES = [
     ["flour", "sugar", "butter", "2 eggs", "milk", "vanilla", "cinnamon", "margarine"],
@@ -31,9 +32,14 @@ HEADER = ";".join(FIELDS)
 
 
 def _scraped(rng: random.Random) -> list[dict]:
-    recipes = [(str(n), f"Dish {n % 17}", [*rng.sample(DISHES[n % 3], rng.randint(2, 6)), "salt"][: 7 - n % 5]) for n in range(90)]
+    recipes = [
+        (str(n), f"Dish {n % 17}", [*rng.sample(DISHES[n % 3], rng.randint(2, 6)), "salt"][: 7 - n % 5])
+        for n in range(90)
+    ]
     recipes += [(f"odd-{n}", "Odd", ODD_LINES[n : n + 3]) for n in range(0, len(ODD_LINES), 2)]
-    recipes += [(f"copy-{n}", "Sponsored" if n % 3 else "SPONSORED!", ["1 cup oats", "honey", "salt"]) for n in range(14)]
+    recipes += [
+        (f"copy-{n}", "Sponsored" if n % 3 else "SPONSORED!", ["1 cup oats", "honey", "salt"]) for n in range(14)
+    ]
     recipes += [(f"near-{n}", f"Bowl tag{n}", [f"grain{i} seed{i}" for i in range(6)]) for n in range(9)]
     recipes += [(f"chain-{n * 7 % 24}", "Chain", [f"link{i}" for i in range(n, n + 7)]) for n in range(24)]
     for n, typo in enumerate(["paprika", "paprica", "paprcia", "papric", "parpic", "papri", "xpaprika", "pap rika"]):
@@ -75,14 +81,17 @@ def _recipe_files() -> list[dict]:
         {"id": "bare", "ID": 5, "Ingredients": None},
         *[None, 3, "text", '{"id": "1"}', [], True, {}, {"id": 7}, {"id": None}, {"Id": "x"}],
         *[{"id": "bad", field: value} for field in ("name", "title", "description") for value in (None, 1, ["x"])],
-        *[{"id": "bad", "ingredients": value} for value in (None, "salt", '["salt"]', ["a", None], ["a", 1], [["a"]], {})],
+        *[
+            {"id": "bad", "ingredients": value}
+            for value in (None, "salt", '["salt"]', ["a", None], ["a", 1], [["a"]], {})
+        ],
     ]
     contents = {
         "b.json": json.dumps(elements, indent=2).replace("\n", "\r\n"),
         "B.json": '[{"id": "new", "title": "Capitals sort first", "ingredients": ["\\u00bd cup milk", "tofu" ,\n],},]',
         "a b+%41.json": '[{"id": "new", "ingredients": ["x\\\\", "y\\", ]", "ginger",\t]} ,\r\n]',
         "_hidden.json": '[{"id": 1, "id": "last wins", "ingredients": ["salt", "basil"]}]',
-        "dir/é:.json": " [] ",
+        "dir/é:.gz": " [] ",
         "comma.json": "[,]",
         "commas.json": "[1,,]",
         "empty.json": "",
@@ -99,11 +108,30 @@ def _recipe_files() -> list[dict]:
 
 
 def _lookups(rng: random.Random) -> list[dict]:
-    texts = [None, "", "  ", "2 cups", "hermit", "1 tsp Cinnamon", "salt", "SALT", "100%s", "unheard of", "cinamon", "slat", "xx"]
+    texts = [
+        None,
+        "",
+        "  ",
+        "2 cups",
+        "hermit",
+        "1 tsp Cinnamon",
+        "salt",
+        "SALT",
+        "100%s",
+        "unheard of",
+        "cinamon",
+        "slat",
+        "xx",
+    ]
     texts += ["paprikas!", "apprika", "oliveoil", "rcie", "xsugarx", "long " * 400 + "lone"]
     asked = [(text, limit) for text in texts for limit in (None, 2)] + [("salt", limit) for limit in (-1, 0, 1, 50, 51)]
     rows = [
-        {"query_id": n, "requested_at": START + timedelta(minutes=n * 7 % 150), "ingredient": text, "result_limit": limit}
+        {
+            "query_id": n,
+            "requested_at": START + timedelta(minutes=n * 7 % 150),
+            "ingredient": text,
+            "result_limit": limit,
+        }
         for n, (text, limit) in enumerate(asked)
     ]
     return rows + rng.choices(rows, k=25)
@@ -115,8 +143,17 @@ def _uploads(rng: random.Random) -> list[dict]:
 
     recipes = [recipe(f"Dish {n}", *rng.sample(DISHES[n % 3], 1 + n % 5)) for n in range(15)]
     recipes += [recipe("Sponsored", "oats", "honey", "salt")] * 4 + [recipe("Zork", "quux", "blip")] * 2
-    recipes += [recipe(""), recipe("塩"), recipe("Hermit", "hermit"), recipe("", "2 cups"), recipe("x " * 30_000, "salt")]
-    recipes += [recipe("Everything", *[f"spice{i}" for i in range(45)], *DISHES[0]), recipe("Salt", "salt", "salt", quantity="")]
+    recipes += [
+        recipe(""),
+        recipe("塩"),
+        recipe("Hermit", "hermit"),
+        recipe("", "2 cups"),
+        recipe("x " * 30_000, "salt"),
+    ]
+    recipes += [
+        recipe("Everything", *[f"spice{i}" for i in range(45)], *DISHES[0]),
+        recipe("Salt", "salt", "salt", quantity=""),
+    ]
     recipes += [None, recipe(None, "salt"), recipe("a", None), recipe("a", "salt", quantity=None)]
     recipes += [{"name": "a", "ingredients": None}, {"name": "a", "ingredients": [None]}]
     rows = [{"query_id": n, "uploaded_at": START - timedelta(hours=n // 2), "recipe": r} for n, r in enumerate(recipes)]
@@ -126,7 +163,9 @@ def _uploads(rng: random.Random) -> list[dict]:
 def _event(rng: random.Random) -> dict:
     event = {name: rng.choice(["", None, "x", " X"]) for name in FIELDS}
     for end in ("origin", "destination"):
-        event[f"{end}_iata"], event[f"{end}_icao"] = rng.choice([("AAA", "XAAA"), ("", "XBBB"), ("CC", "CC"), (None, "")])
+        event[f"{end}_iata"], event[f"{end}_icao"] = rng.choice(
+            [("AAA", "XAAA"), ("", "XBBB"), ("CC", "CC"), (None, "")]
+        )
     return event | {
         "flight_id": rng.choice([None, "", "hot", "hot", "hot ", *map(str, rng.sample(range(80), 6))]),
         "event_date": rng.choice(["2024-05-12", "2024-05-13", "2024-05-13", "2024/05/01", "2024-02-30", "", None]),
@@ -151,7 +190,9 @@ def _event_files(rng: random.Random) -> list[dict]:
     names = ["a.csv", "b.csv", "a.csv", "A.csv", "_c d.csv", "b.csv"]
     contents = [end.join([HEADER, *(event_line(_event(rng)) for _ in range(25)), *bad]) for end in ["\n", "\r\n"] * 3]
     files = [("empty.csv", ""), *zip(names, contents), ("header.csv", HEADER + "\r\n"), ("empty.csv", contents[0])]
-    return [{"delivery_no": n * 3 - 4, "file_name": name, "content": content} for n, (name, content) in enumerate(files)]
+    return [
+        {"delivery_no": n * 3 - 4, "file_name": name, "content": content} for n, (name, content) in enumerate(files)
+    ]
 
 
 def aircraft_type(code: str, **changes) -> dict:
@@ -160,7 +201,11 @@ def aircraft_type(code: str, **changes) -> dict:
 
 
 def _aircraft_lines() -> list[dict]:
-    records = [aircraft_type("J1", volume=1), aircraft_type("J1", volume=2.5e1, engines=2), aircraft_type("J1", volume="3")]
+    records = [
+        aircraft_type("J1", volume=1),
+        aircraft_type("J1", volume=2.5e1, engines=2),
+        aircraft_type("J1", volume="3"),
+    ]
     records += [aircraft_type("J2"), aircraft_type("NEW", full_name=" two\r\nlines\n", category=""), aircraft_type("")]
     records += [aircraft_type("J3", payload=None), aircraft_type("J3", code_iata=3), aircraft_type("J3", volume=True)]
     lines = [*map(json.dumps, records), "", "# page 2", '{"code_icao": "J3"', json.dumps(aircraft_type("J3")) + " x"]
@@ -173,7 +218,9 @@ def odd_tables() -> dict[str, pa.Table]:
     codes = [None, "", "AAA", "XAAA", "XBBB", "CC", "aaa"]
     days = [None, None, "", "2024-05-13", "2024-02-30", "2024/05/01", "2024-5-13", "2024-05-13\n"]
     words = [f"w{n}" for n in range(400)]
-    prose = [" ".join(rng.choices(words, [1 / rank for rank in range(1, 401)], k=size)) for size in [3, 40, 300, 900] * 8]
+    prose = [
+        " ".join(rng.choices(words, [1 / rank for rank in range(1, 401)], k=size)) for size in [3, 40, 300, 900] * 8
+    ]
     prose += [None, "", "塩", *[prose[1]] * 8, prose[2] + " extra", prose[2][:900].upper()]
     tables = {
         "raw_recipes": _scraped(rng),
@@ -190,11 +237,19 @@ def odd_tables() -> dict[str, pa.Table]:
             for n in range(150)
         ],
         "legacy_lines": [
-            {"recipe_id": str(rng.randrange(25)), "raw_text": rng.choice(ODD_LINES + DISHES[0]), "canonical_name": rng.choice(names)}
+            {
+                "recipe_id": str(rng.randrange(25)),
+                "raw_text": rng.choice(ODD_LINES + DISHES[0]),
+                "canonical_name": rng.choice(names),
+            }
             for _ in range(90)
         ],
         "ingredient_match": [
-            {"ingredient_a": rng.choice(names), "ingredient_b": rng.choice(names), "pair_count": rng.choice([None, *range(9)])}
+            {
+                "ingredient_a": rng.choice(names),
+                "ingredient_b": rng.choice(names),
+                "pair_count": rng.choice([None, *range(9)]),
+            }
             for _ in range(70)
         ],
         "flight_events": [_event(rng) | {"source_file": f"2024-05-{rng.choice([12, 13])}.csv"} for _ in range(300)],
@@ -207,12 +262,19 @@ def odd_tables() -> dict[str, pa.Table]:
         ],
         "aircraft_lines": _aircraft_lines(),
         "capacity_requests": [
-            {"request_id": n, "origin": rng.choice(codes), "destination": rng.choice(codes), "flight_date": rng.choice(days)}
+            {
+                "request_id": n,
+                "origin": rng.choice(codes),
+                "destination": rng.choice(codes),
+                "flight_date": rng.choice(days),
+            }
             for n in range(120)
         ],
         "documents": [{"doc_id": 100 - 7 * n, "text": text} for n, text in enumerate(prose)],
         "part": [{"p_partkey": n, "p_name": name} for n, name in enumerate([*names, "  ", "\tÉ", *words[:14]])],
-        "lineitem": [{"l_orderkey": rng.randrange(20), "l_partkey": rng.choice([None, *range(26)])} for _ in range(200)],
+        "lineitem": [
+            {"l_orderkey": rng.randrange(20), "l_partkey": rng.choice([None, *range(26)])} for _ in range(200)
+        ],
     }
     built = {name: pa.Table.from_pylist(rows) for name, rows in tables.items()}
     lookups = built["ingredient_lookups"]

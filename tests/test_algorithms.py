@@ -34,7 +34,12 @@ def test_edit_distance_join_misses_nothing(spark):
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(200), 200)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (500, 999), (700, 701)]
-    expected = [*((node, 0) for node in chain), *((node, 500) for node in [*range(500, 600), 999]), (700, 700), (701, 700)]
+    expected = [
+        *((node, 0) for node in chain),
+        *((node, 500) for node in [*range(500, 600), 999]),
+        (700, 700),
+        (701, 700),
+    ]
     assert_same_rows(connected_components(spark.createDataFrame(links)), expected)
 
 
@@ -52,7 +57,9 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_sketches_ignore_order_and_repetition(spark):
     text = F.col("id").cast("string")
-    lines = spark.range(30_000).select(text.alias("recipe_id"), text.alias("raw_text"), F.lit("salt").alias("normalized_key"))
+    lines = spark.range(30_000).select(
+        text.alias("recipe_id"), text.alias("raw_text"), F.lit("salt").alias("normalized_key")
+    )
     once, twice = (estimate_variety(frame).first() for frame in (lines.coalesce(1), lines.union(lines).repartition(7)))
     assert once == twice
     assert once.estimated_partners == 0 and abs(once.estimated_spellings - 30_000) < 1_500

@@ -29,6 +29,12 @@ TINY_LIMITS = {
     (kernel, "TILE_PROBES"): 3,
     (kernel, "TILE_MEMBERS"): 4,
 }
+OTHER_LAYOUTS = {
+    (search, "MAX_MEAN_LEADING"): 0,
+    (vectors, "MAX_TERMS"): 150,
+    (search, "TRAVELLING_ENTRIES"): 1_000,
+    (blocks, "DIRECT_COPIES"): 2,
+}
 SELF_JOINS = [
     "corpus_duplicates",
     "document_duplicates",
@@ -64,9 +70,8 @@ def split_results(request, spark, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def long_vector_results(request, spark, odd_dir):
-    limits = TINY_LIMITS | {(search, "MAX_MEAN_LEADING"): 0, (vectors, "MAX_TERMS"): 150}
-    return run_with_limits(limits, spark, odd_dir, selected_names(request))
+def other_layout_results(request, spark, odd_dir):
+    return run_with_limits(TINY_LIMITS | OTHER_LAYOUTS, spark, odd_dir, selected_names(request))
 
 
 @pytest.mark.parametrize("name", SELF_JOINS + OTHERS)
@@ -74,9 +79,9 @@ def test_splitting_and_salting_change_no_result(split_results, odd_dir, name):
     assert_same_rows(split_results[name].result(), getattr(naive(odd_dir), name)())
 
 
-@pytest.mark.parametrize("name", SELF_JOINS)
-def test_the_layout_for_long_vectors_changes_no_result(long_vector_results, odd_dir, name):
-    assert_same_rows(long_vector_results[name].result(), getattr(naive(odd_dir), name)())
+@pytest.mark.parametrize("name", [*SELF_JOINS, "find_duplicates"])
+def test_the_layouts_for_long_vectors_and_few_probes_change_no_result(other_layout_results, odd_dir, name):
+    assert_same_rows(other_layout_results[name].result(), getattr(naive(odd_dir), name)())
 
 
 def test_a_hot_cell_is_cut_into_bounded_blocks_in_which_each_pair_meets_once(spark, monkeypatch):

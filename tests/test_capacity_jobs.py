@@ -60,7 +60,9 @@ def test_missing_inputs_are_errors(spark, inbox, store):
 def test_a_run_without_new_deliveries_adds_nothing(spark, store):
     delivery = (1, "a.csv", event_file(("1", "10:00:00", "J1")))
     for _ in range(2):
-        capacity_store.load_deliveries(store, spark.createDataFrame([delivery], ["delivery_no", "file_name", "content"]))
+        capacity_store.load_deliveries(
+            store, spark.createDataFrame([delivery], ["delivery_no", "file_name", "content"])
+        )
     assert (store.version(), store.read(EVENTS).count()) == (1, 1)
 
 

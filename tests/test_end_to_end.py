@@ -5,7 +5,9 @@ import json
 import pytest
 
 from mirepoix.cli import main
+from mirepoix.plans.index_store import read_index
 from mirepoix.plans.recipe_store import load_report
+from mirepoix.similarity.minhash import flag_duplicates
 from mirepoix.sources.store import Store
 
 # Six recipes whose pair counts and similarity scores were worked out by hand.
@@ -25,7 +27,9 @@ def run(*arguments) -> None:
 
 
 def write_catalogue(path, catalogue: dict) -> None:
-    path.write_text(json.dumps([{"id": title, "title": title, "ingredients": lines} for title, lines in catalogue.items()]))
+    path.write_text(
+        json.dumps([{"id": title, "title": title, "ingredients": lines} for title, lines in catalogue.items()])
+    )
 
 
 def write_requests(path, *requests: dict) -> None:
@@ -72,9 +76,14 @@ def test_a_log_of_lookups(site, tmp_path):
     asked = [{"ingredient": "Tomatoes", "result_limit": 1}, {"ingredient": "dragonfruit foam"}, {"result_limit": 5}]
     write_requests(tmp_path / "lookups.json", *asked)
     run("lookups", site / "store", tmp_path / "lookups.json", tmp_path)
-    assert responses(tmp_path / "answers") == {0: {"ingredient": "tomato", "cooccurrence": [{"ingredient": "onion", "count": 1}]}}
+    assert responses(tmp_path / "answers") == {
+        0: {"ingredient": "tomato", "cooccurrence": [{"ingredient": "onion", "count": 1}]},
+    }
     assert responses(tmp_path / "errors") == {
-        1: {"error_type": "IngredientNotFoundError", "detail": "No co-occurrences found for ingredient: 'dragonfruit foam'"},
+        1: {
+            "error_type": "IngredientNotFoundError",
+            "detail": "No co-occurrences found for ingredient: 'dragonfruit foam'",
+        },
         2: {"error_type": "ValidationError"},
     }
 
@@ -92,7 +101,16 @@ def test_a_log_of_uploads(site, tmp_path):
         ("Spiced Milk", 0.1163),
     ]
     assert answers[1] == {"duplicates": []}
-    assert responses(tmp_path / "errors") == {2: {"error_type": "ValidationError", "detail": "Field required: recipe.ingredients"}}
+    assert responses(tmp_path / "errors") == {
+        2: {"error_type": "ValidationError", "detail": "Field required: recipe.ingredients"},
+    }
+
+
+def test_a_stored_index_can_be_searched_against_itself(spark, site):
+    index = read_index(Store(spark, str(site / "index")).snapshot())
+    breads = [("Cinnamon Bun Bread", "Cinnamon Swirl Bread"), ("Cinnamon Swirl Bread", "Cinnamon Bun Bread")]
+    for found in (index.near_duplicates(threshold=0.8, k=5), flag_duplicates(index, threshold=0.8)):
+        assert sorted(found.select("probe_id", "match_id").collect()) == breads
 
 
 def test_the_comma_joined_index_loses_the_text_that_the_older_store_lost(spark, tmp_path):
@@ -111,5 +129,8 @@ def test_watching_uploads_answers_each_once_across_runs(spark, site, tmp_path):
         write_requests(inbox / f"{arrived}.json", *uploads[:arrived])
         run("watch-uploads", site / "index", inbox, tmp_path / "out")
     tables = Store(spark, str(tmp_path / "out")).snapshot()
-    assert sorted(tables.read("matches").select("query_id", "title").collect()) == [(0, "Tomato Soup"), (1, "Sweet Toast")]
+    assert sorted(tables.read("matches").select("query_id", "title").collect()) == [
+        (0, "Tomato Soup"),
+        (1, "Sweet Toast"),
+    ]
     assert [row.query_id for row in tables.read("invalid_uploads").collect()] == [2]

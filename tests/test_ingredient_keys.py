@@ -67,5 +67,7 @@ def test_a_vocabulary_may_be_empty(spark):
 
 def test_aliases_replace_whole_keys_once(spark):
     aliases = {"scallion": "spring onion", "spring onion": "onion"}
-    keys = apply(spark, lambda text: apply_aliases(ingredient_key(text), aliases), ["3 scallions", "scallion oil", "2 g"])
+    keys = apply(
+        spark, lambda text: apply_aliases(ingredient_key(text), aliases), ["3 scallions", "scallion oil", "2 g"]
+    )
     assert keys == ["spring onion", "scallion oil", None]

@@ -15,7 +15,9 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["normalize_ingredients", "tokenize_documents", "list_recipes_by_title", "filter_capacity"])
+@pytest.mark.parametrize(
+    "name", ["normalize_ingredients", "tokenize_documents", "list_recipes_by_title", "filter_capacity"]
+)
 def test_no_python_no_product_and_no_single_task(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert not re.search("EvalPython|InArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
@@ -23,7 +25,9 @@ def test_no_python_no_product_and_no_single_task(spark, sample_dir, name):
 
 def test_keys_are_made_from_three_columns_and_once_per_line(spark, sample_dir):
     plan = plan_of(QUERIES["filter_keyed_lines"](spark, sample_dir))
-    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<record_no:bigint,id:string,ingredients:array<string>>"}
+    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {
+        "struct<record_no:bigint,id:string,ingredients:array<string>>",
+    }
     assert plan.count("java_method") == 1
 
 

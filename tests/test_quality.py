@@ -6,36 +6,41 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.catalog import QUERIES
+from tests.catalog import QUERIES, run_queries
 from tests.compare import assert_same_rows
-from tests.naive import naive
+from tests.naive import Naive, naive
 from tests.naive.basics import group, key
 from tests.naive.recipes import lines_of
 
 
-@pytest.fixture(params=["odd_dir", "training_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "training_dir"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_queries(spark, folder, [name for name in QUERIES if not hasattr(Naive, name)])
+
+
 def area_under_curve(positives, negatives) -> float:
     margins = np.subtract.outer(positives, negatives)
     return float((np.sign(margins).mean() + 1) / 2)
 
 
-def test_sketched_variety_is_close(spark, folder):
+def test_sketched_variety_is_close(results, folder):
     truth = naive(folder)
     spellings = {item: count for item, _, _, count, *_ in truth.ingredient_frequency()}
-    rows = QUERIES["approx_distinct_partners"](spark, folder).collect()
+    rows = results["approx_distinct_partners"].result()
     assert sorted(row.ingredient for row in rows) == sorted(spellings)
     for item, partners, spelled in rows:
         assert partners == pytest.approx(len(truth.partners.get(item, [])), rel=0.05)
         assert spelled == pytest.approx(spellings[item], rel=0.05)
 
 
-def test_hashing_flags_most_duplicates_and_no_others(spark, folder):
+def test_hashing_flags_most_duplicates_and_no_others(results, folder):
     truth = naive(folder)
-    rows = QUERIES["approx_corpus_duplicates"](spark, folder).collect()
+    rows = results["approx_corpus_duplicates"].result()
     flagged = {row.recipe_id for row in rows}
     assert len(flagged) == len(rows)
     assert all(match != recipe and truth.links[recipe][match] == score for recipe, match, score in rows)
@@ -44,17 +49,17 @@ def test_hashing_flags_most_duplicates_and_no_others(spark, folder):
     assert flagged >= {recipe for recipes in twins.values() if len(recipes) > 1 for recipe in recipes}
 
 
-def test_quick_check_keeps_every_strong_match(spark, folder):
+def test_quick_check_keeps_every_strong_match(results, folder):
     strong = [(query, *match) for query, _, *match in naive(folder).find_duplicates() if match[-1] >= 0.6]
-    assert_same_rows(QUERIES["approx_upload_duplicates"](spark, folder), strong)
+    assert_same_rows(results["approx_upload_duplicates"].result(), strong)
 
 
-def test_daily_percentiles_stand_near_their_positions(spark, folder):
+def test_daily_percentiles_stand_near_their_positions(results, folder):
     truth = naive(folder)
     best = {match[0]: match[-1] for match in truth.top_duplicates()}
     valid = [upload for upload in truth.requests("recipe_uploads") if upload["query_id"] in truth.upload_counts]
     days = group((upload["uploaded_at"].date(), best.get(upload["query_id"], 0.0)) for upload in valid)
-    rows = QUERIES["approx_match_quantiles"](spark, folder).collect()
+    rows = results["approx_match_quantiles"].result()
     assert sorted(row[:2] for row in rows) == [(day, percent) for day in sorted(days) for percent in (10, 50, 90, 99)]
     for day, percent, count, score in rows:
         places = [place for place, value in enumerate(sorted(days[day]), 1) if value == score]
@@ -62,9 +67,9 @@ def test_daily_percentiles_stand_near_their_positions(spark, folder):
         assert any(abs(place - count * percent / 100) <= 0.01 * count + 1 for place in places)
 
 
-def test_communities_are_modular_and_connected(spark, folder):
+def test_communities_are_modular_and_connected(results, folder):
     truth = naive(folder)
-    rows = QUERIES["ingredient_communities"](spark, folder).collect()
+    rows = results["ingredient_communities"].result()
     community, members = {row[0]: row[1] for row in rows}, group((row[1], row[0]) for row in rows)
     assert sorted(row.ingredient for row in rows) == sorted(truth.partners)
     assert all((name, size) == (min(members[name]), len(members[name])) for _, name, size in rows)
@@ -79,9 +84,9 @@ def test_communities_are_modular_and_connected(spark, folder):
     assert inside / total - sum((sum(counts) / total) ** 2 for counts in volumes.values()) >= 0.28
 
 
-def test_classifier_beats_the_base_rate_on_held_out_verdicts(spark, folder, training_dir):
+def test_classifier_beats_the_base_rate_on_held_out_verdicts(results, folder, training_dir):
     usable = {review["review_id"]: review for review in naive(folder).usable_reviews}
-    rows = QUERIES["train_duplicate_classifier"](spark, folder).collect()
+    rows = results["train_duplicate_classifier"].result()
     expected = [(number, review["is_duplicate"], review["query_id"] % 5 == 0) for number, review in usable.items()]
     assert_same_rows([row[:3] for row in rows], expected)
     by_pair = group(((usable[row[0]]["query_id"], usable[row[0]]["recipe_id"]), row.probability) for row in rows)
@@ -95,9 +100,9 @@ def test_classifier_beats_the_base_rate_on_held_out_verdicts(spark, folder, trai
         assert error < 0.6 * sum((base_rate - row.is_duplicate) ** 2 for row in held)
 
 
-def test_learned_names_match_held_out_names(spark, folder, training_dir):
+def test_learned_names_match_held_out_names(results, folder, training_dir):
     lines = naive(folder).table("legacy_lines")
-    rows = QUERIES["learn_canonical_names"](spark, folder).collect()
+    rows = results["learn_canonical_names"].result()
     expected = {(line["recipe_id"], line["raw_text"], line["recipe_id"].endswith(("0", "5"))) for line in lines}
     assert_same_rows([row[:3] for row in rows], expected)
     predicted = {row.raw_text: row.predicted_name for row in rows}
@@ -108,12 +113,12 @@ def test_learned_names_match_held_out_names(spark, folder, training_dir):
         assert np.mean([predicted[line["raw_text"]] == line["canonical_name"] for line in labelled[True]]) >= 0.88
 
 
-def test_completion_finds_the_hidden_key_more_often_than_popularity(spark, folder, training_dir):
+def test_completion_finds_the_hidden_key_more_often_than_popularity(results, folder, training_dir):
     truth = naive(folder)
     tested = {recipe for recipe, items in truth.key_sets.items() if len(items) >= 3 and recipe.endswith(("0", "5"))}
     known = Counter(item for recipe, items in truth.key_sets.items() if recipe not in tested for item in items)
     popular = sorted(known, key=lambda item: (-known[item], item))[:300]
-    rows = QUERIES["predict_missing_ingredient"](spark, folder).collect()
+    rows = results["predict_missing_ingredient"].result()
     assert sorted(row.recipe_id for row in rows) == sorted(tested)
     hits = popular_hits = 0
     for recipe, hidden, guesses in rows:
@@ -125,10 +130,10 @@ def test_completion_finds_the_hidden_key_more_often_than_popularity(spark, folde
     assert hits >= 1.8 * popular_hits or folder != training_dir
 
 
-def test_clusters_are_tight_and_settled(spark, folder):
+def test_clusters_are_tight_and_settled(results, folder):
     truth = naive(folder)
     vectors = {recipe: vector for recipe, vector in truth.corpus.vectors.items() if vector}
-    rows = QUERIES["cluster_recipes"](spark, folder).collect()
+    rows = results["cluster_recipes"].result()
     assert sorted(row.recipe_id for row in rows) == sorted(vectors)
 
     def centre(recipes) -> Counter:
@@ -152,10 +157,10 @@ def test_clusters_are_tight_and_settled(spark, folder):
     assert all(len(set(numbers)) == 1 for numbers in twins.values())
 
 
-def test_nearest_embeddings_are_nearly_the_best_matches(spark, folder):
+def test_nearest_embeddings_are_nearly_the_best_matches(results, folder):
     truth = naive(folder)
     best = {match[0]: match[-1] for match in truth.top_duplicates()}
-    rows = QUERIES["embedding_duplicate_search"](spark, folder).collect()
+    rows = results["embedding_duplicate_search"].result()
     found = {query: dict(matches) for query, matches in group((row[0], row[1:]) for row in rows).items()}
     assert found.keys() == best.keys() and len(rows) == 5 * len(best)
     assert all(len(matches) == 5 for matches in found.values())
@@ -165,15 +170,16 @@ def test_nearest_embeddings_are_nearly_the_best_matches(spark, folder):
     assert all(len(set(matches)) == 1 for matches in twins.values())
 
 
-def test_ingredients_lie_closer_to_their_partners_than_to_strangers(spark, folder):
+def test_ingredients_lie_closer_to_their_partners_than_to_strangers(results, folder):
     truth = naive(folder)
-    rows = QUERIES["ingredient_embeddings"](spark, folder).collect()
+    rows = results["ingredient_embeddings"].result()
     assert_same_rows([row[:2] for row in rows], truth.key_counts.items())
     vectors = {row.ingredient: np.array(row.embedding) for row in rows}
     common = [item for item, count in truth.key_counts.most_common(150) if count >= 5]
     assert all(np.linalg.norm(vectors[item]) == pytest.approx(1, abs=1e-4) for item in common)
     pairs = [(a, b) for a in common for b in common if a < b]
-    lift = {(a, b): truth.pairs[a, b] * len(truth.recipes) / truth.key_counts[a] / truth.key_counts[b] for a, b in pairs}
+    counts = truth.key_counts
+    lift = {(a, b): truth.pairs[a, b] * len(truth.recipes) / (counts[a] * counts[b]) for a, b in pairs}
     partners = [vectors[a] @ vectors[b] for a, b in pairs if lift[a, b] >= 2]
     strangers = [vectors[a] @ vectors[b] for a, b in pairs if lift[a, b] == 0]
     assert area_under_curve(partners, strangers) >= 0.9

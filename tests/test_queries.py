@@ -46,5 +46,5 @@ def test_query_equals_its_sql(sample_results, sample_database, name):
 
 
 def test_every_other_query_has_a_quality_test():
-    tested = re.findall(r'QUERIES\["(\w+)"\]', Path(__file__).with_name("test_quality.py").read_text())
+    tested = re.findall(r'results\["(\w+)"\]', Path(__file__).with_name("test_quality.py").read_text())
     assert set(QUERIES) == {*EXACT, *tested}

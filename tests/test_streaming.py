@@ -1,6 +1,7 @@
 """Streams that are stopped, replayed and fed late or repeated rows."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -49,12 +50,14 @@ def test_pair_counts_survive_crashes_and_late_copies(spark, inbox, store):
     land(inbox, {"id": "1", "ingredients": ["salt", "oil"]}, {"id": "2", "ingredients": ["rice", "salt"]})
     crash(start, after_commit=False)
     start().awaitTermination()
-    assert rows(store.read(PAIRS).where("ingredient_a < ingredient_b")) == [("oil", "rice", 1), ("oil", "salt", 1), ("rice", "salt", 2)]
+    pairs = store.read(PAIRS).where("ingredient_a < ingredient_b")
+    assert rows(pairs) == [("oil", "rice", 1), ("oil", "salt", 1), ("rice", "salt", 2)]
 
 
 def test_a_late_file_with_a_lower_name_gives_the_header(spark, inbox, store):
-    for name in ("b", "a"):
+    for name, modified in (("b", 1_700_000_000), ("a", 1_600_000_000)):
         (inbox / f"{name}.json").write_text(json.dumps([{"id": "1", "title": name, "ingredients": ["2 eggs"]}]))
+        os.utime(inbox / f"{name}.json", (modified, modified))
         recipes.ingest_recipe_files(watch_whole_files(spark, str(inbox)), store).awaitTermination()
     assert rows(store.read(RECIPES).select("title", "copies", "line_count")) == [("a", 2, 2)]
     assert rows(store.read(LINES)) == [("1", 0, "2 eggs", "egg"), ("1", 1, "2 eggs", "egg")]
@@ -83,7 +86,8 @@ def test_failed_lookups_are_kept_apart(spark, inbox, store):
         land(inbox, *({"query_id": number, "ingredient": text} for number, text in enumerate(["salt", "", "tar"])))
         requests.answer_lookups(watch_folder(spark, str(inbox), LOOKUP_SCHEMA), pairs, store).awaitTermination()
     assert rows(store.read(requests.ANSWERS)) == [(0, 1, "salt", "rice", 4)]
-    assert rows(store.read(requests.FAILED_LOOKUPS).drop("detail")) == [(1, "ValidationError"), (2, "IngredientNotFoundError")]
+    failed = store.read(requests.FAILED_LOOKUPS).drop("detail")
+    assert rows(failed) == [(1, "ValidationError"), (2, "IngredientNotFoundError")]
 
 
 def test_a_diverted_flight_leaves_its_route_and_an_older_event_does_not_bring_it_back(spark, inbox, store):

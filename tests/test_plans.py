@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from mirepoix.operators.lookups import pairs_of
+from mirepoix.operators import skew
+from mirepoix.operators.lookups import answer_lookups, pairs_of
 from mirepoix.plans.recipe_store import PAIRS
 from mirepoix.queries import inputs
 from mirepoix.scratch import materialize
+from mirepoix.session import configure
 from tests.catalog import QUERIES
 
 
@@ -41,6 +44,20 @@ def test_a_lookup_is_pushed_down_to_the_stored_pairs(spark, sample_dir):
     assert "GreaterThanOrEqual(ingredient_a,salt)" in plan
 
 
+def test_a_hot_lookup_key_is_split_when_the_answers_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    for limit in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{limit}", "2k")
+    lookups = session.range(9_000, numPartitions=6).toDF("query_id")
+    lookups = lookups.withColumns({"ingredient": F.lit("salt"), "result_limit": F.lit(1)})
+    pairs = session.createDataFrame([("salt", "rice", 4)], ["ingredient_a", "ingredient_b", "pair_count"])
+    answers = answer_lookups(lookups, pairs)
+    assert len(answers.collect()) == 9_000
+    assert "skew=true" in plan_of(answers)
+
+
 def test_size_estimates_do_not_pile_up_in_a_loop(spark):
     rows, estimates = spark.range(10), set()
     for _ in range(4):

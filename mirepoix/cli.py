@@ -45,8 +45,14 @@ def lookups(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the duplicate-search index of a recipe store."""
-    built = index_store.index_recipe_store(Store(spark, args.store).snapshot(), args.comma_joined)
-    index_store.write_index(Store(spark, args.index), built)
+    recipes = Store(spark, args.store).snapshot()
+    built = index_store.index_recipe_store(recipes, args.comma_joined)
+    index_store.write_index(Store(spark, args.index), built, built_from=recipes)
+
+
+def update_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder of recipe JSON files to an index."""
+    index_store.update_index(Store(spark, args.index), read_whole_files(spark, args.folder))
 
 
 def duplicates(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     command(index, "store", "index").add_argument(
         "--comma-joined", action="store_true", help="cut lines as the older store did"
     )
+    command(update_index, "folder", "index")
     command(duplicates, "index", "requests", "output")
     command(watch_uploads, "index", "folder", "output").add_argument("--every", help="keep running, such as '1 minute'")
     command(capacity, "events", "aircraft", "store")

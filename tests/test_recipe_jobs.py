@@ -57,7 +57,8 @@ def test_a_missing_or_empty_folder_is_an_error(spark, store, tmp_path):
 def test_a_delivery_applied_twice_counts_once(spark, store, tmp_path):
     recipe_store.refresh_from_files(store, files(spark, b=[SOUP]))
     index = Store(spark, str(tmp_path / "index"))
-    index_store.write_index(index, index_store.index_recipe_store(store.snapshot()))
+    index_store.write_index(index, index_store.index_recipe_store(store.snapshot()), built_from=store.snapshot())
+    index_store.update_index(index, files(spark, b=[SOUP]))
     delivery = files(spark, a=[MORE_SOUP], b=[{"id": "2"}])
     changed = []
     for _ in range(2):

@@ -8,25 +8,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from mirepoix.operators.lookups import answer_lookups
-from mirepoix.plans import capacity_store, index_store, recipe_store, responses
+from mirepoix.plans import capacity_store, index_store, migrations, recipe_store, responses
 from mirepoix.session import build_session
-from mirepoix.sources.files import read_whole_files
-from mirepoix.sources.requests import LOOKUP_SCHEMA, UPLOAD_SCHEMA, read_requests
+from mirepoix.similarity.duplicates import TOP_MATCHES
+from mirepoix.sources.deliveries import read_lines
+from mirepoix.sources.recipe_json import list_recipe_files
+from mirepoix.sources.requests import LOOKUP_SCHEMA, parse_uploads, read_lookups, read_uploads
 from mirepoix.sources.store import Store
 from mirepoix.streaming.requests import check_uploads
 from mirepoix.streaming.sink import UNTIL_CAUGHT_UP
-from mirepoix.streaming.sources import watch_folder
+from mirepoix.streaming.sources import Inbox
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of recipe JSON files into a store, in place of what it held."""
-    recipe_store.ingest_recipes(spark, args.folder, args.store, args.strict).show()
+    recipe_store.ingest_recipes(spark, args.folder, args.store, args.strict, allow_empty=args.allow_empty).show()
 
 
 def append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a folder of recipe JSON files to a store."""
     store = Store(spark, args.store)
-    recipe_store.append_files(store, read_whole_files(spark, args.folder), args.strict)
+    recipe_store.append_files(store, list_recipe_files(spark, args.folder), args.strict)
     recipe_store.load_report(store.snapshot()).show()
 
 
@@ -40,7 +42,7 @@ def partners(spark: SparkSession, args: argparse.Namespace) -> None:
 def lookups(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a JSON Lines log of ingredient lookups."""
     pairs = Store(spark, args.store).read(recipe_store.PAIRS)
-    responses.write_lookup_responses(read_requests(spark, args.requests, LOOKUP_SCHEMA), pairs, args.output)
+    responses.write_lookup_responses(read_lookups(spark, args.requests), pairs, args.output)
 
 
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,21 +54,38 @@ def index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def update_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a folder of recipe JSON files to an index."""
-    index_store.update_index(Store(spark, args.index), read_whole_files(spark, args.folder))
+    index_store.update_index(Store(spark, args.index), list_recipe_files(spark, args.folder))
 
 
 def duplicates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a JSON Lines log of uploads against an index."""
     stored = index_store.read_index(Store(spark, args.index).snapshot())
-    responses.write_duplicate_responses(read_requests(spark, args.requests, UPLOAD_SCHEMA), stored, args.output)
+    responses.write_duplicate_responses(read_uploads(spark, args.requests), stored, args.output, args.top_n)
 
 
 def watch_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the uploads that have landed in a folder since the last run, or keep doing so."""
     stored = index_store.read_index(Store(spark, args.index).snapshot())
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    uploads = watch_folder(spark, args.folder, UPLOAD_SCHEMA)
-    check_uploads(uploads, stored, Store(spark, args.output), trigger=trigger).awaitTermination()
+    inbox = Inbox(spark, args.folder, f"{args.output}/inbox")
+    uploads = parse_uploads(read_lines(inbox.files()))
+    inbox.follow(check_uploads(uploads, stored, Store(spark, args.output), args.top_n, trigger))
+
+
+def answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a log of lookups and a log of uploads straight from a recipe store."""
+    responses.answer_request_logs(spark, args.lookups, args.uploads, args.store, args.output, args.top_n)
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring an older store, or a folder with its tables as Parquet, to the current layout."""
+    migrations.migrate_store(spark, args.store)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a store that its latest version no longer uses."""
+    for folder in Store(spark, args.store).superseded_parts():
+        print(folder)
 
 
 def capacity(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,16 +104,23 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    for job in (ingest, append):
-        command(job, "folder", "store").add_argument("--strict", action="store_true", help="fail on any rejected input")
+    replacing = command(ingest, "folder", "store")
+    replacing.add_argument("--allow-empty", action="store_true", help="replace the store even if no recipe is usable")
+    for loading in (replacing, command(append, "folder", "store")):
+        loading.add_argument("--strict", action="store_true", help="fail on any rejected input")
     command(partners, "store", "ingredient").add_argument("--limit", type=int, help="1 to 50; 10 by default")
     command(lookups, "store", "requests", "output")
     command(index, "store", "index").add_argument(
         "--comma-joined", action="store_true", help="cut lines as the older store did"
     )
     command(update_index, "folder", "index")
-    command(duplicates, "index", "requests", "output")
-    command(watch_uploads, "index", "folder", "output").add_argument("--every", help="keep running, such as '1 minute'")
+    watching = command(watch_uploads, "index", "folder", "output")
+    watching.add_argument("--every", help="keep running, such as '1 minute'")
+    answering = command(answer, "store", "lookups", "uploads", "output")
+    for searching in (command(duplicates, "index", "requests", "output"), watching, answering):
+        searching.add_argument("--top-n", type=int, default=TOP_MATCHES, help="matches per upload; 5 by default")
+    command(migrate, "store")
+    command(superseded, "store")
     command(capacity, "events", "aircraft", "store")
     return parser
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirepoix.convergence import warn_unsettled
 from mirepoix.functions.text import tokens
 from mirepoix.similarity.duplicates import weigh_uploads
 from mirepoix.similarity.index import SearchIndex
@@ -35,7 +36,7 @@ def pair_features(pairs: DataFrame, valid: DataFrame, index: SearchIndex) -> Dat
     )
 
 
-def duplicate_probability(training: DataFrame, examples: DataFrame) -> DataFrame:
+def duplicate_probability(training: DataFrame, examples: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Add to ``examples`` the ``probability`` of a duplicate, by logistic regression on ``training`` verdicts.
 
     Both have ``features``, and ``training`` has ``is_duplicate``. Without any verdict, every probability is one half.
@@ -44,6 +45,8 @@ def duplicate_probability(training: DataFrame, examples: DataFrame) -> DataFrame
         return examples.withColumn("probability", F.lit(0.5))
     vector = array_to_vector(F.col("features"))
     labelled = training.select(vector.alias("vector"), F.col("is_duplicate").cast("double").alias("label"))
-    model = LogisticRegression(featuresCol="vector", regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
+    model = LogisticRegression(featuresCol="vector", regParam=0.01, maxIter=max_iterations, tol=1e-4).fit(labelled)
+    if model.summary.totalIterations >= max_iterations:
+        warn_unsettled("The duplicate classifier", max_iterations)
     predicted = model.transform(examples.withColumn("vector", vector))
     return predicted.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

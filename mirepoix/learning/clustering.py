@@ -14,7 +14,7 @@ from mirepoix.similarity.tfidf import scale_weights
 _WIDTH = 4096
 
 
-def cluster_documents(index: SearchIndex, k: int = 20, max_iterations: int = 25) -> DataFrame:
+def cluster_documents(index: SearchIndex, k: int = 20, max_iterations: int = 100) -> DataFrame:
     """``id``, ``cluster_no`` and ``similarity`` to the cluster's mean, for every document with a term.
 
     K-means runs on hashed features, so its centres do not grow with the vocabulary. The reported cosine is exact.

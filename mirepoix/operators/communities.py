@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirepoix.convergence import warn_unsettled
 from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 
 # The share of nodes that may move in a sweep. If all did, neighbours would keep trading places.
 _MOVING_PERCENT = 70
-_MAX_SWEEPS = 20
 
 
 def _weigh_moves(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame:
@@ -43,12 +43,12 @@ def _weigh_moves(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame
     )
 
 
-def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
+def _move_nodes(edges: DataFrame, total: float, min_gain: float, max_sweeps: int) -> tuple[DataFrame, float]:
     """Move nodes to their best community, sweep after sweep. Returns the best split seen and its modularity."""
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     labels = lookup_table(nodes.withColumn("community", F.col("node")))
     best, best_modularity = labels, float("-inf")
-    for sweep in range(_MAX_SWEEPS):
+    for sweep in range(max_sweeps):
         may_move = hash_bucket(F.struct("node", F.lit(sweep)), 100) < _MOVING_PERCENT
         chosen = F.when(may_move, F.col("choice")).otherwise(F.col("own"))
         moves = _weigh_moves(edges, labels, total).withColumn("community", chosen).drop("own", "choice")
@@ -58,20 +58,23 @@ def _move_nodes(edges: DataFrame, total: float, min_gain: float) -> tuple[DataFr
         if regret / total < min_gain:
             break
         labels = moved
+    else:
+        warn_unsettled("The search for communities", max_sweeps)
     return best.select("node", "community"), best_modularity
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.02, max_sweeps: int = 20) -> DataFrame:
     """``node``, ``community`` and ``community_size`` in a symmetric graph of ``source``, ``target`` and ``weight``.
 
     A community is named after its smallest node. When moving single nodes promises less than ``min_gain`` in
     modularity, communities become the nodes of a smaller graph, and so on. Labels only travel along edges, so
-    unconnected nodes never share one. With whole-number weights, the same graph always gives the same split.
+    unconnected nodes never share one. With whole-number weights, the same graph always gives the same split. A level
+    whose nodes still move after ``max_sweeps`` is reported by a warning.
     """
     edges, total = materialize_measuring(edges, F.sum("weight"))
     if not total:
         return edges.select("source", "target", "weight").toDF("node", "community", "community_size")
-    labels, modularity = _move_nodes(edges, float(total), min_gain)
+    labels, modularity = _move_nodes(edges, float(total), min_gain, max_sweeps)
     members, gain = labels, modularity
     while gain >= min_gain:
         edges = materialize(
@@ -80,7 +83,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
             .groupBy(F.col("from").alias("source"), F.col("to").alias("target"))
             .agg(F.sum("weight").alias("weight"))
         )
-        labels, merged_modularity = _move_nodes(edges, float(total), min_gain)
+        labels, merged_modularity = _move_nodes(edges, float(total), min_gain, max_sweeps)
         members = materialize(members.toDF("node", "part").join(labels.toDF("part", "community"), "part").drop("part"))
         gain, modularity = merged_modularity - modularity, merged_modularity
     named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))

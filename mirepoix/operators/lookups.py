@@ -22,14 +22,23 @@ NOT_FOUND_DETAIL = "No co-occurrences found for ingredient: '%s'"
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """Each request of an at-least-once log once. Works on streams, too."""
-    return log.dropDuplicates(["query_id"])
+    """Each request of an at-least-once log once, and every unreadable line. Works on streams, too."""
+    return log.dropDuplicates([name for name in ("query_id", "place") if name in log.columns])
+
+
+def logged(requests: DataFrame, name: str) -> Column:
+    """The ``line`` or ``problem`` of requests that were read from a log; null for those that came as a table."""
+    return (F.col(name) if name in requests.columns else F.lit(None).cast("string")).alias(name)
 
 
 def validate_lookups(lookups: DataFrame) -> DataFrame:
     """Fill the default ``result_limit`` and add ``fault``: the name of the first invalid field, or null."""
     limit = F.coalesce("result_limit", F.lit(DEFAULT_LIMIT))
-    fault = F.when(or_empty("ingredient") == "", "ingredient").when(~limit.between(1, MAX_LIMIT), "result_limit")
+    fault = (
+        F.when(logged(lookups, "problem").isNotNull(), "line")
+        .when(or_empty("ingredient") == "", "ingredient")
+        .when(~limit.between(1, MAX_LIMIT), "result_limit")
+    )
     return lookups.withColumns({"result_limit": limit, "fault": fault})
 
 
@@ -62,10 +71,15 @@ def answer_lookups(lookups: DataFrame, pairs: DataFrame, key_rule: KeyRule = ing
     The partners of a key are ranked once, however often it is asked for; each lookup then cuts that list.
     """
     keyed = materialize(key_lookups(lookups, key_rule))
-    return respond(keyed, lookup_table(nest_partners(top_partners(pairs_of(pairs, keyed), MAX_LIMIT))))
+    return respond(keyed, partner_lists_for(keyed, pairs))
+
 
+def partner_lists_for(keyed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The longest list of partners that a lookup may get, for each key that is asked for."""
+    return lookup_table(nest_partners(top_partners(pairs_of(pairs, keyed), MAX_LIMIT)))
 
-def respond(keyed: DataFrame, partner_lists: DataFrame) -> DataFrame:
+
+def respond(keyed: DataFrame, partner_lists: DataFrame, *kept: Column) -> DataFrame:
     """Responses to keyed lookups, from lists of up to ``MAX_LIMIT`` partners per ingredient."""
     invalid, found = F.col("fault").isNotNull(), F.col("cooccurrence").isNotNull()
     partners = F.when(found, F.slice("cooccurrence", 1, F.col("result_limit"))).otherwise(F.array())
@@ -75,9 +89,19 @@ def respond(keyed: DataFrame, partner_lists: DataFrame) -> DataFrame:
         partners.alias("cooccurrence"),
         F.when(invalid, VALIDATION_ERROR).when(~found, NOT_FOUND_ERROR).alias("error_type"),
         F.when(~invalid & ~found, F.format_string(NOT_FOUND_DETAIL, "typed")).alias("detail"),
+        *kept,
     )
 
 
+def answers_and_errors(keyed: DataFrame, partner_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses that are answers, and the others with their ``error_type``, ``detail`` and ``line``."""
+    complaint = F.coalesce(logged(keyed, "problem"), F.concat(F.lit("Invalid field: "), "fault")).alias("complaint")
+    responses = materialize(respond(keyed, partner_lists, complaint, logged(keyed, "line")))
+    failed, detail = F.col("error_type").isNotNull(), F.coalesce("detail", "complaint").alias("detail")
+    answers = responses.where(~failed).select("query_id", "ingredient", "cooccurrence")
+    return answers, responses.where(failed).select("query_id", "error_type", detail, "line")
+
+
 def flatten_answers(responses: DataFrame) -> DataFrame:
     """One row per answered lookup and partner."""
     entries = responses.select("query_id", "ingredient", F.posexplode("cooccurrence").alias("index", "entry"))

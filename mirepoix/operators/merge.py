@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.functions.text import or_empty
-from mirepoix.operators.cooccurrence import PAIR_KEY
+from mirepoix.operators.cooccurrence import PAIR_KEY, top_partners
+from mirepoix.operators.lookups import DEFAULT_LIMIT, nest_partners
 from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize
 
@@ -31,8 +32,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 
 def clean_legacy_pairs(legacy: DataFrame) -> DataFrame:
     """Make an old pair table unique by pair: rows with a null are dropped, and the largest count wins."""
-    complete = legacy.dropna(subset=[*PAIR_KEY, "pair_count"])
-    return complete.groupBy(*PAIR_KEY).agg(F.max("pair_count").alias("pair_count"))
+    complete = legacy.withColumnRenamed("count", "pair_count").dropna(subset=[*PAIR_KEY, "pair_count"])
+    return complete.groupBy(*PAIR_KEY).agg(F.max("pair_count").cast("bigint").alias("pair_count"))
 
 
 def diff_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -68,3 +69,12 @@ def map_names_to_keys(lines: DataFrame) -> DataFrame:
         .withColumn("name_share", F.col("line_count") / F.col("name_lines"))
         .drop("name_lines")
     )
+
+
+def summarize_ingredients(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each name that is a line's key or a pair's first: its lines, recipes, partners and the top ten of those."""
+    used = lines.dropna(subset="normalized_key").groupBy(F.col("normalized_key").alias("ingredient"))
+    used = used.agg(F.count("*").alias("line_count"), F.count_distinct("recipe_id").alias("recipe_count"))
+    partnered = pairs.groupBy(F.col("ingredient_a").alias("ingredient")).agg(F.count("*").alias("partner_count"))
+    listed = partnered.join(nest_partners(top_partners(pairs, DEFAULT_LIMIT)), "ingredient")
+    return used.join(listed, "ingredient", "full").fillna(0).withColumn("cooccurrence", F.coalesce("cooccurrence", F.array()))

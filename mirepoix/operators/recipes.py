@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import KeyRule, ingredient_key
-from mirepoix.functions.text import document_text, first_given, or_empty
+from mirepoix.functions.text import document_text, first_given, or_empty, tokens
 from mirepoix.operators.ranking import number_rows, ordered_list, running_offset
 from mirepoix.scratch import materialize
 
@@ -87,17 +87,28 @@ def count_recipes(records: DataFrame) -> int:
     return records.select("recipe_id").distinct().count()
 
 
-def recipe_lines(records: DataFrame) -> DataFrame:
+def _load_section() -> Column:
+    return F.struct("load_order.file_name", F.shiftright("load_order.position", _SECTION_BITS))
+
+
+def recipe_lines(records: DataFrame, *kept: str) -> DataFrame:
     """``recipe_id``, ``pos`` and ``raw_text`` of every line, numbered from 0 through all copies of an id."""
-    section = F.struct("load_order.file_name", F.shiftright("load_order.position", _SECTION_BITS))
     lists = records.select("recipe_id", "load_order", "ingredients")
     return (
-        running_offset(lists, "recipe_id", section, "load_order", F.size("ingredients"), "first_pos")
-        .select("recipe_id", "first_pos", F.posexplode("ingredients").alias("index", "raw_text"))
-        .select("recipe_id", (F.col("first_pos") + F.col("index")).cast("int").alias("pos"), "raw_text")
+        running_offset(lists, "recipe_id", _load_section(), "load_order", F.size("ingredients"), "first_pos")
+        .select("recipe_id", "first_pos", F.posexplode("ingredients").alias("index", "raw_text"), *kept)
+        .select("recipe_id", (F.col("first_pos") + F.col("index")).cast("int").alias("pos"), "raw_text", *kept)
     )
 
 
+def renumber_lines(lines: DataFrame) -> DataFrame:
+    """Give lines the ``pos`` that the ``load_order`` of their records calls for, and say which have ``moved``."""
+    ordered = lines.withColumn("order", F.struct("load_order", "pos"))
+    placed = running_offset(ordered, "recipe_id", _load_section(), "order", F.lit(1), "place")
+    changes = {"moved": F.col("place") != F.col("pos"), "pos": F.col("place").cast("int")}
+    return placed.withColumns(changes).drop("order", "place")
+
+
 def unordered_lines(records: DataFrame) -> DataFrame:
     """``recipe_id`` and ``raw_text`` of every line. Without positions, this needs no shuffle."""
     return records.select("recipe_id", F.explode("ingredients").alias("raw_text"))
@@ -143,6 +154,13 @@ def recipe_documents(records: DataFrame) -> DataFrame:
     return records.groupBy("recipe_id").agg(document_text(F.min_by("title", "load_order"), lines).alias("text"))
 
 
+def recipe_tokens(records: DataFrame) -> DataFrame:
+    """The ordered ``tokens`` of each recipe's text. Records are tokenised where they lie, before they are gathered."""
+    parts = {"title": tokens(F.col("title")), "ingredients": tokens(F.concat_ws(" ", "ingredients"))}
+    listed = F.concat(F.min_by("title", "load_order"), F.flatten(ordered_list("load_order", "ingredients")))
+    return records.withColumns(parts).groupBy("recipe_id").agg(listed.alias("tokens"))
+
+
 def rank_by_title(headers: DataFrame) -> DataFrame:
     """Add ``title_rank``: the place in the whole catalogue by title, then id, in binary order."""
     return number_rows(headers, ["title", "recipe_id"], "title_rank")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import KeyRule, ingredient_key
-from mirepoix.operators.lookups import VALIDATION_ERROR
+from mirepoix.operators.lookups import VALIDATION_ERROR, logged
 from mirepoix.operators.ranking import ordered_list
 from mirepoix.scratch import materialize
 
@@ -23,19 +23,20 @@ def _missing_field() -> Column:
     )
 
 
+def _complaint(uploads: DataFrame) -> Column:
+    return F.coalesce(logged(uploads, "problem"), F.concat(F.lit("Field required: "), _missing_field()))
+
+
 def valid_uploads(uploads: DataFrame) -> DataFrame:
     """Complete uploads, with ``recipe`` reduced to its ``name`` and the names of its ``ingredients``."""
     texts = {"name": F.col("recipe.name"), "ingredients": F.col("recipe.ingredients.name")}
-    return uploads.where(_missing_field().isNull()).withColumns(texts).drop("recipe")
+    return uploads.where(_complaint(uploads).isNull()).withColumns(texts).drop("recipe", "line", "problem", "place")
 
 
 def invalid_uploads(uploads: DataFrame) -> DataFrame:
-    """``query_id``, ``error_type`` and ``detail`` of the other uploads."""
-    return uploads.where(_missing_field().isNotNull()).select(
-        "query_id",
-        F.lit(VALIDATION_ERROR).alias("error_type"),
-        F.concat(F.lit("Field required: "), _missing_field()).alias("detail"),
-    )
+    """``query_id``, ``error_type``, ``detail`` and ``line`` of the other uploads."""
+    columns = F.lit(VALIDATION_ERROR).alias("error_type"), _complaint(uploads).alias("detail"), logged(uploads, "line")
+    return uploads.select("query_id", *columns).dropna(subset="detail")
 
 
 def upload_keys(valid: DataFrame, key_rule: KeyRule = ingredient_key) -> DataFrame:

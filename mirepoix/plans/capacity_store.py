@@ -11,9 +11,10 @@ from mirepoix.operators import merge
 from mirepoix.operators.capacity import AIRCRAFT_COLUMNS, CAPACITY_COLUMNS, latest_flights, with_capacity
 from mirepoix.operators.skew import broadcast_if_small, lookup_table
 from mirepoix.scratch import materialize
+from mirepoix.session import side_by_side
 from mirepoix.sources import event_csv
 from mirepoix.sources.aircraft_json import read_aircraft
-from mirepoix.sources.files import list_files
+from mirepoix.sources.deliveries import list_files
 from mirepoix.sources.store import Snapshot, Store, Transaction
 
 AIRCRAFT = "aircraft"
@@ -34,9 +35,12 @@ def _not_loaded(tables: Snapshot, files: DataFrame) -> DataFrame:
 def _append_events(tables: Transaction, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Store the events and bad lines of new ``files``, and their names in the same commit. Returns the events."""
     parsed = materialize(event_csv.parse_event_lines(lines.select("file_name", "line")))
-    tables.append(LOADED_FILES, files.select("file_name", "delivery_no"))
-    tables.append(BAD_LINES, event_csv.bad_lines(parsed))
-    return tables.append(EVENTS, event_csv.good_events(parsed))
+    return side_by_side(
+        tables.spark,
+        lambda: tables.append(EVENTS, event_csv.good_events(parsed)),
+        lambda: tables.append(BAD_LINES, event_csv.bad_lines(parsed)),
+        lambda: tables.append(LOADED_FILES, files.select("file_name", "delivery_no")),
+    )[0]
 
 
 def load_deliveries(store: Store, deliveries: DataFrame) -> None:
@@ -89,12 +93,12 @@ def export_capacity(spark: SparkSession, event_folder: str, aircraft_file: str,
     Event files that an earlier run loaded are skipped, and only flights with new events are derived again. The source
     files are left in place.
     """
-    listed, aircraft = list_files(spark, event_folder), read_aircraft(spark, aircraft_file)
+    listed, aircraft = side_by_side(
+        spark, lambda: list_files(spark, event_folder), lambda: materialize(read_aircraft(spark, aircraft_file))
+    )
     with Store(spark, output).transaction() as tables:
         new = _not_loaded(tables, listed.withColumn("delivery_no", F.lit(None).cast("bigint")))
-        oldest = F.timestamp_micros(F.lit(new.agg(F.min(F.unix_micros("modified"))).first()[0]).cast("bigint"))
-        lines = event_csv.read_event_lines(spark, event_folder, modified_since=oldest)
-        events = _append_events(tables, new, lines.join(broadcast_if_small(new), "file_name", "left_semi"))
+        events = _append_events(tables, new, event_csv.read_event_lines(new))
         if FLIGHTS in tables:
             events = tables.read(EVENTS, matching=lookup_table(events.select("flight_id").distinct()))
         tables.upsert(FLIGHTS, latest_flights(events), ["flight_id"])

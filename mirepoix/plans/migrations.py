@@ -2,25 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import KeyRule, ingredient_key
 from mirepoix.operators import merge
 from mirepoix.operators.cooccurrence import PAIR_KEY, count_pairs
-from mirepoix.operators.recipes import recipe_keys, with_keys
-from mirepoix.plans.recipe_store import LINES, PAIRS
-from mirepoix.sources.store import Store
+from mirepoix.operators.recipes import recipe_headers, recipe_keys, recipe_lines, scraped_records, with_keys
+from mirepoix.plans.recipe_store import LINES, PAIRS, RECIPES
+from mirepoix.sources.files import exists
+from mirepoix.sources.recipe_json import SCRAPED_SCHEMA
+from mirepoix.sources.store import Snapshot, Store, Transaction
+from mirepoix.sources.tables import table_path
 
 LEGACY_PAIRS = "ingredient_match"
+# What the tables of an older store are called, when it has been exported as one Parquet table each.
+OLDER_NAMES = {RECIPES: "recipes", LINES: "recipe_ingredients", PAIRS: "ingredient_cooccurrence", LEGACY_PAIRS: LEGACY_PAIRS}
+
+
+def _backfill(tables: Transaction) -> DataFrame:
+    lines = tables.read(LINES)
+    migrated = merge.backfill_keys(lines)
+    return lines if migrated.columns == lines.columns else tables.replace(LINES, migrated)
+
+
+def _add_legacy_pairs(tables: Transaction) -> DataFrame:
+    absent = merge.clean_legacy_pairs(tables.read(LEGACY_PAIRS)).join(tables.read(PAIRS), PAIR_KEY, "left_anti")
+    return tables.append(PAIRS, absent)
+
+
+def migrate_store(spark: SparkSession, root: str) -> Snapshot:
+    """Bring the store at ``root`` to the current layout, whichever tables and columns it has, and return it.
+
+    Tables that lie in ``root`` as ``<older name>.parquet`` are taken in and left untouched. Missing tables are created
+    empty, lines gain their key column, and legacy pairs are added where absent. No key or current pair changes.
+    """
+    nothing = scraped_records(spark.createDataFrame([], SCRAPED_SCHEMA).where(F.lit(False)))
+    empty = {
+        RECIPES: recipe_headers(nothing),
+        LINES: merge.backfill_keys(recipe_lines(nothing, "load_order")),
+        PAIRS: nothing.select("title", "name", "load_order.position").toDF(*PAIR_KEY, "pair_count"),
+    }
+    with Store(spark, root).transaction() as tables:
+        for name, older_name in OLDER_NAMES.items():
+            if name not in tables and exists(spark, table_path(root, older_name)):
+                tables.adopt(name, table_path(root, older_name))
+            elif name not in tables and name in empty:
+                tables.replace(name, empty[name])
+        lines, headers = _backfill(tables), tables.read(RECIPES)
+        if "id" in headers.columns:
+            counted = lines.groupBy("recipe_id").agg(F.count("*").alias("line_count"))
+            headers = headers.withColumnRenamed("id", "recipe_id").join(counted, "recipe_id", "left")
+            headers = headers.fillna({"line_count": 0}).withColumn("copies", F.lit(1))
+            tables.replace(RECIPES, empty[RECIPES].unionByName(headers, allowMissingColumns=True))
+        if "count" in tables.read(PAIRS).columns:
+            tables.replace(PAIRS, merge.clean_legacy_pairs(tables.read(PAIRS)))
+        if LEGACY_PAIRS in tables:
+            _add_legacy_pairs(tables)
+    return tables
 
 
 def backfill_key_column(store: Store) -> DataFrame:
     """Add ``normalized_key`` to a line table that lacks it. Returns the line table."""
     with store.transaction() as tables:
-        lines = tables.read(LINES)
-        migrated = merge.backfill_keys(lines)
-        return lines if migrated.columns == lines.columns else tables.replace(LINES, migrated)
+        return _backfill(tables)
 
 
 def rekey_lines(store: Store, key_rule: KeyRule = ingredient_key) -> DataFrame:
@@ -35,11 +80,9 @@ def merge_legacy_pairs(store: Store) -> DataFrame:
     Returns the pair table, with a ``source`` of 'legacy' for the added pairs and 'current' for the others.
     """
     with store.transaction() as tables:
-        current = tables.read(PAIRS)
-        merged = current.withColumn("source", F.lit("current"))
+        merged = tables.read(PAIRS).withColumn("source", F.lit("current"))
         if LEGACY_PAIRS in tables:
-            absent = merge.clean_legacy_pairs(tables.read(LEGACY_PAIRS)).join(current, PAIR_KEY, "left_anti")
-            merged = merged.unionByName(tables.append(PAIRS, absent).withColumn("source", F.lit("legacy")))
+            merged = merged.unionByName(_add_legacy_pairs(tables).withColumn("source", F.lit("legacy")))
         return merged
 
 

@@ -9,9 +9,10 @@ from mirepoix.functions.ingredients import KeyRule, ingredient_key
 from mirepoix.operators import recipes
 from mirepoix.operators.cooccurrence import PAIR_KEY, count_pairs
 from mirepoix.operators.skew import broadcast_if_small, lookup_table
-from mirepoix.scratch import materialize
-from mirepoix.sources.files import read_whole_files
-from mirepoix.sources.recipe_json import fail_on_any, judge_elements, parse_recipe_files
+from mirepoix.scratch import materialize, materialize_measuring
+from mirepoix.session import side_by_side
+from mirepoix.sources.deliveries import file_digests
+from mirepoix.sources.recipe_json import BadDelivery, fail_on_any, judge_elements, list_recipe_files, parse_recipe_files
 from mirepoix.sources.store import Snapshot, Store, Transaction
 
 RECIPES = "recipes"
@@ -23,13 +24,13 @@ LOADED_FILES = "loaded_files"
 
 def write_recipe_tables(tables: Transaction, records: DataFrame, key_rule: KeyRule = ingredient_key) -> None:
     """Replace the recipe and line tables with those of ``records``."""
-    tables.replace(RECIPES, recipes.recipe_headers(records))
-    tables.replace(LINES, recipes.with_keys(recipes.recipe_lines(records), key_rule))
+    headers, lines = recipes.recipe_headers(records), recipes.with_keys(recipes.recipe_lines(records, "load_order"), key_rule)
+    side_by_side(tables.spark, lambda: tables.replace(RECIPES, headers), lambda: tables.replace(LINES, lines))
 
 
 def write_pair_table(tables: Transaction, keys: DataFrame) -> DataFrame:
-    """Replace the pair table with that of some key sets. Its files are sorted, so a lookup skips most of each."""
-    return tables.replace(PAIRS, count_pairs(keys).sortWithinPartitions("ingredient_a"))
+    """Replace the pair table with that of some key sets. Each file holds a range of keys, so a lookup skips most."""
+    return tables.replace(PAIRS, count_pairs(keys).repartitionByRange(*PAIR_KEY).sortWithinPartitions("ingredient_a"))
 
 
 def set_aside(tables: Transaction, rejects: DataFrame, strict: bool = False) -> None:
@@ -42,16 +43,16 @@ def set_aside(tables: Transaction, rejects: DataFrame, strict: bool = False) ->
 def accept_files(tables: Transaction, files: DataFrame, strict: bool = False) -> DataFrame:
     """The records of those ``files`` that the store has not seen. The files are noted and their rejects set aside.
 
-    A file is known by its name and content, so a delivery that is applied twice counts once.
+    A file is known by its name and content, so a delivery that is applied twice counts once and is parsed once.
     """
-    identity = ["file_name", "sha256"]
-    judged = materialize(judge_elements(parse_recipe_files(files.withColumn("sha256", F.sha2("content", 256)))))
-    is_first_of_file = F.coalesce("element_pos", F.lit(0)) == 0
+    digests = file_digests(files)
     if LOADED_FILES in tables:
-        seen = tables.read(LOADED_FILES, matching=lookup_table(judged.where(is_first_of_file).select(identity)))
-        judged = judged.join(lookup_table(seen), identity, "left_anti")
-    set_aside(tables, recipes.file_rejects(judged), strict)
-    tables.append(LOADED_FILES, judged.where(is_first_of_file).select(identity))
+        digests = materialize(digests)
+        seen = lookup_table(tables.read(LOADED_FILES, matching=broadcast_if_small(digests)))
+        files, digests = (rows.join(seen, "file_name", "left_anti") for rows in (files, digests))
+    judged = materialize(judge_elements(parse_recipe_files(files)))
+    rejects = recipes.file_rejects(judged)
+    side_by_side(tables.spark, lambda: set_aside(tables, rejects, strict), lambda: tables.append(LOADED_FILES, digests))
     return recipes.file_records(judged)
 
 
@@ -61,12 +62,18 @@ def _write_all(tables: Transaction, records: DataFrame, key_rule: KeyRule) -> No
 
 
 def refresh_from_files(
-    store: Store, files: DataFrame, strict: bool = False, key_rule: KeyRule = ingredient_key
+    store: Store, files: DataFrame, strict: bool = False, key_rule: KeyRule = ingredient_key, allow_empty: bool = False
 ) -> DataFrame:
-    """Replace everything in the store with the recipes in rows of ``file_name`` and ``content``; report the load."""
+    """Replace everything in the store with the recipes in some files; report the load.
+
+    Unless ``allow_empty`` is set, a delivery without a single usable recipe does not replace a store that has some.
+    """
     with store.transaction() as tables:
         tables.clear()
-        _write_all(tables, accept_files(tables, files, strict), key_rule)
+        records, earlier = accept_files(tables, files, strict), store.snapshot(tables.version)
+        if not allow_empty and RECIPES in earlier and records.isEmpty() and not earlier.read(RECIPES).isEmpty():
+            raise BadDelivery(f"The delivery holds no usable recipe, so the store at {store.root} was left as it is.")
+        _write_all(tables, records, key_rule)
     return load_report(tables)
 
 
@@ -82,14 +89,19 @@ def refresh_from_scraped(
 
 
 def ingest_recipes(
-    spark: SparkSession, input_folder: str, output: str, strict: bool = False, key_rule: KeyRule = ingredient_key
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    strict: bool = False,
+    key_rule: KeyRule = ingredient_key,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Load a folder of JSON array files into the store at ``output``, in place of what it held; report the load.
 
     Trailing commas are tolerated. Broken files and bad elements are set aside, or with ``strict`` fail the load and
-    leave the store as it was.
+    leave the store as it was. So does a delivery that would empty the store, unless ``allow_empty`` is set.
     """
-    return refresh_from_files(Store(spark, output), read_whole_files(spark, input_folder), strict, key_rule)
+    return refresh_from_files(Store(spark, output), list_recipe_files(spark, input_folder), strict, key_rule, allow_empty)
 
 
 def load_report(tables: Snapshot) -> DataFrame:
@@ -108,23 +120,38 @@ def load_report(tables: Snapshot) -> DataFrame:
     return rows.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in order])
 
 
-def append_recipes(
-    tables: Transaction, records: DataFrame, key_rule: KeyRule = ingredient_key, keep_stored_headers: bool = True
-) -> DataFrame:
-    """Merge records into the recipe table and add their lines after the stored ones. Returns the added lines.
-
-    A known id keeps its header, or without ``keep_stored_headers`` gets the one that is first in load order. Only
-    the rows of the delivered ids are shuffled or written.
-    """
-    headers, lines = materialize(recipes.recipe_headers(records)), recipes.recipe_lines(records)
+def _merge_headers(tables: Transaction, records: DataFrame, order: str) -> DataFrame:
+    """Merge records into the recipe table, the first by ``order`` winning. Returns their lines, after the stored ones."""
+    headers, lines = materialize(recipes.recipe_headers(records)), recipes.recipe_lines(records, "load_order")
     if RECIPES in tables:
         stored = materialize(tables.read(RECIPES, matching=broadcast_if_small(headers.select("recipe_id"))))
         both = stored.withColumn("is_new", F.lit(False)).unionByName(headers.withColumn("is_new", F.lit(True)))
-        headers = recipes.merge_headers(both, "is_new" if keep_stored_headers else "load_order")
-        pos = (F.col("pos") + F.coalesce("line_count", F.lit(0))).cast("int").alias("pos")
-        lines = lines.join(stored, "recipe_id", "left").select("recipe_id", pos, "raw_text")
+        headers = recipes.merge_headers(both, order)
+        pos = (F.col("pos") + F.coalesce("line_count", F.lit(0))).cast("int")
+        lines = lines.join(stored.select("recipe_id", "line_count"), "recipe_id", "left").withColumn("pos", pos)
     tables.upsert(RECIPES, headers, ["recipe_id"])
-    return tables.append(LINES, recipes.with_keys(lines, key_rule))
+    return lines.drop("line_count")
+
+
+def append_recipes(tables: Transaction, records: DataFrame, key_rule: KeyRule = ingredient_key) -> DataFrame:
+    """Add records after the stored ones, so that a known id keeps its header. Returns the added lines.
+
+    Only the rows of the delivered ids are shuffled or written.
+    """
+    return tables.append(LINES, recipes.with_keys(_merge_headers(tables, records, "is_new"), key_rule))
+
+
+def insert_recipes(tables: Transaction, records: DataFrame, key_rule: KeyRule = ingredient_key) -> None:
+    """Add records at their place in load order, as if all had come at once. Only lines that move are written again."""
+    added = recipes.with_keys(_merge_headers(tables, records, "load_order"), key_rule)
+    if LINES not in tables:
+        tables.append(LINES, added)
+        return
+    stored = tables.read(LINES, matching=lookup_table(records.select("recipe_id").distinct()))
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    changed = recipes.renumber_lines(materialize(both)).where("is_new OR moved")
+    changed, stored_lines_moved = materialize_measuring(changed, F.count_if(~F.col("is_new")))
+    tables.upsert(LINES, changed, ["recipe_id", "pos"] if stored_lines_moved else [])
 
 
 def add_to_pairs(tables: Transaction, earlier: Snapshot, added_lines: DataFrame) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import KeyRule, ingredient_key
-from mirepoix.operators.lookups import answer_lookups, distinct_requests
+from mirepoix.operators.lookups import answers_and_errors, distinct_requests, key_lookups, partner_lists_for
 from mirepoix.operators.uploads import invalid_uploads, nest_duplicates, valid_uploads
+from mirepoix.plans.index_store import index_recipe_store
+from mirepoix.plans.recipe_store import PAIRS
 from mirepoix.scratch import materialize
 from mirepoix.similarity.duplicates import TOP_MATCHES, find_duplicates
 from mirepoix.similarity.index import SearchIndex
+from mirepoix.sources.requests import read_lookups, read_uploads
+from mirepoix.sources.store import Store
 
 
 def _write_apart(answers: DataFrame, errors: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +31,8 @@ def write_lookup_responses(
     lookups: DataFrame, pairs: DataFrame, folder: str, key_rule: KeyRule = ingredient_key
 ) -> DataFrame:
     """Answer a log of ingredient lookups into a new folder. Returns what was written."""
-    responses = materialize(answer_lookups(distinct_requests(lookups), pairs, key_rule))
-    failed = F.col("error_type").isNotNull()
-    answers = responses.where(~failed).select("query_id", "ingredient", "cooccurrence")
-    return _write_apart(answers, responses.where(failed).select("query_id", "error_type", "detail"), folder)
+    keyed = materialize(key_lookups(distinct_requests(lookups), key_rule))
+    return _write_apart(*answers_and_errors(keyed, partner_lists_for(keyed, pairs)), folder)
 
 
 def write_duplicate_responses(uploads: DataFrame, index: SearchIndex, folder: str, k: int = TOP_MATCHES) -> DataFrame:
@@ -38,3 +40,19 @@ def write_duplicate_responses(uploads: DataFrame, index: SearchIndex, folder: st
     uploads = materialize(distinct_requests(uploads))
     valid = valid_uploads(uploads)
     return _write_apart(nest_duplicates(valid, find_duplicates(valid, index, k)), invalid_uploads(uploads), folder)
+
+
+def answer_request_logs(
+    spark: SparkSession, lookup_log: str, upload_log: str, recipe_store: str, output: str, k: int = TOP_MATCHES
+) -> DataFrame:
+    """Answer JSON Lines logs of both kinds from a recipe store, into the folders ``lookup`` and ``upload`` of ``output``.
+
+    Every unreadable line and mistyped request gets its own error and affects no other. Returns ``kind``, ``query_id``,
+    ``error_type``, ``cooccurrence`` and ``duplicates`` of what was written, with empty lists where there are none.
+    """
+    tables = Store(spark, recipe_store).snapshot()
+    lookups = write_lookup_responses(read_lookups(spark, lookup_log), tables.read(PAIRS), f"{output}/lookup")
+    uploads = write_duplicate_responses(read_uploads(spark, upload_log), index_recipe_store(tables), f"{output}/upload", k)
+    lookups, uploads = lookups.withColumn("kind", F.lit("lookup")), uploads.withColumn("kind", F.lit("upload"))
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("cooccurrence", "duplicates")]
+    return lookups.unionByName(uploads, allowMissingColumns=True).select("kind", "query_id", "error_type", *lists)

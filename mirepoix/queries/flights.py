@@ -12,7 +12,7 @@ from mirepoix.plans.capacity_store import AIRCRAFT, CAPACITY
 from mirepoix.queries import inputs
 from mirepoix.scratch import materialize, scratch_path
 from mirepoix.sources import aircraft_json, event_csv
-from mirepoix.sources.files import unpack_files
+from mirepoix.sources.deliveries import list_files, unpack_files
 from mirepoix.sources.store import Store
 from mirepoix.sources.tables import load_spread, load_table
 
@@ -37,7 +37,7 @@ def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     # Deliveries may repeat a name, so each is restored under its number.
     numbered = F.concat(F.lit("delivery_"), F.col("delivery_no").cast("string"), F.lit(".csv"))
     archive = load_table(spark, data_dir, "event_files").withColumn("file_name", numbered)
-    lines = event_csv.read_event_lines(spark, unpack_files(archive, scratch_path(spark, "event-files")))
+    lines = event_csv.read_event_lines(list_files(spark, unpack_files(archive, scratch_path(spark, "event-files"))))
     delivery_no = F.regexp_extract("file_name", "-?[0-9]+", 0).cast("bigint").alias("delivery_no")
     parsed = materialize(event_csv.parse_event_lines(lines.select(delivery_no, "line")))
     with Store.in_scratch(spark, "events").transaction() as tables:

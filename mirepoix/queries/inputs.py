@@ -12,7 +12,7 @@ from mirepoix.plans.index_store import write_index
 from mirepoix.plans.recipe_store import write_pair_table
 from mirepoix.scratch import materialize, scratch_path
 from mirepoix.similarity.index import SearchIndex
-from mirepoix.sources.files import unpack_files
+from mirepoix.sources.deliveries import unpack_files
 from mirepoix.sources.store import Store
 from mirepoix.sources.tables import load_spread, load_table
 

@@ -160,9 +160,9 @@ upload_terms AS (
     LEFT JOIN vocabulary USING (token) GROUP BY query_id, token),
 shared AS (
     SELECT query_id, recipe_id, token, upload_weight, weight AS recipe_weight,
-        upload_count * term_count * idf * idf AS product
+        upload_tf * idf * tfidf AS product
     FROM (
-        SELECT *,
+        SELECT *, upload_count / sum(upload_count) OVER (PARTITION BY query_id) AS upload_tf,
             upload_count * idf / sqrt(sum((upload_count * idf) ** 2) OVER (PARTITION BY query_id)) AS upload_weight
         FROM upload_terms)
     JOIN postings USING (token)),

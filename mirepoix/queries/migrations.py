@@ -10,7 +10,6 @@ from mirepoix.operators.recipes import comma_joined_lines, recipe_headers
 from mirepoix.plans import migrations
 from mirepoix.plans.recipe_store import LINES, PAIRS
 from mirepoix.queries import inputs
-from mirepoix.session import configure
 from mirepoix.similarity.duplicates import find_duplicates
 from mirepoix.similarity.index import SearchIndex
 from mirepoix.sources.files import exists
@@ -19,7 +18,7 @@ from mirepoix.sources.tables import load_table, table_path
 
 
 def _older_store(spark: SparkSession, data_dir: str) -> Store:
-    store = Store.in_scratch(configure(spark), "migration")
+    store = Store.in_scratch(spark, "migration")
     with store.transaction() as tables:
         tables.adopt(LINES, table_path(data_dir, "legacy_lines"))
     return store
@@ -48,6 +47,15 @@ def merge_legacy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrations.merge_legacy_pairs(store)
 
 
+def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrade a store of the older lines and pairs in one run, and report what it then holds for each ingredient."""
+    store, legacy = _older_store(spark, data_dir), load_table(spark, data_dir, migrations.LEGACY_PAIRS)
+    with store.transaction() as tables:
+        tables.replace(migrations.LEGACY_PAIRS, legacy.withColumnRenamed("pair_count", "count"))
+    migrated = migrations.migrate_store(spark, store.root)
+    return merge.summarize_ingredients(migrated.read(LINES), migrated.read(PAIRS))
+
+
 def upsert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older pair table after the pairs of the older lines have been recounted into it."""
     store = _older_store(spark, data_dir)

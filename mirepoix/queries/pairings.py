@@ -37,8 +37,8 @@ def distinct_recipe_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recipe, how many ordered pairs of different keys it contributes to the pair table."""
-    pairs = cooccurrence.both_directions(cooccurrence.recipe_pairs(inputs.keys(spark, data_dir)))
-    return pairs.groupBy("recipe_id").agg(F.count("*").alias("ordered_pairs"))
+    ordered_pairs = (F.count("*") * (F.count("*") - 1)).alias("ordered_pairs")
+    return inputs.keys(spark, data_dir).groupBy("recipe_id").agg(ordered_pairs).where(F.col("ordered_pairs") > 0)
 
 
 def cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:

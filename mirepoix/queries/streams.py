@@ -23,8 +23,9 @@ def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recipe table, kept current while the delivered files land in a folder."""
     folder, store = inputs.recipe_folder(spark, data_dir), Store.in_scratch(spark, "recipes")
-    files = sources.watch_whole_files(spark, folder, sources.batch_size(spark, folder))
-    recipes.ingest_recipe_files(files, store).awaitTermination()
+    batch_size = sources.batch_size(load_table(spark, data_dir, "recipe_files").count())
+    inbox = sources.Inbox(spark, folder, f"{store.root}/inbox", batch_size)
+    recipes.ingest_recipe_files(inbox.files(), store).awaitTermination()
     return store.read(RECIPES).select(*RECIPE_COLUMNS)
 
 

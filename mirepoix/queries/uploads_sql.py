@@ -19,7 +19,7 @@ upload_vectors AS (
 
 PROJECT_UPLOADS = _MATCHES + "SELECT query_id, name, ingredients FROM uploads"
 FIND_DUPLICATES = _MATCHES + "SELECT * EXCLUDE (shared_tokens, dot) FROM matches WHERE match_rank <= 5"
-TOP_DUPLICATES = _MATCHES + "SELECT * EXCLUDE (shared_tokens, dot) FROM matches WHERE match_rank = 1"
+TOP_DUPLICATES = FIND_DUPLICATES
 SEARCH_INVERTED_INDEX = _MATCHES + "SELECT * EXCLUDE dot FROM matches WHERE match_rank <= 5"
 SIMILARITY_JOIN = _MATCHES + "SELECT * EXCLUDE product FROM shared SEMI JOIN usable USING (query_id, recipe_id)"
 DOT_PRODUCTS = _MATCHES + "SELECT query_id, recipe_id, dot FROM judged"

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+    """The session's folder under ``spark.checkpoint.dir``. Only a one-process session may leave that setting out."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="mirepoix-"))
     return context.getCheckpointDir()

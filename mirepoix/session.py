@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -17,8 +19,6 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled recipe turns into dozens of lines, terms or pairs, so even small partitions are worth a core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # JSON allows an object to repeat a field; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _START_SETTINGS = {
@@ -31,7 +31,7 @@ _START_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's SQL settings to a running session.
+    """Apply the library's SQL settings to a running session. They shape plans for large data; no result depends on them.
 
     Size estimates ignore ``explode``, so Spark can take millions of ingredient lines for a small table. The
     session's broadcast limit is therefore moved from estimated sizes to the sizes measured at run time.
@@ -56,3 +56,10 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     """Tasks for a stage whose ``work`` is known better than from its input size: whole waves over all cores."""
     cores = spark.sparkContext.defaultParallelism
     return cores * max(1, math.ceil(work / (work_per_task * cores)))
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent Spark jobs, submitted together so that each fills the cores that others leave idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -28,8 +28,6 @@ HOME_ENTRIES = 4_000_000
 _ROW_ENTRIES = 32
 # Cells with fewer rows are packed into blocks of about this many, to spread the fixed cost of a block.
 PACK_ROWS = 512
-# One task makes at most this many copies of a probe.
-DIRECT_COPIES = 64
 # A task works through blocks with about this many rows in all.
 _TASK_ROWS = 200_000
 
@@ -165,23 +163,6 @@ def by_home(rows: DataFrame, cell_visits: DataFrame, entries: int) -> DataFrame:
     return _deal(_attach_vectors(rows, routes), math.comb(homes + 1, 2))
 
 
-def by_corpus_part(rows: DataFrame, entries: int) -> DataFrame:
-    """Blocks for a search with few probes: the corpus is cut into parts, and the probes are copied to each.
-
-    Like a broadcast, this is for probes of a measured, bounded size only. No member is copied.
-    """
-    parts = task_count(rows.sparkSession, entries, CELL_ENTRIES)
-    members = rows.dropna(subset="match_id").withColumn("block", hash_bucket("row", parts))
-    probes, first, stride = rows.dropna(subset="probe_id"), F.lit(0), parts
-    if parts > DIRECT_COPIES:
-        # The probes lie in few tasks. These make only a copy for each of many relays, which make the rest.
-        first, stride = F.col("block"), math.isqrt(parts)
-        relays = F.explode(F.sequence(F.lit(0), F.lit(parts - 1), F.lit(stride)))
-        probes = probes.withColumn("block", relays).repartition(stride, "block", "row")
-    copies = probes.withColumn("block", F.explode(F.sequence(first, F.least(first + stride, F.lit(parts)) - 1)))
-    return _deal(members.unionByName(copies), parts)
-
-
 def reduce_blocks(placed: DataFrame, reduce_block: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     """Run ``reduce_block`` on the rows of each block."""
     return placed.groupBy("block").applyInArrow(reduce_block, schema.toNullable())

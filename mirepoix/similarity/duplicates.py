@@ -24,10 +24,20 @@ UPLOAD_NAMES = {"probe_id": "query_id", "match_id": "recipe_id", "tie": "title"}
 MATCH_COLUMNS = ("query_id", "match_rank", "recipe_id", "title", "similarity")
 
 
-def weigh_uploads(valid: DataFrame, model: IdfModel) -> DataFrame:
-    """The weighted terms of valid uploads: their name and ingredient names, without quantities."""
+def _weighted(valid: DataFrame, model: IdfModel) -> DataFrame:
     texts = valid.select("query_id", document_text(F.col("name"), F.col("ingredients"))).toDF("id", "text")
-    return materialize(model.weigh(count_terms(texts)))
+    return model.weigh(count_terms(texts))
+
+
+def weigh_uploads(valid: DataFrame, model: IdfModel) -> DataFrame:
+    """The weighted terms of valid uploads, materialised: their name and ingredient names, without quantities."""
+    return materialize(_weighted(valid, model))
+
+
+def match_uploads(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES, floor: float = 0.0) -> DataFrame:
+    """The matches of :func:`find_duplicates` with the number of their ``shared_tokens``."""
+    matches = index.search(_weighted(valid, index.model), k, floor).withColumnsRenamed(UPLOAD_NAMES)
+    return matches.select(*MATCH_COLUMNS, F.col("shared").alias("shared_tokens"))
 
 
 def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES, floor: float = 0.0) -> DataFrame:
@@ -35,8 +45,7 @@ def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES,
 
     Matches below ``floor`` are left out, and the higher it is, the fewer recipes are looked at.
     """
-    matches = index.search(weigh_uploads(valid, index.model), k, floor)
-    return matches.withColumnsRenamed(UPLOAD_NAMES).select(*MATCH_COLUMNS)
+    return match_uploads(valid, index, k, floor).drop("shared_tokens")
 
 
 def explain_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES) -> DataFrame:

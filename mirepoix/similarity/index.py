@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.recipes import recipe_headers
 from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
-from mirepoix.similarity.search import best_matches, near_duplicates, similarity_links
-from mirepoix.similarity.tfidf import IdfModel, count_terms
-from mirepoix.similarity.vectors import COSINE, masses, pack
+from mirepoix.session import side_by_side
+from mirepoix.similarity.posting_search import best_matches
+from mirepoix.similarity.search import near_duplicates, similarity_links
+from mirepoix.similarity.tfidf import IdfModel, count_terms, vector_totals
+from mirepoix.similarity.vectors import COSINE, Packed, first_copies, masses, oversized, pack, search_vectors
 
-# The text of a recipe with more lines than this is not brought to one task.
-MAX_LINES_PER_TASK = 100_000
+# A recipe with more text than this is not brought to one task.
+MAX_BYTES_PER_TASK = 4 << 20
 
 
-def heavy_recipes(headers: DataFrame) -> DataFrame:
-    """The ``id`` of each recipe that has too many lines for one task."""
-    return lookup_table(headers.where(F.col("line_count") > MAX_LINES_PER_TASK).select(F.col("recipe_id").alias("id")))
+def titles_and_sizes(records: DataFrame) -> DataFrame:
+    """``recipe_id``, ``title`` and ``text_bytes`` of the recipes of some records."""
+    text_bytes = F.sum(F.octet_length(F.concat_ws(" ", "title", "ingredients"))).alias("text_bytes")
+    return records.groupBy("recipe_id").agg(F.min_by("title", "load_order").alias("title"), text_bytes)
+
+
+def heavy_recipes(sized: DataFrame) -> DataFrame:
+    """The ``id`` of each recipe that has too many ``text_bytes`` for one task."""
+    return lookup_table(sized.where(F.col("text_bytes") > MAX_BYTES_PER_TASK).select(F.col("recipe_id").alias("id")))
 
 
 def joined_lines(records: DataFrame) -> DataFrame:
@@ -36,11 +45,15 @@ def recipe_texts(titles: DataFrame, lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An idf ``model``, the weighted ``postings`` of a corpus, and its ``documents`` with ``tie`` and ``mass``."""
+    """An idf ``model``, the weighted ``postings`` of a corpus, and its ``documents`` with ``tie`` and ``mass``.
+
+    ``heavy`` finds the ids, if there are any, whose postings must not be brought to one task.
+    """
 
     model: IdfModel
     postings: DataFrame
     documents: DataFrame
+    heavy: Callable[[], DataFrame | None]
 
     @classmethod
     def from_counts(cls, counts: DataFrame, documents: DataFrame, size: int | None = None) -> SearchIndex:
@@ -48,56 +61,69 @@ class SearchIndex:
         counts = materialize(counts)
         model = IdfModel.fit(counts, documents.count() if size is None else size)
         postings = model.weigh(counts)
-        return cls(model, postings, documents.join(masses(postings), "id", "left"))
+        return cls(model, postings, documents.join(masses(postings), "id", "left"), cache(lambda: oversized(counts)))
 
     @classmethod
     def from_records(cls, records: DataFrame) -> SearchIndex:
         """Index the recipes of some records."""
-        return cls.from_recipes(recipe_headers(records), joined_lines(records))
+        return cls._from_texts(titles_and_sizes(records), joined_lines(records))
 
     @classmethod
     def from_recipes(cls, headers: DataFrame, lines: DataFrame) -> SearchIndex:
         """Index recipes by their title and the ``raw_text`` of their lines. Ties go by title."""
-        headers = headers.select("recipe_id", "title", "line_count")
-        headers, size, most_lines = materialize_measuring(headers, F.count("*"), F.max("line_count"))
-        heavy = heavy_recipes(headers) if size and most_lines > MAX_LINES_PER_TASK else None
-        counts = count_terms(recipe_texts(headers, lines), heavy)
-        return cls.from_counts(counts, headers.drop("line_count").toDF("id", "tie"), size)
+        sizes = lines.groupBy("recipe_id").agg(F.sum(F.octet_length("raw_text") + 1).alias("text_bytes"))
+        return cls._from_texts(headers.select("recipe_id", "title").join(sizes, "recipe_id", "left"), lines)
+
+    @classmethod
+    def _from_texts(cls, sized: DataFrame, lines: DataFrame) -> SearchIndex:
+        too_large = F.count_if(F.col("text_bytes") > MAX_BYTES_PER_TASK)
+        sized, size, any_heavy = materialize_measuring(sized, F.count("*"), too_large)
+        heavy = heavy_recipes(sized) if any_heavy else None
+        counts = count_terms(recipe_texts(sized, lines), heavy)
+        return replace(cls.from_counts(counts, sized.drop("text_bytes").toDF("id", "tie"), size), heavy=lambda: heavy)
 
     def vectors(self) -> DataFrame:
         """The vectors for comparing documents with each other, so without the terms that only one holds."""
         return pack(self.postings.where(F.col("df") > 1), self.documents)
 
-    def search(self, entries: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
-        """The ``k`` best matches of each weighted query, from ``floor`` up.
+    def _search_vectors(self) -> DataFrame:
+        return search_vectors(self.postings, self.documents.select("id", "tie"), self.heavy())
 
-        Only the posting lists of the queries' terms are used. Unseen terms count in a query's mass only.
-        """
-        asked = lookup_table(entries.select("term", "df").distinct())
-        corpus = pack(self.postings.drop("df").join(asked, "term"), self.documents)
-        return best_matches(pack(entries.where(F.col("df") > 0), masses(entries)), corpus, k, floor)
+    def findable(self, k: int) -> DataFrame:
+        """The search vectors of all documents that can be among someone's best ``k``."""
+        return first_copies(self._search_vectors(), k)
+
+    def _pack_sides(self, queries: DataFrame, k: int) -> list[Packed]:
+        """The vectors of some queries, and those of the documents that they have to be compared with."""
+        return side_by_side(queries.sparkSession, lambda: Packed.of(queries), lambda: Packed.of(self.findable(k)))
+
+    def search(self, entries: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
+        """The ``k`` best matches of each weighted query, from ``floor`` up. Unseen terms count only in its mass."""
+        return best_matches(*self._pack_sides(search_vectors(entries), k), k, floor)
 
     def postings_of(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The postings of the documents that some rows name, materialised."""
+        """The postings of the documents that some rows name, weighted by count and idf, materialised."""
         named = lookup_table(rows.select(F.col(id_column).alias("id")).distinct())
-        return materialize(self.postings.select("id", "term", "weight").join(named, "id", "left_semi"))
+        weight = (F.col("term_count") * self.model.idf).alias("weight")
+        return materialize(self.postings.select("id", "term", "term_count", weight).join(named, "id", "left_semi"))
 
     def shared_terms(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
         """A row for each term that a query and a document share, for materialised, distinct ``pairs`` of the two.
 
-        The pairs have ``probe_id`` and ``match_id``. Either side gains its ``norm`` and its ``weight`` at unit norm.
+        The pairs have ``probe_id`` and ``match_id``. Either side gains its ``weight`` at unit norm and the ``norm`` of
+        its TF-IDF vector.
         """
 
         def side(weighted: DataFrame, role: str) -> DataFrame:
-            norms = lookup_table(masses(weighted).select("id", F.sqrt("mass").alias("norm")))
-            scaled = weighted.join(norms, "id").select("id", "term", F.col("weight") / F.col("norm"), "norm")
+            measures = F.col("weight") / F.col("norm"), F.col("norm") / F.col("token_count")
+            scaled = weighted.join(lookup_table(vector_totals(weighted)), "id").select("id", "term", *measures)
             return scaled.toDF(f"{role}_id", "term", f"{role}_weight", f"{role}_norm")
 
         postings = self.postings_of(pairs, "match_id")
         return pairs.join(side(entries, "probe"), "probe_id").join(side(postings, "match"), ["match_id", "term"])
 
     def score(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Add ``dot`` and ``similarity`` to such ``pairs``. Both are 0 without a shared term."""
+        """Add to such ``pairs`` the ``dot`` product of their TF-IDF vectors and their ``similarity``; 0 if disjoint."""
         pair, product = ["probe_id", "match_id"], F.col("probe_weight") * F.col("match_weight")
         sums = self.shared_terms(entries, pairs).groupBy(pair).agg(
             F.sum(product * F.col("probe_norm") * F.col("match_norm")).alias("dot"),

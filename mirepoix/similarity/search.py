@@ -1,4 +1,4 @@
-"""Exact searches for similar vectors.
+"""Exact searches among the vectors of one table.
 
 Vectors that can be found carry a ``tie`` column; equal scores go to the lowest tie, then the lowest id. No search
 emits the pairs of a group of similar records: a block returns only the best few matches of each probe, or one link
@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 
 from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import lookup_table
-from mirepoix.scratch import materialize, materialize_measuring
+from mirepoix.scratch import materialize_measuring
 from mirepoix.similarity import blocks, kernel, prefix_filter
 from mirepoix.similarity.kernel import Tile
 from mirepoix.similarity.vectors import COSINE, Measure, unpack
 
-# Up to this many probe entries, probes travel to the corpus. Beyond it, both sides are routed by term.
-TRAVELLING_ENTRIES = 500_000
 # Vectors with more leading terms than this, on average, are not copied for each of them.
 MAX_MEAN_LEADING = 32
-# The first pass of a large search is sure to find the matches from this score up.
-_STRONG_MATCH = 0.8
 # Filters let through scores this far below a floor, as they may reach it at the reported precision.
-_SLACK = 1e-4
+SLACK = 1e-4
 
 
 def _cosine_tiles(block: pa.Table, floor: float, mutual: bool) -> Iterator[Tile]:
@@ -47,8 +43,8 @@ def _cosine_tiles(block: pa.Table, floor: float, mutual: bool) -> Iterator[Tile]
 def _hopeful_tiles(block: pa.Table, floors: np.ndarray, measure: Measure, mutual: bool = False) -> Iterator[Tile]:
     """The scores of those probes and members that may reach a probe's floor; -1 where they share no term."""
     mass = block["mass"].to_numpy()
-    for probes, members, cosines in _cosine_tiles(block, measure.least_cosine(floors.min()) - _SLACK, mutual):
-        close = cosines > np.maximum(measure.least_cosine(floors[probes, None]) - _SLACK, 0)
+    for probes, members, cosines in _cosine_tiles(block, measure.least_cosine(floors.min()) - SLACK, mutual):
+        close = cosines > np.maximum(measure.least_cosine(floors[probes, None]) - SLACK, 0)
         rows = np.flatnonzero(close.any(axis=1))
         if len(rows):
             columns = np.flatnonzero(close[rows].any(axis=0))
@@ -57,7 +53,7 @@ def _hopeful_tiles(block: pa.Table, floors: np.ndarray, measure: Measure, mutual
             yield probes, members, np.where(cosines > 0, scores, -1)
 
 
-def _wide_scores(rows: DataFrame, measure: Measure) -> DataFrame:
+def wide_scores(rows: DataFrame, measure: Measure) -> DataFrame:
     """The scores that reach the floor among pairs with a wide vector. These few are joined term by term."""
 
     def entries(role: str) -> DataFrame:
@@ -71,14 +67,14 @@ def _wide_scores(rows: DataFrame, measure: Measure) -> DataFrame:
     )
     return (
         meetings.groupBy("probe_id", "probe_mass", "probe_tie", "probe_floor", "match_id", "match_mass", "match_tie")
-        .agg(F.sum(F.col("probe_weight") * F.col("match_weight")).alias("dot"))
+        .agg(F.sum(F.col("probe_weight") * F.col("match_weight")).alias("dot"), F.count("*").alias("shared"))
         .withColumn("similarity", measure.from_dot(F.col("dot"), F.col("probe_mass"), F.col("match_mass")))
         .where(F.col("similarity") >= F.col("probe_floor"))
-        .select("probe_id", "probe_tie", "match_id", F.col("match_tie").alias("tie"), "similarity")
+        .select("probe_id", "probe_tie", "match_id", F.col("match_tie").alias("tie"), "similarity", "shared")
     )
 
 
-def _best_first() -> list[Column | str]:
+def best_first() -> list[Column | str]:
     return [F.desc("similarity"), "tie", "match_id"]
 
 
@@ -86,7 +82,7 @@ def rank_matches(matches: DataFrame, k: int) -> DataFrame:
     """The top ``k`` per probe, from the best of each block. A pair may have met in several blocks."""
     once = matches.repartition("probe_id").groupBy("probe_id", "match_id", "tie")
     once = once.agg(F.max("similarity").alias("similarity"))
-    return top_k(once, "probe_id", _best_first(), k, "match_rank")
+    return top_k(once, "probe_id", best_first(), k, "match_rank")
 
 
 def best_in_blocks(placed: DataFrame, k: int, tiles: Callable[[pa.Table, np.ndarray], Iterator[Tile]]) -> DataFrame:
@@ -144,7 +140,7 @@ class _Search:
 
         matches = best_in_blocks(self.placed, k, allowed_tiles)
         if self.has_wide:
-            wide = top_k(keep_allowed(_wide_scores(self.rows, measure)), "probe_id", _best_first(), k, "match_rank")
+            wide = top_k(keep_allowed(wide_scores(self.rows, measure)), "probe_id", best_first(), k, "match_rank")
             matches = matches.unionByName(wide.select(matches.columns))
         return rank_matches(matches, k)
 
@@ -162,13 +158,13 @@ class _Search:
 
         pair = ["probe_id", "match_id"]
         links = blocks.reduce_blocks(self.placed, reduce_block, self.rows.select(pair).schema)
-        return links.unionByName(_wide_scores(self.rows, measure).select(pair)) if self.has_wide else links
+        return links.unionByName(wide_scores(self.rows, measure).select(pair)) if self.has_wide else links
 
 
 def _with_floor(vectors: DataFrame, floor: Column | float, measure: Measure = COSINE) -> DataFrame:
     """Add the ``floor`` that a match must reach and the number of ``leading`` terms that follows from it."""
     floor = F.lit(floor).cast("double")
-    overlap = measure.overlap(F.greatest(floor - _SLACK, F.lit(0.0)))
+    overlap = measure.overlap(F.greatest(floor - SLACK, F.lit(0.0)))
     return prefix_filter.with_leading(vectors, overlap).withColumn("floor", floor)
 
 
@@ -236,36 +232,3 @@ def best_earlier_match(vectors: DataFrame, floor: float) -> DataFrame:
 def similarity_links(vectors: DataFrame, floor: float) -> DataFrame:
     """A few links per vector that form the same clusters as all pairs that reach ``floor``."""
     return _self_search(vectors, floor, COSINE, copies=1).links()
-
-
-def best_matches(probes: DataFrame, corpus: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
-    """For each probe, the ``k`` corpus vectors with the highest cosine that share a term with it and reach ``floor``.
-
-    Few probes, by their measured size, are sent to where the corpus lies. Many meet it by their leading terms: a
-    first pass finds the strong matches, and each probe's ``k``-th score so far is the floor for the second.
-    """
-    entries = F.size("weights")
-    rows, has_wide, all_entries, probe_entries = materialize_measuring(
-        blocks.two_sided(probes, corpus).withColumn("floor", F.lit(floor)),
-        F.max("wide"),
-        F.sum(entries),
-        F.sum(F.when(F.col("probe_id").isNotNull(), entries)),
-    )
-    if (probe_entries or 0) <= TRAVELLING_ENTRIES:
-        return _Search(rows, blocks.by_corpus_part(rows.where(~F.col("wide")), all_entries or 0), has_wide).best(k)
-
-    def search(pruned: DataFrame) -> DataFrame:
-        pruned = materialize(pruned.dropna("all", subset=["probe_id", "match_id"]))
-        narrow = pruned.where(~F.col("wide"))
-        return _Search(pruned, prefix_filter.prefix_cells(narrow).place(narrow), has_wide).best(k)
-
-    rows = _retire_surplus_copies(rows, k)
-    if floor > 0:
-        return search(_with_floor(rows, floor))
-    first = materialize(search(_with_floor(rows, _STRONG_MATCH).withColumn("floor", F.lit(0.0))))
-    reached = first.where(F.col("match_rank") == k).select("probe_id", "similarity")
-    own_floor = F.coalesce("similarity", F.lit(0.0))
-    asking = rows.dropna(subset="probe_id").join(reached, "probe_id", "left").where(own_floor < _STRONG_MATCH)
-    members = _with_floor(rows.dropna(subset="match_id"), 0.0)
-    second = search(_with_floor(asking, own_floor).drop("similarity").unionByName(members))
-    return first.join(reached.where(own_floor >= _STRONG_MATCH), "probe_id", "left_semi").unionByName(second)

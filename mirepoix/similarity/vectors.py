@@ -9,17 +9,27 @@ A record with over ``MAX_TERMS`` terms is never gathered in one row. It has seve
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import hash_bucket, lookup_table
+from mirepoix.operators.ranking import top_k
+from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize_measuring
 
 MAX_TERMS = 16_384
 
+# Scores have four decimal places, and halves go up, also those that floating-point sums leave a hair short.
+_STEPS = 10_000
+_HALF = 0.5 + 1e-9
+
+
+def rounded(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * _STEPS + _HALF) / _STEPS
+
 
 class Measure(Protocol):
     """A similarity, with the bounds that let a search skip most pairs."""
@@ -41,10 +51,10 @@ class Cosine:
     """The cosine, compared and reported at four decimal places."""
 
     def from_dot(self, dot: Column, left_mass: Column, right_mass: Column) -> Column:
-        return F.round(dot / F.sqrt(left_mass * right_mass), 4)
+        return F.floor(dot / F.sqrt(left_mass * right_mass) * _STEPS + _HALF) / _STEPS
 
     def from_cosine(self, cosine: np.ndarray, left_mass: np.ndarray, right_mass: np.ndarray) -> np.ndarray:
-        return cosine.round(4)
+        return rounded(cosine)
 
     def overlap(self, floor: Column) -> Column:
         return floor * floor
@@ -94,6 +104,57 @@ def pack(entries: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Packed:
+    """Stored or materialised :func:`search_vectors`, and whether any of them is wide."""
+
+    rows: DataFrame
+    has_wide: bool
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> Packed:
+        return cls(*materialize_measuring(vectors, F.count_if("wide") > 0))
+
+
+def oversized(entries: DataFrame) -> DataFrame | None:
+    """The ``id`` of each record with too many terms for one row, or nothing if there is none."""
+    ids, count = measured_lookup_table(entries.groupBy("id").count().where(F.col("count") > MAX_TERMS), F.count("*"))
+    return ids.select("id") if count else None
+
+
+def search_vectors(entries: DataFrame, ties: DataFrame | None = None, heavy: DataFrame | None = None) -> DataFrame:
+    """Vectors whose ``terms`` are 64-bit hashes, with each term's ``dfs`` and the mass that ``rests`` from it on.
+
+    ``ties`` gives each ``id`` its ``tie``. The entries of ``heavy`` ids are not brought to one task.
+    """
+    weight, no_tie = F.col("weight"), entries.select("id", F.lit(0).alias("tie")).where(F.lit(False))
+    entries, ties = entries.select("id", "df", F.xxhash64("term").alias("term"), weight), ties or no_tie
+    listed = F.sort_array(F.collect_list(F.when(weight.isNotNull(), F.struct("df", "term", weight)))).alias("listed")
+    rows = entries.unionByName(ties, allowMissingColumns=True)
+    light = rows if heavy is None else rows.join(heavy, "id", "left_anti")
+    vectors = light.repartition("id").groupBy("id").agg(listed, F.sum(weight * weight).alias("mass"), F.max("tie").alias("tie"))
+    vectors = vectors.dropna(subset="mass").withColumn("wide", F.size("listed") > MAX_TERMS)
+    if heavy is not None:
+        entries = entries.join(heavy, "id", "left_semi")
+        sized = entries.join(lookup_table(masses(entries).join(ties, "id", "left")), "id")
+        slices = sized.groupBy("id", "mass", "tie", hash_bucket("term", F.ceil(F.col("size") / MAX_TERMS))).agg(listed)
+        vectors = vectors.unionByName(slices.withColumn("wide", F.lit(True)).select(vectors.columns))
+
+    def prepend(rests: Column, next_weight: Column) -> Column:
+        return F.concat(F.array(rests[0] + next_weight * next_weight), rests)
+
+    rests = F.aggregate(F.reverse("listed.weight"), F.array(F.lit(0.0)).cast("array<double>"), prepend)
+    lists = {f"{name}s": F.col("listed")[name] for name in ("term", "df", "weight")}
+    return vectors.withColumns({**lists, "rests": F.when(~F.col("wide"), rests)}).drop("listed")
+
+
+def first_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Of equal vectors, only as many ``copies`` as can win a tie."""
+    content = ("terms", "weights", F.when(F.col("wide"), F.col("id")))
+    marked = vectors.withColumn("fingerprint", F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content)))
+    return top_k(marked, "fingerprint", ["tie", "id"], copies, "copy_no").select(vectors.columns)
+
+
 def unpack(vectors: DataFrame, *kept: Column | str) -> DataFrame:
     """One row of ``term`` and ``weight`` per entry of each vector, after the ``kept`` columns."""
     entries = vectors.select(*kept, "weights", F.posexplode("terms").alias("index", "term"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirepoix.functions import strict_json as json
-from mirepoix.sources.files import require_files
+from mirepoix.sources.deliveries import list_files, read_lines
 
 _TEXT_FIELDS = ("code_icao", "code_iata", "full_name", "category")
 _NUMBER_FIELDS = ("average_speed_mph", "volume", "payload")
@@ -28,7 +28,7 @@ def parse_aircraft_lines(lines: DataFrame) -> DataFrame:
         *[json.field(record, name).try_cast("double").alias(name) for name in _NUMBER_FIELDS],
     )
     return (
-        lines.select("line_no", F.explode(F.array(json.parse_document(F.col("json_text")))).alias("record"))
+        json.with_documents(lines, "json_text", "record")
         .where(reduce(and_, checks))
         .select("line_no", aircraft.alias("aircraft"))
         .groupBy("aircraft.code_icao")
@@ -39,10 +39,8 @@ def parse_aircraft_lines(lines: DataFrame) -> DataFrame:
 
 def read_aircraft(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalogue from a file, or from a folder of files that follow each other in name order."""
-    require_files(spark, path)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path, lineSep="\n")
-    return parse_aircraft_lines(lines.select(place.alias("line_no"), F.col("value").alias("json_text")))
+    lines = read_lines(list_files(spark, path))
+    return parse_aircraft_lines(lines.select(F.struct("file_name", "offset"), "line").toDF("line_no", "json_text"))
 
 
 def unpack_aircraft_lines(lines: DataFrame, folder: str) -> str:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirepoix.functions.text import or_empty
-from mirepoix.sources.files import delivered_name, require_files
+from mirepoix.sources.deliveries import read_lines
 
 # The fields of an event line, in order.
 EVENT_FIELDS = (
@@ -20,26 +20,15 @@ _NUMBER_TYPES = {"altitude": "int", "latitude": "double", "longitude": "double"}
 _NUMBER_FORMS = {"int": r"^[+-]?[0-9]+\z", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"}
 
 
-def read_event_lines(spark: SparkSession, path: str, modified_since: Column | None = None) -> DataFrame:
-    """``file_name`` and ``line`` for the lines after each file's header.
-
-    Large files are split over tasks. Files older than ``modified_since`` are not opened.
-    """
-    require_files(spark, path)
-    # The CSV scan serves to skip headers. With a separator that no line holds, it hands over whole lines.
-    lines = spark.read.csv(path, schema="line string", header=True, sep="\x1f\x1e", quote="", lineSep="\n")
-    if modified_since is not None:
-        lines = lines.where(F.col("_metadata.file_modification_time") >= modified_since)
-    return lines.select(
-        delivered_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.regexp_replace("line", r"\r\z", "").alias("line"),
-    )
+def read_event_lines(listed: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` for the lines of listed files after the first, which is the header even if empty."""
+    return read_lines(listed).where(F.col("offset") > 0).drop("offset")
 
 
 def split_event_lines(deliveries: DataFrame) -> DataFrame:
     """Replace the ``content`` of archived files by one row per ``line`` after the header."""
     kept = [name for name in deliveries.columns if name != "content"]
-    lines = deliveries.select(*kept, F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
+    lines = deliveries.select(*kept, F.posexplode(F.split("content", r"\r?\n|\r\z")).alias("line_no", "line"))
     return lines.where(F.col("line_no") > 0).drop("line_no")
 
 

@@ -1,18 +1,10 @@
-"""Folders of delivered files, on any file system that Hadoop knows."""
+"""Paths and small files, on any file system that Hadoop knows."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Spark hides or misreads some file names. When unpacked, these are URL-encoded behind this prefix.
-_ESCAPED = "escaped="
-_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\.(csv|json)\z"
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,11 +28,23 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The URI by which PyArrow finds a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI."""
+    """Create a folder and return its :func:`uri_of`."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return uri_of(spark, path)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder."""
+    file_system, location = _locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -63,65 +67,3 @@ def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
-
-
-def require_files(spark: SparkSession, path: str) -> None:
-    """Fail on a missing path or an empty folder, which Spark would read as a delivery without rows."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"Path not found: {path}")
-    if not spark.read.text(path).inputFiles():
-        raise FileNotFoundError(f"No files found in: {path}")
-
-
-def delivered_name(uri: Column) -> Column:
-    """The name of a file, given its URI as Spark reports it."""
-    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    unescaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
-    return F.coalesce(F.when(name.startswith(_ESCAPED), unescaped), name)
-
-
-def named_contents(whole_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``content`` of a batch or stream of files that were read as whole texts."""
-    name = delivered_name(F.col("_metadata.file_path"))
-    return whole_files.select(name.alias("file_name"), F.col("value").alias("content"))
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file and when it was ``modified``; null for an empty file, which scans skip."""
-    require_files(spark, path)
-    scan = spark.read.format("binaryFile").load(path)
-    name = delivered_name(F.col("file_path")).alias("file_name")
-    filled = scan.select("_metadata.file_path", F.col("modificationTime").alias("modified")).select(name, "modified")
-    listed = spark.createDataFrame(pa.table({"file_path": scan.inputFiles()}))
-    return listed.select(name).join(filled, "file_name", "left")
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` per file, empty files included."""
-    empty = list_files(spark, path).where(F.col("modified").isNull()).select("file_name", F.lit("").alias("content"))
-    return named_contents(spark.read.text(path, wholetext=True)).unionByName(empty)
-
-
-def unpack_files(archive: DataFrame, folder: str) -> str:
-    """Restore rows of ``file_name`` and ``content`` as files in ``folder``, which is returned.
-
-    Tasks write the files. Each is written under a hidden name and then moved, so a retried task does no harm.
-    """
-    uri = make_folder(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                draft = f"{base}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, f"{base}/{name}")
-            yield batch.select(["file_name"])
-
-    given = F.col("file_name")
-    escaped = F.concat(F.lit(_ESCAPED), F.replace(F.url_encode(given), F.lit("."), F.lit("%2E")))
-    safe = F.when(given.rlike(_PLAIN_NAME), given).otherwise(escaped)
-    written = archive.select(safe.alias("file_name"), "content").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
-    return folder

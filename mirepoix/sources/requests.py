@@ -1,19 +1,83 @@
-"""Logs of lookups and uploads, as JSON Lines."""
+"""Logs of lookups and uploads, as JSON Lines. Batches and streams use the same parsers, which judge each line alone.
+
+A parsed log has the request's typed fields, its ``line``, and the ``problem`` with its JSON, if any. A line that is no
+object with an integer ``query_id`` is unreadable; it has no id, and its ``place`` in the log keeps it apart from others.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirepoix.sources.files import require_files
+from mirepoix.functions import strict_json as json
+from mirepoix.sources.deliveries import list_files, read_lines
 
+_RECIPE = "struct<name: string, ingredients: array<struct<name: string, quantity: string>>>"
 LOOKUP_SCHEMA = "query_id bigint, requested_at timestamp_ntz, ingredient string, result_limit int"
-UPLOAD_SCHEMA = (
-    "query_id bigint, uploaded_at timestamp_ntz, "
-    "recipe struct<name: string, ingredients: array<struct<name: string, quantity: string>>>"
-)
+UPLOAD_SCHEMA = f"query_id bigint, uploaded_at timestamp_ntz, recipe {_RECIPE}"
+
+
+def _field(path: str) -> Column:
+    return json.field(F.col("request"), path)
+
+
+def _absent_or(has_type: Callable[[Column], Column], value: Column) -> Column:
+    """Missing and null fields are left to validation, which knows the required ones."""
+    return value.isNull() | F.is_variant_null(value) | has_type(value)
+
+
+def _whole_number(value: Column) -> Column:
+    text = value.try_cast("string")
+    return F.when(json.is_number(value) & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def _limit(value: Column) -> Column:
+    """Clients that build a lookup from a URL send the limit in quotes."""
+    text = value.try_cast("string")
+    return F.coalesce(_whole_number(value), F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))).try_cast("int")
+
+
+def _parse(lines: DataFrame, values: Mapping[str, Column], types: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    unreadable = F.col("query_id").isNull()
+    problem = F.when(unreadable, "Not a JSON object with an integer query_id")
+    for path, has_type in types.items():
+        problem = problem.when(~_absent_or(has_type, _field(path)), f"Wrong type: {path}")
+    parsed = json.with_documents(lines, "line", "request").withColumn("query_id", _whole_number(_field("query_id")))
+    place = F.when(unreadable, F.concat_ws(":", "file_name", "offset"))
+    return parsed.withColumns({**values, "problem": problem, "place": place}).drop("request", "file_name", "offset")
+
+
+def parse_lookups(lines: DataFrame) -> DataFrame:
+    """Lookups from rows of ``file_name``, ``offset`` and ``line``."""
+    values = {
+        "requested_at": _field("requested_at").try_cast("timestamp_ntz"),
+        "ingredient": _field("ingredient").try_cast("string"),
+        "result_limit": _limit(_field("result_limit")),
+    }
+    texts = dict.fromkeys(("requested_at", "ingredient"), json.is_string)
+    return _parse(lines, values, {**texts, "result_limit": lambda value: _limit(value).isNotNull()})
+
+
+def parse_uploads(lines: DataFrame) -> DataFrame:
+    """Uploads from rows of ``file_name``, ``offset`` and ``line``."""
+
+    def is_item(item: Column) -> Column:
+        name, quantity = (_absent_or(json.is_string, json.field(item, part)) for part in ("name", "quantity"))
+        return json.is_object(item) & name & quantity
+
+    def is_item_list(items: Column) -> Column:
+        return F.forall(json.elements(items), lambda item: _absent_or(is_item, item)).eqNullSafe(True)
+
+    values = {"uploaded_at": _field("uploaded_at").try_cast("timestamp_ntz"), "recipe": _field("recipe").try_cast(_RECIPE)}
+    types = {"uploaded_at": json.is_string, "recipe": json.is_object, "recipe.name": json.is_string}
+    return _parse(lines, values, {**types, "recipe.ingredients": is_item_list})
+
+
+def read_lookups(spark: SparkSession, path: str) -> DataFrame:
+    return parse_lookups(read_lines(list_files(spark, path)))
 
 
-def read_requests(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Scan a log. Missing fields are left to validation; a line that does not fit the schema fails the job."""
-    require_files(spark, path)
-    return spark.read.json(path, schema=schema, mode="FAILFAST")
+def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+    return parse_uploads(read_lines(list_files(spark, path)))

@@ -8,6 +8,7 @@ readable. Nothing is overwritten or deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -24,6 +25,7 @@ from mirepoix.sources import files
 
 # This many parts of one tier are rewritten as one part of the next, so a stream leaves few parts behind.
 PARTS_PER_TIER = 8
+_PART_NAME = re.compile("([0-9]{8})-[0-9a-f]{32}")
 
 
 class Snapshot:
@@ -62,12 +64,16 @@ class Snapshot:
         return rows.select(*schema.names)
 
 
+def _new_table(rows: DataFrame) -> dict:
+    return {"schema": rows.schema.toNullable().jsonValue(), "keys": [], "parts": []}
+
+
 class Transaction(Snapshot):
     """A snapshot with pending changes. It reads its own writes; each write returns the rows as they were stored."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        self.tables.pop(name, None)
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table. A filter on a ``partition_by`` column then skips whole folders."""
+        self.tables[name] = {**_new_table(rows), "partition_by": list(partition_by)}
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ class Transaction(Snapshot):
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same ``keys``. Only the given rows are written."""
-        table = self.tables.setdefault(name, {"schema": rows.schema.toNullable().jsonValue(), "keys": [], "parts": []})
+        table = self.tables.setdefault(name, _new_table(rows))
         table["keys"] = list(keys) or table["keys"]
         part = self._write_part(name, rows.to(StructType.fromJson(table["schema"])), tier=0)
         written = self._read_parts(table, [part])
@@ -110,7 +116,7 @@ class Transaction(Snapshot):
 
     def _write_part(self, name: str, rows: DataFrame, tier: int) -> dict:
         path = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}")
+        rows.write.parquet(f"{self.root}/{path}", partitionBy=self.tables[name].get("partition_by"))
         return {"path": path, "tier": tier}
 
     def _compact(self, name: str) -> None:
@@ -153,6 +159,18 @@ class Store:
         """The latest version of one table. Use a snapshot to read several that must agree."""
         return self.snapshot().read(name)
 
+    def superseded_parts(self) -> list[str]:
+        """The folders of committed versions that the latest no longer uses. They can go once no reader needs them."""
+        latest = self.snapshot()
+        used = {part["path"] for table in latest.tables.values() for part in table["parts"]}
+        return [
+            f"{self.root}/{name}/{part}"
+            for name in files.subfolders(self.spark, self.root)
+            if name in latest
+            for part in files.subfolders(self.spark, f"{self.root}/{name}")
+            if (made := _PART_NAME.fullmatch(part)) and int(made[1]) <= latest.version and f"{name}/{part}" not in used
+        ]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes together when it ends without an error."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirepoix.session import configure
 from mirepoix.sources.files import total_bytes
 
 _BYTES_PER_CORE = 16 << 20
@@ -15,8 +14,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table, in a session that has the library's settings."""
-    return configure(spark).read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def load_spread(spark: SparkSession, folder: str, name: str, *by: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirepoix.functions.ingredients import KeyRule, ingredient_key
 from mirepoix.operators.recipes import scraped_records, unordered_lines, with_keys
-from mirepoix.plans.recipe_store import LINES, accept_files, add_to_pairs, append_recipes
+from mirepoix.plans.recipe_store import LINES, accept_files, add_to_pairs, insert_recipes
 from mirepoix.sources.store import Store, Transaction
 from mirepoix.streaming.sink import UNTIL_CAUGHT_UP, Trigger, commit_batches
 
@@ -17,11 +17,11 @@ def ingest_recipe_files(
 ) -> StreamingQuery:
     """Merge a stream of JSON array files into the recipe and line tables.
 
-    A header comes from the lowest file name, however late that file arrives. Lines are numbered as they come.
+    Headers and line positions follow the file names, however late a file arrives, so they equal those of one load.
     """
 
     def apply_batch(tables: Transaction, batch: DataFrame) -> None:
-        append_recipes(tables, accept_files(tables, batch), key_rule, keep_stored_headers=False)
+        insert_recipes(tables, accept_files(tables, batch), key_rule)
 
     return commit_batches(files, store, "ingest_recipe_files", apply_batch, trigger)
 

@@ -53,9 +53,9 @@ def answer_lookups(
     partner_lists = lookup_table(lookup_ops.nest_partners(top_partners(pairs, lookup_ops.MAX_LIMIT)))
 
     def apply_batch(tables: Transaction, batch: DataFrame) -> None:
-        responses = lookup_ops.respond(batch, partner_lists)
-        tables.append(ANSWERS, lookup_ops.flatten_answers(responses))
-        tables.append(FAILED_LOOKUPS, responses.dropna(subset="error_type").select("query_id", "error_type", "detail"))
+        answers, errors = lookup_ops.answers_and_errors(batch, partner_lists)
+        tables.append(ANSWERS, lookup_ops.flatten_answers(answers))
+        tables.append(FAILED_LOOKUPS, errors)
 
     keyed = lookup_ops.key_lookups(lookup_ops.distinct_requests(lookups), key_rule)
     return commit_batches(keyed, store, "answer_lookups", apply_batch, trigger)

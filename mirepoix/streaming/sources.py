@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from mirepoix.scratch import scratch_path
+from mirepoix.scratch import materialize, scratch_path
 from mirepoix.session import configure, task_count
-from mirepoix.sources.files import named_contents, total_bytes
+from mirepoix.sources.deliveries import list_files
+from mirepoix.sources.files import exists, total_bytes
 
 FLIGHT_EVENT_SCHEMA = (
     "flight_id string, event_date string, event_time string, flight string, origin_iata string, origin_icao string, "
@@ -19,6 +21,7 @@ FLIGHT_EVENT_SCHEMA = (
 
 REPLAY_BATCHES = 3
 _PARTITION_BYTES = 16 << 20
+_LISTING = "file_name string, size bigint, path string, folder string"
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -29,18 +32,46 @@ def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, file_format: str = "json", files_per_batch: int = 1000
 ) -> DataFrame:
-    """The rows of the JSON Lines or Parquet files that land in a folder."""
+    """The rows of the JSON Lines or Parquet files that other jobs write to a folder. Deliveries need an Inbox."""
     return _reader(spark, files_per_batch).load(folder, format=file_format, schema=schema)
 
 
-def watch_whole_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """``file_name`` and ``content`` of each file that lands in a folder."""
-    return named_contents(_reader(spark, files_per_batch).text(folder, wholetext=True))
+@dataclass(frozen=True)
+class Inbox:
+    """A ``folder`` in which files are delivered, as a stream that misses none of them.
+
+    Spark's file stream skips empty and hidden-looking files. New files are therefore listed in ``notices``, a folder
+    that must last as long as the stream's checkpoint, and it is those lists that Spark streams.
+    """
+
+    spark: SparkSession
+    folder: str
+    notices: str
+    files_per_batch: int = 1000
+
+    def scan(self) -> None:
+        """Give notice of the files that have landed since the last scan."""
+        new = list_files(self.spark, self.folder, required=False)
+        if exists(self.spark, self.notices):
+            new = materialize(new.join(self.spark.read.schema(_LISTING).parquet(self.notices), "path", "left_anti"))
+            if new.isEmpty():
+                return
+        new.write.option("maxRecordsPerFile", self.files_per_batch).parquet(self.notices, mode="append")
+
+    def files(self) -> DataFrame:
+        """A stream of the listing, beginning with all that has landed so far."""
+        self.scan()
+        return watch_folder(self.spark, self.notices, _LISTING, "parquet", files_per_batch=1)
+
+    def follow(self, query: StreamingQuery, seconds: int = 10) -> None:
+        """Scan every so many ``seconds`` until a query on the stream ends."""
+        while not query.awaitTermination(seconds):
+            self.scan()
 
 
-def batch_size(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
-    """How many files to take at a time to work off a folder in so many ``batches``."""
-    return max(1, math.ceil(len(spark.read.text(folder).inputFiles()) / batches))
+def batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
+    """How many files to take at a time to work them off in so many ``batches``."""
+    return max(1, math.ceil(files / batches))
 
 
 def replay(log: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -54,4 +85,4 @@ def replay(log: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFr
     log.select(fields).repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(folder)
     session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", task_count(spark, total_bytes(spark, folder), _PARTITION_BYTES))
-    return watch_folder(session, folder, schema, "parquet", batch_size(spark, folder, batches))
+    return watch_folder(session, folder, schema, "parquet", batch_size(list_files(spark, folder).count(), batches))

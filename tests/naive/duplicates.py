@@ -142,7 +142,7 @@ class Duplicates(Pairings):
     stream_upload_duplicates = find_duplicates
 
     def top_duplicates(self):
-        return self.find_duplicates(1)
+        return self.find_duplicates()
 
     def duplicate_responses(self):
         lists = group((query, match) for query, _, _, *match in self.find_duplicates())
@@ -170,7 +170,8 @@ class Duplicates(Pairings):
 
     def dot_products(self):
         for query, recipe in self.judged_pairs:
-            norms = self.corpus.norm(self.upload_counts[query]) * self.corpus.norm(self.corpus.counts[recipe])
+            upload, stored = self.upload_counts[query], self.corpus.counts[recipe]
+            norms = self.corpus.norm(upload) * self.corpus.norm(stored) / (upload.total() * stored.total() or 1)
             yield query, recipe, norms * sum(a * b for _, a, b in self.shared(query, recipe))
 
     def cosine_scores(self):

@@ -264,3 +264,10 @@ class Recipes(Tables):
             lines = lines_of(*copies)
             paired = enumerate(zip(",".join(lines).split(","), filter(None, map(key, lines))))
             yield from ((recipe, slot, fragment, item) for slot, (fragment, item) in paired if fragment)
+
+    def migrate_store(self):
+        lines = group((line["canonical_name"], line["recipe_id"]) for line in self.table("legacy_lines"))
+        partners = group((a, (-count, b)) for (a, b), count in self.legacy_pairs.items())
+        for name in {*lines, *partners} - {None}:
+            ids, ranked = lines.get(name, []), sorted(partners.get(name, []))
+            yield name, len(ids), len(set(ids)), len(ranked), [(partner, -count) for count, partner in ranked[:10]]

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirepoix.operators import cooccurrence, graph, skew
-from mirepoix.similarity import blocks, index, kernel, prefix_filter, search, vectors
+from mirepoix.plans import index_store
+from mirepoix.similarity import blocks, index, kernel, posting_search, prefix_filter, search, sets, vectors
 from mirepoix.similarity.tfidf import count_terms
+from mirepoix.sources import json_sections
 from tests.catalog import run_queries, selected_names
 from tests.compare import assert_same_rows
 from tests.naive import naive
@@ -19,9 +21,13 @@ TINY_LIMITS = {
     (skew, "HOT_KEYS"): 60,
     (cooccurrence, "SLICE_KEYS"): 4,
     (graph, "EDGES_PER_SALT"): 10,
-    (index, "MAX_LINES_PER_TASK"): 5,
+    (index, "MAX_BYTES_PER_TASK"): 120,
     (vectors, "MAX_TERMS"): 11,
-    (search, "TRAVELLING_ENTRIES"): 0,
+    (posting_search, "POSTINGS_PER_BAND"): 3,
+    (posting_search, "POSTINGS_PER_PART"): 20,
+    (posting_search, "ENTRIES_PER_LANE"): 30,
+    (index_store, "POSTINGS_PER_BUCKET"): 40,
+    (sets, "MAX_PAIRED_KEYS"): 3,
     (blocks, "CELL_ENTRIES"): 200,
     (blocks, "HOME_ENTRIES"): 40,
     (blocks, "PACK_ROWS"): 6,
@@ -32,8 +38,9 @@ TINY_LIMITS = {
 OTHER_LAYOUTS = {
     (search, "MAX_MEAN_LEADING"): 0,
     (vectors, "MAX_TERMS"): 150,
-    (search, "TRAVELLING_ENTRIES"): 1_000,
-    (blocks, "DIRECT_COPIES"): 2,
+    (index, "MAX_BYTES_PER_TASK"): 10_000,
+    (index_store, "STORED_COPIES"): 2,
+    (json_sections, "SECTION_BYTES"): 40,
 }
 SELF_JOINS = [
     "corpus_duplicates",
@@ -79,8 +86,8 @@ def test_splitting_and_salting_change_no_result(split_results, odd_dir, name):
     assert_same_rows(split_results[name].result(), getattr(naive(odd_dir), name)())
 
 
-@pytest.mark.parametrize("name", [*SELF_JOINS, "find_duplicates"])
-def test_the_layouts_for_long_vectors_and_few_probes_change_no_result(other_layout_results, odd_dir, name):
+@pytest.mark.parametrize("name", [*SELF_JOINS, "search_inverted_index", "read_recipe_json", "validate_recipes"])
+def test_the_layouts_for_long_vectors_and_large_files_change_no_result(other_layout_results, odd_dir, name):
     assert_same_rows(other_layout_results[name].result(), getattr(naive(odd_dir), name)())
 
 

@@ -11,6 +11,7 @@ from mirepoix.plans import capacity_store
 from mirepoix.plans.capacity_store import AIRCRAFT, BAD_LINES, CAPACITY, EVENTS, LOADED_FILES
 from tests.compare import rows
 from tests.odd_tables import HEADER, aircraft_type, event_line
+from tests.stopping import stopped_at_commit
 
 
 def event_file(*reports: tuple[str, str, str]) -> str:
@@ -57,12 +58,13 @@ def test_missing_inputs_are_errors(spark, inbox, store):
     assert store.version() == 0
 
 
-def test_a_run_without_new_deliveries_adds_nothing(spark, store):
+def test_stopped_and_repeated_runs_load_a_delivery_once(spark, store):
     delivery = (1, "a.csv", event_file(("1", "10:00:00", "J1")))
-    for _ in range(2):
-        capacity_store.load_deliveries(
-            store, spark.createDataFrame([delivery], ["delivery_no", "file_name", "content"])
-        )
+    deliveries = spark.createDataFrame([delivery], ["delivery_no", "file_name", "content"])
+    for after_commit in (False, True):
+        with stopped_at_commit(after_commit):
+            capacity_store.load_deliveries(store, deliveries)
+    capacity_store.load_deliveries(store, deliveries)
     assert (store.version(), store.read(EVENTS).count()) == (1, 1)
 
 
@@ -70,6 +72,9 @@ def test_a_new_aircraft_type_updates_stored_capacity_once(spark, store):
     with store.transaction() as tables:
         tables.replace(AIRCRAFT, spark.createDataFrame([aircraft_type("J1")]))
     flights = [dict.fromkeys(FLIGHT_COLUMNS, code) for code in ("J1", "J2")]
+    with stopped_at_commit():
+        capacity_store.upsert_flights(store, spark.createDataFrame(flights))
+    assert CAPACITY not in store.snapshot()
     capacity_store.upsert_flights(store, spark.createDataFrame(flights))
     delivered = spark.createDataFrame([aircraft_type("J2", volume=5.0)])
     assert [capacity_store.upsert_aircraft(store, delivered).count() for _ in range(2)] == [1, 0]

@@ -2,6 +2,8 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mirepoix.cli import main
@@ -9,6 +11,7 @@ from mirepoix.plans.index_store import read_index
 from mirepoix.plans.recipe_store import load_report
 from mirepoix.similarity.minhash import flag_duplicates
 from mirepoix.sources.store import Store
+from tests.stopping import stopped_at_commit
 
 # Six recipes whose pair counts and similarity scores were worked out by hand.
 BREAD = ["3 cups all-purpose flour", "1 cup sugar", "2 teaspoons cinnamon", "1/2 cup butter"]
@@ -42,6 +45,7 @@ def upload(name: str, *ingredients: str) -> dict:
 
 def responses(folder) -> dict[int, dict]:
     bodies = [json.loads(line) for part in folder.glob("*.json") for line in part.read_text().splitlines()]
+    assert all(json.loads(body.pop("line"))["query_id"] == body["query_id"] for body in bodies if "error_type" in body)
     return {body.pop("query_id"): body for body in bodies}
 
 
@@ -84,7 +88,7 @@ def test_a_log_of_lookups(site, tmp_path):
             "error_type": "IngredientNotFoundError",
             "detail": "No co-occurrences found for ingredient: 'dragonfruit foam'",
         },
-        2: {"error_type": "ValidationError"},
+        2: {"error_type": "ValidationError", "detail": "Invalid field: ingredient"},
     }
 
 
@@ -121,16 +125,48 @@ def test_the_comma_joined_index_loses_the_text_that_the_older_store_lost(spark,
     assert {row.token for row in postings} == {"sauce", "butter", "cold"}
 
 
-def test_watching_uploads_answers_each_once_across_runs(spark, site, tmp_path):
+def test_watching_uploads_answers_each_once_across_stopped_runs(spark, site, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     uploads = [upload("Soup", "onion"), upload("Toast"), {}]
-    for arrived in (1, 3):
+    for arrived, after_commit in ((1, True), (3, False)):
         write_requests(inbox / f"{arrived}.json", *uploads[:arrived])
-        run("watch-uploads", site / "index", inbox, tmp_path / "out")
+        with stopped_at_commit(after_commit):
+            run("watch-uploads", site / "index", inbox, tmp_path / "out")
+    run("watch-uploads", site / "index", inbox, tmp_path / "out")
     tables = Store(spark, str(tmp_path / "out")).snapshot()
     assert sorted(tables.read("matches").select("query_id", "title").collect()) == [
         (0, "Tomato Soup"),
         (1, "Sweet Toast"),
     ]
     assert [row.query_id for row in tables.read("invalid_uploads").collect()] == [2]
+
+
+def test_both_logs_are_answered_with_the_asked_number_of_matches(site, tmp_path):
+    write_requests(tmp_path / "lookups.json", {"ingredient": "onion", "result_limit": "1"})
+    write_requests(tmp_path / "uploads.json", upload("Cinnamon"))
+    run("answer", site / "store", tmp_path / "lookups.json", tmp_path / "uploads.json", tmp_path, "--top-n", 2)
+    assert responses(tmp_path / "lookup" / "answers")[0]["cooccurrence"] == [{"ingredient": "salt", "count": 1}]
+    assert len(responses(tmp_path / "upload" / "answers")[0]["duplicates"]) == 2
+
+
+def test_an_exported_older_store_is_migrated_once_and_can_then_be_used(spark, tmp_path, capsys):
+    older = {
+        "recipes": {"id": ["Stew"], "title": ["Old stew"], "name": ["stew"], "description": [""]},
+        "recipe_ingredients": {"recipe_id": ["Stew"], "raw_text": ["a little salt"], "canonical_name": ["salt"]},
+        "ingredient_cooccurrence": {"ingredient_a": ["salt"], "ingredient_b": ["rice"], "count": [2]},
+        "ingredient_match": {"ingredient_a": ["salt"] * 2, "ingredient_b": ["rice", "oil"], "count": [9, 3]},
+    }
+    for name, columns in older.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    for _ in range(2):
+        run("migrate", tmp_path)
+    assert Store(spark, str(tmp_path)).version() == 1
+
+    write_catalogue(tmp_path / "more.json", {"Stew": ["2 leeks"]})
+    run("append", tmp_path / "more.json", tmp_path)
+    assert Store(spark, str(tmp_path)).read("recipes").select("title", "copies", "line_count").first() == ("Old stew", 2, 2)
+    capsys.readouterr()
+    run("partners", tmp_path, "salt")
+    partners = json.loads(capsys.readouterr().out)["cooccurrence"]
+    assert [tuple(partner.values()) for partner in partners] == [("oil", 3), ("rice", 2), ("leek", 1)]

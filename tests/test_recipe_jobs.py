@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import plain_key
+from mirepoix.operators.recipes import file_records
 from mirepoix.plans import index_store, migrations, recipe_store
 from mirepoix.plans.recipe_store import LINES, PAIRS, RECIPES, REJECTS
-from mirepoix.sources.recipe_json import BadDelivery, parse_recipe_files
+from mirepoix.similarity.index import SearchIndex
+from mirepoix.sources.recipe_json import BadDelivery, judge_elements, parse_recipe_files
 from mirepoix.sources.store import Store
 from tests.compare import rows
+from tests.stopping import stopped_at_commit
 
 SOUP = {"id": "1", "title": "Soup", "ingredients": ["1 onion", "salt"]}
 MORE_SOUP = {"id": "1", "title": "Other", "ingredients": ["Salt", "2 leeks"]}
@@ -36,7 +39,7 @@ def test_a_failed_refresh_leaves_the_store_and_a_rerun_completes_it(spark, store
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(recipe_store, "write_pair_table", lambda *_: 1 / 0)
         recipe_store.refresh_from_files(store, files(spark, a=[MORE_SOUP]))
-    assert rows(store.read(LINES)) == [("1", 0, "1 onion", "onion"), ("1", 1, "salt", "salt")]
+    assert rows(store.read(LINES).drop("load_order")) == [("1", 0, "1 onion", "onion"), ("1", 1, "salt", "salt")]
 
     recipe_store.refresh_from_files(store, files(spark, a=[MORE_SOUP]), key_rule=plain_key)
     assert rows(store.read(PAIRS)) == [("2 leeks", "salt", 1), ("salt", "2 leeks", 1)]
@@ -48,10 +51,42 @@ def test_a_strict_read_refuses_a_repair(spark):
         parse_recipe_files(files(spark, a="[1,]"), strict=True)
 
 
-def test_a_missing_or_empty_folder_is_an_error(spark, store, tmp_path):
-    for folder in (tmp_path / "missing", tmp_path):
-        with pytest.raises(FileNotFoundError):
-            recipe_store.ingest_recipes(spark, str(folder), store.root)
+def test_a_delivery_without_a_usable_recipe_does_not_empty_the_store_unasked(spark, store, tmp_path):
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError):
+        recipe_store.ingest_recipes(spark, str(tmp_path / "missing"), store.root)
+    assert recipe_store.ingest_recipes(spark, str(tmp_path / "empty"), store.root).first() == (0,) * 7
+    recipe_store.refresh_from_files(store, files(spark, a=[SOUP]))
+    with pytest.raises(BadDelivery, match="no usable recipe"):
+        recipe_store.ingest_recipes(spark, str(tmp_path / "empty"), store.root)
+    with pytest.raises(BadDelivery, match="no usable recipe"):
+        recipe_store.refresh_from_files(store, files(spark, a="[{"))
+    assert store.read(RECIPES).count() == 1
+    assert recipe_store.refresh_from_files(store, files(spark, a="[{"), allow_empty=True).first().recipe_rows == 0
+
+
+def test_a_repeated_file_is_not_parsed_again(spark, store, monkeypatch):
+    parsed = []
+
+    def noting(delivery):
+        parsed.append(sorted(row.file_name for row in delivery.collect()))
+        return parse_recipe_files(delivery)
+
+    monkeypatch.setattr(recipe_store, "parse_recipe_files", noting)
+    for delivery in (files(spark, a=[SOUP], b=[], c="["), files(spark, a=[SOUP], b=[], c=[SOUP], d=[SOUP])):
+        with store.transaction() as tables:
+            recipe_store.accept_files(tables, delivery)
+    assert parsed == [["a", "b", "c"], ["c", "d"]]
+
+
+def test_a_stopped_index_update_changes_nothing_and_can_be_run_again(spark, store):
+    index_store.write_index(store, SearchIndex.from_records(file_records(judge_elements(parse_recipe_files(files(spark, a=[SOUP]))))))
+    with stopped_at_commit():
+        index_store.update_index(store, files(spark, b=[MORE_SOUP]))
+    salt = "token = 'salt'"
+    assert store.read(index_store.POSTINGS).where(salt).first().term_count == 1
+    index_store.update_index(store, files(spark, b=[MORE_SOUP]))
+    assert store.read(index_store.POSTINGS).where(salt).first().term_count == 2
 
 
 def test_a_delivery_applied_twice_counts_once(spark, store, tmp_path):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from mirepoix.cli import main
 from mirepoix.sources import store as store_module
 from tests.compare import rows
 
@@ -55,3 +56,12 @@ def test_of_two_writers_the_later_fails(spark, store):
         with store.transaction() as quick:
             quick.replace("stock", frame(spark, ("quick", 1)))
     assert rows(store.read("stock")) == [("quick", 1)]
+
+
+def test_superseded_parts_are_listed_but_no_pending_or_current_one(spark, store, capsys):
+    for amount in (1, 2):
+        with store.transaction() as tables:
+            tables.replace("stock", frame(spark, ("salt", amount)))
+            assert store.superseded_parts() == []
+    main(["superseded", store.root])
+    assert capsys.readouterr().out.split() == [f"{store.root}/{store.snapshot(1).tables['stock']['parts'][0]['path']}"]

@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mirepoix.plans.recipe_store import LINES, PAIRS, RECIPES
-from mirepoix.sources import files
+from mirepoix.plans.recipe_store import LINES, PAIRS, RECIPES, REJECTS
 from mirepoix.sources.recipe_json import SCRAPED_SCHEMA
 from mirepoix.sources.requests import LOOKUP_SCHEMA
 from mirepoix.streaming import flights, recipes, requests
-from mirepoix.streaming.sources import FLIGHT_EVENT_SCHEMA, watch_folder, watch_whole_files
+from mirepoix.streaming.sink import commit_batches
+from mirepoix.streaming.sources import FLIGHT_EVENT_SCHEMA, Inbox, watch_folder
 from tests.compare import rows
 from tests.odd_tables import aircraft_type
+from tests.stopping import stopped_at_commit
 
 
 @pytest.fixture
@@ -29,15 +30,7 @@ def land(inbox: Path, *records: dict) -> None:
 
 def crash(start, after_commit: bool) -> None:
     """Run a stream until it dies just before or just after its first commit to the store."""
-    publish = files.publish_small_file
-
-    def fail(*arguments) -> None:
-        if after_commit:
-            publish(*arguments)
-        raise ConnectionError("stopped on purpose")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(files, "publish_small_file", fail)
+    with stopped_at_commit(after_commit):
         start().awaitTermination()
 
 
@@ -54,13 +47,35 @@ def test_pair_counts_survive_crashes_and_late_copies(spark, inbox, store):
     assert rows(pairs) == [("oil", "rice", 1), ("oil", "salt", 1), ("rice", "salt", 2)]
 
 
-def test_a_late_file_with_a_lower_name_gives_the_header(spark, inbox, store):
-    for name, modified in (("b", 1_700_000_000), ("a", 1_600_000_000)):
-        (inbox / f"{name}.json").write_text(json.dumps([{"id": "1", "title": name, "ingredients": ["2 eggs"]}]))
-        os.utime(inbox / f"{name}.json", (modified, modified))
-        recipes.ingest_recipe_files(watch_whole_files(spark, str(inbox)), store).awaitTermination()
-    assert rows(store.read(RECIPES).select("title", "copies", "line_count")) == [("a", 2, 2)]
-    assert rows(store.read(LINES)) == [("1", 0, "2 eggs", "egg"), ("1", 1, "2 eggs", "egg")]
+def test_late_files_and_crashes_leave_the_tables_of_one_load(spark, inbox, store):
+    def start():
+        return recipes.ingest_recipe_files(Inbox(spark, str(inbox), f"{store.root}/inbox").files(), store)
+
+    for name, after_commit in (("c", True), ("_a", False)):
+        (inbox / f"{name}.json").write_text(json.dumps([{"id": "1", "title": name, "ingredients": [name, "2 eggs"]}]))
+        os.utime(inbox / f"{name}.json", (ord(name[-1]), ord(name[-1])))
+        crash(start, after_commit)
+    (inbox / "b.json").write_text(json.dumps([{"id": "1", "ingredients": ["b"]}]))
+    (inbox / "empty.json").touch()
+    start().awaitTermination()
+    assert rows(store.read(RECIPES).select("title", "copies", "line_count")) == [("_a", 3, 5)]
+    assert rows(store.read(LINES).select("pos", "raw_text")) == list(enumerate(["_a", "2 eggs", "b", "c", "2 eggs"]))
+    assert rows(store.read(REJECTS)) == [("empty.json", None, "broken_file", "")]
+
+
+def test_a_running_stream_gets_files_that_land_later(spark, inbox, store):
+    watched, seen = Inbox(spark, str(inbox), f"{store.root}/inbox"), []
+
+    def note(tables, batch):
+        seen.extend(row.file_name for row in batch.collect())
+        if "late" in seen:
+            raise ConnectionError("seen enough")
+        (inbox / "late").touch()
+
+    (inbox / "early").touch()
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        watched.follow(commit_batches(watched.files(), store, "note", note, {"processingTime": "0 seconds"}), seconds=1)
+    assert seen == ["early", "late"]
 
 
 def test_demand_counts_a_lookup_once_however_late_it_comes_again(spark, inbox, store):
@@ -86,7 +101,7 @@ def test_failed_lookups_are_kept_apart(spark, inbox, store):
         land(inbox, *({"query_id": number, "ingredient": text} for number, text in enumerate(["salt", "", "tar"])))
         requests.answer_lookups(watch_folder(spark, str(inbox), LOOKUP_SCHEMA), pairs, store).awaitTermination()
     assert rows(store.read(requests.ANSWERS)) == [(0, 1, "salt", "rice", 4)]
-    failed = store.read(requests.FAILED_LOOKUPS).drop("detail")
+    failed = store.read(requests.FAILED_LOOKUPS).drop("detail", "line")
     assert rows(failed) == [(1, "ValidationError"), (2, "IngredientNotFoundError")]
 
 

@@ -114,7 +114,9 @@ class OneBitIndex:
         def search_shard(block: pa.Table, shard: pa.Table) -> tuple[np.ndarray, ...]:
             return tuple(map(np.concatenate, zip(*_search_shard(quantizer, block, shard, k, confidence))))
 
-        return search_tiles(usable, count * dimensions, self.rows, self.size * dimensions, search_shard, pa.float64(), k)
+        return search_tiles(
+            usable, count * dimensions, self.rows, self.size * dimensions, search_shard, pa.float64(), k
+        )
 
 
 def _measured(vectors: DataFrame) -> tuple[DataFrame, int, int]:
@@ -152,7 +154,9 @@ def _search_shard(
         seed_scores = np.where(others[asked, likely], _inner_products(directions, asked, vectors, likely), -np.inf)
         bars = np.sort(seed_scores.reshape(-1, seeds))[:, [-min(k, seeds)]]
 
-        asked, rows = np.nonzero((estimates + margins >= bars) & others)
+        hopeful = estimates + margins >= bars
+        hopeful[asked, likely] = True
+        asked, rows = np.nonzero(hopeful & others)
         scores = _inner_products(queries, asked, vectors, rows)
         best = best_per_query(asked, rows, scores, k)
         yield query_ids[asked[best]], ids[rows[best]], scores[best]

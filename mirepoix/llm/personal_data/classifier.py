@@ -22,7 +22,7 @@ _FOLDS = 4
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The summed ``trees`` as SQL over an array named ``feature``, and the least sum that selects a span of each kind."""
+    """The summed ``trees`` as SQL over an array named ``feature``, and per kind the least sum that selects a span."""
 
     trees: str
     thresholds: Mapping[str, float]
@@ -36,14 +36,15 @@ class SpanClassifier:
 def train_span_classifier(
     labelled: DataFrame, precision: float = 0.99, max_texts: int = 50_000, trees: int = 12, depth: int = 6
 ) -> SpanClassifier:
-    """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``); at most ``max_texts``, by hash.
+    """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
-    A proposal is right if it equals a true span. Each kind's threshold is the lowest at which the proposals of
-    held-out texts are right with the given ``precision``. Without anything to learn from, nothing is accepted.
+    At most ``max_texts`` are used, chosen by hash. A proposal is right if it equals a true span. Each kind's threshold
+    is the lowest at which the proposals of held-out texts are right with the given ``precision``. Without anything to
+    learn from, nothing is accepted.
     """
     texts = labelled.select(text_or_empty(), "spans").withColumn("draw", F.xxhash64("text"))
     sample = materialize(texts.orderBy("draw").limit(max_texts))
-    right = "exists(spans, true_span -> (true_span.kind, true_span.start, true_span.end) = (span.kind, span.start, span.stop))"
+    right = "exists(spans, truth -> (truth.kind, truth.start, truth.end) = (span.kind, span.start, span.stop))"
     proposals = materialize(
         sample.selectExpr("draw", "spans", f"explode({proposed_spans('text')}) AS span").selectExpr(
             "span.kind",
@@ -55,11 +56,14 @@ def train_span_classifier(
     training = proposals.where("NOT held_out").select("label", array_to_vector(F.col("feature")).alias("features"))
     if training.isEmpty():
         return SpanClassifier("0D", {})
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, checkpointInterval=-1, seed=0)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, checkpointInterval=-1, seed=0
+    )
     model = boosting.fit(training)
     described = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
     summed = " + ".join(_as_sql(lines, weight) for lines, weight in zip(described, model.treeWeights))
-    return SpanClassifier(summed, _thresholds(proposals.where("held_out").withColumn("score", F.expr(summed)), precision))
+    scored = proposals.where("held_out").withColumn("score", F.expr(summed))
+    return SpanClassifier(summed, _thresholds(scored, precision))
 
 
 def _as_sql(lines: Iterator[str], weight: float) -> str:
@@ -82,4 +86,4 @@ def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
             "cut": (F.col("score") + F.coalesce(F.lead("score").over(downwards), F.least("score", F.lit(0)))) / 2,
         }
     )
-    return dict(levels.where("precise AND 2 * right > proposed").groupBy("kind").agg(F.min("cut")).orderBy("kind").collect())
+    return dict(sorted(levels.where("precise AND 2 * right > proposed").groupBy("kind").agg(F.min("cut")).collect()))

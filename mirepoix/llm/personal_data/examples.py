@@ -110,7 +110,9 @@ def planted_examples(docs: DataFrame, count: int = 8000, max_phrases: int = 500,
     ]
     own_cue = by_kind("kind", ((kind, _pick(map(quoted, cues), "cue")) for kind, cues in CUES.items()), "null")
     cues = [("own", own_cue), ("harmless", _pick(map(quoted, HARMLESS_CUES), "cue"))]
-    joiner = by_kind("kind", [("secret", _pick(map(quoted, _ASSIGNMENTS), "join"))], _pick(map(quoted, _JOINERS), "join"))
+    joiner = by_kind(
+        "kind", [("secret", _pick(map(quoted, _ASSIGNMENTS), "join"))], _pick(map(quoted, _JOINERS), "join")
+    )
     strays = ["''"] * 10 + ["'!????? '", "'!?.## '"]
     settings = _pick(map(quoted, ["own", "own", "none", "none", "harmless"]), "setting")
 

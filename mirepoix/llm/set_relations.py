@@ -32,7 +32,9 @@ class Family:
     changes: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, sizes: np.ndarray, copies: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> Family:
+    def of(
+        cls, ids: np.ndarray, sizes: np.ndarray, copies: np.ndarray, shingles: np.ndarray, bounds: np.ndarray
+    ) -> Family:
         """The member with the most ``shingles`` leads."""
         members, chief = row_of(np.diff(bounds)), np.diff(bounds).argmax()
         leader = np.sort(shingles[bounds[chief] : bounds[chief + 1]])

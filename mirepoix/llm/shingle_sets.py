@@ -68,8 +68,8 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
         hashes = [shingle_hashes(home["text"][rows], length)[0] for rows in text_portions(home["text"])]
         routes, counts = np.unique(exchange.route(np.concatenate(hashes), homes), return_counts=True)
         bucket, codes, bounds = exchange.split_routes(routes)
-        sender = pa.repeat(home["home"][0], len(bucket))
-        return pa.table([bucket, sender, codes, exchange.pack_numbers(counts, bounds)], ["bucket", "home", "codes", "counts"])
+        sender, packed = pa.repeat(home["home"][0], len(bucket)), exchange.pack_numbers(counts, bounds)
+        return pa.table({"bucket": bucket, "home": sender, "codes": codes, "counts": packed})
 
     def order(home: pa.Table, totals: pa.Table) -> pa.Table:
         totals = totals.sort_by("bucket")
@@ -110,8 +110,8 @@ def _shared_totals(counts: pa.Table) -> pa.Table:
     totals[order] = np.repeat(np.add.reduceat(totals[order], runs[:-1]), np.diff(runs))
     shared = totals > 1
     bounds = bounds_of(shared)[bounds]
-    columns = [counts["bucket"], counts["home"], to_binary(codes[shared], bounds), exchange.pack_numbers(totals[shared], bounds)]
-    return pa.table(columns, counts.column_names).filter(np.diff(bounds) > 0)
+    answers = to_binary(codes[shared], bounds), exchange.pack_numbers(totals[shared], bounds)
+    return pa.table([counts["bucket"], counts["home"], *answers], counts.column_names).filter(np.diff(bounds) > 0)
 
 
 def _rarest_first(hashes: np.ndarray, frequencies: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

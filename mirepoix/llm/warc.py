@@ -25,7 +25,7 @@ from mirepoix.llm import warc_format
 from mirepoix.llm.frames import text_or_empty
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.session import task_count
-from mirepoix.sources.files import exists, make_folder
+from mirepoix.sources.files import exists, make_folder, uri_of
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -148,10 +148,6 @@ def _records(rows: Iterator[dict], date: str) -> Iterator[tuple[dict, bytes]]:
         repeat += 1
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_file(records: Iterator[tuple[dict, bytes]], uri: str, name: str, options: ArchiveOptions) -> Iterator[dict]:
     """Write an archive under a hidden name and move it into place. A second attempt writes the same bytes."""
     sample, sampled = [], 0
@@ -162,7 +158,7 @@ def _write_file(records: Iterator[tuple[dict, bytes]], uri: str, name: str, opti
         return
     dictionary = warc_format.train_dictionary([data for _, data in sample], options.dictionary_bytes, options.level)
     compressor = zstandard.ZstdCompressor(level=options.level, dict_data=dictionary, write_checksum=True)
-    file_system, base = _file_system(uri)
+    file_system, base = FileSystem.from_uri(uri)
     draft = f"{base}/.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         offset = stream.write(warc_format.dictionary_frame(dictionary))
@@ -182,7 +178,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index").groupBy("file").count()
     files, file_count = materialize_measuring(files, F.count("*"))
-    uri = make_folder(spark, f"{folder}/archives")
+    uri = uri_of(spark, f"{folder}/archives")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +189,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_file(uri: str, name: str, expected: int) -> Iterator[pa.RecordBatch]:
-    file_system, base = _file_system(uri)
+    file_system, base = FileSystem.from_uri(uri)
     rows, size = [], 0
     with file_system.open_input_file(f"{base}/{name}") as stream:
         for offset, data in warc_format.read_frames(stream):

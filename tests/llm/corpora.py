@@ -23,7 +23,7 @@ ODD_DOCS = [
     (9004, "one row twice over with seven words"),
     (9005, "one id with this text"),
     (9005, "One ID with a different text"),
-    (-9006, "naïve café 😀 \x00 漢字 İ ﬁn x  two  blanks\n\nit's 12,5 <|endoftext|> end "),
+    (-9006, "naïve\u00a0café 😀 \x00 漢字 İ ﬁn\u2003x  two  blanks\n\nit's 12,5 <|endoftext|> end "),
     (2**62, "x" * 3000),
 ]
 

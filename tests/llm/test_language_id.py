@@ -43,7 +43,9 @@ def test_lattice_sums_over_every_segmentation():
     for model in range(2):
         uses = Counter()
         for number, word in enumerate(words):
-            paths = {tuple(path): math.exp(scores[path, model].sum()) for path in segmentations(b" " + word, trie.pieces)}
+            paths = {
+                tuple(path): math.exp(scores[path, model].sum()) for path in segmentations(b" " + word, trie.pieces)
+            }
             assert totals[number, model] == pytest.approx(math.log(sum(paths.values())))
             for path, probability in paths.items():
                 for piece in path:
@@ -74,12 +76,16 @@ def test_whole_texts_decide(spark, model):
 
 def test_filter_keeps_rows_unchanged(spark, model):
     docs = documents(spark, ODD_DOCS)
-    assert bag(keep_identified(docs, model, min_score=0)) == [row for row in bag(docs) if row[0] not in (9001, 9002, 9003)]
+    assert bag(keep_identified(docs, model, min_score=0)) == [
+        row for row in bag(docs) if row[0] not in (9001, 9002, 9003)
+    ]
     assert keep_identified(documents(spark, []), model).collect() == []
 
 
 def test_a_tie_goes_to_the_first_language_and_fails_a_strict_filter(spark):
-    twins = train_language_model(documents(spark, [(1, "same words", "b"), (2, "same words", "a")], "lang"), VOCABULARY, 1)
+    twins = train_language_model(
+        documents(spark, [(1, "same words", "b"), (2, "same words", "a")], "lang"), VOCABULARY, 1
+    )
     docs = documents(spark, [(1, "same")])
     assert tuple(identify_languages(docs, twins).select("lang_pred", "score").first()) == ("a", 0.5)
     assert keep_identified(docs, twins, min_score=0.6).collect() == []

@@ -51,7 +51,9 @@ def check_usage(usage, docs):
 
 @pytest.fixture(scope="module")
 def mix(spark):
-    return mix_sources(documents(spark, corpus(), "source"), queries.cycling_weights, block_length=32, blocks_per_shard=16)
+    return mix_sources(
+        documents(spark, corpus(), "source"), queries.cycling_weights, block_length=32, blocks_per_shard=16
+    )
 
 
 def test_every_source_gives_its_target(mix):
@@ -64,7 +66,9 @@ def test_blocks_and_documents_hold_the_words_that_usage_counts(mix):
     assert copies.columns == mix.docs.columns
     assert words == Counter(word for row in copies.collect() for word in words_of(row.text))
     by_document = Counter(word.split(".")[0] for word in words.elements())
-    assert all(row.taken == by_document[str(row.doc_id)] for row in mix.usage().where("doc_id BETWEEN 0 AND 149").collect())
+    assert all(
+        row.taken == by_document[str(row.doc_id)] for row in mix.usage().where("doc_id BETWEEN 0 AND 149").collect()
+    )
     assert max(times for word, times in words.items() if "." in word) == 3
 
     shards = defaultdict(list)
@@ -76,7 +80,9 @@ def test_blocks_and_documents_hold_the_words_that_usage_counts(mix):
 
 def test_the_plan_depends_on_the_seed_and_not_on_the_partitions(spark, mix):
     docs = documents(spark, corpus()[::-1], "source").repartition(7)
-    same, other = (mix_sources(docs, queries.cycling_weights, block_length=32, blocks_per_shard=16, seed=seed) for seed in (0, 1))
+    same, other = (
+        mix_sources(docs, queries.cycling_weights, block_length=32, blocks_per_shard=16, seed=seed) for seed in (0, 1)
+    )
     assert bag(same.pieces().drop("row")) == bag(mix.pieces().drop("row"))
     assert bag(other.usage()) != bag(mix.usage())
 
@@ -103,10 +109,14 @@ def test_permutations_are_one_to_one(count):
 def test_source_counts_vary_between_shards_like_a_multinomial():
     sizes = np.array([75_000, 25_000])
     schedule = Schedule(sizes, sizes, block_length=1, blocks_per_shard=100, seed=0)
-    slots = pa.Table.from_batches(batch for section in range(schedule.sections) for batch in schedule.section_slots(section))
+    slots = pa.Table.from_batches(
+        batch for section in range(schedule.sections) for batch in schedule.section_slots(section)
+    )
     counts = np.bincount(slots["shard"], slots["source_number"])
     assert (len(counts), counts.mean(), counts.var()) == (1000, 25, pytest.approx(100 * 0.25 * 0.75, rel=0.4))
 
 
 def test_query_on_the_sample(spark, sample_dir):
-    check_usage(queries.source_mix(spark, sample_dir).collect(), stored(sample_dir, "documents", "doc_id", "text", "source"))
+    check_usage(
+        queries.source_mix(spark, sample_dir).collect(), stored(sample_dir, "documents", "doc_id", "text", "source")
+    )

@@ -11,7 +11,9 @@ import corpus_pipeline
 from mirepoix.llm.tokens import vocabulary_path
 from tests.llm.corpora import ODD_DOCS, bag, edited, prose, with_clashing_columns, words_of
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 
 
 def run(spark, folder, rows):
@@ -27,9 +29,20 @@ def test_stages_take_effect(spark, tmp_path):
     source = random.Random(6)
     clean = [(number, " ".join(prose(source, 400))) for number in range(40)]
     # The address is made up.
-    planted = [(50, clean[0][1]), (51, " ".join(edited(source, clean[1][1].split(), 3))), (52, "write to jo@example.org"), (53, "1 2 3")]
+    planted = [
+        (50, clean[0][1]),
+        (51, " ".join(edited(source, clean[1][1].split(), 3))),
+        (52, "write to jo@example.org"),
+        (53, "1 2 3"),
+    ]
     rows = [
-        {"doc_id": doc_id, "text": text, "lang": source.choice(["en", None]), "source": source.choice(["a", "b", None]), "n_chars": len(text or "")}
+        {
+            "doc_id": doc_id,
+            "text": text,
+            "lang": source.choice(["en", None]),
+            "source": source.choice(["a", "b", None]),
+            "n_chars": len(text or ""),
+        }
         for doc_id, text in clean + planted + ODD_DOCS
     ]
     identified, distinct, redacted, mixed, pieces = run(spark, tmp_path, rows)

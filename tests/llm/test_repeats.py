@@ -36,7 +36,9 @@ def corpus():
     for length in (34, 35, 36):
         shared = prose(source, length)
         texts += [shared + prose(source, 9), prose(source, 30) + shared]
-    texts += [prose(source, source.randrange(30)) + passage[source.randrange(30) :] + prose(source, 20) for _ in range(40)]
+    texts += [
+        prose(source, source.randrange(30)) + passage[source.randrange(30) :] + prose(source, 20) for _ in range(40)
+    ]
     texts += [edited(source, base, 2) for _ in range(25)] + [base] * 10
     inner = prose(source, 40)
     texts += [inner + prose(source, 5) + inner, ["la"] * 35, ["lo"] * 36, ["a", "b"] * 40, prose(source, 30_000)]

@@ -73,7 +73,9 @@ def test_max_score_skips_most_postings_of_sparse_vectors(monkeypatch):
     source = np.random.default_rng(1)
     matrix = (source.random((3000, 200)) < 0.8 / np.arange(1, 201)) * source.integers(-1, 4, (3000, 200))
     matrix *= np.arange(1, 201)
-    table = pa.table({"vec_id": range(3000), "terms": list(map(np.flatnonzero, matrix)), "weights": [row[row != 0] for row in matrix]})
+    table = pa.table({
+        "vec_id": range(3000), "terms": list(map(np.flatnonzero, matrix)), "weights": [row[row != 0] for row in matrix]
+    })
     traverse, traversed = max_score.Postings.traverse, []
 
     def counting(window, asking, lists, *more):

@@ -81,7 +81,9 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
 def test_a_second_attempt_writes_the_same_bytes_and_no_folder_is_overwritten(spark, tmp_path):
     for name, rows in (("one", PAGES), ("two", PAGES[::-1])):
         write_archives(pages(spark, rows), str(tmp_path / name), captured=datetime(2024, 5, 6, tzinfo=UTC))
-    one, two = ({file.name: file.read_bytes() for file in (tmp_path / name / "archives").iterdir()} for name in ("one", "two"))
+    one, two = (
+        {file.name: file.read_bytes() for file in (tmp_path / name / "archives").iterdir()} for name in ("one", "two")
+    )
     assert one == two
     with pytest.raises(FileExistsError):
         write_archives(pages(spark, PAGES), str(tmp_path / "one"))

@@ -5,9 +5,12 @@ Every stage is a function of the session, the documents that the stage before it
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirepoix.llm.frames import unused_name
 from mirepoix.llm.jaccard_join import keep_one_per_group
 from mirepoix.llm.language_id import keep_identified
 from mirepoix.llm.mixing import mix_sources
@@ -19,11 +22,13 @@ from mirepoix.scratch import scratch_path
 from mirepoix.sources.tables import load_spread
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if there is such a column, in line with texts that have changed."""
+def _rewriting(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that changes texts, and recount ``n_chars``, if present, for those whose length changed."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+        return rewrite(docs)
+    before, length = unused_name(docs, "length"), F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return rewrite(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,12 +43,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by tags. Every document stays, and one without any is unchanged."""
-    return _recounted(redact(docs, train_span_classifier(planted_examples(docs))))
+    classifier = train_span_classifier(planted_examples(docs))
+    return _rewriting(docs, lambda rows: redact(rows, classifier))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat, cut or leave out documents until every source has its share of the words. Repeats keep their id."""
-    return _recounted(mix_sources(docs, cycling_weights).documents())
+    return _rewriting(docs, lambda rows: mix_sources(rows, cycling_weights).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -77,4 +77,5 @@ def summarize_ingredients(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     used = used.agg(F.count("*").alias("line_count"), F.count_distinct("recipe_id").alias("recipe_count"))
     partnered = pairs.groupBy(F.col("ingredient_a").alias("ingredient")).agg(F.count("*").alias("partner_count"))
     listed = partnered.join(nest_partners(top_partners(pairs, DEFAULT_LIMIT)), "ingredient")
-    return used.join(listed, "ingredient", "full").fillna(0).withColumn("cooccurrence", F.coalesce("cooccurrence", F.array()))
+    summary = used.join(listed, "ingredient", "full").fillna(0)
+    return summary.withColumn("cooccurrence", F.coalesce("cooccurrence", F.array()))

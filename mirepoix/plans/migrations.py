@@ -17,7 +17,9 @@ from mirepoix.sources.tables import table_path
 
 LEGACY_PAIRS = "ingredient_match"
 # What the tables of an older store are called, when it has been exported as one Parquet table each.
-OLDER_NAMES = {RECIPES: "recipes", LINES: "recipe_ingredients", PAIRS: "ingredient_cooccurrence", LEGACY_PAIRS: LEGACY_PAIRS}
+OLDER_NAMES = {
+    RECIPES: "recipes", LINES: "recipe_ingredients", PAIRS: "ingredient_cooccurrence", LEGACY_PAIRS: LEGACY_PAIRS
+}
 
 
 def _backfill(tables: Transaction) -> DataFrame:

@@ -24,7 +24,8 @@ LOADED_FILES = "loaded_files"
 
 def write_recipe_tables(tables: Transaction, records: DataFrame, key_rule: KeyRule = ingredient_key) -> None:
     """Replace the recipe and line tables with those of ``records``."""
-    headers, lines = recipes.recipe_headers(records), recipes.with_keys(recipes.recipe_lines(records, "load_order"), key_rule)
+    headers = recipes.recipe_headers(records)
+    lines = recipes.with_keys(recipes.recipe_lines(records, "load_order"), key_rule)
     side_by_side(tables.spark, lambda: tables.replace(RECIPES, headers), lambda: tables.replace(LINES, lines))
 
 
@@ -101,7 +102,9 @@ def ingest_recipes(
     Trailing commas are tolerated. Broken files and bad elements are set aside, or with ``strict`` fail the load and
     leave the store as it was. So does a delivery that would empty the store, unless ``allow_empty`` is set.
     """
-    return refresh_from_files(Store(spark, output), list_recipe_files(spark, input_folder), strict, key_rule, allow_empty)
+    return refresh_from_files(
+        Store(spark, output), list_recipe_files(spark, input_folder), strict, key_rule, allow_empty
+    )
 
 
 def load_report(tables: Snapshot) -> DataFrame:
@@ -121,7 +124,7 @@ def load_report(tables: Snapshot) -> DataFrame:
 
 
 def _merge_headers(tables: Transaction, records: DataFrame, order: str) -> DataFrame:
-    """Merge records into the recipe table, the first by ``order`` winning. Returns their lines, after the stored ones."""
+    """Merge records into the recipe table, the first by ``order`` winning. Returns their lines, numbered on."""
     headers, lines = materialize(recipes.recipe_headers(records)), recipes.recipe_lines(records, "load_order")
     if RECIPES in tables:
         stored = materialize(tables.read(RECIPES, matching=broadcast_if_small(headers.select("recipe_id"))))

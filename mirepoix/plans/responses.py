@@ -45,14 +45,16 @@ def write_duplicate_responses(uploads: DataFrame, index: SearchIndex, folder: st
 def answer_request_logs(
     spark: SparkSession, lookup_log: str, upload_log: str, recipe_store: str, output: str, k: int = TOP_MATCHES
 ) -> DataFrame:
-    """Answer JSON Lines logs of both kinds from a recipe store, into the folders ``lookup`` and ``upload`` of ``output``.
+    """Answer JSON Lines logs of both kinds from a recipe store, into ``output/lookup`` and ``output/upload``.
 
     Every unreadable line and mistyped request gets its own error and affects no other. Returns ``kind``, ``query_id``,
     ``error_type``, ``cooccurrence`` and ``duplicates`` of what was written, with empty lists where there are none.
     """
     tables = Store(spark, recipe_store).snapshot()
     lookups = write_lookup_responses(read_lookups(spark, lookup_log), tables.read(PAIRS), f"{output}/lookup")
-    uploads = write_duplicate_responses(read_uploads(spark, upload_log), index_recipe_store(tables), f"{output}/upload", k)
+    uploads = write_duplicate_responses(
+        read_uploads(spark, upload_log), index_recipe_store(tables), f"{output}/upload", k
+    )
     lookups, uploads = lookups.withColumn("kind", F.lit("lookup")), uploads.withColumn("kind", F.lit("upload"))
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("cooccurrence", "duplicates")]
     return lookups.unionByName(uploads, allowMissingColumns=True).select("kind", "query_id", "error_type", *lists)

@@ -31,7 +31,7 @@ _START_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's SQL settings to a running session. They shape plans for large data; no result depends on them.
+    """Apply the library's SQL settings to a session. They shape plans for large data; no result depends on them.
 
     Size estimates ignore ``explode``, so Spark can take millions of ingredient lines for a small table. The
     session's broadcast limit is therefore moved from estimated sizes to the sizes measured at run time.

@@ -4,7 +4,7 @@ A vector's terms run from rare to common, and its *reach* at a term is the norm
 having norm 1. Two vectors are scored in the list of the first term that they share. From there on lies all that they
 have in common, so only those tails travel, and their cosine is at most the product of their reaches.
 
-Hence a probe that knows a floor for its k-th best score skips every list where its own reach is lower, and in the others
+Hence a probe with a floor for its k-th best score skips every list where its own reach is lower, and in the others
 the bands of postings whose reach is too low. It gets that floor from a first pass over its rarest lists.
 """
 

@@ -132,7 +132,8 @@ def search_vectors(entries: DataFrame, ties: DataFrame | None = None, heavy: Dat
     listed = F.sort_array(F.collect_list(F.when(weight.isNotNull(), F.struct("df", "term", weight)))).alias("listed")
     rows = entries.unionByName(ties, allowMissingColumns=True)
     light = rows if heavy is None else rows.join(heavy, "id", "left_anti")
-    vectors = light.repartition("id").groupBy("id").agg(listed, F.sum(weight * weight).alias("mass"), F.max("tie").alias("tie"))
+    mass = F.sum(weight * weight).alias("mass")
+    vectors = light.groupBy("id").agg(listed, mass, F.max("tie").alias("tie"))
     vectors = vectors.dropna(subset="mass").withColumn("wide", F.size("listed") > MAX_TERMS)
     if heavy is not None:
         entries = entries.join(heavy, "id", "left_semi")

@@ -1,7 +1,7 @@
 """Logs of lookups and uploads, as JSON Lines. Batches and streams use the same parsers, which judge each line alone.
 
 A parsed log has the request's typed fields, its ``line``, and the ``problem`` with its JSON, if any. A line that is no
-object with an integer ``query_id`` is unreadable; it has no id, and its ``place`` in the log keeps it apart from others.
+object with an integer ``query_id`` is unreadable; it has no id, and its ``place`` in the log keeps it apart.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def _limit(value: Column) -> Column:
     return F.coalesce(_whole_number(value), F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))).try_cast("int")
 
 
-def _parse(lines: DataFrame, values: Mapping[str, Column], types: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def _parse(
+    lines: DataFrame, values: Mapping[str, Column], types: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
     unreadable = F.col("query_id").isNull()
     problem = F.when(unreadable, "Not a JSON object with an integer query_id")
     for path, has_type in types.items():
@@ -70,7 +72,9 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     def is_item_list(items: Column) -> Column:
         return F.forall(json.elements(items), lambda item: _absent_or(is_item, item)).eqNullSafe(True)
 
-    values = {"uploaded_at": _field("uploaded_at").try_cast("timestamp_ntz"), "recipe": _field("recipe").try_cast(_RECIPE)}
+    values = {
+        "uploaded_at": _field("uploaded_at").try_cast("timestamp_ntz"), "recipe": _field("recipe").try_cast(_RECIPE)
+    }
     types = {"uploaded_at": json.is_string, "recipe": json.is_object, "recipe.name": json.is_string}
     return _parse(lines, values, {**types, "recipe.ingredients": is_item_list})
 

@@ -154,7 +154,7 @@ class Duplicates(Pairings):
 
     def explain_duplicate_matches(self):
         return [
-            (q, token, r, a, b, a * b) for q, _, r, *_ in self.top_duplicates() for token, a, b in self.shared(q, r)
+            (q, token, r, a, b, a * b) for q, _, r, *_ in self.find_duplicates(1) for token, a, b in self.shared(q, r)
         ]
 
     def upload_batch_duplicates(self):

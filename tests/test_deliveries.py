@@ -72,7 +72,9 @@ def test_every_file_but_the_markers_is_reported(spark, tmp_path):
 
 
 def test_no_delivered_files_give_no_rows(spark, tmp_path):
-    pq.write_table(pa.schema({"file_name": pa.string(), "content": pa.string()}).empty_table(), tmp_path / "recipe_files.parquet")
+    pq.write_table(
+        pa.schema({"file_name": pa.string(), "content": pa.string()}).empty_table(), tmp_path / "recipe_files.parquet"
+    )
     results = run_queries(spark, str(tmp_path), ["read_recipe_json", "ingest_recipes", "stream_ingest_recipes"])
     assert [result.result() for result in results.values()] == [[]] * 3
 
@@ -97,15 +99,24 @@ def test_both_event_readers_skip_the_first_line_and_nothing_else(spark, tmp_path
 def test_batch_and_stream_give_each_bad_lookup_line_one_error(spark, tmp_path, store):
     unreadable = ["{", "{", "[1]", '{"query_id": "9", "ingredient": "salt"}', '{"query_id": 1} trailing']
     mistyped = ['{"query_id": 3, "ingredient": "salt", "result_limit": "ten"}', '{"query_id": 4, "ingredient": 7}']
-    mistyped += [f'{{"query_id": {5 + n}, "ingredient": "salt", "result_limit": {x}}}' for n, x in enumerate(["1.5", "true", 2**40])]
-    sound = ['{"query_id": 1, "ingredient": "salt", "result_limit": "1"}', '{"query_id": 2, "ingredient": "salt", "result_limit": null}']
+    mistyped += [f'{{"query_id": {5 + n}, "ingredient": "salt", "result_limit": {x}}}' for n, x in enumerate(
+        ["1.5", "true", 2**40]
+    )]
+    sound = [
+        '{"query_id": 1, "ingredient": "salt", "result_limit": "1"}',
+        '{"query_id": 2, "ingredient": "salt", "result_limit": null}',
+    ]
     (tmp_path / "log").mkdir()
     (tmp_path / "log" / "_today.json").write_text("\n".join(unreadable + 2 * mistyped + 2 * sound))
-    pairs = spark.createDataFrame([("salt", "rice", 4), ("salt", "oil", 3)], ["ingredient_a", "ingredient_b", "pair_count"])
+    pairs = spark.createDataFrame(
+        [("salt", "rice", 4), ("salt", "oil", 3)], ["ingredient_a", "ingredient_b", "pair_count"]
+    )
 
     batch = write_lookup_responses(read_lookups(spark, str(tmp_path / "log")), pairs, str(tmp_path / "out"))
     errors = batch.where("error_type = 'ValidationError'").select("query_id", "error_type", "detail", "line")
-    assert_same_rows(errors.select("query_id", "line"), [*((None, line) for line in unreadable), *enumerate(mistyped, 3)])
+    assert_same_rows(
+        errors.select("query_id", "line"), [*((None, line) for line in unreadable), *enumerate(mistyped, 3)]
+    )
     assert rows(batch.selectExpr("query_id", "inline(cooccurrence)")) == [(1, "rice", 4), (2, "oil", 3), (2, "rice", 4)]
 
     stream = parse_lookups(read_lines(Inbox(spark, str(tmp_path / "log"), f"{store.root}/inbox").files()))

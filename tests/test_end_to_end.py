@@ -165,7 +165,9 @@ def test_an_exported_older_store_is_migrated_once_and_can_then_be_used(spark, tm
 
     write_catalogue(tmp_path / "more.json", {"Stew": ["2 leeks"]})
     run("append", tmp_path / "more.json", tmp_path)
-    assert Store(spark, str(tmp_path)).read("recipes").select("title", "copies", "line_count").first() == ("Old stew", 2, 2)
+    assert Store(spark, str(tmp_path)).read("recipes").select(
+        "title", "copies", "line_count"
+    ).first() == ("Old stew", 2, 2)
     capsys.readouterr()
     run("partners", tmp_path, "salt")
     partners = json.loads(capsys.readouterr().out)["cooccurrence"]

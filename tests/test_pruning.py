@@ -89,7 +89,9 @@ def test_the_dot_product_over_both_norms_is_the_cosine(index, uploads):
 
 def test_halves_are_rounded_alike_in_tables_and_in_blocks(spark):
     cosines = [1 / 32, 1 / 32 - 1e-16, 3 / 32, 0.031249]
-    in_table = spark.range(1).select(*(COSINE.from_dot(F.lit(cosine), F.lit(1), F.lit(1)) for cosine in cosines)).first()
+    in_table = spark.range(1).select(
+        *(COSINE.from_dot(F.lit(cosine), F.lit(1), F.lit(1)) for cosine in cosines)
+    ).first()
     assert list(in_table) == COSINE.from_cosine(np.array(cosines), 1, 1).tolist() == [0.0313, 0.0313, 0.0938, 0.0312]
 
 

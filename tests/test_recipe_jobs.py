@@ -80,7 +80,9 @@ def test_a_repeated_file_is_not_parsed_again(spark, store, monkeypatch):
 
 
 def test_a_stopped_index_update_changes_nothing_and_can_be_run_again(spark, store):
-    index_store.write_index(store, SearchIndex.from_records(file_records(judge_elements(parse_recipe_files(files(spark, a=[SOUP]))))))
+    index_store.write_index(
+        store, SearchIndex.from_records(file_records(judge_elements(parse_recipe_files(files(spark, a=[SOUP])))))
+    )
     with stopped_at_commit():
         index_store.update_index(store, files(spark, b=[MORE_SOUP]))
     salt = "token = 'salt'"

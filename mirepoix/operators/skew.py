@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from mirepoix.scratch import materialize_measuring
 
@@ -15,17 +15,17 @@ BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 400_000
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
+def _field_bytes(field: StructField) -> str:
+    value = "`" + field.name.replace("`", "``") + "`"
     if not isinstance(field.dataType, AtomicType):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, StringType):
-        return F.lit(8)
-    return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
+        value = f"to_json({value})"
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return "8L"
+    return f"(coalesce(octet_length({value}), 0) + 16L)"
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    return F.coalesce(F.sum(sum(_field_bytes(field) for field in table.schema)), F.lit(0))
+    return F.expr(f"coalesce(sum({' + '.join(map(_field_bytes, table.schema))}), 0)")
 
 
 def _broadcast_within_limit(table: DataFrame, size: int) -> DataFrame:

@@ -11,6 +11,7 @@ from mirepoix.operators.uploads import invalid_uploads, valid_uploads
 from mirepoix.plans.index_store import write_index
 from mirepoix.plans.recipe_store import write_pair_table
 from mirepoix.scratch import materialize, scratch_path
+from mirepoix.session import side_by_side
 from mirepoix.similarity.index import SearchIndex
 from mirepoix.sources.deliveries import unpack_files
 from mirepoix.sources.store import Store
@@ -88,6 +89,11 @@ def uploads(spark: SparkSession, data_dir: str, keep_rejects: bool = False) -> D
     return valid_uploads(received)
 
 
+def uploads_and_index(spark: SparkSession, data_dir: str, keep_rejects: bool = False) -> list:
+    """The valid uploads and the search index, prepared at the same time."""
+    return side_by_side(spark, lambda: uploads(spark, data_dir, keep_rejects), lambda: index(spark, data_dir))
+
+
 def capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with its capacity."""
     flights = latest_flights(load_table(spark, data_dir, "flight_events"))

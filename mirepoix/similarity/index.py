@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.session import side_by_side
-from mirepoix.similarity.posting_search import best_matches
-from mirepoix.similarity.search import near_duplicates, similarity_links
+from mirepoix.similarity.posting_search import best_matches, best_other_matches, similarity_links
+from mirepoix.similarity.search import near_duplicates
 from mirepoix.similarity.tfidf import IdfModel, count_terms, vector_totals
 from mirepoix.similarity.vectors import COSINE, Packed, first_copies, masses, oversized, pack, search_vectors
 
@@ -82,10 +82,6 @@ class SearchIndex:
         counts = count_terms(recipe_texts(sized, lines), heavy)
         return replace(cls.from_counts(counts, sized.drop("text_bytes").toDF("id", "tie"), size), heavy=lambda: heavy)
 
-    def vectors(self) -> DataFrame:
-        """The vectors for comparing documents with each other, so without the terms that only one holds."""
-        return pack(self.postings.where(F.col("df") > 1), self.documents)
-
     def _search_vectors(self) -> DataFrame:
         return search_vectors(self.postings, self.documents.select("id", "tie"), self.heavy())
 
@@ -133,8 +129,12 @@ class SearchIndex:
 
     def near_duplicates(self, threshold: float, k: int) -> DataFrame:
         """For each document, its ``k`` best matches among the others that reach ``threshold``."""
-        return near_duplicates(self.vectors(), threshold, k)
+        return best_other_matches(Packed.of(self._search_vectors()), k, threshold)
+
+    def near_duplicate_texts(self, threshold: float, k: int) -> DataFrame:
+        """The same for long texts, whose vectors are too costly to send to each of their rare terms' lists."""
+        return near_duplicates(pack(self.postings.where(F.col("df") > 1), self.documents), threshold, k)
 
     def links(self, threshold: float) -> DataFrame:
         """Enough links to connect all documents whose similarity reaches ``threshold``."""
-        return similarity_links(self.vectors(), threshold)
+        return similarity_links(Packed.of(self._search_vectors()), threshold)

@@ -10,17 +10,18 @@ the bands of postings whose reach is too low. It gets that floor from a first pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mirepoix.operators.ranking import top_k
-from mirepoix.operators.skew import hash_bucket, lookup_table
+from mirepoix.operators.skew import lookup_table
 from mirepoix.similarity import blocks, kernel
 from mirepoix.similarity.search import SLACK, best_first, wide_scores
 from mirepoix.similarity.vectors import COSINE, Packed, first_copies, rounded
@@ -39,6 +40,9 @@ _TILE_CELLS = 1 << 20
 
 _MATCH = ["probe_id", "match_id", "tie"]
 
+_Tile = tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]
+"""The rows of some probes that may reach their floor and of some members, their scores, and both sides' matrices."""
+
 
 def best_matches(probes: Packed, corpus: Packed, k: int, floor: float = 0.0) -> DataFrame:
     """For each probe, the ``k`` corpus vectors with the highest cosine that share a term with it and reach ``floor``.
@@ -55,127 +59,166 @@ def best_other_matches(vectors: Packed, k: int, floor: float) -> DataFrame:
     return _ranked(_candidates(vectors, corpus, k + 1, floor).where(F.col("probe_id") != F.col("match_id")), k)
 
 
+def similarity_links(vectors: Packed, floor: float) -> DataFrame:
+    """A few links per vector, ``probe_id`` to ``match_id``, that form the same clusters as all pairs from ``floor``."""
+    corpus, pair = first_copies(vectors.rows, 1), ["probe_id", "match_id"]
+    placed = place_in_cells(_postings(vectors.rows).withColumn("floor", F.lit(float(floor))), _postings(corpus))
+    links = _map_cells(placed, _Cells.links, placed.select(pair).schema)
+    return links.unionByName(_wide_scores(vectors.rows, corpus, floor).select(pair)) if vectors.has_wide else links
+
+
 def _candidates(probes: Packed, corpus: Packed, k: int, floor: float) -> DataFrame:
     """A few matches from each place where a probe has looked, among which are its best ``k``."""
     if k < 1:
         raise ValueError("At least one match must be asked for.")
     members, asking = _postings(corpus.rows), _postings(probes.rows).withColumn("floor", F.lit(float(floor)))
+
+    def search(visitors: DataFrame) -> DataFrame:
+        placed = place_in_cells(visitors, members)
+        schema = placed.selectExpr(*_MATCH, "0D AS similarity", "0L AS shared").schema
+        return _map_cells(placed, lambda cells: cells.best(k), schema)
+
     if floor > 0:
-        matches = _search_lists(asking, members, k)
+        matches = search(asking)
     else:
-        is_seed = (F.col("reach") > SEED_REACH) | (F.col("rarer_df") < _SEED_POSTINGS_PER_MATCH * k)
-        seeds = lookup_table(_ranked(_search_lists(asking.where(is_seed), members, k), k))
-        floors = seeds.where(F.col("match_rank") == k).select("probe_id", "similarity").toDF("id", "floor")
+        is_seed = F.expr(f"reach > {SEED_REACH} OR rarer_df < {_SEED_POSTINGS_PER_MATCH * k}")
+        seeds = lookup_table(_ranked(search(asking.where(is_seed)), k))
+        floors = seeds.where(f"match_rank = {k}").selectExpr("probe_id AS id", "similarity AS floor")
         others = _postings(probes.rows.join(floors, "id", "left").fillna({"floor": 0.0})).where(~is_seed)
-        matches = seeds.drop("match_rank").unionByName(_search_lists(others, members, k))
+        matches = seeds.drop("match_rank").unionByName(search(others))
     if probes.has_wide or corpus.has_wide:
-        rows = blocks.two_sided(probes.rows.drop("tie"), corpus.rows).withColumn("floor", F.lit(floor))
-        wide = top_k(wide_scores(rows, COSINE), "probe_id", best_first(), k, "match_rank")
+        wide = top_k(_wide_scores(probes.rows, corpus.rows, floor), "probe_id", best_first(), k, "match_rank")
         matches = matches.unionByName(wide.select(matches.columns))
     return matches
 
 
+def _wide_scores(probes: DataFrame, corpus: DataFrame, floor: float) -> DataFrame:
+    return wide_scores(blocks.two_sided(probes.drop("tie"), corpus).withColumn("floor", F.lit(floor)), COSINE)
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     """A pair may also meet in the lists of its later terms, with less in common. Its best meeting is the whole one."""
     once = matches.repartition("probe_id").groupBy(_MATCH)
-    once = once.agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
+    once = once.agg(F.expr("max(similarity) AS similarity"), F.expr("max(shared) AS shared"))
     return top_k(once, "probe_id", best_first(), k, "match_rank")
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
     """A row for each ``term`` of each vector that is not wide, with its ``place`` there and the vector's ``reach``."""
-    place = F.col("place")
-    entries = vectors.where(~F.col("wide")).select("*", F.posexplode("terms").alias("place", "term"))
-    measures = {
-        "df": F.col("dfs")[place],
-        "rarer_df": F.coalesce(F.get("dfs", place - 1), F.lit(0)),
-        "reach": F.sqrt(F.col("rests")[place] / F.col("mass")),
-    }
-    return entries.withColumns(measures).drop("dfs", "rests")
+    return vectors.where("NOT wide").selectExpr("*", "posexplode(terms) AS (place, term)").selectExpr(
+        "* EXCEPT (dfs, rests)",
+        "dfs[place] AS df",
+        "coalesce(get(dfs, place - 1), 0) AS rarer_df",
+        "sqrt(rests[place] / mass) AS reach",
+    )
 
 
-def _band(reach: Column) -> Column:
-    bands = F.least(F.ceil(F.col("df") / POSTINGS_PER_BAND), F.lit(_MAX_BANDS))
-    return F.greatest(F.least(F.floor(reach * bands), bands - 1), F.lit(0))
+def _band(reach: str) -> str:
+    bands = f"least(ceil(df / {POSTINGS_PER_BAND}), {_MAX_BANDS})"
+    return f"greatest(least(floor({reach} * {bands}), {bands} - 1), 0)"
 
 
 def place_in_cells(asking: DataFrame, members: DataFrame) -> DataFrame:
     """The tails of probes and members in each ``cell``: a part of a band of a list, and a lane of its probes."""
-    needed = (F.col("floor") - SLACK) / F.col("reach")
-    visits = asking.where((F.col("df") > 0) & (needed <= 1))
-    visits = visits.withColumn("band", F.explode(F.sequence(_band(needed), _band(F.lit(1)))))
-    lanes = F.ceil(F.sum(F.size("terms") - F.col("place")) / ENTRIES_PER_LANE).cast("int").alias("lanes")
-    wanted = lookup_table(visits.groupBy("term", "band").agg(F.min(needed).alias("needed"), lanes))
-
-    is_member, parts = F.col("is_member"), F.ceil(F.col("df") / POSTINGS_PER_PART).cast("int")
-    visits = visits.withColumns({"probe_id": F.col("id"), "is_member": F.lit(False)}).drop("id", "tie")
-    members = members.withColumns({"match_id": F.col("id"), "is_member": F.lit(True), "band": _band(F.col("reach"))})
-    rows = visits.unionByName(members.drop("id"), allowMissingColumns=True).join(wanted, ["term", "band"])
-    rows = rows.where(~is_member | (F.col("reach") >= F.col("needed")))
-    copy = F.explode(F.sequence(F.lit(0), F.when(is_member, F.col("lanes")).otherwise(parts) - 1))
-    part = F.when(is_member, hash_bucket("match_id", parts)).otherwise(F.col("copy"))
-    lane = F.when(is_member, F.col("copy")).otherwise(hash_bucket("probe_id", F.col("lanes")))
-    tails = [F.slice(name, F.col("place") + 1, F.size(name)).alias(name) for name in ("terms", "weights")]
-    cell = F.xxhash64("term", "band", part, lane).alias("cell")
-    return rows.withColumn("copy", copy).select(cell, is_member, *_MATCH, "floor", "mass", *tails)
-
-
-def _search_lists(asking: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    needed, parts = f"(floor - {SLACK}) / reach", f"ceil(df / {POSTINGS_PER_PART})"
+    visits = asking.where(f"df > 0 AND {needed} <= 1").selectExpr(
+        "* EXCEPT (id, tie)", "id AS probe_id", f"explode(sequence({_band(needed)}, {_band('1')})) AS band"
+    )
+    wanted = visits.groupBy("term", "band").agg(
+        F.expr(f"min({needed}) AS needed"), F.expr(f"ceil(sum(size(terms) - place) / {ENTRIES_PER_LANE}) AS lanes")
+    )
+    members = members.selectExpr("* EXCEPT (id)", "id AS match_id", f"{_band('reach')} AS band")
+    part = f"if(is_member, pmod(xxhash64(match_id), {parts}), copy)"
+    lane = "if(is_member, copy, pmod(xxhash64(probe_id), lanes))"
+    return (
+        visits.unionByName(members, allowMissingColumns=True)
+        .join(lookup_table(wanted), ["term", "band"])
+        .selectExpr("*", "match_id IS NOT NULL AS is_member")
+        .where("NOT is_member OR reach >= needed")
+        .selectExpr("*", f"explode(sequence(0L, if(is_member, lanes, {parts}) - 1)) AS copy")
+        .selectExpr(
+            f"xxhash64(term, band, {part}, {lane}) AS cell",
+            "is_member",
+            *_MATCH,
+            "floor",
+            "mass",
+            *(f"slice({name}, place + 1, size({name})) AS {name}" for name in ("terms", "weights")),
+        )
+    )
+
+
+def _map_cells(placed: DataFrame, reduce: Callable[[_Cells], pa.Table], schema: StructType) -> DataFrame:
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A cell's probes come first and are kept, while its members stream past."""
         held: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
             rows = pa.Table.from_batches([*held, batch]).combine_chunks()
-            if found := list(_Cells(rows).best(k)):
-                probes, matched, similarity, shared = map(np.concatenate, zip(*found))
-                sides = [rows["probe_id"].take(probes), rows["match_id"].take(matched), rows["tie"].take(matched)]
-                yield from pa.table([*sides, similarity, shared], names=schema.names).to_batches()
+            yield from reduce(_Cells(rows)).to_batches()
             held = rows.filter((pc.field("cell") == rows["cell"][-1]) & ~pc.field("is_member")).to_batches()
 
-    placed = place_in_cells(asking, members)
-    schema = placed.select(_MATCH).schema.toNullable().add("similarity", "double").add("shared", "long")
     ordered = placed.repartition("cell").sortWithinPartitions("cell", "is_member", "tie", "match_id")
-    return ordered.mapInArrow(search, schema)
+    return ordered.mapInArrow(stream, schema.toNullable())
 
 
 class _Cells:
     """Consecutive cells, each with its probes and then its members in the order of ties."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.vectors, self.floors = kernel.UnitVectors(rows), rows["floor"].to_numpy().copy()
-        self.cells, self.is_member = rows["cell"].to_numpy(), rows["is_member"].to_numpy()
+        self.rows, self.vectors, self.floors = rows, kernel.UnitVectors(rows), rows["floor"].to_numpy().copy()
+        cells = rows["cell"].to_numpy()
+        self.edges = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1, [len(cells)]])
         self.bounds = np.concatenate([[0], self.vectors.ends])
         self.owners = np.arange(len(rows)).repeat(self.vectors.sizes)
         # The matrix column of each term that the present probes have. All other terms share column 0.
         self.columns = np.zeros(self.vectors.term_count, np.int64)
 
-    def best(self, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Probe rows, member rows, scores and shared terms that include each probe's best ``k`` from its floor up."""
-        edges = [0, *np.flatnonzero(self.cells[1:] != self.cells[:-1]) + 1, len(self.cells)]
-        for start, stop in pairwise(edges):
-            first_member = start + int(self.is_member[start:stop].searchsorted(True))
+    def best(self, k: int) -> pa.Table:
+        """Matches that include each probe's best ``k`` from its floor up. Floors rise as matches are found."""
+        found = [np.empty((4, 0), np.int64)]
+        for probes, members, scores, (left, right) in self._tiles():
+            columns, best = kernel.top_columns(scores, min(k, len(members)))
+            if best.shape[1] == k:
+                self.floors[probes] = np.maximum(self.floors[probes], best[:, -1])
+            kept = np.nonzero(best >= self.floors[probes, None])
+            shared = (left[kept[0]] * right[columns[kept]] > 0).sum(axis=1)
+            found.append((probes[kept[0]], members[columns[kept]], best[kept], shared))
+        probes, members, scores, shared = map(np.concatenate, zip(*found))
+        sides = {name: self.rows[name].take(rows) for name, rows in zip(_MATCH, (probes, members, members))}
+        return pa.table({**sides, "similarity": scores.astype(float), "shared": shared})
+
+    def links(self) -> pa.Table:
+        """At most one link per row, which together connect all probes and members that reach the floor."""
+        roots = np.arange(len(self.rows))
+        for probes, members, scores, _ in self._tiles():
+            rows, linked = np.union1d(roots[probes], roots[members]), scores >= self.floors[probes, None]
+            down, across = rows.searchsorted(roots[probes]), rows.searchsorted(roots[members])
+            roots[rows] = rows[kernel.merge_linked(np.arange(len(rows)), down, across, linked)]
+            # Rows of the cell that pointed to one of these roots follow it, so that every row points to a root.
+            cell = slice(rows[0], self.edges[self.edges.searchsorted(rows[0], "right")])
+            roots[cell] = roots[roots[cell]]
+        ids = pc.coalesce(self.rows["probe_id"], self.rows["match_id"])
+        return pa.table({"probe_id": ids, "match_id": ids.take(roots)}).filter(pc.not_equal(ids, ids.take(roots)))
+
+    def _tiles(self) -> Iterator[_Tile]:
+        is_member = self.rows["is_member"].to_numpy()
+        for start, stop in pairwise(self.edges.tolist()):
+            first_member = start + int(is_member[start:stop].searchsorted(True))
             while start < first_member < stop:
                 end = min(first_member, self.bounds.searchsorted(self.bounds[start] + _TILE_ENTRIES))
-                yield from self._best_for(start, end, first_member, stop, k)
+                yield from self._tiles_of(start, end, first_member, stop)
                 start = end
 
-    def _best_for(self, start: int, end: int, first_member: int, stop: int, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _tiles_of(self, start: int, end: int, first_member: int, stop: int) -> Iterator[_Tile]:
         held = np.unique(self.vectors.terms[self.bounds[start] : self.bounds[end]])
         self.columns[held], width = np.arange(1, len(held) + 1), len(held) + 1
-        probes, floors = self._matrix(start, end, width), self.floors[start:end]
-        step = max(1, min(kernel.TILE_MEMBERS, _TILE_CELLS // width))
+        probes, step = self._matrix(start, end, width), max(1, min(kernel.TILE_MEMBERS, _TILE_CELLS // width))
         for first in range(first_member, stop, step):
             members = self._matrix(first, min(first + step, stop), width)
             cosines = probes @ members.T
-            hopeful = np.flatnonzero(cosines.max(axis=1) > np.maximum(floors - SLACK, 0))
+            hopeful = np.flatnonzero(cosines.max(axis=1) > np.maximum(self.floors[start:end] - SLACK, 0))
             if len(hopeful):
                 scores = np.where(cosines[hopeful] > 0, rounded(cosines[hopeful]), -1)
-                columns, best = kernel.top_columns(scores, min(k, len(members)))
-                if best.shape[1] == k:
-                    floors[hopeful] = np.maximum(floors[hopeful], best[:, -1])
-                kept = np.nonzero(best >= floors[hopeful, None])
-                asked, matched = hopeful[kept[0]], columns[kept]
-                yield start + asked, first + matched, best[kept], (probes[asked] * members[matched] > 0).sum(axis=1)
+                yield start + hopeful, first + np.arange(len(members)), scores, (probes[hopeful], members)
         self.columns[held] = 0
 
     def _matrix(self, start: int, stop: int, width: int) -> np.ndarray:

@@ -1,8 +1,8 @@
-"""Exact searches among the vectors of one table.
+"""Exact searches among the vectors of one table, for long vectors, other measures and pairs that are not allowed.
 
 Vectors that can be found carry a ``tie`` column; equal scores go to the lowest tie, then the lowest id. No search
-emits the pairs of a group of similar records: a block returns only the best few matches of each probe, or one link
-per row. Identical vectors are thinned beforehand to the few that can win a tie.
+emits the pairs of a group of similar records: a block returns only the best few matches of each probe.
+Identical vectors are thinned beforehand to the few that can win a tie.
 """
 
 from __future__ import annotations
@@ -144,22 +144,6 @@ class _Search:
             matches = matches.unionByName(wide.select(matches.columns))
         return rank_matches(matches, k)
 
-    def links(self) -> DataFrame:
-        """Pairs of ``probe_id`` and ``match_id`` that connect the same records as all pairs above the floor."""
-        measure = self.measure
-
-        def reduce_block(block: pa.Table) -> pa.Table:
-            block = block.sort_by("id")
-            floors, roots = block["floor"].to_numpy(), np.arange(len(block))
-            for probes, members, scores in _hopeful_tiles(block, floors, measure):
-                roots = kernel.merge_linked(roots, probes, members, scores >= floors[probes, None])
-            linked = np.flatnonzero(roots != np.arange(len(block)))
-            return pa.table({"probe_id": block["id"].take(linked), "match_id": block["id"].take(roots[linked])})
-
-        pair = ["probe_id", "match_id"]
-        links = blocks.reduce_blocks(self.placed, reduce_block, self.rows.select(pair).schema)
-        return links.unionByName(wide_scores(self.rows, measure).select(pair)) if self.has_wide else links
-
 
 def _with_floor(vectors: DataFrame, floor: Column | float, measure: Measure = COSINE) -> DataFrame:
     """Add the ``floor`` that a match must reach and the number of ``leading`` terms that follows from it."""
@@ -227,8 +211,3 @@ def best_earlier_match(vectors: DataFrame, floor: float) -> DataFrame:
     is_earlier = F.struct("tie", "match_id") < F.struct("probe_tie", "probe_id")
     search = _self_search(vectors, floor, COSINE, copies=1)
     return search.best(1, lambda pairs: pairs.where(is_earlier), lambda _, probes, members: members >= probes[:, None])
-
-
-def similarity_links(vectors: DataFrame, floor: float) -> DataFrame:
-    """A few links per vector that form the same clusters as all pairs that reach ``floor``."""
-    return _self_search(vectors, floor, COSINE, copies=1).links()

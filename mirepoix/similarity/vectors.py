@@ -127,33 +127,29 @@ def search_vectors(entries: DataFrame, ties: DataFrame | None = None, heavy: Dat
 
     ``ties`` gives each ``id`` its ``tie``. The entries of ``heavy`` ids are not brought to one task.
     """
-    weight, no_tie = F.col("weight"), entries.select("id", F.lit(0).alias("tie")).where(F.lit(False))
-    entries, ties = entries.select("id", "df", F.xxhash64("term").alias("term"), weight), ties or no_tie
-    listed = F.sort_array(F.collect_list(F.when(weight.isNotNull(), F.struct("df", "term", weight)))).alias("listed")
+    if ties is None:
+        ties = entries.selectExpr("id", "0 AS tie").where("false")
+    entries = entries.selectExpr("id", "df", "xxhash64(term) AS term", "weight")
+    listed = F.expr("sort_array(collect_list(struct(df, term, weight)) FILTER (WHERE weight IS NOT NULL)) AS listed")
     rows = entries.unionByName(ties, allowMissingColumns=True)
     light = rows if heavy is None else rows.join(heavy, "id", "left_anti")
-    mass = F.sum(weight * weight).alias("mass")
-    vectors = light.groupBy("id").agg(listed, mass, F.max("tie").alias("tie"))
-    vectors = vectors.dropna(subset="mass").withColumn("wide", F.size("listed") > MAX_TERMS)
+    vectors = light.groupBy("id").agg(listed, F.expr("sum(weight * weight) AS mass"), F.expr("max(tie) AS tie"))
+    vectors = vectors.where("mass IS NOT NULL").selectExpr("*", f"size(listed) > {MAX_TERMS} AS wide")
     if heavy is not None:
         entries = entries.join(heavy, "id", "left_semi")
         sized = entries.join(lookup_table(masses(entries).join(ties, "id", "left")), "id")
         slices = sized.groupBy("id", "mass", "tie", hash_bucket("term", F.ceil(F.col("size") / MAX_TERMS))).agg(listed)
         vectors = vectors.unionByName(slices.withColumn("wide", F.lit(True)).select(vectors.columns))
-
-    def prepend(rests: Column, next_weight: Column) -> Column:
-        return F.concat(F.array(rests[0] + next_weight * next_weight), rests)
-
-    rests = F.aggregate(F.reverse("listed.weight"), F.array(F.lit(0.0)).cast("array<double>"), prepend)
-    lists = {f"{name}s": F.col("listed")[name] for name in ("term", "df", "weight")}
-    return vectors.withColumns({**lists, "rests": F.when(~F.col("wide"), rests)}).drop("listed")
+    rests = "aggregate(reverse(listed.weight), array(0D), (rests, next) -> array(rests[0] + next * next) || rests)"
+    lists = (f"listed.{name} AS {name}s" for name in ("term", "df", "weight"))
+    return vectors.selectExpr("* EXCEPT (listed)", *lists, f"if(wide, null, {rests}) AS rests")
 
 
 def first_copies(vectors: DataFrame, copies: int) -> DataFrame:
     """Of equal vectors, only as many ``copies`` as can win a tie."""
-    content = ("terms", "weights", F.when(F.col("wide"), F.col("id")))
-    marked = vectors.withColumn("fingerprint", F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content)))
-    return top_k(marked, "fingerprint", ["tie", "id"], copies, "copy_no").select(vectors.columns)
+    content = "terms, weights, if(wide, id, null)"
+    marked = vectors.selectExpr("*", f"struct(xxhash64({content}), xxhash64(1, {content})) AS fingerprint")
+    return top_k(marked, "fingerprint", ["tie", "id"], copies, "copy_no").drop("fingerprint", "copy_no")
 
 
 def unpack(vectors: DataFrame, *kept: Column | str) -> DataFrame:

@@ -115,7 +115,7 @@ def test_crowded_cells_are_split_by_further_terms_and_lose_no_match(spark, monke
     monkeypatch.setattr(blocks.Cells, "measure", note_largest)
     frame = spark.createDataFrame(list(texts.items()), ["id", "text"])
     built = index.SearchIndex.from_counts(count_terms(frame), frame.select("id", F.lit(0).alias("tie")))
-    found = built.near_duplicates(0.8, 9).select("probe_id", "match_rank", "match_id", "similarity")
+    found = built.near_duplicate_texts(0.8, 9).select("probe_id", "match_rank", "match_id", "similarity")
     unit = Corpus(texts).vectors
     expected = [
         (probe, rank, match, -score)

@@ -4,7 +4,7 @@ The tree over all texts is never built whole. As in ERa (Mansour et al., VLDB 20
 the suffixes under each fit in memory, and every subtree is built apart:
 
 1. A count of prefixes drops the suffixes that no other follows for long; they are leaves above any deep node.
-2. The others are grouped by prefixes of 1, 2, 4 ... words, each as short as its frequency allows.
+2. The others are grouped by prefixes of 1, 4, 16 ... words, each as short as its frequency allows.
 3. Spark sorts each group into leaf order, and a task reads the repeats off the deep internal nodes.
 4. A prefix that stays crowded is cut into slices, whose distinct windows meet again under full-length prefixes.
 """
@@ -28,6 +28,7 @@ from mirepoix.operators.skew import measured_lookup_table
 from mirepoix.scratch import materialize
 
 SUFFIXES_PER_SUBTREE = 5_000
+_PREFIX_GROWTH = 4
 # The prefixes of this much text, about half a million, are counted together.
 TEXT_BYTES_PER_BUCKET = 40 << 20
 
@@ -37,7 +38,7 @@ _ANCHOR = [*_TEXT, "ordinal"]
 _PACKED_ANCHORS = "bucket int, owner binary, checksum binary, ordinal binary"
 _SUFFIXES = "owner bigint, checksum bigint, position bigint, lead bigint, before string, after string"
 _SPANS = "owner bigint, checksum bigint, start bigint, end bigint, undecided string"
-_CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, text string"
+_CLEANED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -138,18 +139,20 @@ def _shared_suffixes(texts: DataFrame, window: int, depth: int) -> DataFrame:
 
 
 def _group_by_prefix(suffixes: DataFrame, depth: int) -> tuple[DataFrame, bool]:
-    """Give each suffix the ``group`` of its shortest prefix that is not crowded, and say if any had to be ``sliced``."""
-    crowd, length, crowded = F.col("crowd"), 0, True
-    suffixes = suffixes.withColumns({"group": F.lit(0), "crowd": F.lit(0)})
-    while crowded and length < depth:
-        length = min(max(1, 2 * length), depth)
-        longer = F.xxhash64(F.substring_index("after", " ", length))
-        suffixes = suffixes.withColumn("group", F.when(crowd.isNull(), F.col("group")).otherwise(longer))
-        counts = suffixes.where(crowd.isNotNull()).groupBy("group").agg(F.count("*").alias("crowd"))
-        crowds, crowded = measured_lookup_table(counts.where(crowd > SUFFIXES_PER_SUBTREE), F.count("*") > 0)
-        suffixes = suffixes.drop("crowd").join(crowds, "group", "left")
+    """Give each suffix the ``group`` of its shortest prefix that is not crowded, and say if any was ``sliced``."""
+    lengths = sorted({min(_PREFIX_GROWTH**step, depth) for step in range(depth)})
+    prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
+    counts = suffixes.select(F.posexplode(F.array(*prefixes)).alias("level", "group")).groupBy("group", "level").count()
+    crowds, sliced = measured_lookup_table(
+        counts.where(F.col("count") > SUFFIXES_PER_SUBTREE), F.count_if(F.col("level") == len(lengths) - 1) > 0
+    )
+    # The prefixes of a crowded prefix are crowded too, so a suffix goes down for as long as it finds its own there.
+    crowd, grouped = F.col("count"), suffixes.withColumns({"group": F.lit(0), "count": F.lit(0)})
+    for prefix in prefixes:
+        grouped = grouped.withColumn("group", F.when(crowd.isNull(), F.col("group")).otherwise(prefix))
+        grouped = grouped.drop("count").join(crowds.drop("level"), "group", "left")
     part = F.pmod(F.xxhash64(*_TEXT, "position"), F.ceil(crowd / SUFFIXES_PER_SUBTREE))
-    return suffixes.withColumns({"group": F.xxhash64("group", part), "sliced": crowd.isNotNull()}).drop("crowd"), crowded
+    return grouped.withColumns({"group": F.xxhash64("group", part), "sliced": crowd.isNotNull()}).drop("count"), sliced
 
 
 def _as_suffixes(spans: DataFrame) -> DataFrame:
@@ -189,7 +192,8 @@ def _read_subtrees(suffixes: DataFrame, window: int) -> DataFrame:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
         words = Words.of(batch["text"])
-        spans, rows = numbers(batch["spans"].flatten()), row_of(numbers(pc.list_value_length(batch["spans"]).fill_null(0)))
+        spans = numbers(batch["spans"].flatten())
+        rows = row_of(numbers(pc.list_value_length(batch["spans"]).fill_null(0)))
         # Each text gets one spare place, so that no removed stretch runs on into the next text.
         origins, places = words.bounds + np.arange(len(words.bounds)), len(words.starts) + len(words.bounds)
         opened, closed = (np.bincount(origins[rows] + at, minlength=places) for at in np.divmod(spans, 1 << 32))

@@ -11,6 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirepoix.scratch import materialize
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -51,6 +53,18 @@ def text_bytes(rows: DataFrame, column: str = "text") -> int:
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
+def materialize_releasing(rows: DataFrame) -> DataFrame:
+    """Materialise ``rows`` and have Spark drop the shuffle files behind them now, not at a later clean-up."""
+    settings, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = settings.get(name)
+    settings.set(name, "true")
+    try:
+        # The setting applies to frames that are made while it holds.
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(name, before)
+
+
 def partition_starts(rows: DataFrame, partition: str, size: str) -> list[int]:
     """The total ``size`` of all earlier partitions, by partition number, and the grand total last.
 

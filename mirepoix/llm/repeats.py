@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mirepoix.llm import exchange
 from mirepoix.llm.arrays import bounds_of, from_binary, numbers, row_of, run_bounds, scramble, whole, whole_groups
-from mirepoix.llm.frames import doc_id, group_count, text_bytes, text_or_empty
+from mirepoix.llm.frames import doc_id, group_count, materialize_releasing, text_bytes, text_or_empty
 from mirepoix.llm.suffix_trees import Anchors, Subtrees, excerpts
 from mirepoix.llm.words import Words, in_portions, text_portions
 from mirepoix.operators.skew import measured_lookup_table
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     depth = -(-window // 3)
     texts = docs.select(doc_id(), text_or_empty())
     texts = texts.withColumns({"owner": F.coalesce("doc_id", F.xxhash64("text")), "checksum": F.crc32("text")})
-    suffixes, crowded = _group_by_prefix(materialize(_shared_suffixes(texts, window, depth)), depth)
+    suffixes, crowded = _group_by_prefix(materialize_releasing(_shared_suffixes(texts, window, depth)), depth)
     spans = _read_subtrees(suffixes, window)
     if crowded:
         spans = materialize(spans)

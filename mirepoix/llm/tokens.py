@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -16,31 +17,37 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from mirepoix.llm.arrays import bounds_of, from_binary, numbers, portions, ranges, to_binary
-from mirepoix.llm.words import text_portions
-
-# A worker remembers the ids of this many chunks. Then it keeps the first quarter, which holds the frequent ones.
-CACHED_CHUNKS = 1_500_000
-_LOOKUP_BYTES = 12 << 20
-_CHUNKS_PER_CALL = 10_000
-
-# The normaliser and pre-tokeniser steps that are known to act alike on a text and on its chunks.
-_LOCAL_STEPS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False},
-)
-# The pre-tokeniser steps that end a word wherever a chunk ends.
-_WORD_SPLITS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+from mirepoix.llm.arrays import bounds_of, find, from_binary, from_lists, numbers, portions, ranges, to_binary, to_lists
+from mirepoix.llm.words import Words
+
+# A worker's cache of encoded chunks grows to this size. Then it keeps its older half, which holds the frequent ones.
+CACHE_BYTES = 64 << 20
+_ENTRY_BYTES = 20
+_LOOKUP_BYTES = 3 << 20
+_BYTES_PER_CALL = 1 << 15
+
+# Which of some chunks were encoded, their ids, and how many each has.
+_Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Normalisers that act alike on a text and on its chunks.
+_LOWERCASE = {"type": "Lowercase"}
+_LOCAL_NORMALIZERS = ({"type": "NFC"}, _LOWERCASE, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+# The two pre-tokenisers that end a word wherever a chunk ends. The first leaves a word the space before it.
+_KEEPS_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_DROPS_SPACES = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# A word of Latin or Cyrillic letters that NFC leaves alone and that stay one letter each in lower case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+$"
+# Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 32 or not chr(value).isprintable()]
+_BYTE_SIGNS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -54,34 +61,84 @@ def _steps(stage: dict | None) -> list[dict]:
     return [stage] if stage else []
 
 
+def _splits_like(definition: dict, expected: list[dict]) -> bool:
+    steps = _steps(definition["pre_tokenizer"])
+    return len(steps) == len(expected) and all(wanted.items() <= step.items() for wanted, step in zip(expected, steps))
+
+
 def _works_by_chunks(definition: dict) -> bool:
     """Whether the ids of a text are sure to be the ids of its chunks, one after another."""
 
-    def among(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(settings.items() <= step.items() for settings in known)
+    def crosses_words(token: dict) -> bool:
+        stretches = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return stretches or token["content"].isalpha() or not set(token["content"]).isdisjoint(" \n.,")
 
-    steps = _steps(definition["normalizer"]) + _steps(definition["pre_tokenizer"])
-    reaching = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-        for token in definition["added_tokens"]
-    )
     return (
-        any(among(step, _WORD_SPLITS) for step in steps)
-        and all(among(step, _LOCAL_STEPS + _WORD_SPLITS) for step in steps)
-        and not any(reaching)
+        (_splits_like(definition, _KEEPS_SPACES) or _splits_like(definition, _DROPS_SPACES))
+        and all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"]))
+        and not any(map(crosses_words, definition["added_tokens"]))
+        and not definition["model"].get("dropout")
     )
 
 
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Mark a space or line feed after a visible character, and a full stop or comma after a letter.
+    """Mark a space or line feed after a visible character, a letter after such a line feed, and "." or "," after one.
 
-    Only characters that are easy to recognise from their last bytes count; a missed cut merely leaves a longer chunk.
+    Only characters that are easy to recognise from their bytes count; a missed cut merely leaves a longer chunk.
     """
     padded = np.concatenate([np.zeros(2, np.uint8), data])
     second_last, last = padded[:-2], padded[1:-1]
-    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    letters = (padded | 0x20) - np.uint8(ord("a")) < 26
+    after_letter = letters[1:-1] | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
-    return (((data == 0x20) | (data == 0x0A)) & after_visible) | (((data == 0x2E) | (data == 0x2C)) & after_letter)
+    line_ends = (data == 0x0A) & after_visible
+    cuts = line_ends | ((data == 0x20) & after_visible) | (((data == 0x2E) | (data == 0x2C)) & after_letter)
+    cuts[1:] |= line_ends[:-1] & letters[3:]
+    return cuts
+
+
+class _ChunkCache:
+    """The ids of the chunks seen so far. An entry is found by its hash and confirmed by its bytes."""
+
+    def __init__(self) -> None:
+        self._chunks, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def entries(self, distinct: pa.Array, encode: Callable[[pa.Array], Iterator[_Encoded]]) -> np.ndarray:
+        """The entry of each of some distinct chunks, after the new ones have been encoded."""
+        self._make_room()
+        data, bounds = from_binary(distinct)
+        hashes = Words(data, bounds[:-1], bounds[1:], bounds[:0]).hashes()
+        order = np.argsort(hashes)
+        places, known = find(self._hashes, hashes[order])
+        entries = np.empty(len(distinct), np.int32)
+        entries[order[known]] = self._entries[places[known]]
+        known[known] = numbers(pc.equal(self._chunks.take(entries[order[known]]), distinct.take(order[known])))
+
+        new, count = order[~known], len(self._chunks)
+        chunks, ids, lengths = [self._chunks], [self._ids], [np.diff(self._bounds)]
+        for rows, new_ids, new_lengths in encode(distinct.take(new).cast(pa.string())):
+            entries[new[rows]], count = count + np.arange(len(rows)), count + len(rows)
+            chunks.append(distinct.take(new[rows]))
+            ids.append(new_ids)
+            lengths.append(new_lengths)
+        self._chunks, self._ids = pa.concat_arrays(chunks), np.concatenate(ids)
+        self._bounds, places = bounds_of(np.concatenate(lengths)), np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, entries[new])
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._bounds[entries]
+        lengths = self._bounds[entries + 1] - starts
+        return self._ids[ranges(starts, lengths)], bounds_of(lengths)
+
+    def _make_room(self) -> None:
+        if self._chunks.nbytes + self._ids.nbytes + _ENTRY_BYTES * len(self._chunks) > CACHE_BYTES:
+            kept = len(self._chunks) // 2
+            self._chunks, self._bounds, stays = self._chunks[:kept], self._bounds[: kept + 1], self._entries < kept
+            self._ids = self._ids[: self._bounds[-1]]
+            self._hashes, self._entries = self._hashes[stays], self._entries[stays]
 
 
 class Encoder:
@@ -95,11 +152,11 @@ class Encoder:
     def __init__(self, path: str, special_as_text: bool = False):
         """With ``special_as_text``, the strings of special tokens in a text are encoded as ordinary text."""
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._special_as_text = special_as_text
-        self._by_chunks = _works_by_chunks(json.loads(self._definition))
-        self.vocabulary_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self._chunks = pa.array([], pa.binary())
-        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self._special_as_text, self._cache = special_as_text, _ChunkCache()
+        definition, vocabulary = json.loads(self._definition), Tokenizer.from_str(self._definition).get_vocab()
+        self._by_chunks, self.vocabulary_size = _works_by_chunks(definition), max(vocabulary.values()) + 1
+        self._lowers = _LOWERCASE in _steps(definition["normalizer"])
+        self._space = " " if _splits_like(definition, _KEEPS_SPACES) else ""
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -112,46 +169,39 @@ class Encoder:
         return tokenizer
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For successive rows of non-null ``texts``: those rows, and their ids and bounds with ``end_id`` after each."""
+        """For successive rows of non-null ``texts``: the rows, and their ids and bounds with ``end_id`` after each."""
         for rows in portions(numbers(pc.binary_length(texts)) + 1, _LOOKUP_BYTES):
-            parts = list(text_portions(texts[rows]))
-            chunks, chunk_bounds = zip(*(self._cut(texts[rows][part]) for part in parts))
-            entries, taken = self._look_up(chunks), 0
-            for part, text_bounds in zip(parts, chunk_bounds):
-                own = entries[taken : taken + text_bounds[-1]]
-                taken += len(own)
-                starts = self._bounds[own]
-                lengths = self._bounds[own + 1] - starts
-                bounds = bounds_of(lengths)[text_bounds]
-                ids = np.insert(self._ids[ranges(starts, lengths)], bounds[1:], end_id)
-                yield slice(rows.start + part.start, rows.start + part.stop), ids, bounds + np.arange(len(bounds))
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+            chunks, text_bounds = self._cut(texts[rows])
+            lists = to_lists(*self._cache.ids_of(self._cache.entries(chunks.dictionary, self._encode_chunks)))
+            ids, bounds = from_lists(lists.take(chunks.indices))
+            bounds = bounds[text_bounds]
+            yield rows, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        pa.default_memory_pool().release_unused()
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, text_bounds = from_binary(texts)
         cuts = np.append(_chunk_starts(data), True) if self._by_chunks else np.zeros(len(data) + 1, bool)
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
-        return to_binary(data, bounds), np.searchsorted(bounds, text_bounds)
-
-    def _look_up(self, chunks: tuple[pa.Array, ...]) -> np.ndarray:
-        """The cache entry of every chunk, after encoding those that are new."""
-        if len(self._chunks) > CACHED_CHUNKS or self._chunks.nbytes > 32 * CACHED_CHUNKS:
-            kept = len(self._chunks) // 4
-            self._chunks, self._bounds = self._chunks[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, *chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for first in range(known, len(self._chunks), _CHUNKS_PER_CALL):
-            new = self._chunks[first : first + _CHUNKS_PER_CALL].cast(pa.string())
-            for part in text_portions(new):
-                encodings = self._tokenizer.encode_batch_fast(numbers(new[part]).tolist(), add_special_tokens=False)
-                lists = [encoding.ids for encoding in encodings]
-                ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-                lengths.append(np.fromiter(map(len, lists), np.int64))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return numbers(coded.indices)[known:]
+        return to_binary(data, bounds).dictionary_encode(), np.searchsorted(bounds, text_bounds)
+
+    def _encode_chunks(self, chunks: pa.Array) -> Iterator[_Encoded]:
+        is_plain = numbers(pc.match_substring_regex(chunks, _PLAIN_WORD)) & self._by_chunks
+        for wanted, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_texts)):
+            rows, chosen = np.flatnonzero(wanted), chunks.filter(wanted)
+            for part in portions(numbers(pc.binary_length(chosen)), _BYTES_PER_CALL):
+                lists = encode(numbers(chosen[part]).tolist())
+                yield rows[part], np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), int)
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_plain_words(self, words: list[str]) -> list[list[int]]:
+        """Most new chunks are plain words. They need no splitting, so they go straight to the library's model."""
+        text, tokenize = "|".join(words), self._tokenizer.model.tokenize
+        text = (text.lower() if self._lowers else text).replace(" ", self._space)
+        spelled, _ = codecs.charmap_decode(text.encode(), "strict", _BYTE_SIGNS)
+        return [[token.id for token in tokenize(word)] for word in spelled.split("|")]
 
 
 def shared_encoder(spark: SparkSession, path: str, special_as_text: bool = False) -> Broadcast[Encoder]:

@@ -20,13 +20,25 @@ from mirepoix.llm.token_files import OrcLayout, read_token_files, write_token_fi
 from tests.llm.corpora import ODD_DOCS, bag, documents, prose, stored
 
 BY_BYTES, BY_WORDS = (tokens.vocabulary_path(name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
-FRAGMENTS = [*" \n\t\r.,'aZ1é́ \u0085 　Σ漢😀\x00\x1c", "'s", "'ll", "  ", "\n\n", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r.,'aZ1×é\u0301\u00a0\u0085\u2003\u3000Σ漢😀\x00\x1c",
+    "'s",
+    "'ll",
+    "  ",
+    "\n\n",
+    " The",
+    " éa",
+    " İß",
+    "<|endoftext|>",
+]
 DOCS = [(number, " ".join(prose(random.Random(number), 7 * number))) for number in range(40)]
 DOCS += [*ODD_DOCS, (77, "long " * 20_000)]
 
 
 def encoded(path, texts, end_id):
-    return [[*row.ids, end_id] for row in Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [[*row.ids, end_id] for row in Tokenizer.from_file(path).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )]
 
 
 def by_encoder(encoder, texts):
@@ -41,18 +53,26 @@ def crc32(ids):
 @pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("path", [BY_BYTES, BY_WORDS])
 def test_chunks_give_the_ids_of_the_whole_text(monkeypatch, path, special_as_text):
-    monkeypatch.setattr(tokens, "CACHED_CHUNKS", 50)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 2000)
     encoder, library = tokens.Encoder(path, special_as_text), Tokenizer.from_file(path)
     library.encode_special_tokens = special_as_text
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), max_size=5))
     def agrees(texts):
-        assert by_encoder(encoder, texts) == [[*library.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+        assert by_encoder(encoder, texts) == [
+            [*library.encode(text, add_special_tokens=False).ids, 7] for text in texts
+        ]
 
     agrees()
 
 
+@pytest.mark.parametrize("path", [BY_BYTES, BY_WORDS])
+def test_words_of_every_european_letter_give_the_librarys_ids(path):
+    texts = [f" {letter}a{letter} {letter}" for letter in map(chr, range(0x530))]
+    assert by_encoder(tokens.Encoder(path), texts) == encoded(path, texts, 7)
+
+
 def test_a_vocabulary_with_other_rules_gets_whole_texts(tmp_path):
     definition = json.loads(Path(BY_BYTES).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -98,7 +118,9 @@ def test_token_files_round_trip_in_id_order(spark, tmp_path):
 
 
 def test_token_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path):
-    docs = spark.range(40_000).selectExpr("2 * id AS doc_id", "repeat(concat(' w', id % 997, ' v', id % 991), 8) AS text")
+    docs = spark.range(40_000).selectExpr(
+        "2 * id AS doc_id", "repeat(concat(' w', id % 997, ' v', id % 991), 8) AS text"
+    )
     write_token_files(docs, str(tmp_path), BY_BYTES, 0, OrcLayout(stripe_bytes=1 << 14))
     jvm, file = spark._jvm, max((tmp_path / "tokens").glob("*.orc"), key=lambda path: path.stat().st_size)
     options = jvm.org.apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())

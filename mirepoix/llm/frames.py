@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
+class _ByValue:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_with_code[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of bounded size along with its classes, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def group_count(spark: SparkSession, work: int, work_per_group: int) -> int:
     """How many groups to cut ``work`` into so that each fits in memory and every core has a few."""
     return max(math.ceil(work / work_per_group), 2 * spark.sparkContext.defaultParallelism)

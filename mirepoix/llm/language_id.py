@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mirepoix.llm.arrays import bounds_of, numbers, portions, ranges, row_of
-from mirepoix.llm.frames import text_or_empty, unused_name
+from mirepoix.llm.frames import broadcast_with_code, text_or_empty, unused_name
 from mirepoix.llm.lattice import Lattice, PieceTrie
 from mirepoix.llm.words import Words, text_portions
 from mirepoix.scratch import materialize
@@ -97,7 +97,7 @@ class LanguageModel:
 
     def prediction(self, spark: SparkSession, text: Column) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its posterior probability, ``score``."""
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast_with_code(spark, self)
         predict = F.arrow_udf(lambda texts: shared.value.predict(texts), _PREDICTION)
         # Declared so, the function is not copied into a filter on its result and run twice.
         return predict.asNondeterministic()(text)
@@ -115,7 +115,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _reestimate(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
     """One step of expectation maximisation: piece probabilities in proportion to their expected uses."""
-    shared = words.sparkSession.sparkContext.broadcast((trie, log_probabilities))
+    shared = broadcast_with_code(words.sparkSession, (trie, log_probabilities))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, current = shared.value

@@ -102,7 +102,7 @@ class Mix:
         rows = self.docs.withColumn(identity, _identity()).dropDuplicates([identity])
         stretches = _cut(text_or_empty(), rf"{WORD_PATTERN}[\x20\x09-\x0D]*", F.col(pieces))
         text = F.when(F.col(pieces).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), ""))
-        return rows.join(copies.toDF(identity, pieces), identity).withColumn("text", text).to(self.docs.schema)
+        return rows.join(copies.toDF(identity, pieces), identity).withColumn("text", text).drop(identity, pieces)
 
 
 def _cut(text: Column, word: str, pieces: Column) -> Column:

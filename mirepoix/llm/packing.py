@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.llm.arrays import bounds_of, from_binary, numbers, portions, to_binary, to_lists
-from mirepoix.llm.frames import doc_id, partition_starts, text_or_empty
-from mirepoix.llm.tokens import shared_encoder
+from mirepoix.llm.frames import broadcast_with_code, doc_id, partition_starts, text_or_empty
+from mirepoix.llm.tokens import Encoder
 from mirepoix.scratch import materialize
 
 _TOKENS_PER_BATCH = 1 << 20
@@ -40,12 +40,13 @@ def pack_documents(
     """
     if sequence_length < 1 or end_id < 0:
         raise ValueError("sequence_length must be positive and end_id not negative.")
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path, special_as_text)
-    stored_type = "<u2" if max(encoder.value.vocabulary_size - 1, end_id) <= 0xFFFF else "<u4"
+    encoder = Encoder(tokenizer_path, special_as_text)
+    stored_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) <= 0xFFFF else "<u4"
+    shared = broadcast_with_code(docs.sparkSession, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, ids, bounds in encoder.value.encode(batch["text"], end_id):
+            for rows, ids, bounds in shared.value.encode(batch["text"], end_id):
                 stored = to_binary(ids.astype(stored_type), bounds)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "doc_tokens": np.diff(bounds), "ids": stored})
 

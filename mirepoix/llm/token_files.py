@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirepoix.llm.arrays import to_lists
-from mirepoix.llm.frames import doc_id, longs, text_bytes, text_or_empty
-from mirepoix.llm.tokens import shared_encoder
+from mirepoix.llm.frames import broadcast_with_code, doc_id, longs, text_bytes, text_or_empty
+from mirepoix.llm.tokens import Encoder
 from mirepoix.session import task_count
 
 _DOCUMENTS = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
@@ -64,7 +64,7 @@ def write_token_files(
     other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    encoder = shared_encoder(spark, tokenizer_path, special_as_text)
+    encoder = broadcast_with_code(spark, Encoder(tokenizer_path, special_as_text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -13,8 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from mirepoix.llm.arrays import bounds_of, find, from_binary, from_lists, numbers, portions, ranges, to_binary, to_lists
@@ -146,7 +144,7 @@ class Encoder:
 
     The library spends most of its time on words that it has seen before. Texts are therefore cut into chunks at
     places that no token can span, and each distinct chunk is encoded once. A vocabulary whose rules are not known to
-    allow that gets whole texts.
+    allow that gets whole texts. Broadcast an encoder, and each Python worker keeps its cache from task to task.
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
@@ -202,8 +200,3 @@ class Encoder:
         text = (text.lower() if self._lowers else text).replace(" ", self._space)
         spelled, _ = codecs.charmap_decode(text.encode(), "strict", _BYTE_SIGNS)
         return [[token.id for token in tokenize(word)] for word in spelled.split("|")]
-
-
-def shared_encoder(spark: SparkSession, path: str, special_as_text: bool = False) -> Broadcast[Encoder]:
-    """An encoder for tasks, of the vocabulary's fixed size. A Python worker keeps it, and its cache, between tasks."""
-    return spark.sparkContext.broadcast(Encoder(path, special_as_text))

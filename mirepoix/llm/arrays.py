@@ -98,6 +98,12 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return numbers(column.flatten()), bounds_of(numbers(pc.list_value_length(column)))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """Re-cut batches that are sorted by numeric ``keys`` so that no group is divided.
 

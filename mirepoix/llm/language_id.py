@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mirepoix.llm.arrays import bounds_of, numbers, portions, ranges, row_of
+from mirepoix.llm.arrays import bounds_of, numbers, portions, ranges, release_memory, row_of, whole
 from mirepoix.llm.frames import broadcast_with_code, text_or_empty, unused_name
 from mirepoix.llm.lattice import Lattice, PieceTrie
 from mirepoix.llm.words import Words, text_portions
@@ -33,8 +33,8 @@ SMOOTHING = 1e-3
 
 # Words consist of ASCII letters and all other scripts. Digits and ASCII punctuation say little about a language.
 _LETTER_BYTES = bytes(value >= 0x80 or bytes([value]).isalpha() for value in range(256))
-_BATCH_BYTES = 16 << 20
-_LATTICE_CELLS = 1 << 19
+_BATCH_BYTES = 12 << 20
+_LATTICE_CELLS = 1 << 18
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
 
@@ -46,8 +46,8 @@ def read_pieces(model_path: str) -> PieceTrie:
     return PieceTrie.of(piece for piece in pieces if all(piece.removeprefix(b" ").translate(_LETTER_BYTES)))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct lower-case words, the number of each word of the texts among them, and each text's word count."""
+def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The lower-case words of the texts, and how many each text has."""
     found, counts = [], []
     for rows in text_portions(texts):
         runs = Words.of(pc.utf8_lower(texts[rows]), _LETTER_BYTES)
@@ -57,8 +57,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         words = Words(runs.data, starts, ends, bounds_of(parts)[runs.bounds])
         found.append(words.to_arrow())
         counts.append(words.counts)
-    coded = pa.concat_arrays(found).dictionary_encode()
-    return coded.dictionary, numbers(coded.indices), np.concatenate(counts)
+    return pa.chunked_array(found), np.concatenate(counts)
 
 
 def _by_bytes(values: pa.Array, limit: int) -> Iterator[slice]:
@@ -76,13 +75,18 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the log likelihood of the whole text."""
-        distinct, codes, counts = _words(texts)
-        by_word = np.empty((len(self.languages), len(distinct)), np.float32)
-        for rows in _by_bytes(distinct, _LATTICE_CELLS // len(self.languages)):
-            lattice = Lattice.of(distinct[rows], self.trie)
+        words, counts = _words(texts)
+        words, bounds = whole(words).dictionary_encode(), bounds_of(counts)
+        by_word = np.empty((len(self.languages), len(words.dictionary)), np.float32)
+        release_memory()
+        for rows in _by_bytes(words.dictionary, _LATTICE_CELLS // (len(self.languages) + 3)):
+            lattice = Lattice.of(words.dictionary[rows], self.trie)
             by_word[:, rows] = lattice.log_likelihoods(self.log_probabilities[lattice.pieces]).T
-        owners = row_of(counts)
-        return np.column_stack([np.bincount(owners, scores[codes], len(texts)) for scores in by_word])
+        by_text = np.empty((len(self.languages), len(texts)))
+        for rows in text_portions(texts):
+            owners, codes = row_of(counts[rows]), numbers(words.indices)[bounds[rows.start] : bounds[rows.stop]]
+            by_text[:, rows] = [np.bincount(owners, scores[codes], rows.stop - rows.start) for scores in by_word]
+        return by_text.T
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -92,6 +96,7 @@ class LanguageModel:
                 lettered = numbers(pc.match_substring_regex(texts[rows], r"\pL"))
                 best[rows] = np.where(lettered, joint.argmax(axis=1), len(self.languages))
                 scores[rows] = lettered / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        release_memory()
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
@@ -104,13 +109,12 @@ class LanguageModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in _by_bytes(batch["text"], _BATCH_BYTES):
-            distinct, codes, counts = _words(batch["text"][rows])
-            keys = np.repeat(numbers(batch["language"][rows]).astype(np.int64) << 32, counts) | codes
-            keys, times = np.unique(keys, return_counts=True)
-            language, word = (keys >> 32).astype(np.int32), distinct.take(keys & 0xFFFFFFFF)
-            yield pa.record_batch({"language": language, "word": word, "times": times})
+    for part in (batch[rows] for batch in batches for rows in _by_bytes(batch["text"], _BATCH_BYTES)):
+        for language in part["language"].unique():
+            words, _ = _words(part["text"].filter(pc.equal(part["language"], language)))
+            distinct, times = words.value_counts().flatten()
+            yield pa.record_batch({"language": pa.repeat(language, len(times)), "word": distinct, "times": times})
+        release_memory()
 
 
 def _reestimate(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
@@ -121,7 +125,7 @@ def _reestimate(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray
         pieces, current = shared.value
         uses = np.zeros(current.size)
         for batch in batches:
-            for rows in _by_bytes(batch["word"], _LATTICE_CELLS):
+            for rows in _by_bytes(batch["word"], _LATTICE_CELLS // 4):
                 lattice = Lattice.of(batch["word"][rows].cast(pa.binary()), pieces)
                 edge_words = lattice.edge_words
                 cells = lattice.pieces * current.shape[1] + numbers(batch["language"][rows])[edge_words]

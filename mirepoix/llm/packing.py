@@ -13,16 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.llm.arrays import bounds_of, from_binary, numbers, portions, to_binary, to_lists
+from mirepoix.llm.arrays import bounds_of, from_binary, numbers, portions, to_binary
 from mirepoix.llm.frames import broadcast_with_code, doc_id, partition_starts, text_or_empty
 from mirepoix.llm.tokens import Encoder
 from mirepoix.scratch import materialize
 
 _TOKENS_PER_BATCH = 1 << 20
 _ENCODED = "doc_id bigint, doc_tokens bigint, ids binary"
-_PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
-)
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 def pack_documents(
@@ -31,9 +29,9 @@ def pack_documents(
     """One boundary record for each piece of a document that lies in one sequence.
 
     A record has ``doc_id``, the piece's ``start`` in its document, its ``length`` and ``ids``, the document's
-    ``doc_tokens`` with ``end_id``, and the ``sequence_id`` and ``offset`` where the piece lies. Every sequence but
-    the last is full. Documents follow each other as they lie in the partitions of ``docs``; sort those for an order
-    that does not depend on the files.
+    ``doc_tokens`` with ``end_id``, and the ``sequence_id`` and ``offset`` where the piece lies. Ids are bytes, as
+    little-endian unsigned 32-bit integers. Every sequence but the last is full. Documents follow each other as they lie
+    in the partitions of ``docs``; sort those for an order that does not depend on the files.
 
     A null or empty text is ``end_id`` alone, and a long one spans many sequences. Every row is packed, also one whose
     id is null or repeated. No rows give no pieces. Columns other than ``doc_id`` and ``text`` are ignored.
@@ -59,7 +57,7 @@ def pack_documents(
         passed = 0
         for batch in batches:
             for rows in portions(numbers(batch["doc_tokens"]), _TOKENS_PER_BATCH):
-                ids = from_binary(batch["ids"][rows], stored_type)[0].astype(np.int32)
+                ids = from_binary(batch["ids"][rows], stored_type)[0].astype("<u4")
                 yield _pieces(batch[rows], ids, starts[batch["partition"][0].as_py()] + passed, sequence_length)
                 passed += len(ids)
 
@@ -81,7 +79,7 @@ def _pieces(docs: pa.RecordBatch, ids: np.ndarray, position: int, sequence_lengt
             "doc_tokens": sizes[owners],
             "sequence_id": sequence_ids,
             "offset": offsets,
-            "ids": to_lists(ids, bounds),
+            "ids": to_binary(ids, bounds),
         }
     )
 
@@ -95,10 +93,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     grouped = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct(*record, "ids"))).alias("pieces")
     )
-    padding = F.when(F.bit_count("length") == 1, 0).otherwise(sequence_length - F.col("length")).cast("int")
+    padded = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(sequence_length).cast("int")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return grouped.select(
         "sequence_id",
         "length",
-        F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding)).alias("ids"),
+        F.rpad(joined, 4 * padded, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("boundaries"),
     )

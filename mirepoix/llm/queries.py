@@ -64,7 +64,8 @@ def cycling_weights(sources: Sequence[str | None]) -> list[int]:
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of sequences of 2,048 tokens, with id 1 after each document, and a checksum beside their ids."""
     pieces = pack_documents(docs, vocabulary_path("word_bpe_49k.json"), end_id=1)
-    return pieces.select("doc_id", "start", "length", _ids_crc32("ids"), "doc_tokens", "sequence_id", "offset", "ids")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.llm import exchange
-from mirepoix.llm.arrays import bounds_of, find, from_binary, numbers, ranges, row_of, run_bounds, to_binary
+from mirepoix.llm.arrays import (
+    bounds_of,
+    find,
+    from_binary,
+    numbers,
+    portions,
+    ranges,
+    release_memory,
+    row_of,
+    run_bounds,
+    to_binary,
+)
 from mirepoix.llm.frames import doc_id, group_count, text_bytes, text_or_empty
-from mirepoix.llm.words import Words, sequence_hashes, text_portions
+from mirepoix.llm.words import PORTION_BYTES, Words, sequence_hashes, text_portions
 from mirepoix.operators.skew import hash_bucket
 from mirepoix.scratch import materialize
 
@@ -57,7 +68,8 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
     homes = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_HOME)
     # Both uses of this frame are in one plan, so Spark shuffles the texts once and reads them twice.
     at_home = (
-        texts.mapInArrow(_merge_copies, "text string, copies bigint, first_id bigint")
+        texts.select("*", text_digest())
+        .mapInArrow(_merge_copies, "text string, copies bigint, first_id bigint")
         .withColumn("home", hash_bucket("text", homes))
         .repartition("home")
         .groupBy("home", "text")
@@ -84,6 +96,7 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
             ranked = _rarest_first(hashes[shared], frequencies[places[shared]], bounds_of(shared)[bounds])
             known = {name: home[name][rows] for name in ("digest", "copies", "first_id")}
             parts.append(pa.table({**known, "size": sizes, **ranked}))
+        release_memory()
         return pa.concat_tables(parts)
 
     counts = at_home.groupBy("home").applyInArrow(count, _COUNTS)
@@ -95,10 +108,14 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge equal texts before the shuffle, so that a much copied one crowds no home."""
     for batch in batches:
-        groups = pa.table(batch).group_by("text", use_threads=False)
-        merged = groups.aggregate([([], "count_all"), ("doc_id", "min")]).select(["text", "count_all", "doc_id_min"])
-        for rows in text_portions(merged["text"]):
-            yield from merged[rows].rename_columns(["text", "copies", "first_id"]).to_batches()
+        listed = pa.table({"digest": batch["digest"], "doc_id": batch["doc_id"], "row": np.arange(len(batch))})
+        merged = listed.group_by("digest", use_threads=False).aggregate(
+            [("row", "min"), ("row", "count"), ("doc_id", "min")]
+        )
+        firsts = numbers(merged["row_min"])
+        for rows in portions(numbers(pc.binary_length(batch["text"]))[firsts], PORTION_BYTES):
+            columns = [batch["text"].take(firsts[rows]), merged["row_count"][rows], merged["doc_id_min"][rows]]
+            yield from pa.table(columns, ["text", "copies", "first_id"]).to_batches()
 
 
 def _shared_totals(counts: pa.Table) -> pa.Table:

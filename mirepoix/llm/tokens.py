@@ -15,7 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mirepoix.llm.arrays import bounds_of, find, from_binary, from_lists, numbers, portions, ranges, to_binary, to_lists
+from mirepoix.llm.arrays import (
+    bounds_of,
+    find,
+    from_binary,
+    from_lists,
+    numbers,
+    portions,
+    ranges,
+    release_memory,
+    to_binary,
+    to_lists,
+)
 from mirepoix.llm.words import Words
 
 # A worker's cache of encoded chunks grows to this size. Then it keeps its older half, which holds the frequent ones.
@@ -174,7 +185,7 @@ class Encoder:
             ids, bounds = from_lists(lists.take(chunks.indices))
             bounds = bounds[text_bounds]
             yield rows, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        pa.default_memory_pool().release_unused()
+            release_memory()
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, text_bounds = from_binary(texts)

@@ -63,7 +63,7 @@ def test_stages_take_effect(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
     sizes = [(row.doc_id, len(tokenizer.encode(row.text, add_special_tokens=False)) + 1) for row in mixed]
     assert bag((piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0) == bag(sizes)
-    assert sum(len(piece.ids) for piece in pieces) == sum(size for _, size in sizes)
+    assert sum(len(piece.ids) for piece in pieces) == 4 * sum(size for _, size in sizes)
 
 
 def test_no_documents(spark, tmp_path):

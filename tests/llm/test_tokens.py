@@ -46,6 +46,10 @@ def by_encoder(encoder, texts):
     return [row.tolist() for _, ids, bounds in parts for row in np.split(ids, bounds[1:-1])]
 
 
+def unpacked(row):
+    return np.frombuffer(row.ids, "<u4").tolist()
+
+
 def crc32(ids):
     return zlib.crc32(np.array(ids, "<u4"))
 
@@ -85,26 +89,27 @@ def test_pieces_tile_both_the_documents_and_the_sequences(spark):
     pieces = pack_documents(documents(spark, DOCS), BY_WORDS, 1, sequence_length=100)
     rows = sorted(pieces.collect(), key=lambda row: (row.sequence_id, row.offset))
     assert [100 * row.sequence_id + row.offset for row in rows] == [0, *accumulate(row.length for row in rows)][:-1]
-    assert all(0 < row.length == len(row.ids) <= 100 - row.offset for row in rows)
+    assert all(0 < row.length == len(unpacked(row)) <= 100 - row.offset for row in rows)
     rebuilt = []
     for row in rows:
         if row.start == 0:
             rebuilt.append((row.doc_id, row.doc_tokens, []))
         assert (row.doc_id, row.start) == (rebuilt[-1][0], len(rebuilt[-1][2]))
-        rebuilt[-1][2].extend(row.ids)
+        rebuilt[-1][2].extend(unpacked(row))
     ids = encoded(BY_WORDS, [text for _, text in DOCS], 1)
     assert bag(rebuilt) == bag((doc_id, len(own), own) for (doc_id, _), own in zip(DOCS, ids))
 
     sequences = assemble_sequences(pieces, pad_id=0, sequence_length=100).orderBy("sequence_id").collect()
-    stream = [token for row in rows for token in row.ids]
-    assert [token for row in sequences for token in row.ids[: row.length]] == stream
+    stream = [token for row in rows for token in unpacked(row)]
+    assert [token for row in sequences for token in unpacked(row)[: row.length]] == stream
     assert [piece.offset for row in sequences for piece in row.boundaries] == [row.offset for row in rows]
 
 
 @pytest.mark.parametrize(("text", "padded_length"), [("a b c", 4), ("a b c d", 16)])
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, padded_length):
     pieces = pack_documents(documents(spark, [(1, text)]), BY_WORDS, 1, sequence_length=16)
-    assert len(assemble_sequences(pieces, 0, 16).first().ids) == padded_length
+    sequence = assemble_sequences(pieces, 300, 16).first()
+    assert unpacked(sequence)[sequence.length :] == [300] * (padded_length - sequence.length)
 
 
 def test_token_files_round_trip_in_id_order(spark, tmp_path):

@@ -56,22 +56,23 @@ def best_matches(probes: Packed, corpus: Packed, k: int, floor: float = 0.0) ->
 def best_other_matches(vectors: Packed, k: int, floor: float) -> DataFrame:
     """The :func:`best_matches` of each vector among the other vectors."""
     corpus = Packed(first_copies(vectors.rows, k + 1), vectors.has_wide)
-    return _ranked(_candidates(vectors, corpus, k + 1, floor).where(F.col("probe_id") != F.col("match_id")), k)
+    return _ranked(_candidates(vectors, corpus, k + 1, floor, min_df=2).where("probe_id != match_id"), k)
 
 
 def similarity_links(vectors: Packed, floor: float) -> DataFrame:
     """A few links per vector, ``probe_id`` to ``match_id``, that form the same clusters as all pairs from ``floor``."""
     corpus, pair = first_copies(vectors.rows, 1), ["probe_id", "match_id"]
-    placed = place_in_cells(_postings(vectors.rows).withColumn("floor", F.lit(float(floor))), _postings(corpus))
+    placed = place_in_cells(_postings(vectors.rows, 2).withColumn("floor", F.lit(float(floor))), _postings(corpus, 2))
     links = _map_cells(placed, _Cells.links, placed.select(pair).schema)
     return links.unionByName(_wide_scores(vectors.rows, corpus, floor).select(pair)) if vectors.has_wide else links
 
 
-def _candidates(probes: Packed, corpus: Packed, k: int, floor: float) -> DataFrame:
+def _candidates(probes: Packed, corpus: Packed, k: int, floor: float, min_df: int = 1) -> DataFrame:
     """A few matches from each place where a probe has looked, among which are its best ``k``."""
     if k < 1:
         raise ValueError("At least one match must be asked for.")
-    members, asking = _postings(corpus.rows), _postings(probes.rows).withColumn("floor", F.lit(float(floor)))
+    members = _postings(corpus.rows, min_df)
+    asking = _postings(probes.rows, min_df).withColumn("floor", F.lit(float(floor)))
 
     def search(visitors: DataFrame) -> DataFrame:
         placed = place_in_cells(visitors, members)
@@ -84,7 +85,7 @@ def _candidates(probes: Packed, corpus: Packed, k: int, floor: float) -> DataFra
         is_seed = F.expr(f"reach > {SEED_REACH} OR rarer_df < {_SEED_POSTINGS_PER_MATCH * k}")
         seeds = lookup_table(_ranked(search(asking.where(is_seed)), k))
         floors = seeds.where(f"match_rank = {k}").selectExpr("probe_id AS id", "similarity AS floor")
-        others = _postings(probes.rows.join(floors, "id", "left").fillna({"floor": 0.0})).where(~is_seed)
+        others = _postings(probes.rows.join(floors, "id", "left").fillna({"floor": 0.0}), min_df).where(~is_seed)
         matches = seeds.drop("match_rank").unionByName(search(others))
     if probes.has_wide or corpus.has_wide:
         wide = top_k(_wide_scores(probes.rows, corpus.rows, floor), "probe_id", best_first(), k, "match_rank")
@@ -103,9 +104,10 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_k(once, "probe_id", best_first(), k, "match_rank")
 
 
-def _postings(vectors: DataFrame) -> DataFrame:
+def _postings(vectors: DataFrame, min_df: int) -> DataFrame:
     """A row for each ``term`` of each vector that is not wide, with its ``place`` there and the vector's ``reach``."""
-    return vectors.where("NOT wide").selectExpr("*", "posexplode(terms) AS (place, term)").selectExpr(
+    entries = vectors.where("NOT wide").selectExpr("*", "posexplode(terms) AS (place, term)")
+    return entries.where(f"dfs[place] >= {min_df}").selectExpr(
         "* EXCEPT (dfs, rests)",
         "dfs[place] AS df",
         "coalesce(get(dfs, place - 1), 0) AS rarer_df",
@@ -121,7 +123,7 @@ def _band(reach: str) -> str:
 def place_in_cells(asking: DataFrame, members: DataFrame) -> DataFrame:
     """The tails of probes and members in each ``cell``: a part of a band of a list, and a lane of its probes."""
     needed, parts = f"(floor - {SLACK}) / reach", f"ceil(df / {POSTINGS_PER_PART})"
-    visits = asking.where(f"df > 0 AND {needed} <= 1").selectExpr(
+    visits = asking.where(f"{needed} <= 1").selectExpr(
         "* EXCEPT (id, tie)", "id AS probe_id", f"explode(sequence({_band(needed)}, {_band('1')})) AS band"
     )
     wanted = visits.groupBy("term", "band").agg(

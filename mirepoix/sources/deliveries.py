@@ -122,7 +122,7 @@ def file_digests(files: DataFrame) -> DataFrame:
 def read_lines(listed: DataFrame) -> DataFrame:
     """``file_name``, byte ``offset`` and text of every non-empty ``line`` of a batch or stream of listed files.
 
-    Lines end in LF or CRLF. A line belongs to the part of its file in which it starts.
+    Lines end in LF or CRLF, and a byte order mark is dropped. A line belongs to the part of its file where it starts.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,10 @@ def read_lines(listed: DataFrame) -> DataFrame:
         }
     )
     lines = spread_files(parts, "start").mapInArrow(read, "file_name string, offset bigint, line binary")
-    return lines.withColumn("line", F.col("line").cast("string"))
+    line = F.col("line").cast("string")
+    return lines.withColumn(
+        "line", F.when(F.col("offset") == 0, F.regexp_replace(line, r"^\uFEFF", "")).otherwise(line)
+    )
 
 
 def _whole_lines(stream: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, bytes]]:

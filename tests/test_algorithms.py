@@ -67,5 +67,5 @@ def test_sketches_ignore_order_and_repetition(spark):
 
 def test_centres_do_not_depend_on_partitioning(spark):
     entries = spark.range(4_000).selectExpr("id % 500 AS id", "hash(id) % 40 AS term", "sqrt(id % 7 + 1) AS weight")
-    one, many = (dense.fit_centres(dense.hash_features(entries, 64).repartition(parts), 64, 5, 3) for parts in (1, 6))
+    one, many = (dense.fit_centres(dense.hash_features(entries, 64).repartition(parts), 64, 5, 50) for parts in (1, 6))
     assert np.array_equal(one, many)

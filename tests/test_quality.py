@@ -56,7 +56,7 @@ def test_quick_check_keeps_every_strong_match(results, folder):
 
 def test_daily_percentiles_stand_near_their_positions(results, folder):
     truth = naive(folder)
-    best = {match[0]: match[-1] for match in truth.top_duplicates()}
+    best = {match[0]: match[-1] for match in truth.find_duplicates(1)}
     valid = [upload for upload in truth.requests("recipe_uploads") if upload["query_id"] in truth.upload_counts]
     days = group((upload["uploaded_at"].date(), best.get(upload["query_id"], 0.0)) for upload in valid)
     rows = results["approx_match_quantiles"].result()
@@ -159,7 +159,7 @@ def test_clusters_are_tight_and_settled(results, folder):
 
 def test_nearest_embeddings_are_nearly_the_best_matches(results, folder):
     truth = naive(folder)
-    best = {match[0]: match[-1] for match in truth.top_duplicates()}
+    best = {match[0]: match[-1] for match in truth.find_duplicates(1)}
     rows = results["embedding_duplicate_search"].result()
     found = {query: dict(matches) for query, matches in group((row[0], row[1:]) for row in rows).items()}
     assert found.keys() == best.keys() and len(rows) == 5 * len(best)

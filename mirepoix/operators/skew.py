@@ -65,14 +65,15 @@ class FrequencyTable:
 
     table: DataFrame
     hot: DataFrame | None
+    total: int
 
     @classmethod
     def of(cls, counts: DataFrame) -> FrequencyTable:
         count = F.col(counts.columns[1])
         table, size, total = materialize_measuring(counts, _total_bytes(counts), F.sum(count))
         if size <= BROADCAST_BYTES or not total:
-            return cls(F.broadcast(table), None)
-        return cls(table, lookup_table(table.where(count >= total / HOT_KEYS)))
+            return cls(F.broadcast(table), None, total or 0)
+        return cls(table, lookup_table(table.where(count >= total / HOT_KEYS)), total)
 
     def attach(self, rows: DataFrame, key: str, count: str) -> DataFrame:
         """Add the frequency of each row's ``key`` as the column ``count``; 0 for an unknown key."""

@@ -10,6 +10,7 @@ from mirepoix.operators.vocabulary import suggest_corrections
 from mirepoix.plans.recipe_store import PAIRS
 from mirepoix.queries import inputs
 from mirepoix.scratch import materialize
+from mirepoix.session import side_by_side
 
 
 def validate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,12 @@ def filter_pairs_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingredient_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every lookup from the stored pair table: its key and most frequent partners, or an error."""
-    return lookups.answer_lookups(inputs.lookups(spark, data_dir), inputs.pair_store(spark, data_dir).read(PAIRS))
+    keyed, store = side_by_side(
+        spark,
+        lambda: materialize(lookups.key_lookups(inputs.lookups(spark, data_dir))),
+        lambda: inputs.pair_store(spark, data_dir),
+    )
+    return lookups.respond(keyed, lookups.partner_lists_for(keyed, store.read(PAIRS)))
 
 
 def top_partners(spark: SparkSession, data_dir: str) -> DataFrame:

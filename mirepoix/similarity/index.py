@@ -45,7 +45,7 @@ def recipe_texts(titles: DataFrame, lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An idf ``model``, the weighted ``postings`` of a corpus, and its ``documents`` with ``tie`` and ``mass``.
+    """An idf ``model``, the weighted ``postings`` of a corpus, and the ``id`` and ``tie`` of its ``documents``.
 
     ``heavy`` finds the ids, if there are any, whose postings must not be brought to one task.
     """
@@ -60,8 +60,7 @@ class SearchIndex:
         """Index term counts. ``documents`` has the ``id`` and ``tie`` of all ``size`` documents, empty or not."""
         counts = materialize(counts)
         model = IdfModel.fit(counts, documents.count() if size is None else size)
-        postings = model.weigh(counts)
-        return cls(model, postings, documents.join(masses(postings), "id", "left"), cache(lambda: oversized(counts)))
+        return cls(model, model.weigh(counts), documents, cache(lambda: oversized(counts)))
 
     @classmethod
     def from_records(cls, records: DataFrame) -> SearchIndex:
@@ -83,7 +82,7 @@ class SearchIndex:
         return replace(cls.from_counts(counts, sized.drop("text_bytes").toDF("id", "tie"), size), heavy=lambda: heavy)
 
     def _search_vectors(self) -> DataFrame:
-        return search_vectors(self.postings, self.documents.select("id", "tie"), self.heavy())
+        return search_vectors(self.postings, self.documents, self.heavy())
 
     def findable(self, k: int) -> DataFrame:
         """The search vectors of all documents that can be among someone's best ``k``."""
@@ -133,7 +132,8 @@ class SearchIndex:
 
     def near_duplicate_texts(self, threshold: float, k: int) -> DataFrame:
         """The same for long texts, whose vectors are too costly to send to each of their rare terms' lists."""
-        return near_duplicates(pack(self.postings.where(F.col("df") > 1), self.documents), threshold, k)
+        records = self.documents.join(masses(self.postings), "id")
+        return near_duplicates(pack(self.postings.where(F.col("df") > 1), records), threshold, k)
 
     def links(self, threshold: float) -> DataFrame:
         """Enough links to connect all documents whose similarity reaches ``threshold``."""

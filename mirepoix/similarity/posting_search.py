@@ -123,30 +123,24 @@ def _band(reach: str) -> str:
 def place_in_cells(asking: DataFrame, members: DataFrame) -> DataFrame:
     """The tails of probes and members in each ``cell``: a part of a band of a list, and a lane of its probes."""
     needed, parts = f"(floor - {SLACK}) / reach", f"ceil(df / {POSTINGS_PER_PART})"
-    visits = asking.where(f"{needed} <= 1").selectExpr(
-        "* EXCEPT (id, tie)", "id AS probe_id", f"explode(sequence({_band(needed)}, {_band('1')})) AS band"
-    )
-    wanted = visits.groupBy("term", "band").agg(
-        F.expr(f"min({needed}) AS needed"), F.expr(f"ceil(sum(size(terms) - place) / {ENTRIES_PER_LANE}) AS lanes")
-    )
-    members = members.selectExpr("* EXCEPT (id)", "id AS match_id", f"{_band('reach')} AS band")
-    part = f"if(is_member, pmod(xxhash64(match_id), {parts}), copy)"
-    lane = "if(is_member, copy, pmod(xxhash64(probe_id), lanes))"
-    return (
-        visits.unionByName(members, allowMissingColumns=True)
-        .join(lookup_table(wanted), ["term", "band"])
-        .selectExpr("*", "match_id IS NOT NULL AS is_member")
-        .where("NOT is_member OR reach >= needed")
-        .selectExpr("*", f"explode(sequence(0L, if(is_member, lanes, {parts}) - 1)) AS copy")
-        .selectExpr(
-            f"xxhash64(term, band, {part}, {lane}) AS cell",
-            "is_member",
-            *_MATCH,
-            "floor",
-            "mass",
-            *(f"slice({name}, place + 1, size({name})) AS {name}" for name in ("terms", "weights")),
-        )
+    visits = asking.where(f"{needed} <= 1").selectExpr("*", f"explode(sequence({_band(needed)}, {_band('1')})) AS band")
+    lanes = F.expr(f"ceil(sum(size(terms) - place) / {ENTRIES_PER_LANE}) AS lanes")
+    wanted = lookup_table(visits.groupBy("term", "band").agg(F.expr(f"min({needed}) AS needed"), lanes))
+
+    def placed(rows: DataFrame, copies: str, part: str, lane: str, *columns: str) -> DataFrame:
+        tails = (f"slice({name}, place + 1, size({name})) AS {name}" for name in ("terms", "weights"))
+        copied = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy")
+        return copied.selectExpr(f"xxhash64(term, band, {part}, {lane}) AS cell", *columns, "mass", *tails)
+
+    visits = visits.join(wanted, ["term", "band"])
+    members = members.selectExpr(
+        "*", f"{_band('reach')} AS band"
+    ).join(wanted, ["term", "band"]).where("reach >= needed")
+    probes = placed(visits, parts, "copy", "pmod(xxhash64(id), lanes)", "false AS is_member", "id AS probe_id", "floor")
+    members = placed(
+        members, "lanes", f"pmod(xxhash64(id), {parts})", "copy", "true AS is_member", "id AS match_id", "tie"
     )
+    return probes.unionByName(members, allowMissingColumns=True)
 
 
 def _map_cells(placed: DataFrame, reduce: Callable[[_Cells], pa.Table], schema: StructType) -> DataFrame:

@@ -106,14 +106,16 @@ def pack(entries: DataFrame, records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Packed:
-    """Stored or materialised :func:`search_vectors`, and whether any of them is wide."""
+    """Saved :func:`search_vectors`, whether any is wide, and the most postings that one's terms have."""
 
     rows: DataFrame
     has_wide: bool
+    most_postings: int = 0
 
     @classmethod
     def of(cls, vectors: DataFrame) -> Packed:
-        return cls(*materialize_measuring(vectors, F.count_if("wide") > 0))
+        postings = F.expr("coalesce(max(aggregate(dfs, 0L, (total, df) -> total + df)), 0)")
+        return cls(*materialize_measuring(vectors, F.expr("count_if(wide) > 0"), postings))
 
 
 def oversized(entries: DataFrame) -> DataFrame | None:

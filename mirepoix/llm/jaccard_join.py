@@ -30,6 +30,7 @@ MEMBERS_PER_FAMILY = 1024
 SHINGLES_PER_FAMILY = 1 << 19
 # A longer index list is cut into segments, and every two of them meet in a task.
 ENTRIES_PER_SEGMENT = 1024
+_TASKS_PER_HEAD = 16
 
 _ENTRY = ("shingle", "size", "rest")
 _FAMILIES = pa.schema(
@@ -136,8 +137,8 @@ def _family_pairs(families: DataFrame, percent: int) -> DataFrame:
         .withColumns({"low": F.least("segment", "other"), "high": F.greatest("segment", "other")})
         .drop("length", "other")
     )
-    # Lists that begin with the same family tend to name the same pairs. Side by side, they name each only once.
-    place = ["head", "low", "high"]
+    # Lists that begin with the same family tend to name the same pairs. Kept to a few tasks, they repeat few of them.
+    place = ["head", "low", "high", F.pmod("shingle", _TASKS_PER_HEAD)]
     ordered = cells.repartition(*place).sortWithinPartitions(*place, "shingle", "size", F.desc("rest"))
     return ordered.mapInArrow(probe, "left_id bigint, right_id bigint").distinct()
 

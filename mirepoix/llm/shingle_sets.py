@@ -71,7 +71,7 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
         texts.select("*", text_digest())
         .mapInArrow(_merge_copies, "text string, copies bigint, first_id bigint")
         .withColumn("home", hash_bucket("text", homes))
-        .repartition("home")
+        .repartitionById(homes, "home")
         .groupBy("home", "text")
         .agg(F.sum("copies").alias("copies"), F.min("first_id").alias("first_id"))
     )
@@ -99,8 +99,8 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
         release_memory()
         return pa.concat_tables(parts)
 
-    counts = at_home.groupBy("home").applyInArrow(count, _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS)
+    counts = at_home.groupBy("home").applyInArrow(count, _COUNTS).repartitionById(homes, "bucket")
+    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS).repartitionById(homes, "home")
     sets = at_home.select("*", text_digest()).groupBy("home").cogroup(totals.groupBy("home")).applyInArrow(order, _SETS)
     return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 

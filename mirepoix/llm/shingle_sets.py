@@ -28,10 +28,9 @@ from mirepoix.llm.arrays import (
     run_bounds,
     to_binary,
 )
-from mirepoix.llm.frames import doc_id, group_count, text_bytes, text_or_empty
+from mirepoix.llm.frames import doc_id, group_count, materialize_releasing, text_bytes, text_or_empty
 from mirepoix.llm.words import PORTION_BYTES, Words, sequence_hashes, text_portions
 from mirepoix.operators.skew import hash_bucket
-from mirepoix.scratch import materialize
 
 TEXT_BYTES_PER_HOME = 8 << 20
 
@@ -102,7 +101,7 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
     counts = at_home.groupBy("home").applyInArrow(count, _COUNTS).repartitionById(homes, "bucket")
     totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS).repartitionById(homes, "home")
     sets = at_home.select("*", text_digest()).groupBy("home").cogroup(totals.groupBy("home")).applyInArrow(order, _SETS)
-    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    return materialize_releasing(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

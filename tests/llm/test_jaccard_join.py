@@ -79,6 +79,14 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert bag(kept) == [row for row in bag(docs) if row[0] != 9004]
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "materialize_releasing", lambda rows: rows)
+    sets = shingle_sets.ordered_sets(spark.read.parquet(f"{sample_dir}/documents.parquet"), 5, 75)
+    sets.collect()
+    plan = sets._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
 def test_overlaps_derived_from_leaders_equal_direct_ones():
     source = np.random.default_rng(0)
     sides = [[source.choice(40, source.integers(1, 40), replace=False) for _ in range(count)] for count in (7, 9)]

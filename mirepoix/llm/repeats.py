@@ -27,7 +27,10 @@ from mirepoix.llm.words import Words, in_portions, text_portions
 from mirepoix.operators.skew import measured_lookup_table
 from mirepoix.scratch import materialize
 
+# A subtree is smaller still where it would be a large part of a task's fair share, but need not go below the minimum.
 SUFFIXES_PER_SUBTREE = 5_000
+_MIN_SUFFIXES_PER_SUBTREE = 250
+_SUBTREES_PER_TASK = 4
 _PREFIX_GROWTH = 4
 # The prefixes of this much text, about half a million, are counted together.
 TEXT_BYTES_PER_BUCKET = 40 << 20
@@ -140,18 +143,20 @@ def _shared_suffixes(texts: DataFrame, window: int, depth: int) -> DataFrame:
 
 def _group_by_prefix(suffixes: DataFrame, depth: int) -> tuple[DataFrame, bool]:
     """Give each suffix the ``group`` of its shortest prefix that is not crowded, and say if any was ``sliced``."""
+    fair_share = suffixes.count() // int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(SUFFIXES_PER_SUBTREE, max(_MIN_SUFFIXES_PER_SUBTREE, fair_share // _SUBTREES_PER_TASK))
     lengths = sorted({min(_PREFIX_GROWTH**step, depth) for step in range(depth)})
     prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
     counts = suffixes.select(F.posexplode(F.array(*prefixes)).alias("level", "group")).groupBy("group", "level").count()
     crowds, sliced = measured_lookup_table(
-        counts.where(F.col("count") > SUFFIXES_PER_SUBTREE), F.count_if(F.col("level") == len(lengths) - 1) > 0
+        counts.where(F.col("count") > limit), F.count_if(F.col("level") == len(lengths) - 1) > 0
     )
     # The prefixes of a crowded prefix are crowded too, so a suffix goes down for as long as it finds its own there.
     crowd, grouped = F.col("count"), suffixes.withColumns({"group": F.lit(0), "count": F.lit(0)})
     for prefix in prefixes:
         grouped = grouped.withColumn("group", F.when(crowd.isNull(), F.col("group")).otherwise(prefix))
         grouped = grouped.drop("count").join(crowds.drop("level"), "group", "left")
-    part = F.pmod(F.xxhash64(*_TEXT, "position"), F.ceil(crowd / SUFFIXES_PER_SUBTREE))
+    part = F.pmod(F.xxhash64(*_TEXT, "position"), F.ceil(crowd / limit))
     return grouped.withColumns({"group": F.xxhash64("group", part), "sliced": crowd.isNotNull()}).drop("count"), sliced
 
 

@@ -3,7 +3,7 @@
 Each shard is searched in windows of ascending ids. In a window, every query term has a bound on what it can add to a
 score. The terms whose bounds together cannot beat the query's k-th best score so far are non-essential. Only the
 postings of the other terms are traversed; the non-essential lists are then probed, largest bound first, for those
-rows that can still win.
+rows that can still win. A query brings that score along from the shards that it has searched before.
 """
 
 from __future__ import annotations
@@ -123,7 +123,8 @@ def _windows(shard: pa.Table) -> Iterator[Postings]:
 def _search_windows(block: pa.Table, windows: list[Postings], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     query_ids, (terms, bounds) = numbers(block["vec_id"]), from_lists(block["terms"])
     owners, weights = row_of(np.diff(bounds)), from_lists(block["weights"])[0].astype(np.int64)
-    thresholds = np.full(len(block), _NO_THRESHOLD)
+    # A tie with another shard's result may still win by its id.
+    thresholds = numbers(block["floor"].fill_null(_NO_THRESHOLD + 1)) - 1
     best = np.empty((3, 0), np.int64)
     for window in windows:
         lists, present = find(window.terms, terms)

@@ -138,23 +138,28 @@ def _search_shard(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     ids, vectors = numbers(shard["vec_id"]), _matrix(shard["embedding"], len(quantizer.centre))
     estimator = quantizer.estimator(from_binary(shard["code"])[0].reshape(len(ids), -1), numbers(shard["scale"]))
-    margins = confidence * numbers(shard["spread"]) + 1e-6 * np.linalg.norm(vectors, axis=1)
-    seeds, step = min(_SEEDS_PER_RESULT * k, len(ids)), max(1, _CELLS_PER_STEP // len(ids))
-    for start in range(0, len(block), step):
-        query_ids = numbers(block["vec_id"][start : start + step])
-        queries = _matrix(block["embedding"][start : start + step], vectors.shape[1])
-        directions, _ = _directions(queries)
+    errors = confidence * numbers(shard["spread"])
+    rounding = 1e-6 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(quantizer.centre))
+    step = max(1, _CELLS_PER_STEP // len(ids))
+    for part in (block.slice(start, step) for start in range(0, len(block), step)):
+        query_ids, queries = numbers(part["vec_id"]), _matrix(part["embedding"], vectors.shape[1])
+        directions, norms = _directions(queries)
         estimates = directions @ estimator.T
         others = query_ids[:, None] != ids
         estimates[~others] = -np.inf
 
-        # The exact scores of the best estimates set the bar that any other vector's upper bound has to reach.
+        # Earlier shards and the exact scores of the best estimates set the bar that an upper bound has to reach.
+        seeds = min(k * (_SEEDS_PER_RESULT if part["floor"].null_count else 1), len(ids))
         asked = row_of(np.full(len(queries), seeds))
         likely = np.argpartition(estimates, -seeds, axis=1)[:, -seeds:].ravel()
-        seed_scores = np.where(others[asked, likely], _inner_products(directions, asked, vectors, likely), -np.inf)
-        bars = np.sort(seed_scores.reshape(-1, seeds))[:, [-min(k, seeds)]]
-
-        hopeful = estimates + margins >= bars
+        seed_scores = np.where(others[asked, likely], _inner_products(queries, asked, vectors, likely), -np.inf)
+        bars = np.fmax(np.sort(seed_scores.reshape(-1, seeds))[:, -min(k, seeds)], numbers(part["floor"]))
+        leading = ~(seed_scores < bars[asked])
+        asked, likely, bars = asked[leading], likely[leading], bars / np.where(norms > 0, norms, 1)
+        # Copies share one error. Where a leading vector beats its own upper bound, the bar drops to let them all in.
+        np.minimum.at(bars, asked, estimates[asked, likely] + errors[likely])
+
+        hopeful = estimates + (errors + rounding) >= bars[:, None]
         hopeful[asked, likely] = True
         asked, rows = np.nonzero(hopeful & others)
         scores = _inner_products(queries, asked, vectors, rows)

@@ -1,22 +1,31 @@
-"""Searches of a query set against all rows, one bounded block of queries and shard of rows at a time."""
+"""Searches of a query set against all rows, one bounded block of queries and shard of rows at a time.
+
+Shards are searched in waves of growing size. A query enters each wave with its k-th best score so far, which lets the
+shards skip more and return only what improves on it. What has to be merged then grows with the logarithm of the number
+of shards, not with that number.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.llm.arrays import ranges, run_bounds
+from mirepoix.llm.arrays import numbers, ranges, run_bounds
 from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import hash_bucket
+from mirepoix.scratch import materialize
 
 # A shard or a block holds about this many vector components.
 COMPONENTS_PER_SHARD = 1 << 20
 COMPONENTS_PER_BLOCK = 1 << 20
+# A wave multiplies the number of searched shards by at most this much.
+WAVE_GROWTH = 8
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -48,25 +57,58 @@ def search_tiles(
     """Let every block of queries meet every shard, and merge the shards' results into a ranking per query.
 
     ``search`` gets a block and a shard, both by ascending ``vec_id``, and returns query ids, row ids and scores, at
-    most ``k`` per query. Rows are dealt by id, so equal vectors crowd no tile.
+    most ``k`` per query. It may leave out scores below a query's ``floor``, which is null until the query has ``k``
+    results. Rows are dealt by id, so equal vectors crowd no tile.
     """
+    if k < 1:
+        raise ValueError("At least one result must be asked for.")
     shards = max(1, math.ceil(row_components / COMPONENTS_PER_SHARD))
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(query_components / COMPONENTS_PER_BLOCK), math.ceil(cores / shards))
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", score_type)])
-
-    def dealt(frame: DataFrame, first_tile: Column, step: int, count: int):
-        tiles = F.explode(F.sequence(first_tile, first_tile + step * (count - 1), F.lit(step).cast("bigint")))
-        return frame.withColumn("tile", tiles).groupBy("tile")
+    score = "bigint" if pa.types.is_integer(score_type) else "double"
+    rows = rows.withColumn("shard", hash_bucket("vec_id", shards))
 
     def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return schema.empty_table()
-        return pa.table(list(search(block.sort_by("vec_id"), shard.sort_by("vec_id"))), schema=schema)
+        block = block.sort_by("vec_id")
+        return _improvements(pa.table(list(search(block, shard.sort_by("vec_id"))), schema=schema), block)
 
-    by_block = dealt(queries, hash_bucket("vec_id", blocks).cast("bigint") * shards, 1, shards)
-    by_shard = dealt(rows, hash_bucket("vec_id", shards).cast("bigint"), shards, blocks)
-    score = "bigint" if pa.types.is_integer(score_type) else "double"
-    found = by_block.cogroup(by_shard).applyInArrow(meet, f"query_id bigint, vec_id bigint, score {score}")
+    def search_wave(asking: DataFrame, wave: range) -> DataFrame:
+        blocks = max(math.ceil(query_components / COMPONENTS_PER_BLOCK), math.ceil(cores / len(wave)))
+        by_block = _copied(asking.withColumn("block", hash_bucket("vec_id", blocks)), "shard", wave)
+        by_shard = _copied(rows.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
+        tiles = by_block.groupBy("block", "shard").cogroup(by_shard.groupBy("block", "shard"))
+        return tiles.applyInArrow(meet, f"query_id bigint, vec_id bigint, score {score}")
+
+    first, *later = _waves(shards)
+    best = _ranked(search_wave(queries.selectExpr("*", f"{score}(null) floor", "bigint(null) floor_id"), first), k)
+    for wave in later:
+        best = materialize(best)
+        floors = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
+        best = _ranked(best.drop("rank").unionByName(search_wave(queries.join(floors, "vec_id", "left"), wave)), k)
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    earlier = math.ceil(shards / WAVE_GROWTH) if shards > WAVE_GROWTH else 0
+    if earlier:
+        yield from _waves(earlier)
+    yield range(earlier, shards)
+
+
+def _copied(rows: DataFrame, name: str, values: range) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(values[0]), F.lit(values[-1]))))
+
+
+def _improvements(found: pa.Table, block: pa.Table) -> pa.Table:
+    """The results that rank ahead of their query's k-th best so far."""
+    asked = np.searchsorted(numbers(block["vec_id"]), numbers(found["query_id"]))
+    floor, floor_id = (block[name].take(asked) for name in ("floor", "floor_id"))
+    wins_tie = pc.and_(pc.equal(found["score"], floor), pc.less(found["vec_id"], floor_id))
+    return found.filter(pc.or_(pc.greater(found["score"], floor), wins_tie).fill_null(True))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     ranked = top_k(found, "query_id", [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

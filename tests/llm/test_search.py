@@ -57,10 +57,15 @@ def by_one_bit_codes(spark, rows):
     return bag(OneBitIndex.build(table).search(table.where("vec_id % 20 = 0"), 20))
 
 
+def with_floors(block, floors):
+    return block[: len(floors)].append_column("floor", floors)
+
+
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "COMPONENTS_PER_SHARD", 5000)
     monkeypatch.setattr(tiles, "COMPONENTS_PER_BLOCK", 200)
+    monkeypatch.setattr(tiles, "WAVE_GROWTH", 2)
     monkeypatch.setattr(max_score, "FIRST_WINDOW", 8)
 
 
@@ -83,18 +88,32 @@ def test_max_score_skips_most_postings_of_sparse_vectors(monkeypatch):
         return traverse(window, asking, lists, *more)
 
     monkeypatch.setattr(max_score.Postings, "traverse", counting)
-    _, ids, _ = max_score._search_windows(table[:50], list(max_score._windows(table)), 5)
+    windows = list(max_score._windows(table))
+    _, ids, best = max_score._search_windows(with_floors(table, pa.nulls(50, pa.int64())), windows, 5)
     scores = matrix[:50] @ matrix.T
     np.fill_diagonal(scores, scores.min() - 1)
     assert ids.tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
     assert sum(traversed) < 0.3 * ((matrix[:50] != 0) @ (matrix != 0).sum(axis=0)).sum()
 
+    without_floors = sum(traversed)
+    assert max_score._search_windows(with_floors(table, pa.array(best[4::5])), windows, 5)[1].tolist() == ids.tolist()
+    assert sum(traversed) - without_floors < 0.7 * without_floors
+
 
 def test_one_bit_search_keeps_its_recall_with_ties_and_odd_rows(spark, small_tiles):
     rows = uneven_rows()
     assert recall(by_one_bit_codes(spark, rows + ZERO + UNUSABLE + rows[:50]), brute_force(rows)) >= 0.98
 
 
+def test_copies_of_a_neighbour_tie_by_id_even_where_its_error_bound_fails(spark):
+    source = np.random.default_rng(4)
+    common = (10 + source.standard_normal(24)).tolist()
+    rows = [(vec_id, common if vec_id % 20 else (source.random(24) + 0.1).tolist()) for vec_id in range(600)]
+    table = vectors(spark, rows)
+    found = OneBitIndex.build(table).search(table.where("vec_id % 20 = 0"), 20, confidence=0)
+    assert bag(found) == bag(brute_force(rows))
+
+
 def test_one_bit_estimates_are_unbiased_and_mostly_within_their_bounds():
     source = np.random.default_rng(2)
     rows, query = source.standard_normal((4000, 64)) + 1, source.standard_normal(64)
@@ -117,11 +136,22 @@ def test_one_bit_search_reranks_few_vectors_of_a_full_shard(monkeypatch):
         return exact(left, left_rows, *more)
 
     monkeypatch.setattr(one_bit_search, "_inner_products", counting)
-    ((asked, ids, _),) = one_bit_search._search_shard(quantizer, shard[:100], shard, 20, 1.9)
+    block = with_floors(shard, pa.nulls(100, pa.float64()))
+    ((asked, ids, scores),) = one_bit_search._search_shard(quantizer, block, shard, 20, 1.9)
     best = np.argsort(-(rows[:100] @ rows.T), axis=1)[:, 1:21]
     assert (best[asked] == ids[:, None]).sum() >= 0.98 * best.size
     assert sum(reranked) < 0.03 * 100 * len(rows)
 
+    without_floors = sum(reranked)
+    list(one_bit_search._search_shard(quantizer, with_floors(shard, pa.array(scores[2::20])), shard, 20, 1.9))
+    assert sum(reranked) - without_floors < 0.3 * without_floors
+
+
+@pytest.mark.parametrize(("shards", "count"), [(1, 1), (8, 1), (9, 2), (60_000, 6)])
+def test_a_few_waves_cover_every_shard_once(shards, count):
+    waves = list(tiles._waves(shards))
+    assert len(waves) == count and [shard for wave in waves for shard in wave] == list(range(shards))
+
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, [1.0, 0.5]), (1, [-1.0, 0.0]), (20, [0.0, 2.0])]])
 def test_fewer_candidates_than_asked_for(spark, rows):

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched, chain
+from itertools import batched, chain, groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,9 +32,12 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _HEADER_BYTES = 500
 _BATCH_BYTES = 4 << 20
+# Files are read in runs of records of about this many compressed bytes, and a task reads several runs.
+BYTES_PER_RUN = 1 << 20
+_BYTES_PER_READER = 32 << 20
 
 _PLACE = [("file", pa.string()), ("offset", pa.int64()), ("page_id", pa.int64()), ("record_type", pa.string())]
-_INDEX = pa.schema([*_PLACE, ("length", pa.int64())])
+_INDEX = pa.schema([*_PLACE, ("length", pa.int64()), ("url", pa.string()), ("content", pa.binary())])
 _RECORDS = pa.schema(
     [
         *_PLACE,
@@ -62,9 +66,10 @@ def write_archives(
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` to a new ``folder``.
 
-    The files are in ``archives``. ``index`` is a Parquet table of each record's file, offset and length; it is
-    committed last, so a folder without it is unfinished. Of equal payloads of at least ``min_revisit_bytes``, that with
-    the largest ``page_id`` is a response and the others are revisits of it. Records are dated ``captured``, or now.
+    The files are in ``archives``. ``index`` is a Parquet table of each record's file, offset, length and url, with the
+    SHA-256 of its ``content``; it is committed last, so a folder without it is unfinished. Of equal payloads of at
+    least ``min_revisit_bytes``, that with the largest ``page_id`` is a response and the others are revisits of it.
+    Records are dated ``captured``, or now.
 
     Null html is an empty payload, a null url is ``about:blank``, and characters that a URI cannot hold are
     percent-encoded. A null id is smaller than any other. If the response's row is repeated, the repeats revisit it.
@@ -144,7 +149,8 @@ def _records(rows: Iterator[dict], date: str) -> Iterator[tuple[dict, bytes]]:
             }
         http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
         block = warc_format.message("HTTP/1.1 200 OK", http, payload if is_response else b"")
-        yield {"page_id": page["page_id"], "record_type": fields["WARC-Type"]}, warc_format.record(fields, block)
+        entry = {**page, "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "content": content}
+        yield entry, warc_format.record(fields, block)
         repeat += 1
 
 
@@ -170,36 +176,66 @@ def _write_file(records: Iterator[tuple[dict, bytes]], uri: str, name: str, opti
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The response and revisit records of the archives in ``folder``, each file streamed by one task.
+    """The response and revisit records of the archives in ``folder``. The index lets several tasks share a file.
 
     A row has ``file``, ``offset``, ``page_id``, ``record_type``, ``url``, ``payload`` (null for a revisit), the full
     payload's ``payload_bytes`` and ``payload_digest``, and the page that a revisit ``refers_to``. A file that is
     missing, cut off or damaged is an error.
     """
-    files = spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index").groupBy("file").count()
-    files, file_count = materialize_measuring(files, F.count("*"))
-    uri = uri_of(spark, f"{folder}/archives")
+    neighbours = _read_index(spark, folder).groupBy("file", F.floor(F.col("offset") / BYTES_PER_RUN))
+    runs = neighbours.agg(F.min("offset").alias("offset"), F.sum("length").alias("length"), F.count("*").alias("count"))
+    return _read_runs(runs, folder)
+
+
+def fetch_pages(wanted: DataFrame, folder: str) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of the archived records whose ``page_id`` is among those ``wanted``.
+
+    Only the frames that hold their payloads are read, each once; a revisit gets the payload of its response. An id
+    that is null or not in the archives gives no row, and asking twice changes nothing.
+    """
+    index = _read_index(wanted.sparkSession, folder)
+    pages = materialize(index.select("page_id", "url", "content").join(wanted.select("page_id"), "page_id", "semi"))
+    responses = index.where("record_type = 'response'").join(pages.select("content").distinct(), "content", "semi")
+    places = responses.groupBy("content").agg(F.min(F.struct("file", "offset", "length")).alias("place"))
+    places = materialize(places.select("content", "place.*"))
+    payloads = _read_runs(places.withColumn("count", F.lit(1)), folder).join(places, ["file", "offset"])
+    html = F.col("payload").cast("string").alias("html")
+    return pages.join(payloads.select("content", html), "content").drop("content")
+
+
+def _read_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
+
+
+def _read_runs(runs: DataFrame, folder: str) -> DataFrame:
+    """The ``count`` records that take up ``length`` bytes from each ``offset`` of a ``file``."""
+    runs, total = materialize_measuring(runs.select("file", "offset", "length", "count"), F.sum("length"))
+    uri = uri_of(runs.sparkSession, f"{folder}/archives")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for listed in batch.to_pylist():
-                yield from _read_file(uri, listed["file"], listed["count"])
+        for name, of_file in groupby((run for batch in batches for run in batch.to_pylist()), itemgetter("file")):
+            yield from _read_file(uri, name, of_file)
 
-    return files.repartitionByRange(max(file_count, 1), "file").mapInArrow(read, from_arrow_schema(_RECORDS))
+    spread = runs.repartitionByRange(task_count(runs.sparkSession, total or 0, _BYTES_PER_READER), "file", "offset")
+    return spread.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _read_file(uri: str, name: str, expected: int) -> Iterator[pa.RecordBatch]:
+def _read_file(uri: str, name: str, runs: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     file_system, base = FileSystem.from_uri(uri)
     rows, size = [], 0
     with file_system.open_input_file(f"{base}/{name}") as stream:
-        for offset, data in warc_format.read_frames(stream):
-            rows.append({"file": name, "offset": offset, **_parse(data)})
-            size, expected = size + len(data), expected - 1
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                rows, size = [], 0
-    if expected:
-        raise EOFError(f"{name} does not hold the records that the index lists.")
+        decompressor = warc_format.open_container(stream)
+        for run in runs:
+            stream.seek(run["offset"])
+            missing = run["count"]
+            for offset, data in islice(warc_format.read_frames(stream, decompressor), missing):
+                rows.append({"file": name, "offset": offset, **_parse(data)})
+                size, missing = size + len(data), missing - 1
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    rows, size = [], 0
+            if missing:
+                raise EOFError(f"{name} does not hold the records that the index lists.")
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 

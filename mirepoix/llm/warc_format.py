@@ -77,9 +77,9 @@ def open_container(stream: BinaryIO) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
 
-def read_frames(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """The offset and content of each record's frame, with one record in memory at a time."""
-    decompressor, unread = open_container(stream), b""
+def read_frames(stream: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[tuple[int, bytes]]:
+    """The offset and content of each frame from the stream's position on, with one record in memory at a time."""
+    unread = b""
     while unread := unread or stream.read(_READ_BYTES):
         offset, frame = stream.tell() - len(unread), decompressor.decompressobj()
         parts = [frame.decompress(unread)]

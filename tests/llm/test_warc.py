@@ -11,8 +11,8 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from mirepoix.llm import queries
-from mirepoix.llm.warc import ArchiveOptions, read_archives, write_archives
+from mirepoix.llm import queries, warc
+from mirepoix.llm.warc import ArchiveOptions, fetch_pages, read_archives, write_archives
 from tests.llm.corpora import bag, prose, stored, with_clashing_columns
 
 # Made-up pages, among them one whose text imitates a record.
@@ -89,6 +89,26 @@ def test_a_second_attempt_writes_the_same_bytes_and_no_folder_is_overwritten(spa
         write_archives(pages(spark, PAGES), str(tmp_path / "one"))
 
 
+def test_files_are_read_in_runs_and_single_pages_from_their_own_frames(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "crawl"
+    write_archives(pages(spark, PAGES), str(folder))
+    monkeypatch.setattr(warc, "BYTES_PER_RUN", 1000)
+    assert bag(read_archives(spark, str(folder)).select(*SUMMARY, "payload")) == bag(expected_records(PAGES))
+
+    # Frames that nobody asks for are deliberately wiped.
+    for entry in spark.read.parquet(str(folder / "index")).where("page_id BETWEEN 10 AND 290").collect():
+        with (folder / "archives" / entry.file).open("r+b") as file:
+            file.seek(entry.offset)
+            file.write(bytes(entry.length))
+    ids = [0, 3, 3, 4, 400, 402, 403, 999]
+    wanted = spark.createDataFrame([(page_id, "clash") for page_id in [*ids, None]], "page_id bigint, url string")
+    fetched = fetch_pages(wanted, str(folder)).collect()
+    expected = [(page_id, html or "") for page_id, _, html in PAGES if page_id in ids]
+    assert bag((row.page_id, row.html) for row in fetched) == bag(expected)
+    assert [row.url for row in fetched if row.page_id == 3] == ["https://example.com/3"]
+    assert fetch_pages(wanted.limit(0), str(folder)).collect() == []
+
+
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
     write_archives(pages(spark, PAGES[:20]), str(tmp_path / "crawl"))
     file = next((tmp_path / "crawl" / "archives").iterdir())

@@ -94,15 +94,18 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix as rows of ``docs``, one for each epoch that takes any of a document's words.
 
-        Where an epoch takes only some blocks of a document, ``text`` is cut down to those.
+        Where an epoch takes only some blocks of a document, ``text`` is cut down to those. Within a partition, rows
+        follow the order of the mix, so sources alternate and the repeats of a document are not packed side by side.
         """
-        identity, pieces = unused_name(self.docs, "identity"), unused_name(self.docs, "pieces")
+        identity, pieces, place = (unused_name(self.docs, name) for name in ("identity", "pieces", "place"))
         listed = F.when(F.sum("length") < F.max("size"), F.sort_array(F.collect_list(F.struct("start", "length"))))
-        copies = self.pieces().groupBy("identity", "row", "epoch").agg(listed).drop("row", "epoch")
+        first_place = F.min(F.struct("shard", "slot", "offset"))
+        copies = self.pieces().groupBy("identity", "row", "epoch").agg(listed, first_place).drop("row", "epoch")
         rows = self.docs.withColumn(identity, _identity()).dropDuplicates([identity])
         stretches = _cut(text_or_empty(), rf"{WORD_PATTERN}[\x20\x09-\x0D]*", F.col(pieces))
         text = F.when(F.col(pieces).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), ""))
-        return rows.join(copies.toDF(identity, pieces), identity).withColumn("text", text).drop(identity, pieces)
+        mixed = rows.join(copies.toDF(identity, pieces, place), identity).withColumn("text", text)
+        return mixed.drop(identity, pieces).sortWithinPartitions(place).drop(place)
 
 
 def _cut(text: Column, word: str, pieces: Column) -> Column:

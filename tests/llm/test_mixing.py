@@ -78,6 +78,12 @@ def test_blocks_and_documents_hold_the_words_that_usage_counts(mix):
     assert max(Counter(block.source for block in blocks if len(block.words) != 32).values()) <= 3
 
 
+def test_the_repeats_of_a_document_lie_apart(mix):
+    ids = [row.doc_id for row in mix.documents().collect() if row.doc_id in range(150)]
+    repeats, adjacent = len(ids) - len(set(ids)), np.count_nonzero(np.diff(ids) == 0)
+    assert adjacent < 0.2 * repeats
+
+
 def test_the_plan_depends_on_the_seed_and_not_on_the_partitions(spark, mix):
     docs = documents(spark, corpus()[::-1], "source").repartition(7)
     same, other = (

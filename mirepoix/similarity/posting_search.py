@@ -133,9 +133,8 @@ def place_in_cells(asking: DataFrame, members: DataFrame) -> DataFrame:
         return copied.selectExpr(f"xxhash64(term, band, {part}, {lane}) AS cell", *columns, "mass", *tails)
 
     visits = visits.join(wanted, ["term", "band"])
-    members = members.selectExpr(
-        "*", f"{_band('reach')} AS band"
-    ).join(wanted, ["term", "band"]).where("reach >= needed")
+    banded = members.selectExpr("*", f"{_band('reach')} AS band")
+    members = banded.join(wanted, ["term", "band"]).where("reach >= needed")
     probes = placed(visits, parts, "copy", "pmod(xxhash64(id), lanes)", "false AS is_member", "id AS probe_id", "floor")
     members = placed(
         members, "lanes", f"pmod(xxhash64(id), {parts})", "copy", "true AS is_member", "id AS match_id", "tie"

@@ -15,9 +15,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from mirepoix.operators.skew import broadcast_if_small
 from mirepoix.scratch import materialize, scratch_path
@@ -25,6 +25,8 @@ from mirepoix.sources import files
 
 # This many parts of one tier are rewritten as one part of the next, so a stream leaves few parts behind.
 PARTS_PER_TIER = 8
+# Up to this many wanted keys are handed to the Parquet reader, which then skips the pages that hold none of them.
+MAX_PUSHED_KEYS = 500
 _PART_NAME = re.compile("([0-9]{8})-[0-9a-f]{32}")
 
 
@@ -45,6 +47,7 @@ class Snapshot:
         """A table, or only the rows that agree with some row of ``matching`` in all of that frame's columns.
 
         Give a table that takes upserts only key columns to match, as they are applied before versions are merged.
+        ``matching`` is read twice, so it should be stored or materialised.
         """
         if name not in self:
             raise LookupError(f"The store at {self.root} has no table '{name}'.")
@@ -57,13 +60,26 @@ class Snapshot:
         scans = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
         rows = reduce(DataFrame.unionByName, scans)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.where(_may_match(matching)).join(matching, matching.columns, "left_semi")
         if keys and len(parts) > 1:
             newest = [F.max_by(name, "_part").alias(name) for name in rows.columns if name not in keys]
             rows = rows.groupBy(*keys).agg(*newest)
         return rows.select(*schema.names)
 
 
+def _may_match(matching: DataFrame) -> Column:
+    """A filter that a scan can apply and every match passes: the values of the first column, if they are few."""
+    key = matching.schema[0]
+    if not isinstance(key.dataType, StringType | IntegralType):
+        return F.lit(True)
+    # In hexadecimal, any bytes survive the way through Python and SQL.
+    codes = matching.select(F.hex(F.col(key.name).cast("string"))).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if not 0 < len(codes) <= MAX_PUSHED_KEYS:
+        return F.lit(bool(codes))
+    values = (f"cast(cast(X'{code}' AS string) AS {key.dataType.simpleString()})" for (code,) in codes)
+    return F.expr(f"`{key.name}` IN ({', '.join(values)})")
+
+
 def _new_table(rows: DataFrame) -> dict:
     return {"schema": rows.schema.toNullable().jsonValue(), "keys": [], "parts": []}
 

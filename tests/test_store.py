@@ -11,6 +11,19 @@ def frame(spark, *pairs):
     return spark.createDataFrame(list(pairs), "name string, amount bigint")
 
 
+@pytest.mark.parametrize(("limit", "most_rows_read"), [(500, 50_000), (1, 200_000)])
+def test_a_few_wanted_keys_read_a_fraction_of_the_table(spark, store, monkeypatch, limit, most_rows_read):
+    monkeypatch.setattr(store_module, "MAX_PUSHED_KEYS", limit)
+    with store.transaction() as tables:
+        tables.replace("stock", spark.range(200_000).selectExpr('printf("it\'s %06d", id) AS name', "id AS amount"))
+    wanted = frame(spark, ("it's 000007", 0), ("it's 000008", 0), ("crème", 0), (None, 0)).select("name")
+    found = tables.read("stock", matching=wanted.hint("broadcast"))
+    assert rows(found) == [("it's 000007", 7), ("it's 000008", 8)]
+    scan = found._jdf.queryExecution().executedPlan().finalPhysicalPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() <= most_rows_read and "parquet" in scan.nodeName()
+    assert rows(tables.read("stock", matching=wanted.where("name IS NULL"))) == []
+
+
 def test_a_failed_transaction_changes_nothing(spark, store):
     with store.transaction() as tables:
         tables.replace("stock", frame(spark, ("salt", 1)))

@@ -10,9 +10,11 @@ from itertools import accumulate
 from operator import and_
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mirepoix.operators.ranking import number_rows
+from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize
 
 
@@ -92,3 +94,22 @@ def partition_starts(rows: DataFrame, partition: str, size: str) -> list[int]:
 def longs(values: Sequence[int]) -> Column:
     """A literal array of longs, handed over in one piece however long it is."""
     return F.from_json(F.lit(str([int(value) for value in values])), "array<bigint>")
+
+
+def number_within(rows: DataFrame, group: str, order: Sequence[str], section_rows: int = 1 << 16) -> DataFrame:
+    """Sort narrow rows by ``group`` and ``order``, nulls first, and number them without giving a group to one task.
+
+    Rows gain their ``position`` in the group from 0, the ``group_size``, the ``group_start`` in the whole table, and
+    the ``section`` of ``section_rows`` consecutive rows that they lie in.
+    """
+    # The serial number lets the range partitioner divide even a mass of equal rows.
+    saved = materialize_releasing(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = number_rows(saved, [group, *order, "serial"], "rank").drop("serial")
+    ranked = ranked.withColumn("section", F.expr(f"(rank - 1) div {section_rows}"))
+    whole_group = Window.partitionBy(group)
+    extents = ranked.groupBy(group, "section").agg(
+        F.min(F.min("rank")).over(whole_group).alias("group_start"),
+        F.sum(F.count("*")).over(whole_group).alias("group_size"),
+    )
+    placed = join_nulls_equal(ranked, lookup_table(extents), [group, "section"])
+    return placed.withColumn("position", F.col("rank") - F.col("group_start")).drop("rank")

@@ -25,6 +25,9 @@ from mirepoix.llm.personal_data.classifier import train_span_classifier
 from mirepoix.llm.personal_data.examples import planted_examples
 from mirepoix.llm.personal_data.redaction import find_personal_data
 from mirepoix.llm.repeats import remove_repeats
+from mirepoix.llm.secret_scan.markov import train_randomness_model
+from mirepoix.llm.secret_scan.samples import labelled_samples, vocabulary_words
+from mirepoix.llm.secret_scan.scanning import FORMATS, find_secrets
 from mirepoix.llm.token_files import read_token_files, write_token_files
 from mirepoix.llm.tokens import vocabulary_path
 from mirepoix.llm.warc import read_archives, write_archives
@@ -52,6 +55,10 @@ def _ids_crc32(ids: str) -> Column:
     return F.arrow_udf(checksums, "bigint")(ids).alias("ids_crc32")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """A model of the labelled documents, without the quarter that is held out to judge it."""
     return train_language_model(docs.where(~_held_out()), vocabulary_path("piece_bpe_32k.model"))
@@ -113,8 +120,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(spans, lambda span: span["kind"] == kind)
 
     def listed(spans: Column) -> Column:
-        by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
-        return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return _listed(F.concat(*(of_kind(spans, kind) for kind in KINDS)))
 
     docs = load_spread(spark, data_dir, "documents", "doc_id")
     found = find_personal_data(docs.select("doc_id", "text"), train_span_classifier(planted_examples(docs)))
@@ -140,3 +146,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
     groups = similarity_groups(load_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that have a strict format."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    samples = labelled_samples(docs, vocabulary_words(vocabulary_path("byte_bpe_50k.json")))
+    counts = (F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS)
+    digest = F.sha2(_listed(of_kind(*FORMATS)), 256).alias("base_sha256")
+    found = find_secrets(docs, train_randomness_model(samples))
+    return found.select("doc_id", *counts, digest, _listed(F.col("secrets")).alias("spans"))

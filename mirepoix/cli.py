@@ -11,7 +11,7 @@ from mirepoix.operators.lookups import answer_lookups
 from mirepoix.plans import capacity_store, index_store, migrations, recipe_store, responses
 from mirepoix.session import build_session
 from mirepoix.similarity.duplicates import TOP_MATCHES
-from mirepoix.sources.deliveries import read_lines
+from mirepoix.sources.lines import read_lines
 from mirepoix.sources.recipe_json import list_recipe_files
 from mirepoix.sources.requests import LOOKUP_SCHEMA, parse_uploads, read_lookups, read_uploads
 from mirepoix.sources.store import Store

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirepoix.functions import strict_json as json
-from mirepoix.sources.deliveries import list_files, read_lines
+from mirepoix.sources.deliveries import list_files
+from mirepoix.sources.lines import read_lines
 
 _TEXT_FIELDS = ("code_icao", "code_iata", "full_name", "category")
 _NUMBER_FIELDS = ("average_speed_mph", "volume", "payload")
@@ -40,7 +41,7 @@ def parse_aircraft_lines(lines: DataFrame) -> DataFrame:
 def read_aircraft(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalogue from a file, or from a folder of files that follow each other in name order."""
     lines = read_lines(list_files(spark, path))
-    return parse_aircraft_lines(lines.select(F.struct("file_name", "offset"), "line").toDF("line_no", "json_text"))
+    return parse_aircraft_lines(lines.select(F.struct("file_name", "position"), "line").toDF("line_no", "json_text"))
 
 
 def unpack_aircraft_lines(lines: DataFrame, folder: str) -> str:

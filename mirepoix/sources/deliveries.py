@@ -4,7 +4,8 @@ Spark's own file sources pass over empty files and names that start with ``_`` o
 must be loaded or reported in full, so only the markers that writers leave behind are skipped here. Tasks reach the
 files through PyArrow, which knows local, HDFS, S3, GCS and Azure paths.
 
-A *listing* has one row per file: ``file_name`` (its path within the folder), ``size``, ``folder`` and ``path``.
+A *listing* has one row per file: ``file_name`` (its path within the folder), ``size`` and the millisecond at which it
+was ``modified``, and for readers its ``folder``, its ``path`` and the name that it is ``stored_as``.
 """
 
 from __future__ import annotations
@@ -19,24 +20,24 @@ from itertools import batched
 from typing import BinaryIO
 from urllib.parse import unquote_plus
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mirepoix.scratch import materialize_measuring
 from mirepoix.session import task_count
-from mirepoix.sources.files import exists, make_folder, uri_of
+from mirepoix.sources.files import exists, full_path, make_folder, uri_of, walk
 
-# A task reads about this much, and a larger file of lines is divided among tasks.
+# A task reads about this much.
 BYTES_PER_TASK = 32 << 20
 _OPEN_COST_BYTES = 32 << 10
-_BATCH_BYTES = 4 << 20
 
+_FOUND = pa.schema(zip(("file_name", "stored_as", "path", "size", "modified"), 3 * ["string"] + 2 * ["int64"]))
 _MARKER = re.compile(r"(^|/)(_SUCCESS$|_temporary/|_spark_metadata/)|\.(crc|draft|_COPYING_)$")
 _COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
+_CODEC_ERROR = re.compile(r"Truncated compressed stream|\w+ (inflate|decompress\w*) fail")
 # When unpacked, a name that a file system or reader might misread is URL-encoded behind this prefix.
 _ESCAPED = "escaped="
 _PLAIN_NAME = r"^[A-Za-z0-9_.-]+\.(csv|json)\z"
@@ -47,22 +48,36 @@ def list_files(spark: SparkSession, path: str, required: bool = True) -> DataFra
     if not exists(spark, path):
         raise FileNotFoundError(f"Path not found: {path}")
     folder = uri_of(spark, path)
+    try:
+        FileSystem.from_uri(folder)
+    except (pa.ArrowException, OSError):
+        found = _listing(full_path(spark, path), walk(spark, path))
+        listed = spark.createDataFrame(pa.Table.from_batches(found, _FOUND))
+    else:
+        listed = _list_in_tasks(spark, folder)
+    listed, count = materialize_measuring(listed, F.count("*"))
+    if required and not count:
+        raise FileNotFoundError(f"No files found in: {path}")
+    return listed.withColumn("folder", F.lit(folder))
+
 
+def _list_in_tasks(spark: SparkSession, folder: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
             file_system, base = FileSystem.from_uri(folder)
             top = file_system.get_file_info(base)
             found = [top] if top.is_file else file_system.get_file_info(FileSelector(base, recursive=True))
-            named = ((file.path[len(base) :].lstrip("/") or file.base_name, file) for file in found if file.is_file)
-            rows = ((_unescaped(name), file.size, file.path) for name, file in named if not _MARKER.search(name))
-            for some in batched(rows, 10_000):
-                yield pa.record_batch(list(map(list, zip(*some))), names=["file_name", "size", "path"])
+            files = ((file.path, file.size, (file.mtime_ns or 0) // 10**6) for file in found if file.is_file)
+            yield from _listing(base, files)
 
-    listed = spark.range(1, numPartitions=1).mapInArrow(scan, "file_name string, size bigint, path string")
-    listed, count = materialize_measuring(listed, F.count("*"))
-    if required and not count:
-        raise FileNotFoundError(f"No files found in: {path}")
-    return listed.withColumn("folder", F.lit(folder))
+    return spark.range(1, numPartitions=1).mapInArrow(scan, from_arrow_schema(_FOUND))
+
+
+def _listing(base: str, files: Iterable[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+    named = ((path[len(base) :].lstrip("/") or path.rpartition("/")[2], path, *facts) for path, *facts in files)
+    rows = ((_unescaped(name), name, *facts) for name, *facts in named if not _MARKER.search(name))
+    for some in batched(rows, 10_000):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_FOUND)
 
 
 def _unescaped(name: str) -> str:
@@ -74,10 +89,35 @@ def is_compressed() -> Column:
     return F.col("path").rlike(_COMPRESSED)
 
 
-def spread_files(listed: DataFrame, *by: str) -> DataFrame:
+def spread_files(listed: DataFrame) -> DataFrame:
     """Deal a listing out to as many tasks as its files' sizes call for."""
     work = 0 if listed.isStreaming else listed.coalesce(1).agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0]
-    return listed.repartition(task_count(listed.sparkSession, work or 0, BYTES_PER_TASK), "path", *by)
+    return listed.repartition(task_count(listed.sparkSession, work or 0, BYTES_PER_TASK), "path")
+
+
+class _Unpacked(io.RawIOBase):
+    """A compressed file. If it is damaged or cut off, it ends in a null byte, which no parser takes for sound text."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return 0 if self._stream.closed else self._stream.readinto(buffer)
+        except OSError as error:
+            # A failure of the storage says nothing about the file, and is left to the retry of the task.
+            if not _CODEC_ERROR.match(str(error)):
+                raise
+        self._stream.close()
+        buffer[0] = 0
+        return 1
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
 
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
@@ -87,7 +127,7 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]
         if "content" in file:
             raw = io.BytesIO(file["content"])
         elif re.search(_COMPRESSED, file["path"]):
-            raw = connect(file["folder"]).open_input_stream(file["path"])
+            raw = _Unpacked(connect(file["folder"]).open_input_stream(file["path"]))
         else:
             raw = connect(file["folder"]).open_input_file(file["path"])
         with io.BufferedReader(raw) as stream:
@@ -119,59 +159,6 @@ def file_digests(files: DataFrame) -> DataFrame:
     return _map_files(files, lambda stream: hashlib.file_digest(stream, "sha256").hexdigest().encode(), "sha256")
 
 
-def read_lines(listed: DataFrame) -> DataFrame:
-    """``file_name``, byte ``offset`` and text of every non-empty ``line`` of a batch or stream of listed files.
-
-    Lines end in LF or CRLF, and a byte order mark is dropped. A line belongs to the part of its file where it starts.
-    """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for file, stream in opened(batches):
-            for offset, text in _whole_lines(stream, file["start"], file["stop"]):
-                waiting.append((file["file_name"], offset, text))
-                size += len(text)
-                if size >= _BATCH_BYTES:
-                    yield _split_lines(*zip(*waiting))
-                    waiting, size = [], 0
-        if waiting:
-            yield _split_lines(*zip(*waiting))
-
-    last = F.when(is_compressed(), 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
-    parts = listed.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(BYTES_PER_TASK)))).withColumns(
-        {
-            "stop": F.when(is_compressed(), 2**62).otherwise(F.col("start") + BYTES_PER_TASK),
-            "size": F.least(F.col("size") - F.col("start"), F.when(~is_compressed(), BYTES_PER_TASK)),
-        }
-    )
-    lines = spread_files(parts, "start").mapInArrow(read, "file_name string, offset bigint, line binary")
-    line = F.col("line").cast("string")
-    return lines.withColumn(
-        "line", F.when(F.col("offset") == 0, F.regexp_replace(line, r"^\uFEFF", "")).otherwise(line)
-    )
-
-
-def _whole_lines(stream: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
-    """Runs of the lines that start from ``start`` up to ``stop``, each with its offset."""
-    if start:
-        start = stream.seek(start - 1) + len(stream.readline())
-    while start < stop and (text := stream.read(min(stop - start, _BATCH_BYTES))):
-        text += b"" if text.endswith(b"\n") else stream.readline()
-        yield start, text
-        start += len(text)
-
-
-def _split_lines(names: tuple[str, ...], offsets: tuple[int, ...], texts: tuple[bytes, ...]) -> pa.RecordBatch:
-    lists = pc.split_pattern(pa.array(texts), b"\n")
-    lines, runs = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-    lengths = pc.binary_length(lines).to_numpy().astype(np.int64) + 1
-    starts = np.cumsum(lengths) - lengths
-    starts += (np.array(offsets) - starts[lists.offsets.to_numpy()[:-1]])[runs]
-    lines = pc.if_else(pc.ends_with(lines, b"\r"), pc.binary_slice(lines, 0, -1), lines)
-    rows = pa.record_batch({"file_name": pa.array(names).take(runs), "offset": starts, "line": lines})
-    return rows.filter(pc.not_equal(lines, b""))
-
-
 def unpack_files(archive: DataFrame, folder: str) -> str:
     """Restore rows of ``file_name`` and ``content`` as files in ``folder``, which is returned.
 

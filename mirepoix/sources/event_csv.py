@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirepoix.functions.text import or_empty
-from mirepoix.sources.deliveries import read_lines
+from mirepoix.sources.lines import read_lines_after_header
 
 # The fields of an event line, in order.
 EVENT_FIELDS = (
@@ -22,7 +22,7 @@ _NUMBER_FORMS = {"int": r"^[+-]?[0-9]+\z", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.
 
 def read_event_lines(listed: DataFrame) -> DataFrame:
     """``file_name`` and ``line`` for the lines of listed files after the first, which is the header even if empty."""
-    return read_lines(listed).where(F.col("offset") > 0).drop("offset")
+    return read_lines_after_header(listed).drop("position")
 
 
 def split_event_lines(deliveries: DataFrame) -> DataFrame:

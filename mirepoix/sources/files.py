@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,16 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The full path, the size and the millisecond of the last change of every file at or under a path."""
+    file_system, location = _locate(spark, path)
+    for entry in file_system.listStatus(location):
+        if entry.isDirectory():
+            yield from walk(spark, entry.getPath().toString())
+        else:
+            yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirepoix.functions import strict_json as json
-from mirepoix.sources.deliveries import list_files, read_lines
+from mirepoix.sources.deliveries import list_files
+from mirepoix.sources.lines import read_lines
 
 _RECIPE = "struct<name: string, ingredients: array<struct<name: string, quantity: string>>>"
 LOOKUP_SCHEMA = "query_id bigint, requested_at timestamp_ntz, ingredient string, result_limit int"
@@ -47,12 +48,12 @@ def _parse(
     for path, has_type in types.items():
         problem = problem.when(~_absent_or(has_type, _field(path)), f"Wrong type: {path}")
     parsed = json.with_documents(lines, "line", "request").withColumn("query_id", _whole_number(_field("query_id")))
-    place = F.when(unreadable, F.concat_ws(":", "file_name", "offset"))
-    return parsed.withColumns({**values, "problem": problem, "place": place}).drop("request", "file_name", "offset")
+    place = F.when(unreadable, F.concat_ws(":", "file_name", "position.part", "position.row"))
+    return parsed.withColumns({**values, "problem": problem, "place": place}).drop("request", "file_name", "position")
 
 
 def parse_lookups(lines: DataFrame) -> DataFrame:
-    """Lookups from rows of ``file_name``, ``offset`` and ``line``."""
+    """Lookups from rows of ``file_name``, ``position`` and ``line``."""
     values = {
         "requested_at": _field("requested_at").try_cast("timestamp_ntz"),
         "ingredient": _field("ingredient").try_cast("string"),
@@ -63,7 +64,7 @@ def parse_lookups(lines: DataFrame) -> DataFrame:
 
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
-    """Uploads from rows of ``file_name``, ``offset`` and ``line``."""
+    """Uploads from rows of ``file_name``, ``position`` and ``line``."""
 
     def is_item(item: Column) -> Column:
         name, quantity = (_absent_or(json.is_string, json.field(item, part)) for part in ("name", "quantity"))

@@ -21,7 +21,7 @@ FLIGHT_EVENT_SCHEMA = (
 
 REPLAY_BATCHES = 3
 _PARTITION_BYTES = 16 << 20
-_LISTING = "file_name string, size bigint, path string, folder string"
+_LISTING = "file_name string, stored_as string, path string, size bigint, modified bigint, folder string"
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

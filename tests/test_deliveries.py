@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mirepoix.plans.responses import write_lookup_responses
-from mirepoix.sources import deliveries, event_csv, json_sections, recipe_json
-from mirepoix.sources.deliveries import list_files, read_lines
+from mirepoix.session import configure
+from mirepoix.sources import event_csv, json_sections, recipe_json
+from mirepoix.sources.deliveries import list_files
+from mirepoix.sources.lines import read_lines
 from mirepoix.sources.requests import parse_lookups, read_lookups, read_uploads
 from mirepoix.streaming import requests
 from mirepoix.streaming.sources import Inbox
@@ -40,7 +43,7 @@ def test_sections_say_what_the_whole_array_says(elements, trailing_comma, damage
     found, statuses = [], set()
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(json_sections, "SECTION_BYTES", section_bytes)
-        for before, continued, section in json_sections.cut_array(io.BytesIO(text.encode()), "a.json"):
+        for before, continued, section, _ in json_sections.cut_array(io.BytesIO(text.encode()), recipe_json.FIELDS):
             status, items = read_file(section.decode(errors="replace"))
             statuses.add(status)
             assert "broken" in statuses or before == len(found)
@@ -56,12 +59,6 @@ def test_an_array_beyond_the_size_of_one_parsed_value_is_read(spark, tmp_path):
     assert described(spark, tmp_path) == [("large.json.gz", "repaired", 15_000, 30_000)]
 
 
-def test_an_element_too_large_to_parse_is_an_error_that_names_its_file(monkeypatch):
-    monkeypatch.setattr(json_sections, "MAX_ELEMENT_BYTES", 100)
-    with pytest.raises(ValueError, match="huge.json"):
-        list(json_sections.cut_array(io.BytesIO(json.dumps([1, "x" * 200]).encode()), "huge.json"))
-
-
 def test_every_file_but_the_markers_is_reported(spark, tmp_path):
     folder, kept = tmp_path / "in [1] +%20é", ["_b.json", ".c.json", "a:1.json", "more/d.json"]
     (folder / "more").mkdir(parents=True)
@@ -80,8 +77,9 @@ def test_no_delivered_files_give_no_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("bytes_per_task", [40_000, 1 << 20])
-def test_both_event_readers_skip_the_first_line_and_nothing_else(spark, tmp_path, monkeypatch, bytes_per_task):
-    monkeypatch.setattr(deliveries, "BYTES_PER_TASK", bytes_per_task)
+def test_both_event_readers_skip_the_first_line_and_nothing_else(spark, tmp_path, bytes_per_task):
+    spark = configure(spark.newSession())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", bytes_per_task)
     contents = {
         "blank first line.csv": "\nfirst event\nsecond",
         "_windows.csv": "\r\n\r\nfirst\revent\r\n\r\n \r\n",
@@ -96,6 +94,44 @@ def test_both_event_readers_skip_the_first_line_and_nothing_else(spark, tmp_path
     assert len(from_files) == 2 + 2 + 9001
 
 
+def test_spark_scans_the_ordinary_files_and_only_the_others_are_read_apart(spark, tmp_path):
+    folder, text = tmp_path / "in [1] +%20é", "\ufeffone\r\n\ntwo \r two\nthree".encode()
+    ordinary = ["a b+%41é.txt", "day=1/b.txt", "c.txt.gz", "d.txt.bz2"]
+    others = ["_e.txt", ".f/g.txt", "h:1.txt", "i.txt.zst", "j.txt.lz4"]
+    for names in (ordinary, ordinary + others):
+        for name in names:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            with pa.output_stream(folder / name) as file:
+                file.write(text)
+        (folder / "empty.txt").touch()
+        lines = read_lines(list_files(spark, str(folder)))
+        found = lines.orderBy("file_name", "position").select("file_name", "line").collect()
+        assert found == [(name, line) for name in sorted(names) for line in ("one", "two \r two", "three")]
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan text" in plan
+        assert ("InArrow" in plan) == (names != ordinary)
+    for name in (ordinary[0], others[0]):
+        assert rows(read_lines(list_files(spark, str(folder / name))).select("file_name")) == 3 * [(name,)]
+
+
+def test_files_from_before_the_listed_ones_are_not_opened(spark, tmp_path):
+    (tmp_path / "loaded.txt.gz").write_text("opening this would fail")
+    os.utime(tmp_path / "loaded.txt.gz", (1e9, 1e9))
+    (tmp_path / "new.txt").write_text("new")
+    listed = list_files(spark, str(tmp_path)).where("file_name = 'new.txt'")
+    (tmp_path / "after the listing.txt").write_text("not yet")
+    assert rows(read_lines(listed).select("line")) == [("new",)]
+
+
+def test_lines_are_read_from_a_path_that_only_spark_can_open(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one")
+    (tmp_path / "empty.txt").touch()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.site.link./inbox", tmp_path.as_uri())
+    listed = list_files(spark, "viewfs://site/inbox")
+    assert rows(listed.select("file_name")) == [("a.txt",), ("empty.txt",)]
+    assert rows(read_lines(listed).select("file_name", "line")) == [("a.txt", "one")]
+
+
 def test_batch_and_stream_give_each_bad_lookup_line_one_error(spark, tmp_path, store):
     unreadable = ["{", "{", "[1]", '{"query_id": "9", "ingredient": "salt"}', '{"query_id": 1} trailing']
     mistyped = ['{"query_id": 3, "ingredient": "salt", "result_limit": "ten"}', '{"query_id": 4, "ingredient": 7}']

@@ -52,6 +52,11 @@ def index(spark: SparkSession, args: argparse.Namespace) -> None:
     index_store.write_index(Store(spark, args.index), built, built_from=recipes)
 
 
+def reindex(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the index within a recipe store up to date with its tables, and print where it is."""
+    print(index_store.reindex_store(spark, args.store).root)
+
+
 def update_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a folder of recipe JSON files to an index."""
     index_store.update_index(Store(spark, args.index), list_recipe_files(spark, args.folder))
@@ -113,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     command(index, "store", "index").add_argument(
         "--comma-joined", action="store_true", help="cut lines as the older store did"
     )
+    command(reindex, "store")
     command(update_index, "folder", "index")
     watching = command(watch_uploads, "index", "folder", "output")
     watching.add_argument("--every", help="keep running, such as '1 minute'")

@@ -136,10 +136,13 @@ upload_keys AS (
     FROM (SELECT query_id, unnest(ingredients) AS raw_text FROM uploads) JOIN texts USING (raw_text)
     WHERE normalized_key IS NOT NULL)"""
 
-WEIGHT_STEPS = f"""
+
+def weight_steps(lines: str) -> str:
+    """Steps from the recipes and a table of their lines to the postings and the uploads' matches."""
+    return f"""
 recipe_texts AS (
     SELECT recipe_id, concat_ws(' ', title, string_agg(raw_text, ' ' ORDER BY pos)) AS text
-    FROM recipes LEFT JOIN lines USING (recipe_id) GROUP BY recipe_id, title),
+    FROM recipes LEFT JOIN {lines} USING (recipe_id) GROUP BY recipe_id, title),
 recipe_tokens AS (SELECT recipe_id, {tokens("text")} AS tokens FROM recipe_texts),
 term_counts AS (
     SELECT recipe_id, token, count(*) AS term_count, count(*) / any_value(total) AS tf
@@ -176,6 +179,9 @@ matches AS (
         FROM shared GROUP BY ALL)
     JOIN recipes USING (recipe_id))"""
 
+
+WEIGHT_STEPS = weight_steps("lines")
+
 FLIGHT_STEPS = ",".join(
     [
         _flights("capacity", "true"),

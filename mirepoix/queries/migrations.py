@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mirepoix.operators import merge
 from mirepoix.operators.cooccurrence import count_pairs
 from mirepoix.operators.recipes import comma_joined_lines, recipe_headers
-from mirepoix.plans import migrations
-from mirepoix.plans.recipe_store import LINES, PAIRS
+from mirepoix.plans import index_store, migrations
+from mirepoix.plans.recipe_store import LINES, PAIRS, write_recipe_tables
 from mirepoix.queries import inputs
 from mirepoix.similarity.duplicates import find_duplicates
 from mirepoix.similarity.index import SearchIndex
@@ -56,6 +56,19 @@ def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.summarize_ingredients(migrated.read(LINES), migrated.read(PAIRS))
 
 
+def reindex_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index a store that holds the older lines beside the current recipes, and report what a search sees of each id.
+
+    An older line with a stored recipe's id adds to that recipe's text. Any other is an orphan and is never matched.
+    """
+    store = Store.in_scratch(spark, "recipes")
+    with store.transaction() as tables:
+        write_recipe_tables(tables, inputs.records(spark, data_dir))
+        tables.append(LINES, merge.backfill_keys(load_table(spark, data_dir, "legacy_lines")))
+    index = index_store.read_index(index_store.reindex_store(spark, store.root).snapshot())
+    return index_store.search_coverage(store.snapshot(), index, find_duplicates(inputs.uploads(spark, data_dir), index))
+
+
 def upsert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older pair table after the pairs of the older lines have been recounted into it."""
     store = _older_store(spark, data_dir)

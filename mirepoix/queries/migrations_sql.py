@@ -1,6 +1,6 @@
 """What the migration queries return, as SQL."""
 
-from mirepoix.queries.inputs_sql import KEY_STEPS, using
+from mirepoix.queries.inputs_sql import KEY_STEPS, RECIPE_STEPS, using, weight_steps
 
 _OLD_PAIRS = """old_pairs AS (
     SELECT ingredient_a, ingredient_b, max(pair_count) AS old_count FROM ingredient_match
@@ -46,3 +46,15 @@ SELECT * FROM (
             list(normalized_key ORDER BY pos) FILTER (normalized_key IS NOT NULL) AS listed
         FROM keyed_lines GROUP BY ALL))
 WHERE fragment <> '' AND normalized_key IS NOT NULL"""
+
+_ALL_LINES = """all_lines AS (
+    SELECT recipe_id, pos, raw_text FROM lines UNION ALL SELECT recipe_id, NULL, raw_text FROM legacy_lines)"""
+REINDEX_STORE = using(RECIPE_STEPS, _ALL_LINES, weight_steps("all_lines")) + """
+SELECT recipe_id, title IS NULL AS is_orphan, coalesce(line_count, 0) AS line_count,
+    coalesce(posting_count, 0) AS posting_count, coalesce(match_count, 0) AS match_count, best_similarity
+FROM (SELECT recipe_id, title FROM recipes)
+FULL JOIN (SELECT recipe_id, count(*) AS line_count FROM all_lines GROUP BY ALL) USING (recipe_id)
+LEFT JOIN (SELECT recipe_id, count(*) AS posting_count FROM postings GROUP BY ALL) USING (recipe_id)
+LEFT JOIN (
+    SELECT recipe_id, count(*) AS match_count, max(similarity) AS best_similarity
+    FROM matches WHERE match_rank <= 5 GROUP BY ALL) USING (recipe_id)"""

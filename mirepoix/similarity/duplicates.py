@@ -24,19 +24,18 @@ UPLOAD_NAMES = {"probe_id": "query_id", "match_id": "recipe_id", "tie": "title"}
 MATCH_COLUMNS = ("query_id", "match_rank", "recipe_id", "title", "similarity")
 
 
-def _weighted(valid: DataFrame, model: IdfModel) -> DataFrame:
-    texts = valid.select("query_id", document_text(F.col("name"), F.col("ingredients"))).toDF("id", "text")
-    return model.weigh(count_terms(texts))
+def _term_counts(valid: DataFrame) -> DataFrame:
+    return count_terms(valid.select("query_id", document_text(F.col("name"), F.col("ingredients"))).toDF("id", "text"))
 
 
 def weigh_uploads(valid: DataFrame, model: IdfModel) -> DataFrame:
     """The weighted terms of valid uploads, materialised: their name and ingredient names, without quantities."""
-    return materialize(_weighted(valid, model))
+    return materialize(model.weigh(_term_counts(valid)))
 
 
 def match_uploads(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES, floor: float = 0.0) -> DataFrame:
     """The matches of :func:`find_duplicates` with the number of their ``shared_tokens``."""
-    matches = index.search(_weighted(valid, index.model), k, floor).withColumnsRenamed(UPLOAD_NAMES)
+    matches = index.search(index.weigh(_term_counts(valid)), k, floor).withColumnsRenamed(UPLOAD_NAMES)
     return matches.select(*MATCH_COLUMNS, F.col("shared").alias("shared_tokens"))
 
 

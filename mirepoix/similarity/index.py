@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import lookup_table
+from mirepoix.operators.skew import broadcast_if_small, lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.session import side_by_side
-from mirepoix.similarity.posting_search import best_matches, best_other_matches, similarity_links
+from mirepoix.similarity.kernel import Work
+from mirepoix.similarity.posting_blocks import PostingBlocks
+from mirepoix.similarity.posting_search import Probes, best_matches
 from mirepoix.similarity.search import near_duplicates
+from mirepoix.similarity.self_join import best_other_matches, similarity_links
 from mirepoix.similarity.tfidf import IdfModel, count_terms, vector_totals
-from mirepoix.similarity.vectors import COSINE, Packed, first_copies, masses, oversized, pack, search_vectors
+from mirepoix.similarity.vectors import COSINE, masses, oversized, pack, search_vectors
 
 # A recipe with more text than this is not brought to one task.
 MAX_BYTES_PER_TASK = 4 << 20
@@ -69,9 +72,13 @@ class SearchIndex:
 
     @classmethod
     def from_recipes(cls, headers: DataFrame, lines: DataFrame) -> SearchIndex:
-        """Index recipes by their title and the ``raw_text`` of their lines. Ties go by title."""
+        """Index recipes by their title and the ``raw_text`` of their lines. Ties go by title.
+
+        A line whose id has no header is left out, and counts towards no document frequency.
+        """
         sizes = lines.groupBy("recipe_id").agg(F.sum(F.octet_length("raw_text") + 1).alias("text_bytes"))
-        return cls._from_texts(headers.select("recipe_id", "title").join(sizes, "recipe_id", "left"), lines)
+        owned = lines.join(broadcast_if_small(headers.select("recipe_id")), "recipe_id", "left_semi")
+        return cls._from_texts(headers.select("recipe_id", "title").join(sizes, "recipe_id", "left"), owned)
 
     @classmethod
     def _from_texts(cls, sized: DataFrame, lines: DataFrame) -> SearchIndex:
@@ -81,20 +88,33 @@ class SearchIndex:
         counts = count_terms(recipe_texts(sized, lines), heavy)
         return replace(cls.from_counts(counts, sized.drop("text_bytes").toDF("id", "tie"), size), heavy=lambda: heavy)
 
-    def _search_vectors(self) -> DataFrame:
-        return search_vectors(self.postings, self.documents, self.heavy())
+    @cached_property
+    def work(self) -> Work:
+        """What the searches of this index have cost so far."""
+        context = self.documents.sparkSession.sparkContext
+        return Work(context.accumulator(0), context.accumulator(0))
 
-    def findable(self, k: int) -> DataFrame:
-        """The search vectors of all documents that can be among someone's best ``k``."""
-        return first_copies(self._search_vectors(), k)
+    @cached_property
+    def blocks(self) -> PostingBlocks:
+        """The postings in blocks, which the first search saves for all later ones."""
+        made = self.make_blocks()
+        return replace(made, blocks=materialize(made.blocks.drop("term_counts")))
+
+    def make_blocks(self) -> PostingBlocks:
+        return PostingBlocks.of(self.postings, self.documents, max(self.model.frequencies.total, self.model.size))
+
+    def _search_vectors(self) -> DataFrame:
+        weighted = self.postings.withColumn("weight", F.col("term_count") * self.model.idf)
+        return search_vectors(weighted, self.documents, self.heavy())
 
-    def _pack_sides(self, queries: DataFrame, k: int) -> list[Packed]:
-        """The vectors of some queries, and those of the documents that they have to be compared with."""
-        return side_by_side(queries.sparkSession, lambda: Packed.of(queries), lambda: Packed.of(self.findable(k)))
+    def weigh(self, counts: DataFrame) -> DataFrame:
+        """The term counts of some queries, weighted for a search."""
+        return self.model.weigh(counts)
 
     def search(self, entries: DataFrame, k: int, floor: float = 0.0) -> DataFrame:
         """The ``k`` best matches of each weighted query, from ``floor`` up. Unseen terms count only in its mass."""
-        return best_matches(*self._pack_sides(search_vectors(entries), k), k, floor)
+        probes, blocks = side_by_side(entries.sparkSession, lambda: Probes.of(entries), lambda: self.blocks)
+        return best_matches(probes, blocks, k, floor, self.work)
 
     def postings_of(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The postings of the documents that some rows name, weighted by count and idf, materialised."""
@@ -128,7 +148,7 @@ class SearchIndex:
 
     def near_duplicates(self, threshold: float, k: int) -> DataFrame:
         """For each document, its ``k`` best matches among the others that reach ``threshold``."""
-        return best_other_matches(Packed.of(self._search_vectors()), k, threshold)
+        return best_other_matches(self._search_vectors(), k, threshold, self.work)
 
     def near_duplicate_texts(self, threshold: float, k: int) -> DataFrame:
         """The same for long texts, whose vectors are too costly to send to each of their rare terms' lists."""
@@ -137,4 +157,4 @@ class SearchIndex:
 
     def links(self, threshold: float) -> DataFrame:
         """Enough links to connect all documents whose similarity reaches ``threshold``."""
-        return similarity_links(Packed.of(self._search_vectors()), threshold)
+        return similarity_links(self._search_vectors(), threshold, self.work)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 
 # Scores are made in tiles of this many probes by members, which fit a processor's cache.
 TILE_PROBES = 256
@@ -20,6 +22,20 @@ Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
 """The ascending rows of some probes and members of a block, and the matrix of their scores."""
 
 
+class Work(NamedTuple):
+    """Running totals of the pairs that have ``met`` in searches, and of those that were ``scored`` in full."""
+
+    met: Accumulator[int]
+    scored: Accumulator[int]
+
+
+def run_bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and where the last one ends."""
+    opens = np.ones(len(keys) + 1, bool)
+    opens[1:-1] = keys[1:] != keys[:-1]
+    return np.flatnonzero(opens)
+
+
 def roles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a block's probes and of its members."""
     return np.flatnonzero(block["probe_id"].is_valid()), np.flatnonzero(block["match_id"].is_valid())
@@ -29,7 +45,7 @@ def runs(rows: np.ndarray, length: int) -> list[np.ndarray]:
     return [rows[start : start + length] for start in range(0, len(rows), length)]
 
 
-def _spans(stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def spans(stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes of several ranges, one after the other."""
     return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
@@ -47,7 +63,7 @@ class UnitVectors:
 
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each entry of some rows: the place of its row among them, its term and its weight."""
-        entries = _spans(self.ends[rows], self.sizes[rows])
+        entries = spans(self.ends[rows], self.sizes[rows])
         return np.arange(len(rows)).repeat(self.sizes[rows]), self.terms[entries], self.weights[entries]
 
     def screen(self, probes: np.ndarray, members: np.ndarray, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,7 +118,7 @@ class UnitVectors:
             member_matrix = matrix(member_rows, member_dense).T
             for probe_rows, dense, (place, term, weight) in asking:
                 cosines, length = matrix(probe_rows, dense) @ member_matrix, list_length[term]
-                postings = _spans(list_end[term], length)
+                postings = spans(list_end[term], length)
                 cells = np.repeat(place * len(member_rows), length) + posted_place[postings]
                 np.add.at(cosines.reshape(-1), cells, np.repeat(weight, length) * posted_weight[postings])
                 yield probe_rows, member_rows, without_self(probe_rows, member_rows, cosines)
@@ -124,15 +140,3 @@ def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         values.append(scores[rows, columns[-1]])
         scores[rows, columns[-1]] = -np.inf
     return np.stack(columns, axis=1), np.stack(values, axis=1)
-
-
-def merge_linked(roots: np.ndarray, probes: np.ndarray, members: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Update each row's root so that all probes and members that are ``linked`` share one."""
-    while (linked := linked & (roots[probes, None] != roots[members])).any():
-        across, down = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        left = roots[probes[np.concatenate([across, linked[:, down].argmax(axis=0)])]]
-        right = roots[members[np.concatenate([linked[across].argmax(axis=1), down])]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots

@@ -1,222 +1,213 @@
-"""Exact top-k cosine search through posting lists, of which it reads only the parts that can matter.
+"""Exact top-k cosine search through blocks of postings, of which it reads only those that can matter.
 
-A vector's terms run from rare to common, and its *reach* at a term is the norm of what is left from there on, the whole
-having norm 1. Two vectors are scored in the list of the first term that they share. From there on lies all that they
-have in common, so only those tails travel, and their cosine is at most the product of their reaches.
+Nothing but scalars travels: a probe goes to a shard as one row per term, and meets that shard's blocks of these terms.
+There its partial scores are added up from the rarest term on, until the terms that are left cannot lift a new document
+to the k-th best score. Only the survivors are then looked up in the remaining blocks (Turtle and Flood, "Query
+Evaluation: Strategies and Optimizations", 1995). A document lies in one shard, so no pair is scored twice.
 
-Hence a probe with a floor for its k-th best score skips every list where its own reach is lower, and in the others
-the bands of postings whose reach is too low. It gets that floor from a first pass over its rarest lists.
+A probe first searches a few shards that hold its rarest terms. Its k-th best score there is a *floor*, from which
+follows the weight that a term needs if the first thing that a match shares with the probe is to be that term. The probe
+visits another shard only if one of its blocks has such a maximum, and a stored index applies that test in its scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mirepoix.operators.ranking import top_k
-from mirepoix.operators.skew import lookup_table
-from mirepoix.similarity import blocks, kernel
-from mirepoix.similarity.search import SLACK, best_first, wide_scores
-from mirepoix.similarity.vectors import COSINE, Packed, first_copies, rounded
-
-# The first pass reads a probe's lists while its reach is above this, or while they are too short to fill its top k.
-SEED_REACH = 0.85
-_SEED_POSTINGS_PER_MATCH = 8
-# A list is cut by reach into bands of about this many postings.
-POSTINGS_PER_BAND = 128
-_MAX_BANDS = 16
-# A band of a common term is cut into parts, and the probes that ask for it into lanes, of at most about these sizes.
-POSTINGS_PER_PART = 20_000
-ENTRIES_PER_LANE = 200_000
-_TILE_ENTRIES = 1024
-_TILE_CELLS = 1 << 20
+from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
+from mirepoix.scratch import materialize, materialize_measuring
+from mirepoix.session import task_count
+from mirepoix.similarity.kernel import Work, run_bounds, runs
+from mirepoix.similarity.posting_blocks import SLOT_BITS, PostingBlocks
+from mirepoix.similarity.search import SLACK, best_first
+from mirepoix.similarity.vectors import rounded
+
+# A task takes one shard and one lane of probes. A lane has at most about this many terms in all.
+ENTRIES_PER_LANE = 500_000
+# Where cores would idle, lanes are made smaller, down to this size.
+_LEAST_ENTRIES_PER_LANE = 4_000
+_BLOCKS_PER_TASK = 10_000
+# A lookup costs several additions, so adding goes on until the remaining terms can bring only this share of the bar.
+_LOOKUP_GAIN = 0.6
+# Between blocks, the bar is raised by the scores of this many of the last block's documents. Any will do for a bound.
+_WITNESSES = 4_000
+_LOOKUPS_AT_ONCE = 1 << 18
+
+
+@dataclass(frozen=True)
+class Probes:
+    """The saved ``entries`` of some queries, of which there are ``size``.
+
+    An entry has a known ``term`` with its unit ``weight``, the norm of the ``rest`` of the probe after it, from rare
+    terms to common ones, and the number of postings that the ``rarer`` terms have.
+    """
 
-_MATCH = ["probe_id", "match_id", "tie"]
+    entries: DataFrame
+    size: int
 
-_Tile = tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]
-"""The rows of some probes that may reach their floor and of some members, their scores, and both sides' matrices."""
+    @classmethod
+    def of(cls, weighted: DataFrame) -> Probes:
+        whole = Window.partitionBy("id")
+        ordered, square = whole.orderBy("df", "term"), F.col("weight") * F.col("weight")
+        mass, passed = F.sum(square).over(whole), F.sum(square).over(ordered)
+        entries = weighted.select(
+            F.col("id").alias("probe_id"),
+            "term",
+            "df",
+            (F.col("weight") / F.sqrt(mass)).alias("weight"),
+            F.sqrt(F.greatest(1 - passed / mass, F.lit(0))).alias("rest"),
+            (F.sum("df").over(ordered) - F.col("df")).alias("rarer"),
+        )
+        return cls(*materialize_measuring(entries.where("df > 0"), F.count("*")))
 
 
-def best_matches(probes: Packed, corpus: Packed, k: int, floor: float = 0.0) -> DataFrame:
-    """For each probe, the ``k`` corpus vectors with the highest cosine that share a term with it and reach ``floor``.
+def best_matches(probes: Probes, index: PostingBlocks, k: int, floor: float, work: Work) -> DataFrame:
+    """For each probe, the ``k`` documents with the highest cosine that share a term with it and reach ``floor``.
 
     The result has ``probe_id``, ``match_rank``, ``match_id``, that match's ``tie``, ``similarity`` and the number of
     ``shared`` terms. Equal scores go to the lowest tie, then the lowest id.
     """
-    return _ranked(_candidates(probes, corpus, k, floor), k)
+    if k < 1:
+        raise ValueError("At least one match must be asked for.")
+    cores_per_shard = math.ceil(probes.entries.sparkSession.sparkContext.defaultParallelism / index.shards)
+    lanes = max(probes.size // ENTRIES_PER_LANE + 1, min(probes.size // _LEAST_ENTRIES_PER_LANE, cores_per_shard))
+    asking = probes.entries.withColumns({"lane": hash_bucket("probe_id", lanes), "floor": F.lit(float(floor))})
 
+    def search(routed: DataFrame) -> DataFrame:
+        return _search_shards(routed, index, lanes, k, work)
 
-def best_other_matches(vectors: Packed, k: int, floor: float) -> DataFrame:
-    """The :func:`best_matches` of each vector among the other vectors."""
-    corpus = Packed(first_copies(vectors.rows, k + 1), vectors.has_wide)
-    return _ranked(_candidates(vectors, corpus, k + 1, floor, min_df=2).where("probe_id != match_id"), k)
+    if index.shards <= k:
+        return _ranked(search(asking.withColumn("shard", F.explode(F.lit(list(range(index.shards)))))), index, k)
+    first = materialize(_first_visits(asking, index, k))
+    seeds = materialize(search(asking.join(first, "probe_id")))
+    last = top_k(seeds, "probe_id", [F.desc("similarity")], k, "place").where(f"place = {k}")
+    raised = asking.join(last.select("probe_id", "similarity"), "probe_id", "left")
+    asking = materialize(raised.withColumn("floor", F.greatest("floor", "similarity")).drop("similarity"))
+    later = materialize(_promising_visits(asking, index).join(first, first.columns, "left_anti"))
+    return _ranked(seeds.union(search(asking.join(later, "probe_id"))), index, k)
 
 
-def similarity_links(vectors: Packed, floor: float) -> DataFrame:
-    """A few links per vector, ``probe_id`` to ``match_id``, that form the same clusters as all pairs from ``floor``."""
-    corpus, pair = first_copies(vectors.rows, 1), ["probe_id", "match_id"]
-    placed = place_in_cells(_postings(vectors.rows, 2).withColumn("floor", F.lit(float(floor))), _postings(corpus, 2))
-    links = _map_cells(placed, _Cells.links, placed.select(pair).schema)
-    return links.unionByName(_wide_scores(vectors.rows, corpus, floor).select(pair)) if vectors.has_wide else links
+def _meet_maxima(asking: DataFrame, index: PostingBlocks) -> DataFrame:
+    """Each entry with the ``shard`` and ``max_weight`` of every block of its term that has the ``needed`` weight."""
+    wanted = lookup_table(asking.groupBy("term", "lane").agg(F.min("needed").alias("needed")))
+    maxima = index.blocks_for(wanted).select("term", "shard", "max_weight").join(wanted, "term")
+    maxima = maxima.where("max_weight >= needed").drop("needed")
+    return asking.join(maxima, ["term", "lane"]).where("max_weight >= needed")
 
 
-def _candidates(probes: Packed, corpus: Packed, k: int, floor: float, min_df: int = 1) -> DataFrame:
-    """A few matches from each place where a probe has looked, among which are its best ``k``."""
-    if k < 1:
-        raise ValueError("At least one match must be asked for.")
-    members = _postings(corpus.rows, min_df)
-    asking = _postings(probes.rows, min_df).withColumn("floor", F.lit(float(floor)))
-
-    def search(visitors: DataFrame) -> DataFrame:
-        placed = place_in_cells(visitors, members)
-        schema = placed.selectExpr(*_MATCH, "0D AS similarity", "0L AS shared").schema
-        return _map_cells(placed, lambda cells: cells.best(k), schema)
-
-    if floor > 0:
-        matches = search(asking)
-    else:
-        is_seed = F.expr(f"reach > {SEED_REACH} OR rarer_df < {_SEED_POSTINGS_PER_MATCH * k}")
-        seeds = lookup_table(_ranked(search(asking.where(is_seed)), k))
-        floors = seeds.where(f"match_rank = {k}").selectExpr("probe_id AS id", "similarity AS floor")
-        others = _postings(probes.rows.join(floors, "id", "left").fillna({"floor": 0.0}), min_df).where(~is_seed)
-        matches = seeds.drop("match_rank").unionByName(search(others))
-    if probes.has_wide or corpus.has_wide:
-        wide = top_k(_wide_scores(probes.rows, corpus.rows, floor), "probe_id", best_first(), k, "match_rank")
-        matches = matches.unionByName(wide.select(matches.columns))
-    return matches
-
-
-def _wide_scores(probes: DataFrame, corpus: DataFrame, floor: float) -> DataFrame:
-    return wide_scores(blocks.two_sided(probes.drop("tie"), corpus).withColumn("floor", F.lit(floor)), COSINE)
-
-
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    """A pair may also meet in the lists of its later terms, with less in common. Its best meeting is the whole one."""
-    once = matches.repartition("probe_id").groupBy(_MATCH)
-    once = once.agg(F.expr("max(similarity) AS similarity"), F.expr("max(shared) AS shared"))
-    return top_k(once, "probe_id", best_first(), k, "match_rank")
-
-
-def _postings(vectors: DataFrame, min_df: int) -> DataFrame:
-    """A row for each ``term`` of each vector that is not wide, with its ``place`` there and the vector's ``reach``."""
-    entries = vectors.where("NOT wide").selectExpr("*", "posexplode(terms) AS (place, term)")
-    return entries.where(f"dfs[place] >= {min_df}").selectExpr(
-        "* EXCEPT (dfs, rests)",
-        "dfs[place] AS df",
-        "coalesce(get(dfs, place - 1), 0) AS rarer_df",
-        "sqrt(rests[place] / mass) AS reach",
-    )
-
-
-def _band(reach: str) -> str:
-    bands = f"least(ceil(df / {POSTINGS_PER_BAND}), {_MAX_BANDS})"
-    return f"greatest(least(floor({reach} * {bands}), {bands} - 1), 0)"
-
-
-def place_in_cells(asking: DataFrame, members: DataFrame) -> DataFrame:
-    """The tails of probes and members in each ``cell``: a part of a band of a list, and a lane of its probes."""
-    needed, parts = f"(floor - {SLACK}) / reach", f"ceil(df / {POSTINGS_PER_PART})"
-    visits = asking.where(f"{needed} <= 1").selectExpr("*", f"explode(sequence({_band(needed)}, {_band('1')})) AS band")
-    lanes = F.expr(f"ceil(sum(size(terms) - place) / {ENTRIES_PER_LANE}) AS lanes")
-    wanted = lookup_table(visits.groupBy("term", "band").agg(F.expr(f"min({needed}) AS needed"), lanes))
-
-    def placed(rows: DataFrame, copies: str, part: str, lane: str, *columns: str) -> DataFrame:
-        tails = (f"slice({name}, place + 1, size({name})) AS {name}" for name in ("terms", "weights"))
-        copied = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy")
-        return copied.selectExpr(f"xxhash64(term, band, {part}, {lane}) AS cell", *columns, "mass", *tails)
-
-    visits = visits.join(wanted, ["term", "band"])
-    banded = members.selectExpr("*", f"{_band('reach')} AS band")
-    members = banded.join(wanted, ["term", "band"]).where("reach >= needed")
-    probes = placed(visits, parts, "copy", "pmod(xxhash64(id), lanes)", "false AS is_member", "id AS probe_id", "floor")
-    members = placed(
-        members, "lanes", f"pmod(xxhash64(id), {parts})", "copy", "true AS is_member", "id AS match_id", "tie"
-    )
-    return probes.unionByName(members, allowMissingColumns=True)
-
-
-def _map_cells(placed: DataFrame, reduce: Callable[[_Cells], pa.Table], schema: StructType) -> DataFrame:
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A cell's probes come first and are kept, while its members stream past."""
-        held: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
-            rows = pa.Table.from_batches([*held, batch]).combine_chunks()
-            yield from reduce(_Cells(rows)).to_batches()
-            held = rows.filter((pc.field("cell") == rows["cell"][-1]) & ~pc.field("is_member")).to_batches()
-
-    ordered = placed.repartition("cell").sortWithinPartitions("cell", "is_member", "tie", "match_id")
-    return ordered.mapInArrow(stream, schema.toNullable())
-
-
-class _Cells:
-    """Consecutive cells, each with its probes and then its members in the order of ties."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        self.rows, self.vectors, self.floors = rows, kernel.UnitVectors(rows), rows["floor"].to_numpy().copy()
-        cells = rows["cell"].to_numpy()
-        self.edges = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1, [len(cells)]])
-        self.bounds = np.concatenate([[0], self.vectors.ends])
-        self.owners = np.arange(len(rows)).repeat(self.vectors.sizes)
-        # The matrix column of each term that the present probes have. All other terms share column 0.
-        self.columns = np.zeros(self.vectors.term_count, np.int64)
-
-    def best(self, k: int) -> pa.Table:
-        """Matches that include each probe's best ``k`` from its floor up. Floors rise as matches are found."""
+def _first_visits(asking: DataFrame, index: PostingBlocks, k: int) -> DataFrame:
+    """Up to ``k`` shards per probe: those where its rarest terms weigh most."""
+    rarest = _meet_maxima(asking.where(f"rarer < {k}").withColumn("needed", F.lit(0.0)), index)
+    best = top_k(rarest, "probe_id", ["rarer", F.desc("max_weight"), "shard"], k, "place")
+    return best.select("probe_id", "shard").distinct()
+
+
+def _promising_visits(asking: DataFrame, index: PostingBlocks) -> DataFrame:
+    """The shards in which a probe may reach its floor.
+
+    A document whose first shared term has the weight sin(a) scores at most ``weight * sin(a) + rest * cos(a)``.
+    """
+    share = f"(floor - {SLACK}) / hypot(weight, rest)"
+    needed = F.expr(f"sin(greatest(atan2(weight, rest) - acos(greatest({share}, 0)), 0))")
+    opening = asking.where(f"{share} <= 1").withColumn("needed", needed)
+    return _meet_maxima(opening, index).select("probe_id", "shard").distinct()
+
+
+def _search_shards(routed: DataFrame, index: PostingBlocks, lanes: int, k: int, work: Work) -> DataFrame:
+    """The best ``k`` of each probe in each shard that its entries are routed to, by ``number``."""
+    wanted, block_count = measured_lookup_table(routed.select("term", "shard", "lane").distinct(), F.count("*"))
+    blocks = index.blocks_for(wanted).select("term", "shard", "max_weight", "slots", "weights")
+    entries = routed.select("shard", "lane", "probe_id", "floor", "term", "weight")
+    schema = entries.selectExpr("probe_id", "0L AS number", "0D AS similarity", "0L AS shared").schema.toNullable()
+    # Dealt out in turn: hashing would give some tasks several of a few large groups and others none.
+    tasks = min(index.shards * lanes, task_count(routed.sparkSession, block_count, _BLOCKS_PER_TASK))
+    task = F.expr(f"int((bigint(shard) * {lanes} + lane) % {tasks})")
+    both = entries.unionByName(blocks.join(wanted, ["term", "shard"]), allowMissingColumns=True)
+    groups = both.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "shard", "lane")
+
+    def search(rows: pa.Table) -> pa.Table:
+        is_block = rows["slots"].is_valid()
+        return _Shard(rows.filter(is_block), k, work).search(rows.filter(pc.invert(is_block)))
+
+    return groups.applyInArrow(search, schema)
+
+
+def _ranked(matches: DataFrame, index: PostingBlocks, k: int) -> DataFrame:
+    """Ids and ties are fetched only for the matches that their score alone does not rule out."""
+    place = F.rank().over(Window.partitionBy("probe_id").orderBy(F.desc("similarity")))
+    best = lookup_table(matches.withColumn("place", place).where(f"place <= {k}").drop("place"))
+    named = best.join(index.documents_for(best).selectExpr("number", "id AS match_id", "tie"), "number")
+    return top_k(named.drop("number"), "probe_id", best_first(), k, "match_rank")
+
+
+class _Shard:
+    """The blocks of one shard that a lane of probes asks for, the shortest first."""
+
+    def __init__(self, blocks: pa.Table, k: int, work: Work) -> None:
+        blocks = blocks.take(pc.sort_indices(pc.list_value_length(blocks["slots"])))
+        self.terms, self.maxima, self.k, self.work = blocks["term"], blocks["max_weight"].to_numpy(), k, work
+        self.slots, self.weights = (pc.list_flatten(blocks[name]).to_numpy() for name in ("slots", "weights"))
+        self.slots, lengths = self.slots.astype(np.intp), pc.list_value_length(blocks["slots"]).to_numpy()
+        self.extents = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(lengths).tolist()])]
+        self.keys = (np.arange(len(blocks)) << SLOT_BITS).repeat(lengths) + self.slots
+        self.scores = np.zeros(self.slots.max(initial=0) + 1)
+
+    def search(self, entries: pa.Table) -> pa.Table:
+        first_number = entries["shard"][0].as_py() << SLOT_BITS
+        entries = entries.append_column("block", pc.index_in(entries["term"], self.terms).cast(pa.int64()))
+        entries = entries.filter(entries["block"].is_valid())
+        entries = entries.sort_by([("probe_id", "ascending"), ("block", "ascending")])
+        blocks, weights, floors = (entries[name].to_numpy() for name in ("block", "weight", "floor"))
+        bounds = run_bounds(pc.rank(entries["probe_id"], tiebreaker="dense").to_numpy())
         found = [np.empty((4, 0), np.int64)]
-        for probes, members, scores, (left, right) in self._tiles():
-            columns, best = kernel.top_columns(scores, min(k, len(members)))
-            if best.shape[1] == k:
-                self.floors[probes] = np.maximum(self.floors[probes], best[:, -1])
-            kept = np.nonzero(best >= self.floors[probes, None])
-            shared = (left[kept[0]] * right[columns[kept]] > 0).sum(axis=1)
-            found.append((probes[kept[0]], members[columns[kept]], best[kept], shared))
-        probes, members, scores, shared = map(np.concatenate, zip(*found))
-        sides = {name: self.rows[name].take(rows) for name, rows in zip(_MATCH, (probes, members, members))}
-        return pa.table({**sides, "similarity": scores.astype(float), "shared": shared})
-
-    def links(self) -> pa.Table:
-        """At most one link per row, which together connect all probes and members that reach the floor."""
-        roots = np.arange(len(self.rows))
-        for probes, members, scores, _ in self._tiles():
-            rows, linked = np.union1d(roots[probes], roots[members]), scores >= self.floors[probes, None]
-            down, across = rows.searchsorted(roots[probes]), rows.searchsorted(roots[members])
-            roots[rows] = rows[kernel.merge_linked(np.arange(len(rows)), down, across, linked)]
-            # Rows of the cell that pointed to one of these roots follow it, so that every row points to a root.
-            cell = slice(rows[0], self.edges[self.edges.searchsorted(rows[0], "right")])
-            roots[cell] = roots[roots[cell]]
-        ids = pc.coalesce(self.rows["probe_id"], self.rows["match_id"])
-        return pa.table({"probe_id": ids, "match_id": ids.take(roots)}).filter(pc.not_equal(ids, ids.take(roots)))
-
-    def _tiles(self) -> Iterator[_Tile]:
-        is_member = self.rows["is_member"].to_numpy()
-        for start, stop in pairwise(self.edges.tolist()):
-            first_member = start + int(is_member[start:stop].searchsorted(True))
-            while start < first_member < stop:
-                end = min(first_member, self.bounds.searchsorted(self.bounds[start] + _TILE_ENTRIES))
-                yield from self._tiles_of(start, end, first_member, stop)
-                start = end
-
-    def _tiles_of(self, start: int, end: int, first_member: int, stop: int) -> Iterator[_Tile]:
-        held = np.unique(self.vectors.terms[self.bounds[start] : self.bounds[end]])
-        self.columns[held], width = np.arange(1, len(held) + 1), len(held) + 1
-        probes, step = self._matrix(start, end, width), max(1, min(kernel.TILE_MEMBERS, _TILE_CELLS // width))
-        for first in range(first_member, stop, step):
-            members = self._matrix(first, min(first + step, stop), width)
-            cosines = probes @ members.T
-            hopeful = np.flatnonzero(cosines.max(axis=1) > np.maximum(self.floors[start:end] - SLACK, 0))
-            if len(hopeful):
-                scores = np.where(cosines[hopeful] > 0, rounded(cosines[hopeful]), -1)
-                yield start + hopeful, first + np.arange(len(members)), scores, (probes[hopeful], members)
-        self.columns[held] = 0
-
-    def _matrix(self, start: int, stop: int, width: int) -> np.ndarray:
-        matrix, entries = np.zeros((stop - start, width)), slice(self.bounds[start], self.bounds[stop])
-        matrix[self.owners[entries] - start, self.columns[self.vectors.terms[entries]]] = self.vectors.weights[entries]
-        return matrix
+        for start, stop in pairwise(bounds.tolist()):
+            slots, scores, shared = self._best(blocks[start:stop], weights[start:stop], floors[start])
+            found.append((np.full(len(slots), start), first_number + slots, scores, shared))
+        rows, numbers, scores, shared = map(np.concatenate, zip(*found))
+        columns = entries["probe_id"].take(rows), numbers, scores.astype(float), shared
+        return pa.table(list(columns), names=["probe_id", "number", "similarity", "shared"])
+
+    def _best(self, blocks: np.ndarray, weights: np.ndarray, floor: float) -> tuple[np.ndarray, ...]:
+        """The slots, scores and numbers of shared terms of one probe's best matches."""
+        by_norm, by_maxima = np.cumsum([weights[::-1] ** 2, (weights * self.maxima[blocks])[::-1]], axis=1)
+        most_to_gain = [*(np.minimum(np.sqrt(by_norm), by_maxima)[::-1] + SLACK).tolist(), SLACK]
+        self.scores.fill(0)
+        added, bar = 0, floor
+        while added < len(blocks) and most_to_gain[added] >= _LOOKUP_GAIN * bar:
+            extent = self.extents[blocks[added]]
+            np.add.at(self.scores, self.slots[extent], weights[added] * self.weights[extent])
+            added, bar = added + 1, self._raise(bar, self.scores[self.slots[extent][:_WITNESSES]])
+
+        bar = self._raise(bar, self.scores)
+        slots = np.flatnonzero(self.scores > max(bar - most_to_gain[added], 0))
+        scores = self.scores[slots] + self._look_up(slots, blocks[added:], weights[added:])[0]
+        self.work.met.add(int(np.count_nonzero(self.scores > 0)))
+        self.work.scored.add(len(slots))
+        close = np.flatnonzero(scores >= self._raise(bar, scores) - SLACK)
+        similarities = rounded(scores[close])
+        best = np.argsort(-similarities, kind="stable")[: min(self.k, np.count_nonzero(similarities >= floor))]
+        return slots[close[best]], similarities[best], self._look_up(slots[close[best]], blocks, weights)[1]
+
+    def _look_up(self, slots: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What some weighted blocks add to the scores of a few documents, and how many of them hold each."""
+        gains, shared = np.zeros(len(slots)), np.zeros(len(slots), np.int64)
+        for some in runs(np.arange(len(blocks)), _LOOKUPS_AT_ONCE // (len(slots) + 1) + 1):
+            wanted = (blocks[some, None] << SLOT_BITS) + slots
+            places = self.keys[:-1].searchsorted(wanted)
+            hits = self.keys[places] == wanted
+            gains, shared = gains + weights[some] @ (hits * self.weights[places]), shared + hits.sum(axis=0)
+        return gains, shared
+
+    def _raise(self, bar: float, scores: np.ndarray) -> float:
+        """The k-th best of some documents' partial scores, if that is higher. Their whole scores are no lower."""
+        higher = scores[scores > bar]
+        return np.partition(higher, -self.k)[-self.k] if len(higher) >= self.k else bar

@@ -40,6 +40,11 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("df"))
 
 
+def smoothed_idf(corpus_size: int) -> Column:
+    """The smoothed inverse of a row's ``df``."""
+    return F.ln(F.lit(corpus_size + 1) / (F.col("df") + 1)) + 1
+
+
 @dataclass(frozen=True)
 class IdfModel:
     """The document ``frequencies`` of a corpus, and its ``size``, in which documents without terms count."""
@@ -53,8 +58,7 @@ class IdfModel:
 
     @property
     def idf(self) -> Column:
-        """The smoothed inverse of a row's ``df``."""
-        return F.ln(F.lit(self.size + 1) / (F.col("df") + 1)) + 1
+        return smoothed_idf(self.size)
 
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Add ``df``, ``idf`` and ``weight`` to term counts. An unseen term has a df of 0, hence the highest idf."""

@@ -9,14 +9,12 @@ A record with over ``MAX_TERMS`` terms is never gathered in one row. It has seve
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize_measuring
 
@@ -104,20 +102,6 @@ def pack(entries: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Packed:
-    """Saved :func:`search_vectors`, whether any is wide, and the most postings that one's terms have."""
-
-    rows: DataFrame
-    has_wide: bool
-    most_postings: int = 0
-
-    @classmethod
-    def of(cls, vectors: DataFrame) -> Packed:
-        postings = F.expr("coalesce(max(aggregate(dfs, 0L, (total, df) -> total + df)), 0)")
-        return cls(*materialize_measuring(vectors, F.expr("count_if(wide) > 0"), postings))
-
-
 def oversized(entries: DataFrame) -> DataFrame | None:
     """The ``id`` of each record with too many terms for one row, or nothing if there is none."""
     ids, count = measured_lookup_table(entries.groupBy("id").count().where(F.col("count") > MAX_TERMS), F.count("*"))
@@ -125,14 +109,14 @@ def oversized(entries: DataFrame) -> DataFrame | None:
 
 
 def search_vectors(entries: DataFrame, ties: DataFrame | None = None, heavy: DataFrame | None = None) -> DataFrame:
-    """Vectors whose ``terms`` are 64-bit hashes, with each term's ``dfs`` and the mass that ``rests`` from it on.
+    """Vectors whose ``terms`` are 64-bit hashes, without the terms that no other vector has.
 
     ``ties`` gives each ``id`` its ``tie``. The entries of ``heavy`` ids are not brought to one task.
     """
     if ties is None:
         ties = entries.selectExpr("id", "0 AS tie").where("false")
     entries = entries.selectExpr("id", "df", "xxhash64(term) AS term", "weight")
-    listed = F.expr("sort_array(collect_list(struct(df, term, weight)) FILTER (WHERE weight IS NOT NULL)) AS listed")
+    listed = F.expr("sort_array(collect_list(struct(df, term, weight)) FILTER (WHERE df > 1)) AS listed")
     rows = entries.unionByName(ties, allowMissingColumns=True)
     light = rows if heavy is None else rows.join(heavy, "id", "left_anti")
     vectors = light.groupBy("id").agg(listed, F.expr("sum(weight * weight) AS mass"), F.expr("max(tie) AS tie"))
@@ -142,16 +126,7 @@ def search_vectors(entries: DataFrame, ties: DataFrame | None = None, heavy: Dat
         sized = entries.join(lookup_table(masses(entries).join(ties, "id", "left")), "id")
         slices = sized.groupBy("id", "mass", "tie", hash_bucket("term", F.ceil(F.col("size") / MAX_TERMS))).agg(listed)
         vectors = vectors.unionByName(slices.withColumn("wide", F.lit(True)).select(vectors.columns))
-    rests = "aggregate(reverse(listed.weight), array(0D), (rests, next) -> array(rests[0] + next * next) || rests)"
-    lists = (f"listed.{name} AS {name}s" for name in ("term", "df", "weight"))
-    return vectors.selectExpr("* EXCEPT (listed)", *lists, f"if(wide, null, {rests}) AS rests")
-
-
-def first_copies(vectors: DataFrame, copies: int) -> DataFrame:
-    """Of equal vectors, only as many ``copies`` as can win a tie."""
-    content = "terms, weights, if(wide, id, null)"
-    marked = vectors.selectExpr("*", f"struct(xxhash64({content}), xxhash64(1, {content})) AS fingerprint")
-    return top_k(marked, "fingerprint", ["tie", "id"], copies, "copy_no").drop("fingerprint", "copy_no")
+    return vectors.selectExpr("* EXCEPT (listed)", "listed.term AS terms", "listed.weight AS weights")
 
 
 def unpack(vectors: DataFrame, *kept: Column | str) -> DataFrame:

@@ -87,9 +87,9 @@ def _new_table(rows: DataFrame) -> dict:
 class Transaction(Snapshot):
     """A snapshot with pending changes. It reads its own writes; each write returns the rows as they were stored."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. A filter on a ``partition_by`` column then skips whole folders."""
-        self.tables[name] = {**_new_table(rows), "partition_by": list(partition_by)}
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        """Make ``rows`` the whole table, with Parquet ``options``. A filter on ``partition_by`` skips whole folders."""
+        self.tables[name] = {**_new_table(rows), "partition_by": list(partition_by), "options": options}
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -132,7 +132,8 @@ class Transaction(Snapshot):
 
     def _write_part(self, name: str, rows: DataFrame, tier: int) -> dict:
         path = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=self.tables[name].get("partition_by"))
+        writer = rows.write.options(**self.tables[name].get("options", {}))
+        writer.parquet(f"{self.root}/{path}", partitionBy=self.tables[name].get("partition_by"))
         return {"path": path, "tier": tier}
 
     def _compact(self, name: str) -> None:

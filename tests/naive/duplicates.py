@@ -131,6 +131,16 @@ class Duplicates(Pairings):
         uploads = {query: cut.unit(counts) for query, counts in self.upload_counts.items()}
         return self.best_matches(all_scores(uploads, cut.vectors), 5)
 
+    def reindex_store(self):
+        older = group((line["recipe_id"], line["raw_text"]) for line in self.table("legacy_lines"))
+        corpus = Corpus({r: " ".join([text, *older.get(r, [])]) for r, text in texts_of(self.records).items()})
+        uploads = {query: corpus.unit(counts) for query, counts in self.upload_counts.items()}
+        matched = group((row[2], row[4]) for row in self.best_matches(all_scores(uploads, corpus.vectors), 5))
+        for recipe in self.recipes.keys() | older.keys():
+            lines, scores = lines_of(*self.recipes.get(recipe, [])) + older.get(recipe, []), matched.get(recipe, [])
+            counts = len(lines), len(corpus.counts.get(recipe, ())), len(scores)
+            yield recipe, recipe not in self.recipes, *counts, max(scores, default=None)
+
     def find_duplicates(self, k: int = 5):
         return self.best_matches(self.upload_scores, k)
 

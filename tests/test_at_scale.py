@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from mirepoix.operators import cooccurrence, graph, skew
 from mirepoix.plans import index_store
-from mirepoix.similarity import blocks, index, kernel, posting_search, prefix_filter, search, sets, vectors
+from mirepoix.similarity import (
+    blocks,
+    cell_pairs,
+    index,
+    kernel,
+    posting_blocks,
+    posting_search,
+    prefix_filter,
+    search,
+    self_join,
+    sets,
+    vectors,
+)
 from mirepoix.similarity.tfidf import count_terms
 from mirepoix.sources import json_sections
 from tests.catalog import run_queries, selected_names
@@ -23,8 +35,10 @@ TINY_LIMITS = {
     (graph, "EDGES_PER_SALT"): 10,
     (index, "MAX_BYTES_PER_TASK"): 120,
     (vectors, "MAX_TERMS"): 11,
-    (posting_search, "POSTINGS_PER_BAND"): 3,
-    (posting_search, "POSTINGS_PER_PART"): 20,
+    (posting_blocks, "POSTINGS_PER_SHARD"): 60,
+    (self_join, "ENTRIES_PER_PART"): 300,
+    (cell_pairs, "VISIT_COST"): 0.1,
+    (cell_pairs, "TILE_VISITS"): 5,
     (posting_search, "ENTRIES_PER_LANE"): 30,
     (index_store, "POSTINGS_PER_BUCKET"): 40,
     (sets, "MAX_PAIRED_KEYS"): 3,
@@ -39,7 +53,9 @@ OTHER_LAYOUTS = {
     (search, "MAX_MEAN_LEADING"): 0,
     (vectors, "MAX_TERMS"): 150,
     (index, "MAX_BYTES_PER_TASK"): 10_000,
-    (index_store, "STORED_COPIES"): 2,
+    (cell_pairs, "DENSE_PAIRS"): 0,
+    (index_store, "MAX_PUSHED_KEYS"): 2,
+    (json_sections, "UNCHECKED_BYTES"): 90,
     (json_sections, "SECTION_BYTES"): 40,
 }
 SELF_JOINS = [

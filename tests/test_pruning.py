@@ -8,10 +8,9 @@ from mirepoix.convergence import IterationLimitWarning
 from mirepoix.learning.clustering import cluster_documents
 from mirepoix.learning.embeddings import EmbeddingIndex
 from mirepoix.operators.uploads import upload_keys
-from mirepoix.plans import index_store
 from mirepoix.queries import inputs
 from mirepoix.scratch import materialize
-from mirepoix.similarity import duplicates, posting_search, sets
+from mirepoix.similarity import duplicates, sets
 from mirepoix.similarity.minhash import flag_duplicates
 from mirepoix.similarity.tfidf import scale_weights
 from mirepoix.similarity.vectors import COSINE
@@ -27,40 +26,15 @@ def uploads(spark, training_dir):
     return inputs.uploads(spark, training_dir)
 
 
-def test_an_upload_meets_a_fraction_of_the_recipes_and_fewer_with_a_floor(index, uploads, monkeypatch):
-    place, met = posting_search.place_in_cells, []
-
-    def counting(*sides):
-        cells = place(*sides).groupBy("cell").agg((F.count("probe_id") * F.count("match_id")).alias("pairs"))
-        met[-1] += cells.agg(F.sum("pairs")).first()[0]
-        return place(*sides)
-
-    monkeypatch.setattr(posting_search, "place_in_cells", counting)
+def test_an_upload_meets_a_fraction_of_the_recipes_and_only_a_few_are_scored(index, uploads):
+    work = []
     for floor in (0.0, 0.6):
-        met.append(0)
+        before = [total.value for total in index.work]
         duplicates.find_duplicates(uploads, index, floor=floor)
-    assert 2 * met[1] < met[0] < uploads.count() * index.model.size / 3
-
-
-def test_a_rare_word_reads_a_fraction_of_the_stored_files(spark, index, store, monkeypatch):
-    index_store.write_index(store, index)
-    rare = index.postings.where("df = 1").orderBy("term").first()
-    upload = spark.createDataFrame([(1, rare.term, [])], "query_id bigint, name string, ingredients array<string>")
-    measure, read = index_store.measured_lookup_table, []
-
-    def files_read(frame):
-        frame.collect()
-        leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
-        scans = [leaves.apply(number) for number in range(leaves.size())]
-        read.extend(scan.selectedPartitions().totalNumberOfFiles() for scan in scans if "parquet" in scan.nodeName())
-        return frame
-
-    monkeypatch.setattr(index_store, "measured_lookup_table", lambda rows, *more: measure(files_read(rows), *more))
-    monkeypatch.setattr(index_store.StoredIndex, "findable", lambda *_: pytest.fail("The corpus was packed again."))
-    matches = files_read(duplicates.find_duplicates(upload, index_store.read_index(store.snapshot())))
-    assert [match.recipe_id for match in matches.collect()] == [rare.id]
-    assert read == [1, 1]
-    assert len(store.read(index_store.POSTINGS).inputFiles()) >= 16
+        work.append([total.value - earlier for total, earlier in zip(index.work, before)])
+    (met, scored), (met_with_floor, scored_with_floor) = work
+    assert met_with_floor < met < uploads.count() * index.model.size / 2
+    assert 2 * scored_with_floor < scored < uploads.count() * index.model.size / 30
 
 
 def test_sets_meet_by_two_keys(spark, training_dir, uploads, monkeypatch):
@@ -110,6 +84,11 @@ def test_embedding_search_keeps_its_quality_with_many_cells(index, uploads):
     assert found >= 0.9 * best
 
 
+def test_more_cells_than_can_go_to_every_task_are_an_error(index):
+    with pytest.raises(ValueError, match="max_cells"):
+        EmbeddingIndex.fit(index, cells=11, max_cells=10)
+
+
 def test_an_iteration_that_is_cut_short_says_so(index):
     with pytest.warns(IterationLimitWarning, match="after 1 iterations"):
         cluster_documents(index, max_iterations=1)

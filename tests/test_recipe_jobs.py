@@ -86,9 +86,9 @@ def test_a_stopped_index_update_changes_nothing_and_can_be_run_again(spark, stor
     with stopped_at_commit():
         index_store.update_index(store, files(spark, b=[MORE_SOUP]))
     salt = "token = 'salt'"
-    assert store.read(index_store.POSTINGS).where(salt).first().term_count == 1
+    assert index_store.read_postings(store.snapshot()).where(salt).first().term_count == 1
     index_store.update_index(store, files(spark, b=[MORE_SOUP]))
-    assert store.read(index_store.POSTINGS).where(salt).first().term_count == 2
+    assert index_store.read_postings(store.snapshot()).where(salt).first().term_count == 2
 
 
 def test_a_delivery_applied_twice_counts_once(spark, store, tmp_path):
@@ -106,7 +106,7 @@ def test_a_delivery_applied_twice_counts_once(spark, store, tmp_path):
     assert rows(headers) == [("1", "Soup", 2, 4), ("2", "", 1, 0)]
     assert rows(store.read(LINES).select("pos", "normalized_key")) == list(enumerate(["onion", "salt", "salt", "leek"]))
     assert rows(store.read(PAIRS).groupBy("pair_count").count()) == [(1, 6)]
-    counts = dict(index.read(index_store.POSTINGS).select("token", "term_count").collect())
+    counts = dict(index_store.read_postings(index.snapshot()).select("token", "term_count").collect())
     assert counts == {"soup": 1, "1": 1, "onion": 1, "salt": 2, "2": 1, "leeks": 1}
 
 

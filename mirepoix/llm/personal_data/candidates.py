@@ -16,6 +16,10 @@ _CERTAIN = (
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 
+# Words after which a credential follows without any sign, and words that only say something about one.
+_SPOKEN = "(?i:pass(?:word|phrase|code) (?:is|was) |bearer )"
+_NO_PASSWORD = "(?:[a-z]+ed|(?:in)?(?:correct|valid|secure)|wrong|weak|strong|missing|optional|never|only|tokens?)"
+
 # Loose formats, which aim to miss nothing. Several may propose the same or overlapping characters.
 _GENERATORS = (
     (
@@ -31,11 +35,13 @@ _GENERATORS = (
     ("ssn", r"\d(?<!\w\d)\d\d([ -]?)\d\d\1\d{4}(?!\w)"),
     ("iban", r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
     ("birthdate", r"\d(?<!\w\d)(?:\d{3}-\d\d-\d\d|\d?([./])\d\d?\1\d{4})(?!\w)"),
-    ("secret", r"(?<![\w+/-])[\w+/-]{16,}+"),
-    ("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{6,}+"""),
+    ("birthdate", r"\d(?<!\w\d)\d?(?:\.|st|nd|rd|th)? (?:of |de )?\p{L}{3,10}+\.?,? (?:de )?\d{4}(?!\w)"),
+    ("birthdate", r"[A-S](?<!\w\w)[a-z]{2,8}+\.? \d\d?(?:st|nd|rd|th)?,? \d{4}(?!\w)"),
+    ("secret", r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,4}"),
+    ("secret", r"""(?<=[=:"' ])(?<=[=:] ?["']?)[^\s"'=:,;]{6,}+"""),
+    ("secret", r"(?<=:)(?<=://[^\s:/@]{0,40}:)[^\s/@]++(?=@)"),
+    ("secret", rf"""(?<=[rs] |["'])(?<={_SPOKEN}["']?)(?!{_NO_PASSWORD}\b)[^\s"',;]{{3,200}}[^\s"',;.]"""),
 )
-# A text without any of these has nothing for a generator but long plain words.
-_WORTH_A_LOOK = r"[0-9@=:]|at[\])]|[A-Z]{16}|_"
 
 # Words that announce a kind, and words that announce a harmless number or code.
 CUES = {
@@ -46,7 +52,10 @@ CUES = {
     "ssn": ("ssn", "social security", "social security number", "taxpayer id"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
     "birthdate": ("born", "born on", "dob", "date of birth", "birthday", "geboren am", "né le", "nacido el"),
-    "secret": ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "passwort", "contraseña"),
+    "secret": (
+        "password", "passphrase", "passcode", "passwd", "pwd", "passwort", "contraseña", "token", "bearer", "secret",
+        "api_key", "api key", "api-key", "apikey", "access_key", "access key", "secret_key", "private_key",
+    ),
 }
 HARMLESS_CUES = ("order", "invoice", "isbn", "version", "build", "commit", "sha256", "checksum", "total", "part no")
 
@@ -64,9 +73,15 @@ def _count(value: str, pattern: str) -> str:
 
 
 def _announced(cues: tuple[str, ...]) -> str:
-    return _matching("span.before", rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues)})\W{{0,4}}(?:is )?\z")
+    return _matching("span.before", rf"(?iu)(?<!\p{{L}})(?:{'|'.join(cues)})(?: is| was)?\W{{0,4}}\z")
 
 
+# The prefixes and shapes by which well-known services mark their keys, and the shape of a JSON web token.
+_ISSUED_KEYS = (
+    r"A[KS]IA[A-Z\d]{16}",
+    r"(?:gh[pousr]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abprs]-|AIza|hf_|npm_)[\w-]{20,}",
+    r"eyJ[\w-]+\.[\w-]+\.[\w-]+",
+)
 _CHECKS = {
     "ip": r"forall(regexp_extract_all(span.value, '[0-9]+', 0), part -> double(part) <= 255)",
     "card": f"if({_digit_count('span.value')} BETWEEN 13 AND 19, {luhn_remainder('span.value')} = 0, false)",
@@ -79,7 +94,7 @@ _WELL_FORMED = {
     "phone": _matching("span.value", r"\A(?:\+\d.{8,}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})\z"),
     "ssn": _matching("span.value", r"\A(?!000)\d{3}-\d\d-\d{4}\z"),
     "iban": f"length(span.value) >= 15 AND {iban_remainder('span.value')} = 1",
-    "secret": _matching("span.value", r"\A(?:AKIA[A-Z\d]{16}|gh[pos]_\w{36}|sk-\w{32,}|xox[bp]-[\w-]{20,})\z"),
+    "secret": _matching("span.value", rf"\A(?:{'|'.join(_ISSUED_KEYS)})\z"),
 }
 
 FEATURES = {
@@ -97,6 +112,7 @@ FEATURES = {
     "announced": by_kind("span.kind", ((kind, _announced(cues)) for kind, cues in CUES.items()), "false"),
     "announced_harmless": _announced(HARMLESS_CUES),
     "assigned": _matching("span.before", r"""[=:] ?["']?\z"""),
+    "in_login": _matching("span.before || left(span.after, 1)", r"(?:\A|//)[^\s:/@]*:@\z"),
     "attached_before": _matching("span.before", r"(?:[\w+]|\w[./:@-])\z"),
     "attached_after": _matching("span.after", r"\A[./:@-]?\w"),
     "digits_before": _digit_count("right(span.before, 12)"),
@@ -111,7 +127,7 @@ def certain_spans(text: str) -> str:
 
 
 def proposed_spans(text: str) -> str:
-    return f"if({_matching(text, _WORTH_A_LOOK)}, {matches(text, _GENERATORS)}, array())"
+    return matches(text, _GENERATORS)
 
 
 def features() -> str:

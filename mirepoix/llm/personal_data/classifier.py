@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,17 +39,20 @@ def train_span_classifier(
     """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
     At most ``max_texts`` are used, chosen by hash. A proposal is right if it equals a true span. Each kind's threshold
-    is the lowest at which the proposals of held-out texts are right with the given ``precision``. Without anything to
-    learn from, nothing is accepted.
+    is the lowest at which the proposals of held-out texts are right with the given ``precision``; one that only
+    overlaps a true span hides no harmless text, and counts neither way. Held out are a quarter of the texts and all
+    that a column ``held_out`` marks. Without anything to learn from, nothing is accepted.
     """
-    texts = labelled.select(text_or_empty(), "spans").withColumn("draw", F.xxhash64("text"))
+    marked = F.col("held_out").eqNullSafe(True) if "held_out" in labelled.columns else F.lit(False)
+    texts = labelled.select(text_or_empty(), "spans", marked.alias("marked")).withColumn("draw", F.xxhash64("text"))
     sample = materialize(texts.orderBy("draw").limit(max_texts))
     right = "exists(spans, truth -> (truth.kind, truth.start, truth.end) = (span.kind, span.start, span.stop))"
     proposals = materialize(
-        sample.selectExpr("draw", "spans", f"explode({proposed_spans('text')}) AS span").selectExpr(
+        sample.selectExpr("draw", "marked", "spans", f"explode({proposed_spans('text')}) AS span").selectExpr(
             "span.kind",
-            f"pmod(draw, {_FOLDS}) = 0 AS held_out",
+            f"marked OR pmod(draw, {_FOLDS}) = 0 AS held_out",
             f"double(coalesce({right}, false)) AS label",
+            "coalesce(exists(spans, truth -> truth.start < span.stop AND span.start < truth.end), false) AS touches",
             f"{features()} AS feature",
         )
     )
@@ -59,13 +62,19 @@ def train_span_classifier(
     boosting = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, checkpointInterval=-1, seed=0
     )
-    model = boosting.fit(training)
-    described = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
-    summed = " + ".join(_as_sql(lines, weight) for lines, weight in zip(described, model.treeWeights))
-    scored = proposals.where("held_out").withColumn("score", F.expr(summed))
+    summed = trees_as_sql(boosting.fit(training))
+    # Within a lambda the trees are interpreted. As generated code they would pass the JVM's limit on a method's size.
+    score = F.expr(let(summed, feature="feature"))
+    scored = proposals.where("held_out AND (label = 1 OR NOT touches)").withColumn("score", score)
     return SpanClassifier(summed, _thresholds(scored, precision))
 
 
+def trees_as_sql(model: GBTClassificationModel) -> str:
+    """The model's margin, as SQL over an array named ``feature``."""
+    described = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
+    return " + ".join(_as_sql(lines, weight) for lines, weight in zip(described, model.treeWeights))
+
+
 def _as_sql(lines: Iterator[str], weight: float) -> str:
     """A tree, given the lines of its description, as nested conditions."""
     line = next(lines).strip()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from mirepoix.llm.frames import text_or_empty
 from mirepoix.llm.personal_data.candidates import CUES, HARMLESS_CUES
 from mirepoix.llm.personal_data.expressions import by_kind, iban_remainder, let, luhn_remainder, quoted
 
+Formats = Mapping[str, Iterable[str]]
+
 # What the wildcards of a format stand for; a blank among the choices is no character. "|" is a check digit.
 _WILDCARDS = {
     "#": digits,
@@ -25,7 +27,9 @@ _WILDCARDS = {
     "*": digits + ascii_letters,
 }
 
-# Formats that are personal data by their looks, unless a harmless cue comes first.
+_WEB_TOKEN = "eyJ" + "*" * 17 + ".eyJ" + "*" * 30 + "." + "*" * 43
+
+# Formats that are personal data by their looks, whatever word comes first.
 _DISTINCTIVE = {
     "email": ("~~<<<.~~<<??@~~~<<<.com", "~~é~<<@~~~~<.fr", "~~~<<< [at] ~~~<< [dot] org", "~~~<<?(at)~~~~<<.net"),
     "ip": ("1??.!?.1??.!?", "!?.1??.!?[.]1??", "2001:db8:&&&&:&&&:&&&&:&&:&&&&:&&&&", "fe80::&&&&:&&&:&&&&"),
@@ -33,14 +37,16 @@ _DISTINCTIVE = {
     "phone": ("(!##) !##-####", "!##-!##-####", "!##.!##.####", "+1 (!##) !##-####", "+!# ### ### ###?"),
     "ssn": ("!##-##-####",),
     "iban": ("DE|| #### #### #### #### ##", "GB||^^^^##############", "FR||#######################"),
-    "secret": ("AKIA" + "$" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 40),
+    "secret": ("AKIA" + "$" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 40, "sk-" + "~" * 32, _WEB_TOKEN),
 }
 # Formats that are personal data only after a cue of their kind.
 _AMBIGUOUS = {
     "phone": ("!#########", "0! ## ## ## ##", "0!## ######?", "!## !## ####", "0!#/#######", "!##-####"),
     "ssn": ("!########", "!## ## ####"),
-    "birthdate": ("19##-0!-1#", "1#/0!/19##", "!.!.200#"),
-    "secret": ("&" * 18, "&" * 32, "&" * 40, "*" * 24, "~~~~~<<<#??", "^~~~~<<##", "*" * 10),
+    "birthdate": ("19##-0!-1#", "1#/0!/19##", "!.!.200#", "March 1#, 19##", "2# January 19##"),
+    "secret": (
+        "&" * 18, "&" * 32, "&" * 40, "*" * 24, "*" * 13 + "/" + "*" * 26, "~~~~~<<<#??", "^~~~~<<##", "*" * 10,
+    ),
 }
 # Formats that are never personal data: versions, amounts, tables, ranges, times, codes, links and long words.
 _LOOKALIKES = (
@@ -70,7 +76,25 @@ _LOOKALIKES = (
     "~~~~<<: ~~~~~~<<<",
 )
 _JOINERS = (" ", ": ", " is ", "=", ' = "')
-_ASSIGNMENTS = (": ", "=", ' = "', "='")
+_ASSIGNMENTS = (": ", "=", " = ", ' = "', "='", " is ", " ")
+_LOGINS = ("postgres://~~~~<<:", "https://~~~<<<<?:")
+
+# Formats and joiners that the trees never see, so that thresholds are set on what is new to them.
+_NEW_DISTINCTIVE = {
+    "email": ("~~~<<<_~~<< (at) ~~~~< (dot) de",),
+    "ip": ("2a0#:&&&:&&&&::&&",),
+    "card": ("6011.####.####.###|",),
+    "phone": ("+!# ## #### ####", "(!##)!##.####"),
+    "iban": ("ES|| #### #### #### #### ####", "NL||^^^^##########"),
+    "secret": ("xoxb-###########-" + "*" * 24, "AIza" + "*" * 35),
+}
+_NEW_AMBIGUOUS = {
+    "phone": ("0!### ######", "0!#-###-###"),
+    "birthdate": ("!/!/19##", "Oct. !th 19##", "1#. August 19##"),
+    "secret": ("$" * 26, "&" * 64, "~~~<#^~~<#"),
+}
+_NEW_LOOKALIKES = ("##.##.##.###.#", "^^^-######-^^", "~~~~<-~~~~~<<-~~~~<-~~~", "!? ~~~~<< !###")
+_NEW_JOINERS = (" - ", ":  ", '": "')
 
 
 def _pick(choices: Iterable[str], purpose: str) -> str:
@@ -92,40 +116,57 @@ def _with_check_digits(draft: str) -> str:
     return let(f"if(contains(draft, '||'), {account}, {card})", draft=draft, zeroed="replace(draft, '|', '0')")
 
 
-def planted_examples(docs: DataFrame, count: int = 8000, max_phrases: int = 500, seed: int = 0) -> DataFrame:
+def _formats(distinctive: Formats, ambiguous: Formats, lookalikes: Iterable[str]) -> str:
+    described = (
+        f"named_struct('kind', {quoted(kind)}, 'shape', {quoted(shape)}, 'needs_cue', {table is ambiguous})"
+        for table in (distinctive, ambiguous, {"": lookalikes})
+        for kind, shapes in table.items()
+        for shape in shapes
+    )
+    return _pick(described, "format")
+
+
+def planted_examples(docs: DataFrame, count: int = 12_000, max_phrases: int = 500, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``, each with one value that is or only looks personal.
 
     The words around a value are phrases of letters alone from at most ``max_phrases`` documents, chosen by hash, so
-    they hold no unlabelled personal data. Sometimes a stray number stands next to the value.
+    they hold no unlabelled personal data. Sometimes a stray number stands next to the value. One row in eight is marked
+    ``held_out``: its format and the joiner after its cue occur in no other row.
     """
     phrase = F.regexp_extract(text_or_empty(), r"(?<!\S)(?:\p{L}{1,20} ){5}\p{L}{1,20}(?!\S)", 0).alias("phrase")
     chosen = docs.select(phrase).orderBy(F.col("phrase") == "", F.xxhash64("phrase")).take(max_phrases)
     phrases = [quoted(text) for text in sorted({"", *(row.phrase for row in chosen)})]
 
-    formats = [
-        f"named_struct('kind', {quoted(kind)}, 'shape', {quoted(shape)}, 'needs_cue', {table is _AMBIGUOUS})"
-        for table in (_DISTINCTIVE, _AMBIGUOUS, {"": _LOOKALIKES})
-        for kind, shapes in table.items()
-        for shape in shapes
-    ]
-    own_cue = by_kind("kind", ((kind, _pick(map(quoted, cues), "cue")) for kind, cues in CUES.items()), "null")
-    cues = [("own", own_cue), ("harmless", _pick(map(quoted, HARMLESS_CUES), "cue"))]
-    joiner = by_kind(
-        "kind", [("secret", _pick(map(quoted, _ASSIGNMENTS), "join"))], _pick(map(quoted, _JOINERS), "join")
-    )
-    strays = ["''"] * 10 + ["'!????? '", "'!?.## '"]
-    settings = _pick(map(quoted, ["own", "own", "none", "none", "harmless"]), "setting")
-
-    numbered = docs.sparkSession.range(seed << 32, (seed << 32) + count)
-    drawn = numbered.selectExpr("id", f"{_pick(formats, 'format')} AS format", f"{settings} AS cue")
-    parts = drawn.select("id", "format.*", "cue").selectExpr(
+    def one_of(texts: Iterable[str], purpose: str) -> str:
+        return _pick(map(quoted, texts), purpose)
+
+    own_cue = by_kind("kind", ((kind, one_of(cues, "cue")) for kind, cues in CUES.items()), "null")
+    joiner = by_kind("kind", [("secret", one_of(_ASSIGNMENTS, "join"))], one_of(_JOINERS, "join"))
+    joiner = f"if(held_out, {one_of(_NEW_JOINERS, 'join')}, {joiner})"
+    leads = {
+        "own": f"{own_cue} || {joiner}",
+        "harmless": f"{one_of(HARMLESS_CUES, 'cue')} || {joiner}",
+        "login": _fill(one_of(_LOGINS, "scheme"), "user"),
+    }
+    strays = [""] * 10 + ["!????? ", "!?.## "]
+    new = _formats(_NEW_DISTINCTIVE, _NEW_AMBIGUOUS, _NEW_LOOKALIKES)
+    known = _formats(_DISTINCTIVE, _AMBIGUOUS, _LOOKALIKES)
+    settings = ["own", "own", "none", "none", "harmless"]
+    is_password = "kind = 'secret' AND needs_cue AND NOT contains(shape, '/')"
+    setting = f"if({is_password}, {one_of([*settings, 'own', 'login'], 'setting')}, {one_of(settings, 'setting')})"
+
+    numbered = docs.sparkSession.range(seed << 32, (seed << 32) + count).withColumn("held_out", F.col("id") % 8 == 0)
+    drawn = numbered.selectExpr("*", f"inline(array(if(held_out, {new}, {known})))").withColumn("cue", F.expr(setting))
+    parts = drawn.selectExpr(
         "kind",
-        "kind != '' AND (cue = 'own' OR cue = 'none' AND NOT needs_cue) AS is_personal",
-        f"""concat_ws('', {_pick(phrases, 'left')}, ' ', {_fill(_pick(strays, 'stray left'), 'left')},
-            {by_kind('cue', cues, 'null')} || {joiner}) AS opening""",
+        "held_out",
+        "kind != '' AND (cue IN ('own', 'login') OR NOT needs_cue) AS is_personal",
+        f"""concat_ws('', {_pick(phrases, 'left')}, ' ', {_fill(one_of(strays, 'stray left'), 'left')},
+            {by_kind('cue', leads.items(), 'null')}) AS opening""",
         f"{_with_check_digits(_fill('shape', 'value'))} AS value",
-        f"""concat({_pick(map(quoted, [' ', ' ', ', ', '" ']), 'gap')}, {_fill(_pick(strays, 'stray right'), 'right')},
-            {_pick(phrases, 'right')}) AS closing""",
+        f"""concat(if(cue = 'login', '@localhost/app', ''), {one_of([' ', ' ', ', ', '" '], 'gap')},
+            {_fill(one_of(strays, 'stray right'), 'right')}, {_pick(phrases, 'right')}) AS closing""",
     )
     span = "named_struct('kind', kind, 'start', length(opening), 'end', length(opening) + length(value))"
-    return parts.selectExpr("opening || value || closing AS text", f"if(is_personal, array({span}), array()) AS spans")
+    spans = f"if(is_personal, array({span}), array()) AS spans"
+    return parts.selectExpr("opening || value || closing AS text", spans, "held_out")

@@ -38,7 +38,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     Certain spans match a strict format and always stay, even where they overlap. The others are proposals that the
     classifier accepts and that no earlier span contains. Spans are ordered by start, the longer first.
 
-    A null or empty text has no spans. Every row is kept, whatever its id, and a column named ``spans`` is replaced.
+    A span's verdict depends only on the span and the characters around it. A null or empty text has no spans, and a
+    very long one is searched to its end. Every row is kept, whatever its id; no rows give no rows. A column named
+    ``spans`` is replaced.
     """
     return docs.withColumn("spans", F.expr(let(_spans("whole", classifier), whole=_WHOLE_TEXT)))
 

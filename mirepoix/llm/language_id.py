@@ -3,12 +3,15 @@
 Each language has its own probabilities for the pieces of one fixed vocabulary. The likelihood of a text is the sum,
 over every way to cut it into pieces, of the product of their probabilities (Kudo, "Subword Regularization", 2018).
 No piece spans two words, so that sum factors by word, and a batch needs the forward algorithm once per distinct word.
+
+The posterior among the known languages is close to 1 for almost any text, even one in none of them. So a text also has
+a *fit*: how much likelier, in nats per byte, its language makes it than a model does to which all pieces are alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mirepoix.llm.arrays import bounds_of, numbers, portions, ranges, release_memory, row_of, whole
+from mirepoix.llm.arrays import bounds_of, numbers, portions, release_memory, row_of, whole
 from mirepoix.llm.frames import broadcast_with_code, text_or_empty, unused_name
-from mirepoix.llm.lattice import Lattice, PieceTrie
+from mirepoix.llm.lattice import Lattice, PieceTrie, Segmentations
 from mirepoix.llm.words import Words, text_portions
 from mirepoix.scratch import materialize
 
 UNDETERMINED = "und"
-# The model has one number per language and piece and goes to every task, so the number of labels is bounded.
-MAX_LANGUAGES = 500
-# A longer run of letters is scored in parts of this size, which keeps the forward algorithm's steps few.
-MAX_WORD_BYTES = 192
 # The share of every language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
 
@@ -35,7 +34,7 @@ SMOOTHING = 1e-3
 _LETTER_BYTES = bytes(value >= 0x80 or bytes([value]).isalpha() for value in range(256))
 _BATCH_BYTES = 12 << 20
 _LATTICE_CELLS = 1 << 18
-_PREDICTION = "struct<lang_pred: string, score: double>"
+_PREDICTION = "struct<lang_pred: string, score: double, fit: double>"
 
 
 def read_pieces(model_path: str) -> PieceTrie:
@@ -50,11 +49,7 @@ def _words(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The lower-case words of the texts, and how many each text has."""
     found, counts = [], []
     for rows in text_portions(texts):
-        runs = Words.of(pc.utf8_lower(texts[rows]), _LETTER_BYTES)
-        parts = -(-(runs.ends - runs.starts) // MAX_WORD_BYTES)
-        starts = np.repeat(runs.starts, parts) + MAX_WORD_BYTES * ranges(0, parts)
-        ends = np.minimum(starts + MAX_WORD_BYTES, np.repeat(runs.ends, parts))
-        words = Words(runs.data, starts, ends, bounds_of(parts)[runs.bounds])
+        words = Words.of(pc.utf8_lower(texts[rows]), _LETTER_BYTES)
         found.append(words.to_arrow())
         counts.append(words.counts)
     return pa.chunked_array(found), np.concatenate(counts)
@@ -64,44 +59,56 @@ def _by_bytes(values: pa.Array, limit: int) -> Iterator[slice]:
     return portions(numbers(pc.binary_length(values)) + 1, limit)
 
 
+def _even(trie: PieceTrie, models: int) -> np.ndarray:
+    return np.full((len(trie.pieces), models), -np.log(len(trie.pieces)), np.float32)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each piece (rows) in each language (columns), and the languages' log priors."""
+    """The log probability of each piece (rows) in each language (columns), and the languages' log priors.
+
+    A calibrated model also has the ``least_fits`` that it expects of a text in each language.
+    """
 
     trie: PieceTrie
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    least_fits: Mapping[str, float] | None = None
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the log likelihood of the whole text."""
+        """Per text, the log likelihood of the whole text in each language, and last under even probabilities."""
         words, counts = _words(texts)
         words, bounds = whole(words).dictionary_encode(), bounds_of(counts)
-        by_word = np.empty((len(self.languages), len(words.dictionary)), np.float32)
+        models = np.hstack([self.log_probabilities, _even(self.trie, 1)])
+        by_word = np.empty((models.shape[1], len(words.dictionary)))
+        limit = _LATTICE_CELLS // (models.shape[1] + 2)
         release_memory()
-        for rows in _by_bytes(words.dictionary, _LATTICE_CELLS // (len(self.languages) + 3)):
-            lattice = Lattice.of(words.dictionary[rows], self.trie)
-            by_word[:, rows] = lattice.log_likelihoods(self.log_probabilities[lattice.pieces]).T
-        by_text = np.empty((len(self.languages), len(texts)))
+        for rows in _by_bytes(words.dictionary, limit):
+            paths = Segmentations(words.dictionary[rows], self.trie, lambda lattice: models[lattice.pieces], limit)
+            by_word[:, rows] = paths.log_likelihoods().T
+        by_text = np.empty((models.shape[1], len(texts)))
         for rows in text_portions(texts):
             owners, codes = row_of(counts[rows]), numbers(words.indices)[bounds[rows.start] : bounds[rows.stop]]
             by_text[:, rows] = [np.bincount(owners, scores[codes], rows.stop - rows.start) for scores in by_word]
         return by_text.T
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (scores, fits) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
             for rows in _by_bytes(texts, _BATCH_BYTES // (1 + len(self.languages) // 32)):
-                joint = self.log_likelihoods(texts[rows]) + self.log_priors
-                lettered = numbers(pc.match_substring_regex(texts[rows], r"\pL"))
+                known, even = np.hsplit(self.log_likelihoods(texts[rows]), [-1])
+                joint, lettered = known + self.log_priors, numbers(pc.match_substring_regex(texts[rows], r"\pL"))
                 best[rows] = np.where(lettered, joint.argmax(axis=1), len(self.languages))
                 scores[rows] = lettered / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+                gains = np.take_along_axis(known - even, joint.argmax(axis=1, keepdims=True), axis=1)[:, 0]
+                fits[rows] = np.where(lettered, gains, 0) / np.maximum(numbers(pc.binary_length(texts[rows])), 1)
         release_memory()
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(scores), pa.array(fits)], ["lang_pred", "score", "fit"])
 
     def prediction(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the likeliest language, ``lang_pred``, and its posterior probability, ``score``."""
+        """A struct of the likeliest language, ``lang_pred``, its posterior probability, ``score``, and the ``fit``."""
         shared = broadcast_with_code(spark, self)
         predict = F.arrow_udf(lambda texts: shared.value.predict(texts), _PREDICTION)
         # Declared so, the function is not copied into a filter on its result and run twice.
@@ -117,6 +124,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
+def _add_uses(uses: np.ndarray, words: pa.RecordBatch, trie: PieceTrie, log_probabilities: np.ndarray) -> None:
+    def cells(lattice: Lattice) -> np.ndarray:
+        return lattice.pieces * log_probabilities.shape[1] + numbers(words["language"])[lattice.edge_words]
+
+    def score(lattice: Lattice) -> np.ndarray:
+        return log_probabilities.reshape(-1, 1)[cells(lattice)]
+
+    paths = Segmentations(words["word"].cast(pa.binary()), trie, score, _LATTICE_CELLS // 4)
+    for lattice, shares in paths.edge_shares():
+        np.add.at(uses, cells(lattice), shares[:, 0] * numbers(words["times"])[lattice.edge_words])
+
+
 def _reestimate(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
     """One step of expectation maximisation: piece probabilities in proportion to their expected uses."""
     shared = broadcast_with_code(words.sparkSession, (trie, log_probabilities))
@@ -126,11 +145,7 @@ def _reestimate(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray
         uses = np.zeros(current.size)
         for batch in batches:
             for rows in _by_bytes(batch["word"], _LATTICE_CELLS // 4):
-                lattice = Lattice.of(batch["word"][rows].cast(pa.binary()), pieces)
-                edge_words = lattice.edge_words
-                cells = lattice.pieces * current.shape[1] + numbers(batch["language"][rows])[edge_words]
-                shares = lattice.edge_shares(current.reshape(-1, 1)[cells])[:, 0]
-                np.add.at(uses, cells, shares * numbers(batch["times"][rows])[edge_words])
+                _add_uses(uses, batch[rows], pieces, current)
         yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     summed = words.mapInArrow(expect, "cell bigint, uses double").groupBy("cell").agg(F.sum("uses")).toArrow()
@@ -139,18 +154,22 @@ def _reestimate(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray
     return np.log((1 - SMOOTHING) * uses / uses.sum(axis=0) + SMOOTHING / len(uses)).astype(np.float32)
 
 
-def train_language_model(labelled: DataFrame, vocabulary_path: str, iterations: int = 3) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, vocabulary_path: str, iterations: int = 3, max_languages: int = 500
+) -> LanguageModel:
     """Learn from the whole ``text`` of all rows with a ``lang``; rows without a label or a letter teach nothing.
 
-    The corpus is reduced to a table of word counts per language, over which each iteration is one Spark job.
+    The corpus is reduced to a table of word counts per language, over which each iteration is one Spark job. No rows
+    give a model that knows no language. The model has a number per language and piece and goes to every task, so more
+    than ``max_languages`` labels are an error.
     """
     trie = read_pieces(vocabulary_path)
     usable = labelled.select(F.col("lang").cast("string"), text_or_empty())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
-    log_probabilities = np.full((len(trie.pieces), len(sizes)), -np.log(len(trie.pieces)), np.float32)
+    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values.")
+    log_probabilities = _even(trie, len(sizes))
     if sizes:
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         counted = usable.select(language.alias("language"), "text").mapInArrow(
@@ -163,24 +182,51 @@ def train_language_model(labelled: DataFrame, vocabulary_path: str, iterations:
     return LanguageModel(trie, tuple(sizes), np.log(documents / max(documents.sum(), 1)), log_probabilities)
 
 
+def calibrate(model: LanguageModel, held_out: DataFrame, share_of_median: float = 1 / 3) -> LanguageModel:
+    """The model with the least fit of each language, from all ``held_out`` texts that it gives their own ``lang``.
+
+    That is ``share_of_median`` of their median fit, or three interquartile ranges below their lower quartile if that is
+    less. So junk among them hardly moves it, and no fixed share of texts fails it. A language without such texts gets
+    the lowest of the others' values. Without any at all, the model stays uncalibrated.
+    """
+    labelled = held_out.where(F.col("lang").isNotNull())
+    predicted = labelled.select("lang", model.prediction(held_out.sparkSession, text_or_empty()).alias("prediction"))
+    agreeing = predicted.select("lang", "prediction.*").where(F.col("lang").cast("string") == F.col("lang_pred"))
+    quartiles = agreeing.groupBy("lang_pred").agg(F.percentile_approx("fit", [0.25, 0.5, 0.75])).collect()
+    fits = {name: min(share_of_median * median, low - 3 * (high - low)) for name, (low, median, high) in quartiles}
+    if not fits:
+        return model
+    return replace(model, least_fits={name: fits.get(name, min(fits.values())) for name in model.languages})
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which depend on the whole ``text`` and on nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. A tie
     goes to the language that sorts first. Every row is kept, whatever its id; columns of these two names are replaced.
+    A text or a run of letters may have any length, and no rows give no rows.
     """
     name = unused_name(docs, "prediction")
     predicted = docs.withColumn(name, model.prediction(docs.sparkSession, text_or_empty()))
     return predicted.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language is identified with a score of at least ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, fill: str | None = None
+) -> DataFrame:
+    """The rows of ``docs`` whose language is identified with at least ``min_score`` and that language's least fit.
 
-    A model that knows no language has no ground to reject a text, unless it is null or has no letter.
+    So a calibrated model rejects unknown scripts and junk as well. Rows are unchanged, but that the column named by
+    ``fill`` gets the predicted language where it is null. A model that knows no language has no ground to reject a
+    text, unless it is null or has no letter.
     """
     if not model.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
-    name = unused_name(docs, "score")
-    scored = docs.withColumn(name, model.prediction(docs.sparkSession, text_or_empty())["score"])
-    return scored.where((F.col(name) > 0) & (F.col(name) >= min_score)).drop(name)
+    name = unused_name(docs, "prediction")
+    language, score, fit = (F.col(name)[field] for field in ("lang_pred", "score", "fit"))
+    kept = docs.withColumn(name, model.prediction(docs.sparkSession, text_or_empty()))
+    kept = kept.where((score > 0) & (score >= min_score))
+    if model.least_fits:
+        least_fits = F.map_from_arrays(F.lit(list(model.least_fits)), F.lit(list(model.least_fits.values())))
+        kept = kept.where(fit >= least_fits[language])
+    return (kept.withColumn(fill, F.coalesce(F.col(fill).cast("string"), language)) if fill else kept).drop(name)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,10 @@ class PieceTrie:
         piece_at[[states[piece] for piece in pieces]] = np.arange(len(pieces))
         return cls(pieces, np.array([256 * states[prefix[:-1]] + prefix[-1] for prefix in states if prefix]), piece_at)
 
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.pieces))
+
 
 @dataclass(frozen=True)
 class Lattice:
@@ -45,9 +50,9 @@ class Lattice:
     pieces: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, trie: PieceTrie) -> Lattice:
-        """Walk the trie from every byte of every word at once. A space in front marks the start of a word."""
-        data, bounds = from_binary(pc.binary_join_element_wise(b"", words, b" "))
+    def of(cls, words: pa.Array, trie: PieceTrie, opening: bytes = b" ") -> Lattice:
+        """Walk the trie from every byte of every word at once. The ``opening`` in front marks the start of a word."""
+        data, bounds = from_binary(pc.binary_join_element_wise(b"", words, opening))
         word_at = row_of(np.diff(bounds))
         starts, room = np.arange(len(data)), bounds[word_at + 1] - np.arange(len(data))
         states, length, edges = data.astype(np.int64) + 1, 1, []
@@ -65,26 +70,68 @@ class Lattice:
     def edge_words(self) -> np.ndarray:
         return row_of(self.last_nodes - self.first_nodes + 1)[self.sources]
 
-    def log_likelihoods(self, edge_scores: np.ndarray) -> np.ndarray:
-        """Per word and model, the log of the summed probabilities of all paths, given those of the edges."""
-        return self._sweep(edge_scores, forward=True)[self.last_nodes]
-
-    def edge_shares(self, edge_scores: np.ndarray) -> np.ndarray:
-        """Per edge and model, the share of its word's probability that passes through the edge."""
-        ahead, behind = self._sweep(edge_scores, forward=True), self._sweep(edge_scores, forward=False)
-        totals = ahead[self.last_nodes[self.edge_words]]
-        return np.exp(ahead[self.sources] + edge_scores + behind[self.targets] - totals)
+    def sweep(self, edge_scores: np.ndarray, forward: bool, given: np.ndarray | None = None) -> np.ndarray:
+        """The forward or backward algorithm, advancing through all words together one byte at a time.
 
-    def _sweep(self, edge_scores: np.ndarray, forward: bool) -> np.ndarray:
-        """The forward or backward algorithm, advancing through all words together one byte at a time."""
+        ``given`` has the sums of the nodes that the sweep starts with, where it goes on from another.
+        """
         depths = ranges(0, self.last_nodes - self.first_nodes + 1)
         tails, heads = (self.sources, self.targets) if forward else (self.targets, self.sources)
-        turns = depths[heads] if forward else -depths[heads]
-        order = np.argsort(turns * len(depths) + heads)
-        tails, heads, edge_scores = tails[order], heads[order], edge_scores[order]
-        sums = np.zeros((len(depths), edge_scores.shape[1]))
-        for start, stop in pairwise(run_bounds(turns[order])):
-            firsts = run_bounds(heads[start:stop])[:-1]
-            arriving = sums[tails[start:stop]] + edge_scores[start:stop]
-            sums[heads[start + firsts]] = np.logaddexp.reduceat(arriving, firsts, axis=0)
+        turns = depths[heads] if forward else depths.max() - depths[heads]
+        order, sums = np.argsort(turns * len(depths) + heads), np.zeros((len(depths), edge_scores.shape[1]))
+        if given is not None:
+            order = order[turns[order] >= len(given)]
+            sums[slice(len(given)) if forward else slice(-len(given), None)] = given
+        tails, edge_scores, arrivals = tails[order], edge_scores[order], run_bounds(heads[order])
+        reached, steps = heads[order[arrivals[:-1]]], run_bounds(turns[order[arrivals[:-1]]])
+        for (first, last), (start, stop) in zip(pairwise(steps.tolist()), pairwise(arrivals[steps].tolist())):
+            arriving = sums.take(tails[start:stop], axis=0) + edge_scores[start:stop]
+            sums[reached[first:last]] = np.logaddexp.reduceat(arriving, arrivals[first:last] - start, axis=0)
         return sums
+
+
+@dataclass(frozen=True)
+class Segmentations:
+    """Sums over all paths through some ``words``, with the log probabilities by edge and model that ``score`` gives.
+
+    A lone word of more than ``part_bytes`` is worked on in parts, which overlap by the longest piece. The sums at those
+    nodes are carried from part to part, so memory is bounded and yet no path is lost.
+    """
+
+    words: pa.Array
+    trie: PieceTrie
+    score: Callable[[Lattice], np.ndarray]
+    part_bytes: int
+
+    def log_likelihoods(self) -> np.ndarray:
+        """Per word and model, the log of the summed probabilities of all paths."""
+        _, lattice, _, ahead = self._forward()
+        return ahead[lattice.last_nodes]
+
+    def edge_shares(self) -> Iterator[tuple[Lattice, np.ndarray]]:
+        """Each part, and per edge and model the share of its word's probability that passes through the edge."""
+        carried, lattice, scores, ahead = self._forward()
+        totals, following = ahead[lattice.last_nodes], None
+        for part in reversed(range(len(carried))):
+            if following is not None:
+                lattice, scores, ahead = self._sweep_part(part, carried[part])
+            behind = lattice.sweep(scores, forward=False, given=following)
+            shares = np.exp(ahead[lattice.sources] + scores + behind[lattice.targets] - totals[lattice.edge_words])
+            yield lattice, shares * (lattice.targets > self.trie.longest)[:, None] if part else shares
+            following = behind[: self.trie.longest + 1]
+
+    def _forward(self) -> tuple[list[np.ndarray | None], Lattice, np.ndarray, np.ndarray]:
+        """The sums that each part starts with; and the last part's lattice, edge scores and sums."""
+        beyond_overlap = self.words[0].as_buffer().size + 1 - self.trie.longest if len(self.words) == 1 else 0
+        carried: list[np.ndarray | None] = [None]
+        while len(carried) * self.part_bytes < beyond_overlap:
+            carried.append(self._sweep_part(len(carried) - 1, carried[-1])[2][-self.trie.longest - 1 :].copy())
+        return carried, *self._sweep_part(len(carried) - 1, carried[-1])
+
+    def _sweep_part(self, part: int, given: np.ndarray | None) -> tuple[Lattice, np.ndarray, np.ndarray]:
+        words, start = self.words, part * self.part_bytes - 1
+        if len(words) == 1:
+            words = pc.binary_slice(words, max(start, 0), start + self.part_bytes + self.trie.longest)
+        lattice = Lattice.of(words, self.trie, b"" if part else b" ")
+        scores = self.score(lattice)
+        return lattice, scores, lattice.sweep(scores, forward=True, given=given)

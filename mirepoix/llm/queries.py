@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mirepoix.llm.arrays import from_lists
 from mirepoix.llm.jaccard_join import similarity_groups
-from mirepoix.llm.language_id import LanguageModel, identify_languages, train_language_model
+from mirepoix.llm.language_id import LanguageModel, calibrate, identify_languages, train_language_model
 from mirepoix.llm.max_score import max_score_search, quantize
 from mirepoix.llm.mixing import mix_sources
 from mirepoix.llm.one_bit_search import OneBitIndex
@@ -64,6 +64,11 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return train_language_model(docs.where(~_held_out()), vocabulary_path("piece_bpe_32k.model"))
 
 
+def learn_language_filter(docs: DataFrame) -> LanguageModel:
+    """The same model, with the fits that it expects taken from the held-out quarter."""
+    return calibrate(learn_languages(docs), docs.where(_held_out()))
+
+
 def cycling_weights(sources: Sequence[str | None]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 

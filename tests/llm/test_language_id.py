@@ -1,6 +1,8 @@
 """The forward algorithm against a list of all segmentations, and accuracy on held-out documents."""
 
 import math
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -10,7 +12,7 @@ import pytest
 
 from mirepoix.llm import queries
 from mirepoix.llm.language_id import identify_languages, keep_identified, train_language_model
-from mirepoix.llm.lattice import Lattice, PieceTrie
+from mirepoix.llm.lattice import PieceTrie, Segmentations
 from mirepoix.llm.tokens import vocabulary_path
 from tests.llm.corpora import ODD_DOCS, bag, documents, stored
 
@@ -38,8 +40,8 @@ def test_lattice_sums_over_every_segmentation():
     trie = PieceTrie.of([b" a", b" ab", b"ab", b"ba", b"aba", b"abab", b"bb", "é".encode()])
     words = [b"a", b"ababab", b"bbb", "aébx".encode()]
     scores = np.log(np.random.default_rng(0).random((len(trie.pieces), 2)))
-    lattice = Lattice.of(pa.array(words), trie)
-    totals, shares = lattice.log_likelihoods(scores[lattice.pieces]), lattice.edge_shares(scores[lattice.pieces])
+    sums = Segmentations(pa.array(words), trie, lambda lattice: scores[lattice.pieces], part_bytes=100)
+    totals, [(lattice, shares)] = sums.log_likelihoods(), sums.edge_shares()
     for model in range(2):
         uses = Counter()
         for number, word in enumerate(words):
@@ -53,6 +55,20 @@ def test_lattice_sums_over_every_segmentation():
         assert {piece: shares[lattice.pieces == piece, model].sum() for piece in uses} == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("part_bytes", [1, 2, 5, 16, 56, 57, 58])
+def test_a_word_in_parts_gives_the_sums_of_the_whole_word(part_bytes):
+    trie = PieceTrie.of([b" a", b" ab", b"ab", b"ba", b"aba", b"abab", b"bb"])
+    word = pa.array([bytes(random.Random(0).choices(b"ab", k=60))])
+    scores = np.log(np.random.default_rng(0).random((len(trie.pieces), 1)))
+
+    def total_and_uses(size):
+        sums = Segmentations(word, trie, lambda lattice: scores[lattice.pieces], size)
+        uses = (np.bincount(lattice.pieces, shares[:, 0], len(scores)) for lattice, shares in sums.edge_shares())
+        return [sums.log_likelihoods().item(), *sum(uses)]
+
+    assert total_and_uses(part_bytes) == pytest.approx(total_and_uses(1000))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_language_model(documents(spark, LABELLED, "lang"), VOCABULARY)
@@ -74,6 +90,52 @@ def test_whole_texts_decide(spark, model):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in rows)
 
 
+def test_scores_equal_a_plain_forward_algorithm_on_whole_texts(spark, model):
+    numbers = {piece: number for number, piece in enumerate(model.trie.pieces)}
+
+    def forward(word):
+        sums = [np.zeros(len(model.languages))]
+        for end in range(1, len(word) + 1):
+            starts = (start for start in range(max(0, end - 50), end) if word[start:end] in numbers)
+            paths = [sums[start] + model.log_probabilities[numbers[word[start:end]]] for start in starts]
+            sums.append(np.logaddexp.reduce(paths))
+        return sums[-1]
+
+    texts = ["in", "a Stadt, the 2 an", "孩子们走过老城区" * 210, "thinkingofthetown" * 300, "ding" * 10_000 + " und"]
+    words = (re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()) for text in texts)
+    expected = np.array([sum(forward(b" " + word) for word in found) for found in words])
+    assert model.log_likelihoods(pa.array(texts))[:, :-1] == pytest.approx(expected)
+    joint = expected + model.log_priors
+    posteriors = np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))
+    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
+    assert {row.doc_id: (row.lang_pred, row.score) for row in found} == {
+        number: (model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4))
+        for number, shares in enumerate(posteriors)
+    }
+
+
+def test_more_languages_than_allowed_are_an_error(spark):
+    with pytest.raises(ValueError, match="more than 3"):
+        train_language_model(documents(spark, LABELLED, "lang"), VOCABULARY, max_languages=3)
+
+
+def test_a_calibrated_filter_drops_unknown_scripts_and_junk_and_fills_in_labels(spark, training_dir):
+    sample = stored(training_dir, "documents", "doc_id", "text", "lang")
+    clean = {doc_id: lang for doc_id, text, lang in sample if re.fullmatch(r"(?:[^\W\d_]|[\s.,])+", text)}
+    strangers = [text for _, text, lang in LABELLED if lang in ("ru", "zh")] + [
+        "كان الأطفال يسيرون في المدينة القديمة",
+        "xkcd qwrtz zzkjh vvbnm pqxz wwkk jjqq",
+        "%%% ### 1234567890 $$$ @@@ *** the &&& 0987654321 !!! ^^^ ((( )))",
+        "".join(random.Random(0).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=400)),
+    ]
+    rows = [(doc_id, text, lang if doc_id % 3 else None) for doc_id, text, lang in sample]
+    docs = documents(spark, rows + [(-1, text, None) for text in strangers], "lang")
+    kept = keep_identified(docs, queries.learn_language_filter(docs), fill="lang")
+    labels = dict(kept.select("doc_id", "lang").collect())
+    assert kept.columns == docs.columns and -1 not in labels and None not in labels.values()
+    assert len(clean.items() & labels.items()) >= 0.99 * len(clean) > 500
+
+
 def test_filter_keeps_rows_unchanged(spark, model):
     docs = documents(spark, ODD_DOCS)
     assert bag(keep_identified(docs, model, min_score=0)) == [

@@ -9,11 +9,17 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mirepoix.llm.tokens import vocabulary_path
-from tests.llm.corpora import ODD_DOCS, bag, edited, prose, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_DOCS, bag, edited, with_clashing_columns, words_of
 
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
+WORDS = {
+    "en": "a text whose id is missing another too one row twice over with seven words this different the other so "
+    "write to example".split(),
+    "de": "die kinder gingen durch alte stadt und dachten an nichts als das schöne wetter heute morgen".split(),
+    "fr": "les enfants marchaient dans vieille ville ne pensaient qu'au beau temps avec leurs amis".split(),
+}
 
 
 def run(spark, folder, rows):
@@ -27,20 +33,25 @@ def run(spark, folder, rows):
 
 def test_stages_take_effect(spark, tmp_path):
     source = random.Random(6)
-    clean = [(number, " ".join(prose(source, 400))) for number in range(40)]
-    # The address is made up.
+    languages = {number: source.choice(list(WORDS)) for number in range(40)}
+    lengths = dict.fromkeys(languages, 400) | {7: 30_000}
+    clean = [(number, " ".join(source.choices(WORDS[lang], k=lengths[number]))) for number, lang in languages.items()]
+    letter = "one text with seven words is missing the other row, so write to "
+    # The address and the junk are made up.
     planted = [
         (50, clean[0][1]),
         (51, " ".join(edited(source, clean[1][1].split(), 3))),
-        (52, "write to jo@example.org"),
+        (52, f"{letter}jo@example.org"),
         (53, "1 2 3"),
+        (54, "Дети шли по старому городу и думали только о погоде."),
+        (55, "xkcd qwrtz zzkjh vvbnm pqxz"),
     ]
     rows = [
         {
             "doc_id": doc_id,
             "text": text,
-            "lang": source.choice(["en", None]),
-            "source": source.choice(["a", "b", None]),
+            "lang": languages.get(doc_id) if source.random() < 0.8 else None,
+            "source": source.choice(["a", "b", None]) if doc_id != 7 else "a",
             "n_chars": len(text or ""),
         }
         for doc_id, text in clean + planted + ODD_DOCS
@@ -50,9 +61,10 @@ def test_stages_take_effect(spark, tmp_path):
     def ids(stage):
         return Counter(row["doc_id"] for row in stage)
 
-    assert ids(rows) - ids(identified) == Counter([53, 9001, 9002, 9003])
+    assert ids(rows) - ids(identified) == Counter([53, 54, 55, 9001, 9002, 9003, -9006, 2**62])
+    assert all(row.lang == languages.get(row.doc_id, row.lang) is not None for row in identified)
     assert ids(identified) - ids(distinct) == Counter([50, 51, 9004])
-    assert [(row.text, row.n_chars) for row in set(redacted) - set(distinct)] == [("write to [EMAIL]", 16)]
+    assert [(row.text, row.n_chars) for row in set(redacted) - set(distinct)] == [(f"{letter}[EMAIL]", len(letter) + 7)]
     assert ids(redacted) == ids(distinct)
 
     total, taken = sum(len(words_of(row.text)) for row in redacted), Counter()

@@ -30,9 +30,6 @@ from mirepoix.llm.words import WORD_PATTERN
 from mirepoix.operators.ranking import ordered_list
 from mirepoix.scratch import materialize
 
-# Sources are what a person assigns weights to. Their list goes to every task, so its length is bounded.
-MAX_SOURCES = 100_000
-
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
 
@@ -92,22 +89,30 @@ class Mix:
         return pieces.select("source", "pieces.*", "words").groupBy("shard", "slot", "source").agg(words)
 
     def documents(self) -> DataFrame:
-        """The mix as rows of ``docs``, one for each epoch that takes any of a document's words.
+        """The mix as rows of ``docs``, one for each unbroken stretch that an epoch takes of a document.
 
-        Where an epoch takes only some blocks of a document, ``text`` is cut down to those. Within a partition, rows
-        follow the order of the mix, so sources alternate and the repeats of a document are not packed side by side.
+        Where that is not the whole document, ``text`` is cut down to the stretch. Within a partition, rows follow the
+        order of the mix, so sources alternate and the repeats of a document are not packed side by side.
         """
         identity, pieces, place = (unused_name(self.docs, name) for name in ("identity", "pieces", "place"))
-        listed = F.when(F.sum("length") < F.max("size"), F.sort_array(F.collect_list(F.struct("start", "length"))))
+        listed = F.when(F.sum("length") < F.max("size"), _stretches())
         first_place = F.min(F.struct("shard", "slot", "offset"))
         copies = self.pieces().groupBy("identity", "row", "epoch").agg(listed, first_place).drop("row", "epoch")
         rows = self.docs.withColumn(identity, _identity()).dropDuplicates([identity])
         stretches = _cut(text_or_empty(), rf"{WORD_PATTERN}[\x20\x09-\x0D]*", F.col(pieces))
-        text = F.when(F.col(pieces).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), ""))
+        texts = F.transform(stretches, lambda words: F.array_join(words, ""))
+        text = F.explode(F.when(F.col(pieces).isNull(), F.array("text")).otherwise(texts))
         mixed = rows.join(copies.toDF(identity, pieces, place), identity).withColumn("text", text)
         return mixed.drop(identity, pieces).sortWithinPartitions(place).drop(place)
 
 
+def _stretches() -> Column:
+    """An aggregate that joins pieces where one ends and the next starts."""
+    starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("length"))
+    opening, closing = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    return F.zip_with(opening, closing, lambda at, end: F.struct(at.alias("start"), (end - at).alias("length")))
+
+
 def _cut(text: Column, word: str, pieces: Column) -> Column:
     """The words of each piece. The outer lambda makes Spark split the text once, not once per piece."""
 
@@ -125,11 +130,13 @@ def mix_sources(
     block_length: int = 2048,
     blocks_per_shard: int = 1024,
     seed: int = 0,
+    max_sources: int = 100_000,
 ) -> Mix:
     """Plan a mix of ``share`` times the words of ``docs``, in which no word is taken more than ``max_repeats`` times.
 
     ``weights`` maps sources to weights (0 if left out), or is a function of all sources in code point order, null
     last. Every source gives its target, rounded to a whole word. The plan depends only on the rows and the seed.
+    The list of sources goes to every task, so more than ``max_sources`` of them are an error.
 
     A null ``source`` is a source of its own. A null or empty text has size 0 and is never taken, and a long one spans
     many blocks. Every row counts, also one whose id is null or repeated; rows equal in id, source and text are
@@ -139,9 +146,9 @@ def mix_sources(
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint")
     sized = materialize(docs.select(doc_id(), _source(), size.alias("size"), _identity().alias("identity")))
     by_source = F.col("source").asc_nulls_last()
-    sizes = dict(sized.groupBy("source").agg(F.sum("size")).orderBy(by_source).take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"source has more than {MAX_SOURCES} values.")
+    sizes = dict(sized.groupBy("source").agg(F.sum("size")).orderBy(by_source).take(max_sources + 1))
+    if len(sizes) > max_sources:
+        raise ValueError(f"source has more than {max_sources} values.")
     given = weights(list(sizes)) if callable(weights) else [weights.get(source, 0) for source in sizes]
     if len(given) != len(sizes) or min(given, default=0) < 0:
         raise ValueError("Every source needs a weight that is not negative.")

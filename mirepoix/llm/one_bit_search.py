@@ -20,8 +20,6 @@ from mirepoix.llm.arrays import from_binary, from_lists, numbers, ranges, row_of
 from mirepoix.llm.tiles import best_per_query, finite_vectors, search_tiles
 from mirepoix.scratch import materialize, materialize_measuring
 
-# The rotation has a number per dimension and bit and goes to every task, so the dimensions are bounded.
-MAX_DIMENSIONS = 4096
 _CELLS_PER_STEP = 1 << 21
 _SEEDS_PER_RESULT = 4
 _INDEX = "vec_id bigint, embedding array<double>, code binary, scale double, spread double"
@@ -78,15 +76,17 @@ class OneBitIndex:
     size: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> OneBitIndex:
+    def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0, max_dimensions: int = 4096) -> OneBitIndex:
         """Index all rows of ``vec_id`` and ``embedding``. More bits than dimensions narrow the error bounds.
 
         Rows without an id and vectors that are null, zero or hold a null or non-finite component take no part. Of
-        rows with one id, the smallest vector counts. Short vectors go on with zeros. Other columns are ignored.
+        rows with one id, the smallest vector counts. Short vectors go on with zeros. Other columns are ignored. No rows
+        give an index that finds nothing. The rotation has a number per dimension and bit and goes to every task, so a
+        vector of more than ``max_dimensions`` is an error.
         """
         usable, size, dimensions = _measured(vectors)
-        if dimensions > MAX_DIMENSIONS:
-            raise ValueError(f"Vectors may have {MAX_DIMENSIONS} components, not {dimensions}.")
+        if dimensions > max_dimensions:
+            raise ValueError(f"Vectors may have {max_dimensions} components, not {dimensions}.")
         centre = np.zeros(dimensions)
         for dimension, total in usable.select(F.posexplode("embedding")).groupBy("pos").sum("col").collect():
             # Rounded, the centre does not depend on the order in which partitions were added up.

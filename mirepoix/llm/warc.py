@@ -73,7 +73,8 @@ def write_archives(
 
     Null html is an empty payload, a null url is ``about:blank``, and characters that a URI cannot hold are
     percent-encoded. A null id is smaller than any other. If the response's row is repeated, the repeats revisit it.
-    No rows give no files. Other columns are ignored.
+    A very long page is stored whole, and adds no more than ``sample_bytes`` to the dictionary's training. No rows give
+    no files. Other columns are ignored.
     """
     spark = pages.sparkSession
     if exists(spark, folder):
@@ -162,7 +163,8 @@ def _write_file(records: Iterator[tuple[dict, bytes]], uri: str, name: str, opti
         sampled += len(first[1])
     if not sample:
         return
-    dictionary = warc_format.train_dictionary([data for _, data in sample], options.dictionary_bytes, options.level)
+    pieces = warc_format.training_samples((data for _, data in sample), options.sample_bytes)
+    dictionary = warc_format.train_dictionary(pieces, options.dictionary_bytes, options.level)
     compressor = zstandard.ZstdCompressor(level=options.level, dict_data=dictionary, write_checksum=True)
     file_system, base = FileSystem.from_uri(uri)
     draft = f"{base}/.{uuid.uuid4().hex}.draft"

@@ -9,7 +9,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import cycle, islice
 from typing import BinaryIO
 
 import zstandard
@@ -21,6 +22,7 @@ COMPRESSED_FRAME = struct.pack("<I", 0xFD2FB528)
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
 _MIN_SAMPLES = 16
+_MIN_SAMPLE_BYTES = 256
 
 
 def digest(payload: bytes) -> str:
@@ -54,10 +56,20 @@ def split_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:length]
 
 
-def train_dictionary(records: Sequence[bytes], max_bytes: int, level: int) -> zstandard.ZstdCompressionDict:
-    """A dictionary of what the records have in common. The trainer needs several samples, so few are repeated."""
-    size = min(max_bytes, max(1024, sum(map(len, records)) // 16))
-    samples = list(records) * -(-_MIN_SAMPLES // len(records))
+def training_samples(records: Iterable[bytes], sample_bytes: int) -> list[bytes]:
+    """Pieces of the records, up to ``sample_bytes`` in all. The trainer needs several, so a few short ones repeat."""
+    step, samples = max(sample_bytes // _MIN_SAMPLES, _MIN_SAMPLE_BYTES), []
+    for piece in (record[start : start + step] for record in records for start in range(0, len(record), step)):
+        sample_bytes -= len(piece)
+        if samples and sample_bytes < 0:
+            break
+        samples.append(piece)
+    return list(islice(cycle(samples), max(len(samples), _MIN_SAMPLES)))
+
+
+def train_dictionary(samples: list[bytes], max_bytes: int, level: int) -> zstandard.ZstdCompressionDict:
+    """A dictionary of what some :func:`training_samples` have in common."""
+    size = min(max_bytes, max(1024, sum(map(len, set(samples))) // 16))
     return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=level)
 
 

@@ -78,6 +78,16 @@ def test_blocks_and_documents_hold_the_words_that_usage_counts(mix):
     assert max(Counter(block.source for block in blocks if len(block.words) != 32).values()) <= 3
 
 
+def test_no_row_joins_stretches_that_were_apart(mix):
+    rows = [words_of(row.text) for row in mix.documents().collect() if row.doc_id in range(150)]
+    assert all((np.diff([int(word.split(".")[1]) for word in words]) == 1).all() for words in rows)
+
+
+def test_more_sources_than_allowed_are_an_error(mix):
+    with pytest.raises(ValueError, match="more than 2"):
+        mix_sources(mix.docs, queries.cycling_weights, max_sources=2)
+
+
 def test_the_repeats_of_a_document_lie_apart(mix):
     ids = [row.doc_id for row in mix.documents().collect() if row.doc_id in range(150)]
     repeats, adjacent = len(ids) - len(set(ids)), np.count_nonzero(np.diff(ids) == 0)

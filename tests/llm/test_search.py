@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from mirepoix.llm import max_score, one_bit_search, queries, tiles
 from mirepoix.llm.one_bit_search import OneBitIndex, Quantizer
@@ -163,3 +164,11 @@ def test_queries_on_the_sample(spark, sample_dir):
     rows = stored(sample_dir, "embeddings", "vec_id", "embedding")
     assert bag(queries.top_scoring_embeddings(spark, sample_dir)) == bag(brute_force(rounded(rows)))
     assert recall(bag(queries.nearest_embeddings(spark, sample_dir)), brute_force(rows)) >= 0.98
+
+
+def test_too_many_dimensions_and_too_large_scores_are_errors(spark):
+    rows = vectors(spark, [(0, [2.0**40] * 5), (1, [2.0**40] * 5)])
+    with pytest.raises(ValueError, match="4 components, not 5"):
+        OneBitIndex.build(rows, max_dimensions=4)
+    with pytest.raises(PythonException, match="do not fit in 64 bits"):
+        max_score.max_score_search(*2 * [max_score.quantize(rows, levels=1)], k=1).collect()

@@ -11,7 +11,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from mirepoix.llm import queries, warc
+from mirepoix.llm import queries, warc, warc_format
 from mirepoix.llm.warc import ArchiveOptions, fetch_pages, read_archives, write_archives
 from tests.llm.corpora import bag, prose, stored, with_clashing_columns
 
@@ -120,3 +120,9 @@ def test_a_cut_off_file_is_an_error(spark, tmp_path):
 def test_query_on_the_sample(spark, sample_dir):
     expected = expected_records(stored(sample_dir, "pages", "page_id", "url", "html"))
     assert bag(queries.archived_pages(spark, sample_dir)) == bag(row[:-1] for row in expected)
+
+
+@pytest.mark.parametrize("sizes", [[33 << 20], [300], [300_000] * 3, [500] * 20_000])
+def test_a_dictionary_learns_from_a_bounded_sample(sizes):
+    samples = warc_format.training_samples((bytes(size) for size in sizes), 1 << 20)
+    assert len(samples) >= 16 and sum(map(len, samples)) <= 1 << 20

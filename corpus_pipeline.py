@@ -17,7 +17,7 @@ from mirepoix.llm.mixing import mix_sources
 from mirepoix.llm.personal_data.classifier import train_span_classifier
 from mirepoix.llm.personal_data.examples import planted_examples
 from mirepoix.llm.personal_data.redaction import redact
-from mirepoix.llm.queries import cycling_weights, learn_languages, pack_for_training
+from mirepoix.llm.queries import cycling_weights, learn_language_filter, pack_for_training
 from mirepoix.scratch import scratch_path
 from mirepoix.sources.tables import load_spread
 
@@ -32,28 +32,45 @@ def _rewriting(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no language is at least as likely as all others."""
-    return keep_identified(docs, learn_languages(docs))
+    """Drop the documents that are in none of the labelled languages, and give the others theirs where ``lang`` is null.
+
+    Unknown scripts and junk go, and so do null, empty and letterless texts. A very long text is judged whole. Without
+    any labels only the letterless texts go, and no documents give none.
+    """
+    return keep_identified(docs, learn_language_filter(docs), fill="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies; of repeated rows, one."""
+    """Keep the document with the smallest id of each group of copies and near copies; of repeated rows, one.
+
+    A null or empty text is a copy of nothing, a very long one is compared whole, and no documents give none.
+    """
     return keep_one_per_group(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every document stays, and one without any is unchanged."""
+    """Replace personal data by tags. Every document stays, and one without any is unchanged.
+
+    That holds for null and empty texts too. A very long one is searched to its end, and no documents give none.
+    """
     classifier = train_span_classifier(planted_examples(docs))
     return _rewriting(docs, lambda rows: redact(rows, classifier))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents until every source has its share of the words. Repeats keep their id."""
+    """Repeat, cut or leave out documents until every source has its share of the words. Repeats keep their id.
+
+    Null and empty texts are never taken. A very long one may give several rows, each an unbroken stretch of it. No
+    documents give none.
+    """
     return _rewriting(docs, lambda rows: mix_sources(rows, cycling_weights).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every row and return the pieces of the training sequences, with their ids."""
+    """Tokenise every row and return the pieces of the training sequences, with their ids.
+
+    A null or empty text gives only the end id, a very long one spans several sequences, and no documents give none.
+    """
     return pack_for_training(docs)
 
 

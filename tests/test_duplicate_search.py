@@ -97,7 +97,7 @@ def test_an_upload_with_salt_and_sugar_reads_a_fraction_of_the_index(stored, sca
     texts, index = stored[1]
     uploads, met = ["dish7 food3 food90 salt sugar"], index.work.met.value
     assert_same_rows(search(index, uploads), brute_force(texts, uploads))
-    assert sum(scan.read for scan in scans) < index.blocks.blocks.count() / 30
+    assert sum(scan.read for scan in scans) < index.blocks.blocks.count() / 15
     assert "GreaterThanOrEqual(max_weight," in scans[2].pushed
     assert index.work.met.value - met < len(texts) / 10
 

@@ -23,14 +23,14 @@ from mirepoix.llm.frames import doc_id, row_identity, unused_name
 from mirepoix.llm.set_relations import Family, candidate_pairs, index_entries, roots
 from mirepoix.llm.shingle_sets import ordered_sets, text_digest
 from mirepoix.operators.graph import connected_components
-from mirepoix.operators.skew import hash_bucket
+from mirepoix.operators.skew import hash_bucket, lookup_table
 from mirepoix.scratch import materialize
 
 MEMBERS_PER_FAMILY = 1024
 SHINGLES_PER_FAMILY = 1 << 19
 # A longer index list is cut into segments, and every two of them meet in a task.
 ENTRIES_PER_SEGMENT = 1024
-_TASKS_PER_HEAD = 16
+_ENTRIES_PER_LANE = 32
 
 _ENTRY = ("shingle", "size", "rest")
 _FAMILIES = pa.schema(
@@ -129,16 +129,20 @@ def _family_pairs(families: DataFrame, percent: int) -> DataFrame:
 
     entries = families.select("family", F.inline(F.arrays_zip(*_ENTRY)))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), F.min("family").alias("head"))
+    lists = materialize(lists.where(F.col("length") > 1))
+    heads = lookup_table(lists.groupBy("head").agg(F.ceil(F.sum("length") / _ENTRIES_PER_LANE).alias("lanes")))
     segments = F.ceil(F.col("length") / ENTRIES_PER_SEGMENT).cast("int")
     cells = (
-        entries.join(materialize(lists.where(F.col("length") > 1)), "shingle")
+        entries.join(lists, "shingle")
+        .join(heads, "head")
         .withColumn("segment", hash_bucket("family", segments))
         .withColumn("other", F.explode(F.sequence(F.lit(0), segments - 1)))
         .withColumns({"low": F.least("segment", "other"), "high": F.greatest("segment", "other")})
         .drop("length", "other")
     )
-    # Lists that begin with the same family tend to name the same pairs. Kept to a few tasks, they repeat few of them.
-    place = ["head", "low", "high", F.pmod("shingle", _TASKS_PER_HEAD)]
+    # Lists that begin with the same family tend to name the same pairs. Kept together as far as their measured load
+    # allows, they repeat few of them.
+    place = ["head", "low", "high", F.pmod("shingle", "lanes")]
     ordered = cells.repartition(*place).sortWithinPartitions(*place, "shingle", "size", F.desc("rest"))
     return ordered.mapInArrow(probe, "left_id bigint, right_id bigint").distinct()
 

@@ -33,6 +33,9 @@ from mirepoix.llm.words import PORTION_BYTES, Words, sequence_hashes, text_porti
 from mirepoix.operators.skew import hash_bucket
 
 TEXT_BYTES_PER_HOME = 8 << 20
+# Once every core has this many tasks, a task takes several homes in turn, up to so many.
+TASKS_PER_CORE = 32
+_HOMES_PER_TASK = 128
 
 _COUNTS = "bucket int, home int, codes binary, counts binary"
 _SETS = "digest binary, copies bigint, first_id bigint, size bigint, likeness bigint, shared binary"
@@ -65,12 +68,14 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """
     texts = docs.select(doc_id(), text_or_empty())
     homes = group_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_HOME)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(homes, TASKS_PER_CORE * cores), homes // _HOMES_PER_TASK)
     # Both uses of this frame are in one plan, so Spark shuffles the texts once and reads them twice.
     at_home = (
         texts.select("*", text_digest())
         .mapInArrow(_merge_copies, "text string, copies bigint, first_id bigint")
         .withColumn("home", hash_bucket("text", homes))
-        .repartitionById(homes, "home")
+        .repartitionById(tasks, "home")
         .groupBy("home", "text")
         .agg(F.sum("copies").alias("copies"), F.min("first_id").alias("first_id"))
     )
@@ -98,8 +103,8 @@ def ordered_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
         release_memory()
         return pa.concat_tables(parts)
 
-    counts = at_home.groupBy("home").applyInArrow(count, _COUNTS).repartitionById(homes, "bucket")
-    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS).repartitionById(homes, "home")
+    counts = at_home.groupBy("home").applyInArrow(count, _COUNTS).repartitionById(tasks, "bucket")
+    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS).repartitionById(tasks, "home")
     sets = at_home.select("*", text_digest()).groupBy("home").cogroup(totals.groupBy("home")).applyInArrow(order, _SETS)
     return materialize_releasing(sets.withColumn("set_id", F.monotonically_increasing_id()))
 

@@ -64,6 +64,7 @@ def test_large_groups_are_split_without_losing_a_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MEMBERS_PER_FAMILY", 3)
     monkeypatch.setattr(jaccard_join, "ENTRIES_PER_SEGMENT", 4)
     monkeypatch.setattr(shingle_sets, "TEXT_BYTES_PER_HOME", 10_000)
+    monkeypatch.setattr(shingle_sets, "TASKS_PER_CORE", 1)
     assert grouped(spark, corpus()) == bag(brute_force(corpus()))
 
 

@@ -61,7 +61,10 @@ def random_keys(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
 
 
 def identifiers(spark: SparkSession, words: Sequence[str], count: int, seed: int = 0) -> DataFrame:
-    """``count`` names of each style, from two to five ``words``, their abbreviations and numbers."""
+    """``count`` names of each style, from two to five ``words``, their abbreviations and numbers.
+
+    One style is the placeholders that stand where a key has been masked, such as ``XXXX-XXXX``.
+    """
     listed = F.split(F.lit(" ".join(words)), " ")
 
     def part(place: Column) -> Column:
@@ -81,12 +84,14 @@ def identifiers(spark: SparkSession, words: Sequence[str], count: int, seed: int
         return F.concat(number, _one_of(["", "-", "/"], "separator"))
 
     parts = F.transform(F.sequence(F.lit(0), 1 + _draw(4, "parts")), part)
+    mask = F.repeat(_one_of(ascii_letters + digits, "mask"), 4 + _draw(12, "mask length"))
     humps = F.array_join(F.transform("parts", hump), "")
     styles = {
         "camel case": _one_of([humps, F.overlay(humps, F.lower(F.left(humps, F.lit(1))), 1)], "opening"),
         "lower case": F.array_join(F.transform("parts", marked), ""),
         "constant": F.upper(F.array_join("parts", "_")),
         "number": F.array_join(F.transform("parts", figure), ""),
+        "placeholder": F.repeat(F.concat(mask, _one_of(["", "", "-", "_"], "mask separator")), F.size("parts")),
     }
     return _styled(spark.range(seed << 32, (seed << 32) + count).withColumn("parts", parts), styles, False)
 

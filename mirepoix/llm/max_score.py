@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.llm.arrays import bounds_of, find, from_lists, numbers, portions, ranges, row_of, run_bounds
-from mirepoix.llm.tiles import best_per_query, finite_vectors, search_tiles
+from mirepoix.llm.tiles import Arrays, Shards, best_per_query, finite_vectors
 from mirepoix.scratch import materialize_measuring
 
 # Windows start small, to get a first threshold cheaply, and double up to the largest size.
@@ -25,6 +25,9 @@ FIRST_WINDOW = 128
 LARGEST_WINDOW = 2048
 # A posting list that holds at least this share of a window's rows is kept as an array with a slot for every row.
 DENSE_SHARE = 1 / 8
+# A dense essential list makes a candidate of nearly every row. So that few of them need probing, the non-essential
+# terms of such a query may together bring only one part in so many of its threshold.
+CROWDED_PARTS = 4
 _CELLS_PER_STEP = 1 << 18
 _NO_THRESHOLD = np.iinfo(np.int64).min
 
@@ -51,13 +54,14 @@ def max_score_search(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     components = F.coalesce(F.sum(F.size("terms") + 1), F.lit(0))
     queries, query_components = materialize_measuring(queries.select("vec_id", "terms", "weights"), components)
     rows, row_components = materialize_measuring(rows.select("vec_id", "terms", "weights"), components)
+    shards = Shards.build(rows, row_components, lambda shard: map(vars, _windows(shard)))
 
-    def search(block: pa.Table, shard: pa.Table) -> tuple[np.ndarray, ...]:
-        windows = list(_windows(shard))
+    def search(block: pa.Table, parts: list[Arrays]) -> Iterator[tuple[np.ndarray, ...]]:
+        windows = sorted((Postings(**part) for part in parts), key=lambda window: window.ids[0])
         steps = portions(np.diff(from_lists(block["terms"])[1]) + LARGEST_WINDOW, _CELLS_PER_STEP)
-        return tuple(map(np.concatenate, zip(*(_search_windows(block[step], windows, k) for step in steps))))
+        return (_search_windows(block[step], windows, k) for step in steps)
 
-    return search_tiles(queries, query_components, rows, row_components, search, pa.int64(), k)
+    return shards.search(queries, query_components, search, "bigint", k)
 
 
 @dataclass(frozen=True)
@@ -93,9 +97,11 @@ class Postings:
         """Per query and row, the sum over the query's given lists of its weight times the posting's."""
         largest = np.maximum(self.highest[lists], -self.lowest[lists]) * np.abs(weights.astype(float))
         exact_type = np.float64 if largest.sum() < 2**53 else np.int64
-        factors = np.zeros((query_count, len(self.dense)), exact_type)
-        factors[queries, self.dense_slots[lists]] = weights
-        sums = (factors @ self.dense.astype(exact_type)).astype(np.int64)
+        # Only the arrays of lists that are given are read.
+        read = np.bincount(self.dense_slots[lists] % len(self.dense), minlength=len(self.dense)) > 0
+        factors = np.zeros((query_count, read.sum()), exact_type)
+        factors[queries, (np.cumsum(read) - 1)[self.dense_slots[lists]]] = weights
+        sums = (factors @ self.dense[read].astype(exact_type)).astype(np.int64)
         lengths = np.where(self.dense_slots[lists] < 0, np.diff(self.bounds)[lists], 0)
         entries, postings = row_of(lengths), ranges(self.bounds[lists], lengths)
         cells = queries[entries], self.keys[postings] % len(self.ids)
@@ -156,11 +162,13 @@ def _above(
     # What a term and all weaker terms of its query can add together.
     reach = sums[1:] - sums[firsts[owners]]
     essential = reach > thresholds[owners]
+    crowded = np.bincount(owners[essential & (window.dense_slots[lists] >= 0)], minlength=len(thresholds)) > 0
+    essential |= crowded[owners] & (reach > thresholds[owners] // CROWDED_PARTS)
 
     partial = window.traverse(owners[essential], lists[essential], weights[essential], len(thresholds))
     to_probe = np.bincount(owners[~essential], minlength=len(thresholds))
     needed = thresholds - (sums[firsts + to_probe] - sums[firsts])
-    queries, rows = np.nonzero(partial > needed[:, None])
+    queries, rows = np.divmod(np.flatnonzero(partial > needed[:, None]), len(window.ids))
     scores = partial[queries, rows]
     # A query that has no list left to probe idles on a term of weight 0.
     lists, weights, gains = np.append(lists, 0), np.append(weights, 0), np.append(gains, 0)

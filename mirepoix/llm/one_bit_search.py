@@ -10,19 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.llm.arrays import from_binary, from_lists, numbers, ranges, row_of, to_binary
-from mirepoix.llm.tiles import best_per_query, finite_vectors, search_tiles
-from mirepoix.scratch import materialize, materialize_measuring
+from mirepoix.llm.arrays import find, from_lists, numbers, ranges, row_of, run_bounds
+from mirepoix.llm.tiles import Arrays, Shards, best_per_query, finite_vectors
+from mirepoix.scratch import materialize_measuring
 
 _CELLS_PER_STEP = 1 << 21
 _SEEDS_PER_RESULT = 4
-_INDEX = "vec_id bigint, embedding array<double>, code binary, scale double, spread double"
+# No sum in double precision is off by more than this share of the product of its vectors' norms.
+_ROUNDING = 1e-11
+# The same for the estimates, which have single precision.
+_ESTIMATE_ROUNDING = 1e-5
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -69,11 +73,10 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """Every vector with its ``code``, ``scale`` and ``spread``."""
+    """The packed code and the scalars of every vector, in ``shards`` that also keep the originals for reranking."""
 
     quantizer: Quantizer
-    rows: DataFrame
-    size: int
+    shards: Shards
 
     @classmethod
     def build(cls, vectors: DataFrame, min_bits: int = 256, seed: int = 0, max_dimensions: int = 4096) -> OneBitIndex:
@@ -92,15 +95,9 @@ class OneBitIndex:
             # Rounded, the centre does not depend on the order in which partitions were added up.
             centre[dimension] = float(f"{total / size:.4g}")
         quantizer = Quantizer.around(centre, min_bits, seed)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                codes, scale, spread = quantizer.encode(_matrix(batch["embedding"], dimensions))
-                code = to_binary(codes.ravel(), codes.shape[1] * np.arange(len(codes) + 1))
-                names = [*batch.schema.names, "code", "scale", "spread"]
-                yield pa.record_batch([*batch.columns, code, scale, spread], names=names)
-
-        return cls(quantizer, materialize(usable.mapInArrow(encode, _INDEX)), size)
+        # However short a vector is, it has a whole code, whose bytes then decide how many fit in a shard.
+        components = size * max(dimensions, quantizer.rotation.shape[1] // 8)
+        return cls(quantizer, Shards.build(usable, components, lambda shard: [_encode_shard(quantizer, shard)]))
 
     def search(self, queries: DataFrame, k: int, confidence: float = 1.9) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` largest inner products found.
@@ -108,15 +105,13 @@ class OneBitIndex:
         Queries follow the rules of :meth:`build` and never find their own id. Ties go to the smaller id. An error
         bound is ``confidence`` standard deviations wide; a wider one misses fewer neighbours and reranks more.
         """
-        quantizer, dimensions = self.quantizer, len(self.quantizer.centre)
-        usable, count, _ = _measured(queries)
+        quantizer = self.quantizer
+        usable, count, dimensions = _measured(queries)
 
-        def search_shard(block: pa.Table, shard: pa.Table) -> tuple[np.ndarray, ...]:
-            return tuple(map(np.concatenate, zip(*_search_shard(quantizer, block, shard, k, confidence))))
+        def search_shard(block: pa.Table, parts: list[Arrays]) -> Iterator[tuple[np.ndarray, ...]]:
+            return _search_shard(quantizer, block, *parts, k, confidence)
 
-        return search_tiles(
-            usable, count * dimensions, self.rows, self.size * dimensions, search_shard, pa.float64(), k
-        )
+        return self.shards.search(usable, count * dimensions, search_shard, "double", k)
 
 
 def _measured(vectors: DataFrame) -> tuple[DataFrame, int, int]:
@@ -124,7 +119,21 @@ def _measured(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     return materialize_measuring(usable, F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1)))
 
 
+def _encode_shard(quantizer: Quantizer, shard: pa.Table) -> Arrays:
+    vectors = _matrix(shard["embedding"], len(quantizer.centre))
+    encoded = dict(zip(("codes", "scales", "spreads"), quantizer.encode(vectors)))
+    return {"ids": numbers(shard["vec_id"]), "norms": np.linalg.norm(vectors, axis=1), "vectors": vectors, **encoded}
+
+
 def _inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The products of pairs that are grouped by their left row, added up in whichever order is fastest."""
+    scores = np.empty(len(left_rows))
+    for start, stop in pairwise(run_bounds(left_rows).tolist()):
+        scores[start:stop] = right.take(right_rows[start:stop], axis=0) @ left[left_rows[start]]
+    return scores
+
+
+def _ordered_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Added up from the first component to the last, so that equal vectors tie exactly in whichever shard."""
     scores, step = np.empty(len(left_rows)), max(1, _CELLS_PER_STEP // 16 // left.shape[1])
     for start in range(0, len(scores), step):
@@ -133,35 +142,44 @@ def _inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray,
     return scores
 
 
+def _stretch_leaders(values: np.ndarray, count: int) -> np.ndarray:
+    """Per row, the column of the highest value in each of ``count`` equal stretches: high values, without a sort."""
+    length = values.shape[1] // count
+    return values[:, : count * length].reshape(len(values), count, length).argmax(axis=2) + length * np.arange(count)
+
+
 def _search_shard(
-    quantizer: Quantizer, block: pa.Table, shard: pa.Table, k: int, confidence: float
+    quantizer: Quantizer, block: pa.Table, shard: Arrays, k: int, confidence: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    ids, vectors = numbers(shard["vec_id"]), _matrix(shard["embedding"], len(quantizer.centre))
-    estimator = quantizer.estimator(from_binary(shard["code"])[0].reshape(len(ids), -1), numbers(shard["scale"]))
-    errors = confidence * numbers(shard["spread"])
-    rounding = 1e-6 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(quantizer.centre))
-    step = max(1, _CELLS_PER_STEP // len(ids))
+    ids, vectors = shard["ids"], shard["vectors"]
+    # Bounds are in units of the largest size, which keeps them within the range of single precision.
+    sizes = shard["norms"] + np.linalg.norm(quantizer.centre)
+    unit = sizes.max() or 1.0
+    errors = confidence * shard["spreads"] + _ESTIMATE_ROUNDING * sizes
+    bounding = (np.c_[quantizer.estimator(shard["codes"], shard["scales"]), errors] / unit).astype(np.float32)
+    step = max(1, _CELLS_PER_STEP // max(vectors.shape))
     for part in (block.slice(start, step) for start in range(0, len(block), step)):
         query_ids, queries = numbers(part["vec_id"]), _matrix(part["embedding"], vectors.shape[1])
         directions, norms = _directions(queries)
-        estimates = directions @ estimator.T
-        others = query_ids[:, None] != ids
-        estimates[~others] = -np.inf
+        uppers = np.c_[directions, np.ones(len(queries))].astype(np.float32) @ bounding.T
+        own, is_indexed = find(ids, query_ids)
+        uppers[is_indexed, own[is_indexed]] = -np.inf
 
-        # Earlier shards and the exact scores of the best estimates set the bar that an upper bound has to reach.
+        # Earlier shards and the exact scores of some high estimates set the floor that an upper bound has to reach.
         seeds = min(k * (_SEEDS_PER_RESULT if part["floor"].null_count else 1), len(ids))
-        asked = row_of(np.full(len(queries), seeds))
-        likely = np.argpartition(estimates, -seeds, axis=1)[:, -seeds:].ravel()
-        seed_scores = np.where(others[asked, likely], _inner_products(queries, asked, vectors, likely), -np.inf)
-        bars = np.fmax(np.sort(seed_scores.reshape(-1, seeds))[:, -min(k, seeds)], numbers(part["floor"]))
-        leading = ~(seed_scores < bars[asked])
-        asked, likely, bars = asked[leading], likely[leading], bars / np.where(norms > 0, norms, 1)
+        asked, likely = row_of(np.full(len(queries), seeds)), _stretch_leaders(uppers, seeds).ravel()
+        scores = np.where(query_ids[asked] != ids[likely], _inner_products(queries, asked, vectors, likely), -np.inf)
+        slack = _ROUNDING * norms[asked] * sizes[likely]
+        floors = np.fmax(np.sort((scores - slack).reshape(-1, seeds))[:, -min(k, seeds)], numbers(part["floor"]))
+        leading = scores + slack >= floors[asked]
+        asked, likely, bars = asked[leading], likely[leading], floors / np.where(norms > 0, norms, 1) / unit
         # Copies share one error. Where a leading vector beats its own upper bound, the bar drops to let them all in.
-        np.minimum.at(bars, asked, estimates[asked, likely] + errors[likely])
+        np.minimum.at(bars, asked, uppers[asked, likely] - _ESTIMATE_ROUNDING * sizes[likely] / unit)
 
-        hopeful = estimates + (errors + rounding) >= bars[:, None]
-        hopeful[asked, likely] = True
-        asked, rows = np.nonzero(hopeful & others)
-        scores = _inner_products(queries, asked, vectors, rows)
+        asked, rows = np.divmod(np.flatnonzero(uppers >= bars.astype(np.float32)[:, None]), len(ids))
+        highest = _inner_products(queries, asked, vectors, rows) + _ROUNDING * norms[asked] * sizes[rows]
+        close = (highest >= floors[asked]) & (query_ids[asked] != ids[rows])
+        asked, rows = asked[close], rows[close]
+        scores = _ordered_products(queries, asked, vectors, rows)
         best = best_per_query(asked, rows, scores, k)
         yield query_ids[asked[best]], ids[rows[best]], scores[best]

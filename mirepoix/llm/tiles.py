@@ -1,5 +1,8 @@
 """Searches of a query set against all rows, one bounded block of queries and shard of rows at a time.
 
+Rows are shuffled once, into shards whose search structures are built and saved there and then. Each block of queries is
+broadcast and passes over the saved shards, so a search shuffles only its queries, once, and its results.
+
 Shards are searched in waves of growing size. A query enters each wave with its k-th best score so far, which lets the
 shards skip more and return only what improves on it. What has to be merged then grows with the logarithm of the number
 of shards, not with that number.
@@ -7,8 +10,13 @@ of shards, not with that number.
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +27,19 @@ from pyspark.sql import functions as F
 from mirepoix.llm.arrays import numbers, ranges, run_bounds
 from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import hash_bucket
-from mirepoix.scratch import materialize
+from mirepoix.scratch import materialize, scratch_path
+from mirepoix.session import side_by_side
 
 # A shard or a block holds about this many vector components.
 COMPONENTS_PER_SHARD = 1 << 20
 COMPONENTS_PER_BLOCK = 1 << 20
 # A wave multiplies the number of searched shards by at most this much.
 WAVE_GROWTH = 8
+# So many blocks are under way together, to fill the cores that the first waves leave idle.
+BLOCKS_AT_ONCE = 4
+
+Arrays = dict[str, np.ndarray]
+Search = Callable[[pa.Table, list[Arrays]], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -45,49 +59,87 @@ def best_per_query(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k:
     return order[ranges(0, np.diff(run_bounds(queries[order]))) < k]
 
 
-def search_tiles(
-    queries: DataFrame,
-    query_components: int,
-    rows: DataFrame,
-    row_components: int,
-    search: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]],
-    score_type: pa.DataType,
-    k: int,
-) -> DataFrame:
-    """Let every block of queries meet every shard, and merge the shards' results into a ranking per query.
-
-    ``search`` gets a block and a shard, both by ascending ``vec_id``, and returns query ids, row ids and scores, at
-    most ``k`` per query. It may leave out scores below a query's ``floor``, which is null until the query has ``k``
-    results. Rows are dealt by id, so equal vectors crowd no tile.
-    """
-    if k < 1:
-        raise ValueError("At least one result must be asked for.")
-    shards = max(1, math.ceil(row_components / COMPONENTS_PER_SHARD))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", score_type)])
-    score = "bigint" if pa.types.is_integer(score_type) else "double"
-    rows = rows.withColumn("shard", hash_bucket("vec_id", shards))
-
-    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return schema.empty_table()
-        block = block.sort_by("vec_id")
-        return _improvements(pa.table(list(search(block, shard.sort_by("vec_id"))), schema=schema), block)
-
-    def search_wave(asking: DataFrame, wave: range) -> DataFrame:
-        blocks = max(math.ceil(query_components / COMPONENTS_PER_BLOCK), math.ceil(cores / len(wave)))
-        by_block = _copied(asking.withColumn("block", hash_bucket("vec_id", blocks)), "shard", wave)
-        by_shard = _copied(rows.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
-        tiles = by_block.groupBy("block", "shard").cogroup(by_shard.groupBy("block", "shard"))
-        return tiles.applyInArrow(meet, f"query_id bigint, vec_id bigint, score {score}")
-
-    first, *later = _waves(shards)
-    best = _ranked(search_wave(queries.selectExpr("*", f"{score}(null) floor", "bigint(null) floor_id"), first), k)
-    for wave in later:
-        best = materialize(best)
-        floors = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
-        best = _ranked(best.drop("rank").unionByName(search_wave(queries.join(floors, "vec_id", "left"), wave)), k)
-    return best
+@dataclass(frozen=True)
+class Shards:
+    """The saved search structures of all rows, by wave. A row has its ``shard`` and some of that one's ``arrays``."""
+
+    waves: list[DataFrame]
+
+    @classmethod
+    def build(cls, rows: DataFrame, components: int, prepare: Callable[[pa.Table], Iterable[Arrays]]) -> Shards:
+        """Save what ``prepare`` makes of each shard of materialised ``rows``, which it gets by ascending ``vec_id``.
+
+        Rows are dealt by id, so equal vectors crowd no shard.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(components / COMPONENTS_PER_SHARD), min(cores, WAVE_GROWTH))
+        rows = rows.withColumn("shard", hash_bucket("vec_id", count))
+
+        def pack(shard: pa.Table) -> pa.Table:
+            parts = list(map(_to_bytes, prepare(shard.sort_by("vec_id"))))
+            return pa.table({"shard": pa.repeat(shard["shard"][0], len(parts)), "arrays": parts})
+
+        def save(wave: range) -> DataFrame:
+            dealt = rows.where(F.col("shard").between(wave[0], wave[-1])).repartitionById(len(wave), "shard")
+            return materialize(dealt.groupBy("shard").applyInArrow(pack, "shard int, arrays binary"))
+
+        return cls(list(map(save, _waves(count))))
+
+    def search(self, queries: DataFrame, components: int, search: Search, score: str, k: int) -> DataFrame:
+        """Pass materialised ``queries`` over every shard, and merge the shards' results into a ranking per query.
+
+        ``search`` gets a block by ascending ``vec_id`` and what was prepared of a shard. It yields query ids, row ids
+        and scores of the SQL type ``score``, at most ``k`` per query. It may leave out scores below a query's
+        ``floor``, which is null until the query has ``k`` results.
+        """
+        if k < 1:
+            raise ValueError("At least one result must be asked for.")
+        spark, count = queries.sparkSession, max(1, math.ceil(components / COMPONENTS_PER_BLOCK))
+        folder, dealt = scratch_path(spark, "search"), queries.withColumn("block", hash_bucket("vec_id", count))
+        dealt.repartitionById(count, "block").write.partitionBy("block").parquet(f"{folder}/queries")
+        blocks = spark.read.schema(dealt.schema).parquet(f"{folder}/queries")
+
+        def answer(number: int) -> None:
+            best = self._search_block(blocks.where(F.col("block") == number).drop("block"), search, score, k)
+            best.write.parquet(f"{folder}/results/block={number}")
+
+        for some in batched(range(count), BLOCKS_AT_ONCE):
+            side_by_side(spark, *(partial(answer, number) for number in some))
+        results = spark.read.schema(f"query_id bigint, rank int, vec_id bigint, score {score}")
+        return results.parquet(f"{folder}/results").drop("block")
+
+    def _search_block(self, block: DataFrame, search: Search, score: str, k: int) -> DataFrame:
+        best, asking = None, block.selectExpr("*", f"{score}(null) floor", "bigint(null) floor_id")
+        for wave in self.waves:
+            best = _search_wave(wave, asking, best, search, k)
+            floors = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
+            asking = block.join(floors, "vec_id", "left")
+        return best
+
+
+def _to_bytes(arrays: Arrays) -> bytes:
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return buffer.getvalue()
+
+
+def _search_wave(wave: DataFrame, asking: DataFrame, best: DataFrame | None, search: Search, k: int) -> DataFrame:
+    """The ``best`` results of a block so far, improved by those of a further wave and materialised."""
+    block = wave.sparkSession.sparkContext.broadcast(asking.toArrow().sort_by("vec_id"))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": block.value["floor"].type})
+        saved = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["arrays"]))
+        for _, shard in groupby(saved, itemgetter(0)):
+            parts = [dict(np.load(io.BytesIO(arrays.as_py()))) for _, arrays in shard]
+            for found in search(block.value, parts):
+                yield from _improvements(pa.table(list(found), schema=schema), block.value).to_batches()
+
+    found = wave.mapInArrow(meet, f"query_id bigint, vec_id bigint, score {dict(asking.dtypes)['floor']}")
+    try:
+        return materialize(_ranked(found if best is None else found.unionByName(best.drop("rank")), k))
+    finally:
+        block.destroy()
 
 
 def _waves(shards: int) -> Iterator[range]:
@@ -97,10 +149,6 @@ def _waves(shards: int) -> Iterator[range]:
     yield range(earlier, shards)
 
 
-def _copied(rows: DataFrame, name: str, values: range) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(values[0]), F.lit(values[-1]))))
-
-
 def _improvements(found: pa.Table, block: pa.Table) -> pa.Table:
     """The results that rank ahead of their query's k-th best so far."""
     asked = np.searchsorted(numbers(block["vec_id"]), numbers(found["query_id"]))

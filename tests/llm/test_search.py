@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from mirepoix.llm import max_score, one_bit_search, queries, tiles
 from mirepoix.llm.one_bit_search import OneBitIndex, Quantizer
 from tests.llm.corpora import bag, stored, with_clashing_columns
+from tests.measuring import measured
 
 UNUSABLE = [(1000, None), (1020, [1.0, None]), (1040, [math.nan]), (1060, [1.0, -math.inf]), (None, [1.0, 2.0])]
 ZERO = [(1080, [0.0, 0.0]), (1100, [])]
@@ -128,26 +129,49 @@ def test_one_bit_estimates_are_unbiased_and_mostly_within_their_bounds():
 def test_one_bit_search_reranks_few_vectors_of_a_full_shard(monkeypatch):
     rows = np.random.default_rng(3).standard_normal((16_000, 64))
     quantizer = Quantizer.around(rows.mean(axis=0), 256, seed=0)
-    codes, scales, spreads = quantizer.encode(rows)
-    columns = {"embedding": list(rows), "code": list(map(bytes, codes)), "scale": scales, "spread": spreads}
-    shard, exact, reranked = pa.table({"vec_id": range(len(rows)), **columns}), one_bit_search._inner_products, []
+    table = pa.table({"vec_id": range(len(rows)), "embedding": list(rows)})
+    shard, exact, reranked = one_bit_search._encode_shard(quantizer, table), one_bit_search._inner_products, []
 
     def counting(left, left_rows, *more):
         reranked.append(len(left_rows))
         return exact(left, left_rows, *more)
 
     monkeypatch.setattr(one_bit_search, "_inner_products", counting)
-    block = with_floors(shard, pa.nulls(100, pa.float64()))
+    block = with_floors(table, pa.nulls(100, pa.float64()))
     ((asked, ids, scores),) = one_bit_search._search_shard(quantizer, block, shard, 20, 1.9)
     best = np.argsort(-(rows[:100] @ rows.T), axis=1)[:, 1:21]
     assert (best[asked] == ids[:, None]).sum() >= 0.98 * best.size
     assert sum(reranked) < 0.03 * 100 * len(rows)
 
     without_floors = sum(reranked)
-    list(one_bit_search._search_shard(quantizer, with_floors(shard, pa.array(scores[2::20])), shard, 20, 1.9))
+    list(one_bit_search._search_shard(quantizer, with_floors(table, pa.array(scores[2::20])), shard, 20, 1.9))
     assert sum(reranked) - without_floors < 0.3 * without_floors
 
 
+@pytest.mark.parametrize("search", [by_max_score, by_one_bit_codes])
+def test_more_blocks_of_queries_do_not_shuffle_the_rows_again(spark, monkeypatch, search):
+    values = np.random.default_rng(5).standard_normal((4000, 32)).tolist()
+    rows = [(20 * place + (place >= 40), vector) for place, vector in enumerate(values)]
+    with measured(spark) as in_one_block:
+        expected = search(spark, rows)
+    monkeypatch.setattr(tiles, "COMPONENTS_PER_BLOCK", 250)
+    with measured(spark) as in_six_blocks:
+        assert search(spark, rows) == expected
+    assert in_six_blocks["shuffleWriteBytes"] < 1.2 * in_one_block["shuffleWriteBytes"]
+
+
+@pytest.mark.parametrize("factor", [1e-60, 1e60])
+def test_one_bit_search_takes_vectors_beyond_the_range_of_single_precision(factor):
+    rows = np.random.default_rng(6).standard_normal((2000, 32)) * factor
+    quantizer = Quantizer.around(rows.mean(axis=0), 256, seed=0)
+    table = pa.table({"vec_id": range(len(rows)), "embedding": list(rows)})
+    block, shard = with_floors(table, pa.nulls(50, pa.float64())), one_bit_search._encode_shard(quantizer, table)
+    ((asked, ids, _),) = one_bit_search._search_shard(quantizer, block, shard, 20, 1.9)
+    scores = rows[:50] @ rows.T
+    np.fill_diagonal(scores, -np.inf)
+    assert (np.argsort(-scores, axis=1)[asked, :20] == ids[:, None]).sum() >= 0.98 * 50 * 20
+
+
 @pytest.mark.parametrize(("shards", "count"), [(1, 1), (8, 1), (9, 2), (60_000, 6)])
 def test_a_few_waves_cover_every_shard_once(shards, count):
     waves = list(tiles._waves(shards))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mirepoix.convergence import IterationLimitWarning
 from mirepoix.learning.clustering import cluster_documents
+from mirepoix.learning.dense import to_matrix
 from mirepoix.learning.embeddings import EmbeddingIndex
 from mirepoix.operators.uploads import upload_keys
 from mirepoix.queries import inputs
@@ -74,9 +75,29 @@ def test_hashing_keeps_its_recall_with_the_bands_for_a_billion_recipes(index):
     assert flag_duplicates(index, 0.8, sized_for=10**9).count() >= 0.95 * exact
 
 
-def test_embedding_search_keeps_its_quality_with_many_cells(index, uploads):
+@pytest.fixture(scope="module")
+def embeddings(index):
+    return EmbeddingIndex.fit(index, cells=1000)
+
+
+def test_the_fewest_cells_are_probed_that_give_the_wanted_recall(index, uploads, embeddings):
+    queries, stored = embeddings.embed(duplicates.weigh_uploads(uploads, index.model)), embeddings.vectors.toArrow()
+    stored = stored.sort_by("cell")
+    asking, vectors = (to_matrix(rows, embeddings.centres.shape[1]) for rows in (queries.toArrow(), stored))
+    wanted = stored["cell"].to_numpy()[(asking @ vectors.T).argmax(axis=1)]
+    probing_order = np.argsort(-(asking @ embeddings.centres.T), axis=1, kind="stable")
+    recalls = np.r_[0, (probing_order == wanted[:, None]).sum(axis=0).cumsum()] / len(asking)
+    for recall in (0.7, 1.0):
+        probed = embeddings.cells_to_probe(queries, recall, sample_size=len(asking))
+        assert recalls[probed - 1] < recall <= recalls[probed]
+    assert embeddings.cells_to_probe(queries.limit(0), 0.9, sample_size=10) == 1
+    with pytest.raises(ValueError, match="recall"):
+        embeddings.cells_to_probe(queries, 1.5, sample_size=10)
+
+
+def test_embedding_search_keeps_its_quality_with_many_cells(index, uploads, embeddings):
     entries = duplicates.weigh_uploads(uploads, index.model)
-    neighbours = materialize(EmbeddingIndex.fit(index, cells=1000).neighbours(entries, 5))
+    neighbours = materialize(embeddings.neighbours(entries, 5))
     found, best = (
         scores.groupBy("probe_id").agg(F.max("similarity").alias("best")).agg(F.sum("best")).first()[0]
         for scores in (index.score(entries, neighbours), index.search(entries, 1))

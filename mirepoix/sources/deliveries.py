@@ -15,13 +15,13 @@ import io
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import batched
 from typing import BinaryIO
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +33,7 @@ from mirepoix.sources.files import exists, full_path, make_folder, uri_of, walk
 # A task reads about this much.
 BYTES_PER_TASK = 32 << 20
 _OPEN_COST_BYTES = 32 << 10
+_FOLDERS_PER_TASK = 64
 
 _FOUND = pa.schema(zip(("file_name", "stored_as", "path", "size", "modified"), 3 * ["string"] + 2 * ["int64"]))
 _MARKER = re.compile(r"(^|/)(_SUCCESS$|_temporary/|_spark_metadata/)|\.(crc|draft|_COPYING_)$")
@@ -53,27 +54,42 @@ def list_files(spark: SparkSession, path: str, required: bool = True) -> DataFra
     except (pa.ArrowException, OSError):
         found = _listing(full_path(spark, path), walk(spark, path))
         listed = spark.createDataFrame(pa.Table.from_batches(found, _FOUND))
+        listed, count = materialize_measuring(listed, F.count("*"))
     else:
-        listed = _list_in_tasks(spark, folder)
-    listed, count = materialize_measuring(listed, F.count("*"))
+        listed, count = _list_in_tasks(spark, folder)
     if required and not count:
         raise FileNotFoundError(f"No files found in: {path}")
     return listed.withColumn("folder", F.lit(folder))
 
 
-def _list_in_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            file_system, base = FileSystem.from_uri(folder)
-            top = file_system.get_file_info(base)
-            found = [top] if top.is_file else file_system.get_file_info(FileSelector(base, recursive=True))
-            files = ((file.path, file.size, (file.mtime_ns or 0) // 10**6) for file in found if file.is_file)
-            yield from _listing(base, files)
-
-    return spark.range(1, numPartitions=1).mapInArrow(scan, from_arrow_schema(_FOUND))
-
-
-def _listing(base: str, files: Iterable[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+def _list_in_tasks(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The saved listing and its length. A tree is listed level by level, with each level's folders dealt to tasks."""
+    base = FileSystem.from_uri(folder)[1]
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, int]]:
+        """A subfolder has no size, and its path ends in a slash."""
+        file_system = FileSystem.from_uri(folder)[0]
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            top = file_system.get_file_info(path)
+            for entry in [top] if top.is_file else file_system.get_file_info(FileSelector(path, allow_not_found=True)):
+                if entry.is_file:
+                    yield entry.path, entry.size, (entry.mtime_ns or 0) // 10**6
+                elif entry.type == FileType.Directory:
+                    yield f"{entry.path}/", None, 0
+
+    pending, levels, count = spark.range(1, numPartitions=1).select(F.lit(base).alias("path")), [], 0
+    while True:
+        found = pending.mapInArrow(lambda batches: _listing(base, entries(batches)), from_arrow_schema(_FOUND))
+        found, files, folders = materialize_measuring(found, F.count("size"), F.count_if(F.col("size").isNull()))
+        levels.append(found.where("size IS NOT NULL"))
+        count += files
+        if not folders:
+            return reduce(DataFrame.union, levels), count
+        tasks = min(folders, task_count(spark, folders, _FOLDERS_PER_TASK))
+        pending = found.where("size IS NULL").select("path").repartition(tasks, "path")
+
+
+def _listing(base: str, files: Iterable[tuple[str, int | None, int]]) -> Iterator[pa.RecordBatch]:
     named = ((path[len(base) :].lstrip("/") or path.rpartition("/")[2], path, *facts) for path, *facts in files)
     rows = ((_unescaped(name), name, *facts) for name, *facts in named if not _MARKER.search(name))
     for some in batched(rows, 10_000):

@@ -68,6 +68,17 @@ def test_every_file_but_the_markers_is_reported(spark, tmp_path):
     assert_same_rows(described(spark, folder), [*((name, "ok", 1, 0) for name in kept), ("empty.json", "broken", 0, 0)])
 
 
+def test_a_tree_is_listed_whole_by_several_tasks(spark, tmp_path):
+    kept = ["top.json", "old.crc/a.json", *(f"day={day}/hour={hour}/b.json" for day in range(4) for hour in range(6))]
+    for name in [*kept, "day=1/_temporary/0/c.json", "day=2/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("[]")
+    (tmp_path / "day=9").mkdir()
+    listed = list_files(spark, f"{tmp_path}/").selectExpr("file_name", "path", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:2] for row in listed], [(name, str(tmp_path / name)) for name in kept])
+    assert len({row.task for row in listed if "hour=" in row.path}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_no_delivered_files_give_no_rows(spark, tmp_path):
     pq.write_table(
         pa.schema({"file_name": pa.string(), "content": pa.string()}).empty_table(), tmp_path / "recipe_files.parquet"

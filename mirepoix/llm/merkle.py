@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mirepoix.llm.frames import doc_id, number_within
@@ -20,6 +20,7 @@ from mirepoix.scratch import materialize, materialize_measuring
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _RUNS_PER_WINDOW = 16
+_HEADER = ("root", "fields", "fanout", "lower_levels", "upper_levels")
 
 
 def leaf_digest(fields: Sequence[Column | str] = FIELDS) -> Column:
@@ -92,6 +93,28 @@ class MerkleManifest:
     fields: Sequence[str]
     fanout: int
 
+    def write(self, folder: str) -> None:
+        """Store the levels as Parquet in a new ``folder``, so that a later job can prove or audit without the texts.
+
+        The header comes last, so a manifest that was only partly written cannot be read. Nothing is overwritten.
+        """
+        for name, levels in (("lower", self.lower), ("upper", self.upper)):
+            for height, level in enumerate(levels):
+                level.write.parquet(f"{folder}/{name}/{height}")
+        values = self.root(), list(self.fields), self.fanout, len(self.lower), len(self.upper)
+        header = self.upper[0].sparkSession.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*_HEADER)
+        header.withColumn("root", F.col("root").cast("string")).write.parquet(f"{folder}/header")
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> MerkleManifest:
+        """The manifest that :meth:`write` stored. Only its header is loaded."""
+        header = spark.read.parquet(f"{folder}/header").first()
+        lower, upper = (
+            [spark.read.parquet(f"{folder}/{name}/{height}") for height in range(header[f"{name}_levels"])]
+            for name in ("lower", "upper")
+        )
+        return cls(lower, upper, tuple(header["fields"]), header["fanout"])
+
     def root(self) -> str | None:
         """The digest of the whole dataset, or nothing if it has no rows."""
         top = self.upper[-1].first()

@@ -6,9 +6,10 @@ from collections import defaultdict
 from itertools import batched
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from mirepoix.llm.merkle import build_manifest, leaf_digest, proof_digest, verify
+from mirepoix.llm.merkle import MerkleManifest, build_manifest, leaf_digest, proof_digest, verify
 from tests.llm.corpora import ODD_DOCS, bag, documents
 
 FIELDS = ("doc_id", "text", "source")
@@ -90,3 +91,18 @@ def test_changes_fail_their_proofs_and_are_named(spark):
 
     later = documents(spark, [(1, "other", "s1"), rows[2], *rows[2:], (None, "new", None)], "source")
     assert dict(manifest.differences(later).collect()) == {0: "removed", 1: "changed", 2: "changed", None: "added"}
+
+
+@pytest.mark.parametrize("count", [0, 7])
+def test_a_stored_manifest_proves_and_audits_like_the_built_one(spark, tmp_path, count):
+    rows = [(number, f"text {number}", "web" if number % 2 else None) for number in range(count)]
+    built, folder = build_manifest(documents(spark, rows, "source"), FIELDS, fanout=3), str(tmp_path / "manifest")
+    built.write(folder)
+    stored = MerkleManifest.read(spark, folder)
+    assert (stored.root(), stored.fields, stored.fanout) == (built.root(), FIELDS, 3)
+    proven = verify(stored.proofs(), "leaf").select("doc_id", "leaf", "verified")
+    assert bag(proven) == bag([(row[0], leaf(row), True) for row in rows])
+    later = documents(spark, [*rows[1:], (99, "new", "web")], "source")
+    assert bag(stored.differences(later)) == bag([(99, "added"), *((row[0], "removed") for row in rows[:1])])
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        built.write(folder)

@@ -24,10 +24,12 @@ from mirepoix.llm.set_relations import Family, candidate_pairs, index_entries, r
 from mirepoix.llm.shingle_sets import ordered_sets, text_digest
 from mirepoix.operators.graph import connected_components
 from mirepoix.operators.skew import hash_bucket, lookup_table
-from mirepoix.scratch import materialize
+from mirepoix.scratch import materialize, materialize_measuring
 
 MEMBERS_PER_FAMILY = 1024
 SHINGLES_PER_FAMILY = 1 << 19
+# From this many members each, it costs less to ask whether two families are connected than to compare them.
+LARGE_FAMILY = 256
 # A longer index list is cut into segments, and every two of them meet in a task.
 ENTRIES_PER_SEGMENT = 1024
 _ENTRIES_PER_LANE = 32
@@ -36,6 +38,7 @@ _ENTRY = ("shingle", "size", "rest")
 _FAMILIES = pa.schema(
     [
         ("family", pa.int64()),
+        ("set_ids", pa.list_(pa.int64())),
         ("members", pa.struct([(field.name, pa.binary()) for field in fields(Family)])),
         *((name, pa.list_(pa.int64())) for name in _ENTRY),
     ]
@@ -43,12 +46,16 @@ _FAMILIES = pa.schema(
 _LINKS_PER_BATCH = 100_000
 
 
-def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 75, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets overlap in at least ``percent`` of their union.
 
     Words are runs without ASCII white space, with A to Z in lower case; a text with fewer than ``shingle_words`` is one
     shingle. Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to), ``n_links``
     (the other rows that it links to directly), ``is_first`` (it has that smallest id) and the text's ``digest``.
+    Without ``count_links`` there is no ``n_links``. The groups are the same, but masses of near-copies that are known
+    to be connected are not compared any further.
 
     A null text or one without words has no shingles and no links. Each row gives one row, and repeated rows link like
     any copies. A row with a null id links too, but names its group only if no row of it has an id. No rows give no
@@ -57,7 +64,9 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent from 1 to 100.")
     sets = ordered_sets(docs, shingle_words, percent)
-    links = materialize(_links(_families(sets, percent), percent))
+    families = _families(sets, percent)
+    pairs = _family_pairs(families, percent)
+    links = _links(families, pairs, percent) if count_links else _connecting_links(families, pairs, percent)
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
     linked = components.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
     sets = materialize(sets.drop("likeness", "shared").join(linked, "set_id", "left"))
@@ -70,7 +79,7 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75
 
     empty = F.col("size") == 0
     is_first = F.col("doc_id").eqNullSafe(F.col("first.first_id")) & (F.col("digest") == F.col("first.digest"))
-    return docs.select(doc_id(), text_digest()).join(named, "digest").select(
+    groups = docs.select(doc_id(), text_digest()).join(named, "digest").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(empty, F.col("doc_id")).otherwise(F.col("first.first_id")).alias("component_id"),
@@ -78,12 +87,13 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75
         (empty | is_first).alias("is_first"),
         "digest",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """One row of ``docs``, unchanged, for each of the :func:`similarity_groups`: that with the smallest id."""
     identity = unused_name(docs, "identity")
-    groups = similarity_groups(docs, shingle_words, percent)
+    groups = similarity_groups(docs, shingle_words, percent, count_links=False)
     firsts = groups.where("is_first").select(row_identity("doc_id", "digest").alias(identity))
     rows = docs.withColumn(identity, row_identity(doc_id(), text_digest())).dropDuplicates([identity])
     return rows.join(firsts, identity, "left_semi").drop(identity)
@@ -103,7 +113,7 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
                     own = shingles[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
                     members = Family.of(ids[first:end], sizes[first:end], copies[first:end], *own).to_row()
                     entries = zip(_ENTRY, index_entries(sizes[first:end], *own, percent))
-                    rows.append({"family": ids[first], "members": members, **dict(entries)})
+                    rows.append({"family": ids[first], "set_ids": ids[first:end], "members": members, **dict(entries)})
             yield pa.RecordBatch.from_pylist(rows, _FAMILIES)
 
     # Ranges, unlike hashes, divide a likeness that very many sets have.
@@ -147,8 +157,44 @@ def _family_pairs(families: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(probe, "left_id bigint, right_id bigint").distinct()
 
 
-def _links(families: DataFrame, percent: int) -> DataFrame:
-    """Per pair of families and member with links there: ``set_id``, a connected ``root``, and how many ``links``."""
+def _connecting_links(families: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Enough of the :func:`_links` to connect every group.
+
+    Among the large families, each is first compared with one partner only. Two of them whose members then all lie in
+    one component have no link left that could join anything; all other pairs are compared in a second pass.
+    """
+    large, pair = families.where(F.size("set_ids") >= LARGE_FAMILY), ["left_id", "right_id"]
+    large, count = materialize_measuring(large.select("family", "set_ids"), F.count("*"))
+    if count < 3:
+        return _links(families, pairs, percent)
+
+    def between(some: DataFrame, *equal: str) -> DataFrame:
+        left, right = (some.withColumnRenamed("family", side).select(side, *equal) for side in pair)
+        return pairs.join(left, "left_id").join(right, ["right_id", *equal]).select(pair)
+
+    pairs = materialize(pairs)
+    costly = between(large)
+    spanning = costly.groupBy("right_id").agg(F.min("left_id").alias("left_id"))
+    deferred = materialize(costly.join(spanning, pair, "left_anti"))
+    links = _links(families, pairs.join(deferred, pair, "left_anti"), percent)
+    components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
+    component = F.coalesce("component", "set_id")
+    settled = (
+        large.select("family", F.explode("set_ids").alias("set_id"))
+        .join(components, "set_id", "left")
+        .groupBy("family")
+        .agg(F.min(component).alias("component"), F.max(component).alias("last"))
+        .where(F.col("component") == F.col("last"))
+    )
+    unsettled = deferred.join(between(settled, "component"), pair, "left_anti")
+    return links.unionByName(_links(families, unsettled, percent, within=False))
+
+
+def _links(families: DataFrame, pairs: DataFrame, percent: int, within: bool = True) -> DataFrame:
+    """The links across some ``pairs`` of families and ``within`` each family, materialised.
+
+    Each comparison gives a row per member with links there: ``set_id``, a connected ``root``, and how many ``links``.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,11 +208,10 @@ def _links(families: DataFrame, percent: int) -> DataFrame:
                     found, count = [], 0
 
     members = families.select("family", "members")
-    across = _family_pairs(families, percent)
-    across = across.join(members.toDF("left_id", "left"), "left_id").join(members.toDF("right_id", "right"), "right_id")
-    within = members.where(F.octet_length("members.ids") > 8).select(F.col("members").alias("left"))
-    pairs = across.select("left", "right").unionByName(within, allowMissingColumns=True)
-    return pairs.mapInArrow(verify, "set_id bigint, root bigint, links bigint")
+    across = pairs.join(members.toDF("left_id", "left"), "left_id").join(members.toDF("right_id", "right"), "right_id")
+    alone = families.where(F.lit(within) & (F.size("set_ids") > 1)).select(F.col("members").alias("left"))
+    compared = across.select("left", "right").unionByName(alone, allowMissingColumns=True)
+    return materialize(compared.mapInArrow(verify, "set_id bigint, root bigint, links bigint"))
 
 
 def _link_families(left: Family, right: Family | None, percent: int) -> np.ndarray:

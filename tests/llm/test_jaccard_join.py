@@ -68,6 +68,27 @@ def test_large_groups_are_split_without_losing_a_link(spark, monkeypatch):
     assert grouped(spark, corpus()) == bag(brute_force(corpus()))
 
 
+def test_groups_alone_need_no_comparison_of_connected_families(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MEMBERS_PER_FAMILY", 4)
+    monkeypatch.setattr(jaccard_join, "LARGE_FAMILY", 2)
+    compare, compared = jaccard_join._links, []
+
+    def counting(families, pairs, *settings, **options):
+        compared.append(pairs.count())
+        return compare(families, pairs, *settings, **options)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    source = random.Random(4)
+    popular = prose(source, 300)
+    docs = [*corpus(), *((20_000 + copy, " ".join(edited(source, popular, 1))) for copy in range(400))]
+    expected = list(brute_force(docs))
+    assert grouped(spark, docs) == bag(expected)
+    groups = jaccard_join.similarity_groups(documents(spark, docs), count_links=False)
+    assert bag(groups.drop("is_first", "digest")) == bag(row[:3] for row in expected)
+    for_counts, first_pass, second_pass = compared
+    assert second_pass > 0 and first_pass + second_pass < for_counts / 2
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, ""), (3, "alone")]])
 def test_nothing_to_link(spark, docs):
     assert grouped(spark, docs) == bag(brute_force(docs))

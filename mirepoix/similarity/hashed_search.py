@@ -1,0 +1,152 @@
+"""Finding the strong matches of many queries with a fixed number of comparisons each.
+
+Queries and documents are sketched as in ``minhash`` and put into buckets by bands of several lengths: short ones for
+unusual texts, long ones for crowded neighbourhoods (Bawa et al., "LSH Forest", 2005). A bucket of any size is reduced
+to two of its documents, so the work is linear in queries plus documents, where the exact search's is their product.
+
+What that finds depends on the data, so it is measured. A sample of the queries is also searched exactly, and waves of
+new bands are added until enough of the sample's best matches are found. If they never are, the search turns exact.
+"""
+
+from __future__ import annotations
+
+import math
+import random
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count, islice
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mirepoix.operators.ranking import top_k
+from mirepoix.operators.skew import lookup_table
+from mirepoix.scratch import materialize, materialize_measuring
+from mirepoix.session import side_by_side
+from mirepoix.similarity.index import SearchIndex
+from mirepoix.similarity.minhash import MIN_AGREEMENT, pick
+from mirepoix.similarity.search import best_first
+
+PICKS = 48
+BANDS_PER_WAVE = 96
+# The measured recall has to hold at this many standard errors below its estimate: with a confidence of 99%.
+_STANDARD_ERRORS = 2.33
+
+_PAIR = ["probe_id", "match_id"]
+_COLUMNS = ("probe_id", "match_rank", "match_id", "tie", "similarity")
+
+
+@dataclass(frozen=True)
+class HashedMatches:
+    """The ``matches`` of a search, the ``waves`` of bands that gave them, and the ``recall`` on the audited queries.
+
+    ``waves`` is 0 if every query was answered exactly.
+    """
+
+    matches: DataFrame
+    waves: int = 0
+    recall: float = 1.0
+
+
+def hashed_search(
+    index: SearchIndex,
+    entries: DataFrame,
+    k: int,
+    floor: float,
+    recall: float = 0.9,
+    audited: int = 256,
+    max_waves: int = 4,
+) -> HashedMatches:
+    """Up to ``k`` matches from ``floor`` up, with their true similarity, for the queries in materialised ``entries``.
+
+    Of the queries that have such a match, a share of ``recall`` gets its best one. That is measured on ``audited``
+    queries, chosen by a hash of their ids, which keep their exact answers. All queries are answered exactly if too few
+    of those have a match to tell, or if ``max_waves`` do not reach the recall. The same input gives the same rows.
+    """
+    if not 0 < recall < 1 or audited < 1:
+        raise ValueError("recall must lie between 0 and 1, and audited be positive.")
+
+    def exactly(some: DataFrame) -> DataFrame:
+        return index.search(some, k, floor).select(*_COLUMNS)
+
+    ids, queries = materialize_measuring(entries.select("id").distinct(), F.count("*"))
+    if queries <= audited:
+        return HashedMatches(exactly(entries))
+    sample, is_best = lookup_table(ids.orderBy(F.xxhash64("id"), "id").limit(audited)), F.col("match_rank") == 1
+    truth, strong = materialize_measuring(exactly(entries.join(sample, "id", "left_semi")), F.count_if(is_best))
+    waves = max_waves if assured_share(strong, strong) >= recall else 0
+    for wave, found in enumerate(islice(_waves(index, entries, 2 * k, floor), waves), start=1):
+        hits = truth.where(is_best).join(found, ["probe_id", "similarity"], "left_semi").count()
+        if assured_share(hits, strong) >= recall:
+            others = found.join(sample.toDF("probe_id"), "probe_id", "left_anti")
+            titled = others.join(index.documents.withColumnRenamed("id", "match_id"), "match_id")
+            ranked = top_k(titled, "probe_id", best_first(), k, "match_rank")
+            return HashedMatches(truth.union(ranked.select(*_COLUMNS)), wave, hits / strong)
+    return HashedMatches(truth.union(exactly(entries.join(sample, "id", "left_anti"))))
+
+
+def assured_share(hits: int, trials: int) -> float:
+    """The lower end of Wilson's interval for the share of hits; 0 without trials."""
+    if not trials:
+        return 0.0
+    padding = _STANDARD_ERRORS**2
+    spread = _STANDARD_ERRORS * math.sqrt(hits * (trials - hits) / trials + padding / 4)
+    return (hits + padding / 2 - spread) / (trials + padding)
+
+
+def _waves(index: SearchIndex, entries: DataFrame, shortlist: int, floor: float) -> Iterator[DataFrame]:
+    """The matches found so far, after each wave. It scores a ``shortlist`` of new documents for each query."""
+    asked = lookup_table(entries.select("term").distinct())
+    probes, members = side_by_side(
+        entries.sparkSession,
+        lambda: _sketches(index, entries.where(F.col("df") > 0)),
+        lambda: _sketches(index, index.postings.join(asked, "term", "left_semi")),
+    )
+    (met, scored), tried = index.work, None
+    for wave in count():
+        pairs = _meetings(probes, members, _bands(wave, index.model.size))
+        pairs = pairs if tried is None else pairs.join(tried, _PAIR, "left_anti")
+        pairs, meetings = materialize_measuring(pairs, F.count("*"))
+        likely, chosen = materialize_measuring(_most_alike(pairs, probes, members, shortlist, floor), F.count("*"))
+        met.add(meetings)
+        scored.add(chosen)
+        scores = materialize(index.score(entries, likely).drop("dot"))
+        tried = scores if tried is None else tried.union(scores)
+        yield tried.where(F.col("similarity") >= floor)
+
+
+def _sketches(index: SearchIndex, terms: DataFrame) -> DataFrame:
+    """The ``picks`` of each ``id`` among some of its ``terms``: those that the other side holds, too."""
+    racing = terms.withColumns({"code": F.xxhash64("term"), "speed": (F.col("term_count") * index.model.idf) ** 2})
+    picks = F.array(*[pick(number) for number in range(PICKS)]).cast("array<int>")
+    return materialize(racing.groupBy("id").agg(picks.alias("picks")))
+
+
+def _bands(wave: int, documents: int) -> list[list[int]]:
+    """The picks that make up each band of a wave. Their three lengths grow with the number of ``documents``."""
+    shortest, source = max(2, math.floor(math.log10(documents + 1)) - 2), random.Random(wave)
+    return [source.sample(range(PICKS), shortest + band % 3) for band in range(BANDS_PER_WAVE)]
+
+
+def _meetings(probes: DataFrame, members: DataFrame, bands: list[list[int]]) -> DataFrame:
+    """The distinct pairs of a query and the two documents that stand for one of its buckets."""
+    keys = ", ".join(f"xxhash64({', '.join(f'picks[{number}]' for number in band)})" for band in bands)
+    asking, held = (side.selectExpr("id", f"explode(array({keys})) AS bucket") for side in (probes, members))
+    draw = F.xxhash64("bucket", "id")
+    standing = (
+        held.join(lookup_table(asking.select("bucket").distinct()), "bucket", "left_semi")
+        .groupBy("bucket")
+        .agg(F.array(F.min_by("id", draw), F.max_by("id", draw)).alias("ids"))
+    )
+    return asking.join(lookup_table(standing), "bucket").select("id", F.explode("ids")).toDF(*_PAIR).distinct()
+
+
+def _most_alike(pairs: DataFrame, probes: DataFrame, members: DataFrame, shortlist: int, floor: float) -> DataFrame:
+    """For each query, the ``shortlist`` of its pairs that agree in the most picks, if in enough to reach ``floor``."""
+    agreeing = (
+        pairs.join(members.toDF("match_id", "match_picks"), "match_id")
+        .join(probes.toDF("probe_id", "probe_picks"), "probe_id")
+        .select(*_PAIR, F.size(F.array_intersect("probe_picks", "match_picks")).alias("agreement"))
+    )
+    ranked = top_k(agreeing, "probe_id", [F.desc("agreement"), "match_id"], shortlist, "place")
+    return ranked.where(F.col("agreement") >= MIN_AGREEMENT * floor**2 * PICKS).select(_PAIR)

@@ -1,0 +1,75 @@
+"""The hashed search reports true scores, meets its recall, and turns exact where it cannot. All texts are made up."""
+
+import random
+
+import pytest
+
+from mirepoix.similarity import hashed_search as hashing
+from mirepoix.similarity.duplicates import weigh_uploads
+from tests.test_duplicate_search import FOODS, UPLOADS, catalogue, index_of
+
+FLOOR = 0.6
+
+
+@pytest.fixture(scope="module")
+def index(spark):
+    """A catalogue of which a third is one recipe."""
+    return index_of(spark, catalogue(1000) | {f"copy{number}": "sponsored salt food1 food2" for number in range(500)})
+
+
+@pytest.fixture(scope="module")
+def entries(spark, index):
+    """Reworded recipes, the much-copied one, and uploads with unknown words or none."""
+    source = random.Random(1)
+    texts = [" ".join([*text.split()[:-1], source.choice(FOODS)]) for text in list(catalogue(1000).values())[::2]]
+    texts += ["sponsored salt food1 food2", "nothing known", "", None]
+    uploads = spark.createDataFrame([(*upload, []) for upload in enumerate(texts)], UPLOADS)
+    return weigh_uploads(uploads, index.model)
+
+
+@pytest.fixture(scope="module")
+def scores(index, entries):
+    """For each upload, the cosine of every recipe that reaches the floor, by comparing all pairs."""
+
+    def unit_vectors(weighted):
+        vectors = {}
+        for name, term, weight in weighted.select("id", "term", "weight").collect():
+            vectors.setdefault(name, {})[term] = weight
+        for name, vector in vectors.items():
+            norm = sum(weight**2 for weight in vector.values()) ** 0.5
+            yield name, {term: weight / norm for term, weight in vector.items()}
+
+    recipes, found = dict(unit_vectors(index.postings)), {}
+    for query, probe in unit_vectors(entries):
+        for recipe, vector in recipes.items():
+            if (score := round(sum(probe[term] * vector[term] for term in probe.keys() & vector.keys()), 4)) >= FLOOR:
+                found.setdefault(query, {})[recipe] = score
+    return found
+
+
+def test_most_uploads_get_their_best_match_from_a_bounded_number_of_pairs(index, entries, scores):
+    before = [total.value for total in index.work]
+    found = hashing.hashed_search(index, entries, 3, FLOOR, audited=100)
+    matches = found.matches.collect()
+    assert found.waves > 0 and found.recall >= 0.9
+    assert len({(row.probe_id, row.match_id) for row in matches}) == len(matches)
+    assert all(row.match_rank <= 3 and row.similarity == scores[row.probe_id][row.match_id] for row in matches)
+    best = {row.probe_id for row in matches if row.similarity == max(scores[row.probe_id].values())}
+    assert len(best) >= 0.95 * len(scores) and 500 in best
+    met, _ = (total.value - start for total, start in zip(index.work, before))
+    assert met <= 100 * index.model.size + 504 * found.waves * 2 * hashing.BANDS_PER_WAVE
+
+
+def test_search_turns_exact_if_hashing_misses_too_much(index, entries, scores, monkeypatch):
+    monkeypatch.setattr(hashing, "BANDS_PER_WAVE", 1)
+    found = hashing.hashed_search(index, entries, 1, FLOOR, audited=100, max_waves=2)
+    assert found.waves == 0
+    assert {row.probe_id: row.similarity for row in found.matches.collect()} == {
+        query: max(matches.values()) for query, matches in scores.items()
+    }
+
+
+def test_small_samples_assure_little():
+    assert hashing.assured_share(0, 0) == 0
+    assert hashing.assured_share(40, 40) < 0.9 < hashing.assured_share(50, 50)
+    assert hashing.assured_share(138, 150) < 0.9 < hashing.assured_share(1380, 1500)

@@ -11,7 +11,6 @@ from mirepoix.functions.text import document_text
 from mirepoix.operators.graph import connected_components
 from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize
-from mirepoix.similarity.hashed_search import hashed_search
 from mirepoix.similarity.index import SearchIndex
 from mirepoix.similarity.search import best_earlier_match
 from mirepoix.similarity.tfidf import IdfModel, count_terms, document_frequency
@@ -19,7 +18,6 @@ from mirepoix.similarity.vectors import masses, pack
 
 TOP_MATCHES = 5
 DUPLICATE_THRESHOLD = 0.8
-STRONG_MATCH = 0.6
 
 # The names of a search result's columns when uploads are compared with recipes.
 UPLOAD_NAMES = {"probe_id": "query_id", "match_id": "recipe_id", "tie": "title"}
@@ -49,17 +47,6 @@ def find_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES,
     return match_uploads(valid, index, k, floor).drop("shared_tokens")
 
 
-def find_strong_duplicates(
-    valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES, floor: float = STRONG_MATCH, recall: float = 0.9
-) -> DataFrame:
-    """Up to ``k`` recipes from ``floor`` up for each valid upload, at a cost linear in uploads plus recipes.
-
-    Similarities are true ones. Of the uploads that have such a match, a measured share of ``recall`` gets its best.
-    """
-    found = hashed_search(index, weigh_uploads(valid, index.model), k, floor, recall)
-    return found.matches.withColumnsRenamed(UPLOAD_NAMES).select(*MATCH_COLUMNS)
-
-
 def explain_duplicates(valid: DataFrame, index: SearchIndex, k: int = TOP_MATCHES) -> DataFrame:
     """The matches of :func:`find_duplicates` with each shared ``token`` and its ``contribution`` to the score."""
     entries = weigh_uploads(valid, index.model)

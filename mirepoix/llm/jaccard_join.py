@@ -30,6 +30,8 @@ MEMBERS_PER_FAMILY = 1024
 SHINGLES_PER_FAMILY = 1 << 19
 # From this many members each, it costs less to ask whether two families are connected than to compare them.
 LARGE_FAMILY = 256
+# Among fewer large families, all comparisons take less time than the further jobs of a second pass.
+MANY_FAMILIES = 64
 # A longer index list is cut into segments, and every two of them meet in a task.
 ENTRIES_PER_SEGMENT = 1024
 _ENTRIES_PER_LANE = 32
@@ -160,12 +162,12 @@ def _family_pairs(families: DataFrame, percent: int) -> DataFrame:
 def _connecting_links(families: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Enough of the :func:`_links` to connect every group.
 
-    Among the large families, each is first compared with one partner only. Two of them whose members then all lie in
+    Among many large families, each is first compared with one partner only. Two of them whose members then all lie in
     one component have no link left that could join anything; all other pairs are compared in a second pass.
     """
     large, pair = families.where(F.size("set_ids") >= LARGE_FAMILY), ["left_id", "right_id"]
     large, count = materialize_measuring(large.select("family", "set_ids"), F.count("*"))
-    if count < 3:
+    if count < MANY_FAMILIES:
         return _links(families, pairs, percent)
 
     def between(some: DataFrame, *equal: str) -> DataFrame:

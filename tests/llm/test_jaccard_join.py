@@ -71,6 +71,7 @@ def test_large_groups_are_split_without_losing_a_link(spark, monkeypatch):
 def test_groups_alone_need_no_comparison_of_connected_families(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MEMBERS_PER_FAMILY", 4)
     monkeypatch.setattr(jaccard_join, "LARGE_FAMILY", 2)
+    monkeypatch.setattr(jaccard_join, "MANY_FAMILIES", 3)
     compare, compared = jaccard_join._links, []
 
     def counting(families, pairs, *settings, **options):

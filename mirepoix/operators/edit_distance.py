@@ -49,8 +49,10 @@ def edit_distance_join(
     A pair may be returned more than once. ``left`` gets more signatures than ``right``, so make it the smaller side.
     """
     distance = F.levenshtein(left_text, right_text, max_distance)
+    # Spark sizes a side by its texts, not by their many signatures, and would gather these for a broadcast.
     return (
         _signatures(left, left_text, max_distance, growths=(-1, 0, 1))
+        .hint("merge")
         .join(_signatures(right, right_text, max_distance, growths=(0,)), "signature")
         .withColumn("edit_distance", distance)
         .where(F.col("edit_distance") >= 0)

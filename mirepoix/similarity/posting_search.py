@@ -1,13 +1,16 @@
 """Exact top-k cosine search through blocks of postings, of which it reads only those that can matter.
 
-Nothing but scalars travels: a probe goes to a shard as one row per term, and meets that shard's blocks of these terms.
-There its partial scores are added up from the rarest term on, until the terms that are left cannot lift a new document
-to the k-th best score. Only the survivors are then looked up in the remaining blocks (Turtle and Flood, "Query
-Evaluation: Strategies and Optimizations", 1995). A document lies in one shard, so no pair is scored twice.
+A probe goes to a shard as one entry per term, and meets that shard's blocks of these terms. There its partial scores
+are added up from the rarest term on, until the terms that are left can lift few documents to the k-th best score
+(Turtle and Flood, "Query Evaluation: Strategies and Optimizations", 1995). What they can bring is bounded by the norms
+that the probe and each document have on them, and only the survivors are scored in full.
 
 A probe first searches a few shards that hold its rarest terms. Its k-th best score there is a *floor*, from which
 follows the weight that a term needs if the first thing that a match shares with the probe is to be that term. The probe
 visits another shard only if one of its blocks has such a maximum, and a stored index applies that test in its scan.
+
+A large batch asks for nearly everything, and routing it would shuffle probes times shards. It *sweeps* the shards
+instead: both sides are saved in packs and meet where they lie, in growing waves that hand on each probe's floor.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
-from mirepoix.session import task_count
-from mirepoix.similarity.kernel import Work, run_bounds, runs
+from mirepoix.session import side_by_side, task_count
+from mirepoix.similarity.kernel import Work, run_bounds, spans
+from mirepoix.similarity.packs import reduce_meetings, save_packs
 from mirepoix.similarity.posting_blocks import SLOT_BITS, PostingBlocks
 from mirepoix.similarity.search import SLACK, best_first
 from mirepoix.similarity.vectors import rounded
@@ -36,11 +41,15 @@ ENTRIES_PER_LANE = 500_000
 # Where cores would idle, lanes are made smaller, down to this size.
 _LEAST_ENTRIES_PER_LANE = 4_000
 _BLOCKS_PER_TASK = 10_000
-# A lookup costs several additions, so adding goes on until the remaining terms can bring only this share of the bar.
-_LOOKUP_GAIN = 0.6
-# Between blocks, the bar is raised by the scores of this many of the last block's documents. Any will do for a bound.
-_WITNESSES = 4_000
-_LOOKUPS_AT_ONCE = 1 << 18
+# A batch with more entries than this sweeps the shards. Each wave multiplies the shards seen by ``_WAVE_GROWTH``.
+MAX_ROUTED_ENTRIES = 50_000
+_WAVE_GROWTH = 4
+# Scoring costs many additions, so adding goes on until a typical document can gain only this share of the bar.
+_TYPICAL_GAIN = 0.4
+# A document's norm on the longer blocks is known from this many points on.
+_NORM_LEVELS = 24
+# A probe without a floor takes its bar from this many leading documents per wanted match. Any will do for a bound.
+_WITNESSES = 4
 
 
 @dataclass(frozen=True)
@@ -78,8 +87,9 @@ def best_matches(probes: Probes, index: PostingBlocks, k: int, floor: float, wor
     """
     if k < 1:
         raise ValueError("At least one match must be asked for.")
-    cores_per_shard = math.ceil(probes.entries.sparkSession.sparkContext.defaultParallelism / index.shards)
-    lanes = max(probes.size // ENTRIES_PER_LANE + 1, min(probes.size // _LEAST_ENTRIES_PER_LANE, cores_per_shard))
+    if probes.size > MAX_ROUTED_ENTRIES:
+        return _ranked(_sweep(probes, index, k, floor, work), index, k)
+    lanes = _lane_count(probes, index.shards)
     asking = probes.entries.withColumns({"lane": hash_bucket("probe_id", lanes), "floor": F.lit(float(floor))})
 
     def search(routed: DataFrame) -> DataFrame:
@@ -89,13 +99,60 @@ def best_matches(probes: Probes, index: PostingBlocks, k: int, floor: float, wor
         return _ranked(search(asking.withColumn("shard", F.explode(F.lit(list(range(index.shards)))))), index, k)
     first = materialize(_first_visits(asking, index, k))
     seeds = materialize(search(asking.join(first, "probe_id")))
-    last = top_k(seeds, "probe_id", [F.desc("similarity")], k, "place").where(f"place = {k}")
-    raised = asking.join(last.select("probe_id", "similarity"), "probe_id", "left")
-    asking = materialize(raised.withColumn("floor", F.greatest("floor", "similarity")).drop("similarity"))
+    asking = materialize(_raise_floors(asking, seeds, k))
     later = materialize(_promising_visits(asking, index).join(first, first.columns, "left_anti"))
     return _ranked(seeds.union(search(asking.join(later, "probe_id"))), index, k)
 
 
+def _lane_count(probes: Probes, shards: int) -> int:
+    cores_per_shard = math.ceil(probes.entries.sparkSession.sparkContext.defaultParallelism / shards)
+    return max(probes.size // ENTRIES_PER_LANE + 1, min(probes.size // _LEAST_ENTRIES_PER_LANE, cores_per_shard))
+
+
+def _match_schema(entries: DataFrame) -> StructType:
+    return entries.selectExpr("probe_id", "0L AS number", "0D AS similarity", "0L AS shared").schema.toNullable()
+
+
+def _raise_floors(asking: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """The entries, with the k-th best score among their probe's ``matches`` as the floor if that is higher."""
+    last = top_k(matches, "probe_id", [F.desc("similarity")], k, "place").where(f"place = {k}")
+    raised = asking.join(last.select("probe_id", "similarity"), "probe_id", "left")
+    return raised.withColumn("floor", F.greatest("floor", "similarity")).drop("similarity")
+
+
+def _contenders(matches: DataFrame, k: int) -> DataFrame:
+    """The matches that their score alone does not rule out."""
+    place = F.rank().over(Window.partitionBy("probe_id").orderBy(F.desc("similarity")))
+    return matches.withColumn("place", place).where(f"place <= {k}").drop("place")
+
+
+def _sweep(probes: Probes, index: PostingBlocks, k: int, floor: float, work: Work) -> DataFrame:
+    """Matches by ``number`` that include each probe's best ``k``. A block is shuffled once, an entry once per wave."""
+    entries = probes.entries.select("probe_id", "term", "weight", F.lit(float(floor)).alias("floor"))
+    wanted = lookup_table(entries.select("term").distinct())
+    blocks = index.blocks_for(wanted).select("term", "shard", "slots", "weights").join(wanted, "term", "left_semi")
+
+    def search(shard: pa.Table, lane: pa.Table) -> pa.Table:
+        return _Shard(shard, k, work).search(lane)
+
+    def wave(asking: DataFrame, start: int, stop: int) -> DataFrame:
+        shards = min(stop, index.shards) - start
+        lanes, place = _lane_count(probes, shards), F.col("shard") - start
+        sides = side_by_side(
+            entries.sparkSession,
+            lambda: save_packs(blocks.where(F.col("shard").between(start, stop - 1)), place, shards),
+            lambda: save_packs(asking, hash_bucket("probe_id", lanes), lanes),
+        )
+        return reduce_meetings(*sides, search, _match_schema(entries))
+
+    found, seen = wave(entries, 0, _WAVE_GROWTH), _WAVE_GROWTH
+    while seen < index.shards:
+        found = materialize(_contenders(found, k))
+        found = found.union(wave(_raise_floors(entries, found, k), seen, seen * _WAVE_GROWTH))
+        seen *= _WAVE_GROWTH
+    return found
+
+
 def _meet_maxima(asking: DataFrame, index: PostingBlocks) -> DataFrame:
     """Each entry with the ``shard`` and ``max_weight`` of every block of its term that has the ``needed`` weight."""
     wanted = lookup_table(asking.groupBy("term", "lane").agg(F.min("needed").alias("needed")))
@@ -125,9 +182,8 @@ def _promising_visits(asking: DataFrame, index: PostingBlocks) -> DataFrame:
 def _search_shards(routed: DataFrame, index: PostingBlocks, lanes: int, k: int, work: Work) -> DataFrame:
     """The best ``k`` of each probe in each shard that its entries are routed to, by ``number``."""
     wanted, block_count = measured_lookup_table(routed.select("term", "shard", "lane").distinct(), F.count("*"))
-    blocks = index.blocks_for(wanted).select("term", "shard", "max_weight", "slots", "weights")
+    blocks = index.blocks_for(wanted).select("term", "shard", "slots", "weights")
     entries = routed.select("shard", "lane", "probe_id", "floor", "term", "weight")
-    schema = entries.selectExpr("probe_id", "0L AS number", "0D AS similarity", "0L AS shared").schema.toNullable()
     # Dealt out in turn: hashing would give some tasks several of a few large groups and others none.
     tasks = min(index.shards * lanes, task_count(routed.sparkSession, block_count, _BLOCKS_PER_TASK))
     task = F.expr(f"int((bigint(shard) * {lanes} + lane) % {tasks})")
@@ -138,31 +194,46 @@ def _search_shards(routed: DataFrame, index: PostingBlocks, lanes: int, k: int,
         is_block = rows["slots"].is_valid()
         return _Shard(rows.filter(is_block), k, work).search(rows.filter(pc.invert(is_block)))
 
-    return groups.applyInArrow(search, schema)
+    return groups.applyInArrow(search, _match_schema(entries))
 
 
 def _ranked(matches: DataFrame, index: PostingBlocks, k: int) -> DataFrame:
     """Ids and ties are fetched only for the matches that their score alone does not rule out."""
-    place = F.rank().over(Window.partitionBy("probe_id").orderBy(F.desc("similarity")))
-    best = lookup_table(matches.withColumn("place", place).where(f"place <= {k}").drop("place"))
+    best = lookup_table(_contenders(matches, k))
     named = best.join(index.documents_for(best).selectExpr("number", "id AS match_id", "tie"), "number")
     return top_k(named.drop("number"), "probe_id", best_first(), k, "match_rank")
 
 
 class _Shard:
-    """The blocks of one shard that a lane of probes asks for, the shortest first."""
+    """The blocks of one shard that some probes ask for, the shortest first, and the same postings by document."""
 
     def __init__(self, blocks: pa.Table, k: int, work: Work) -> None:
         blocks = blocks.take(pc.sort_indices(pc.list_value_length(blocks["slots"])))
-        self.terms, self.maxima, self.k, self.work = blocks["term"], blocks["max_weight"].to_numpy(), k, work
-        self.slots, self.weights = (pc.list_flatten(blocks[name]).to_numpy() for name in ("slots", "weights"))
-        self.slots, lengths = self.slots.astype(np.intp), pc.list_value_length(blocks["slots"]).to_numpy()
-        self.extents = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(lengths).tolist()])]
-        self.keys = (np.arange(len(blocks)) << SLOT_BITS).repeat(lengths) + self.slots
-        self.scores = np.zeros(self.slots.max(initial=0) + 1)
+        self.terms, self.k, self.work = blocks["term"], k, work
+        self.first_number = (pc.max(blocks["shard"]).as_py() or 0) << SLOT_BITS
+        slots, weights = (pc.list_flatten(blocks[name]).to_numpy() for name in ("slots", "weights"))
+        slots, lengths = slots.astype(np.intp), pc.list_value_length(blocks["slots"]).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        self.slots, self.weights, self.bounds = slots, weights.astype(np.float32), [*starts.tolist(), len(slots)]
+
+        self.sizes = np.bincount(slots, minlength=1)
+        self.ends, count = np.cumsum(self.sizes), len(self.sizes)
+        order = np.sort((slots << SLOT_BITS) + np.arange(len(slots))) & ((1 << SLOT_BITS) - 1)
+        self.held_blocks = np.arange(len(blocks), dtype=np.int32).repeat(lengths)[order]
+        self.held_weights = weights[order]
+
+        # Row n of the norms holds each document's norm on the blocks of level n and up.
+        self.levels = starts * _NORM_LEVELS // max(len(slots), 1)
+        self.norms, squares = np.zeros((_NORM_LEVELS, count), np.float32), np.zeros(count)
+        for low, high in reversed(list(pairwise(run_bounds(self.levels)))):
+            extent = slice(self.bounds[low], self.bounds[high])
+            squares += np.bincount(slots[extent], weights[extent] ** 2, count)
+            self.norms[self.levels[low]] = np.sqrt(squares)
+        self.typical = self.norms.sum(axis=1) / np.count_nonzero(self.norms, axis=1).clip(min=1)
+        self.sums, self.most = np.zeros((2, count), np.float32)
+        self.probe = np.zeros(len(blocks))
 
     def search(self, entries: pa.Table) -> pa.Table:
-        first_number = entries["shard"][0].as_py() << SLOT_BITS
         entries = entries.append_column("block", pc.index_in(entries["term"], self.terms).cast(pa.int64()))
         entries = entries.filter(entries["block"].is_valid())
         entries = entries.sort_by([("probe_id", "ascending"), ("block", "ascending")])
@@ -170,44 +241,61 @@ class _Shard:
         bounds = run_bounds(pc.rank(entries["probe_id"], tiebreaker="dense").to_numpy())
         found = [np.empty((4, 0), np.int64)]
         for start, stop in pairwise(bounds.tolist()):
-            slots, scores, shared = self._best(blocks[start:stop], weights[start:stop], floors[start])
-            found.append((np.full(len(slots), start), first_number + slots, scores, shared))
+            self.probe[blocks[start:stop]] = weights[start:stop]
+            slots, scores = self._best(blocks[start:stop], weights[start:stop], float(floors[start]))
+            if len(slots):
+                products, firsts = self._products(slots)
+                shared = np.add.reduceat(products > 0, firsts, dtype=np.int64)
+                found.append((np.full(len(slots), start), self.first_number + slots, scores, shared))
+            self.probe[blocks[start:stop]] = 0
         rows, numbers, scores, shared = map(np.concatenate, zip(*found))
         columns = entries["probe_id"].take(rows), numbers, scores.astype(float), shared
         return pa.table(list(columns), names=["probe_id", "number", "similarity", "shared"])
 
-    def _best(self, blocks: np.ndarray, weights: np.ndarray, floor: float) -> tuple[np.ndarray, ...]:
-        """The slots, scores and numbers of shared terms of one probe's best matches."""
-        by_norm, by_maxima = np.cumsum([weights[::-1] ** 2, (weights * self.maxima[blocks])[::-1]], axis=1)
-        most_to_gain = [*(np.minimum(np.sqrt(by_norm), by_maxima)[::-1] + SLACK).tolist(), SLACK]
-        self.scores.fill(0)
-        added, bar = 0, floor
-        while added < len(blocks) and most_to_gain[added] >= _LOOKUP_GAIN * bar:
-            extent = self.extents[blocks[added]]
-            np.add.at(self.scores, self.slots[extent], weights[added] * self.weights[extent])
-            added, bar = added + 1, self._raise(bar, self.scores[self.slots[extent][:_WITNESSES]])
-
-        bar = self._raise(bar, self.scores)
-        slots = np.flatnonzero(self.scores > max(bar - most_to_gain[added], 0))
-        scores = self.scores[slots] + self._look_up(slots, blocks[added:], weights[added:])[0]
-        self.work.met.add(int(np.count_nonzero(self.scores > 0)))
+    def _best(self, blocks: np.ndarray, weights: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and scores of one probe's best matches. Bounds have single precision, scores double."""
+        rests, levels = np.sqrt(np.cumsum(weights[::-1] ** 2))[::-1], self.levels[blocks]
+        gains, added, bar = rests * self.typical[levels], 0, floor
+        self.sums.fill(0)
+        if floor <= 0:
+            added = np.count_nonzero(gains >= _TYPICAL_GAIN * gains[0])
+            self._add(blocks[:added], weights[:added])
+            bar = self._witnessed_bar()
+        stop = max(added, np.count_nonzero(gains >= _TYPICAL_GAIN * bar))
+        self._add(blocks[added:stop], weights[added:stop])
+
+        most = self.sums
+        if stop < len(blocks):
+            most = np.multiply(self.norms[levels[stop]], float(rests[stop]), out=self.most)
+            most += self.sums
+        slots = (most > max(bar - 2 * SLACK - len(blocks) * 2.0**-23, 0)).nonzero()[0]
+        self.work.met.add(int(np.count_nonzero(self.sums.view(np.int32))))
+        scores = rounded(self._score(slots))
+        best = (scores >= max(floor, bar - SLACK)).nonzero()[0]
+        best = best[np.argsort(-scores[best], kind="stable")[: self.k]]
+        return slots[best], scores[best]
+
+    def _add(self, blocks: np.ndarray, weights: np.ndarray) -> None:
+        for block, weight in zip(blocks.tolist(), weights.tolist()):
+            start, stop = self.bounds[block], self.bounds[block + 1]
+            np.add.at(self.sums, self.slots[start:stop], weight * self.weights[start:stop])
+
+    def _witnessed_bar(self) -> float:
+        """The k-th best score among the documents that lead so far, or 0 if too few have been met."""
+        count = _WITNESSES * self.k
+        slots = (self.sums > self.sums.max() / 2).nonzero()[0]
+        if len(slots) < count:
+            slots = (self.sums > 0).nonzero()[0]
+        if len(slots) > count:
+            slots = slots[np.argpartition(self.sums[slots], -count)[-count:]]
+        return float(np.sort(self._score(slots))[-self.k]) if len(slots) >= self.k else 0.0
+
+    def _products(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each posting of some documents times the probe's weight for it, and where each document's products start."""
+        sizes = self.sizes[slots]
+        held = spans(self.ends[slots], sizes)
+        return self.probe.take(self.held_blocks.take(held)) * self.held_weights.take(held), sizes.cumsum() - sizes
+
+    def _score(self, slots: np.ndarray) -> np.ndarray:
         self.work.scored.add(len(slots))
-        close = np.flatnonzero(scores >= self._raise(bar, scores) - SLACK)
-        similarities = rounded(scores[close])
-        best = np.argsort(-similarities, kind="stable")[: min(self.k, np.count_nonzero(similarities >= floor))]
-        return slots[close[best]], similarities[best], self._look_up(slots[close[best]], blocks, weights)[1]
-
-    def _look_up(self, slots: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What some weighted blocks add to the scores of a few documents, and how many of them hold each."""
-        gains, shared = np.zeros(len(slots)), np.zeros(len(slots), np.int64)
-        for some in runs(np.arange(len(blocks)), _LOOKUPS_AT_ONCE // (len(slots) + 1) + 1):
-            wanted = (blocks[some, None] << SLOT_BITS) + slots
-            places = self.keys[:-1].searchsorted(wanted)
-            hits = self.keys[places] == wanted
-            gains, shared = gains + weights[some] @ (hits * self.weights[places]), shared + hits.sum(axis=0)
-        return gains, shared
-
-    def _raise(self, bar: float, scores: np.ndarray) -> float:
-        """The k-th best of some documents' partial scores, if that is higher. Their whole scores are no lower."""
-        higher = scores[scores > bar]
-        return np.partition(higher, -self.k)[-self.k] if len(higher) >= self.k else bar
+        return np.add.reduceat(*self._products(slots))

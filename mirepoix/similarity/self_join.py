@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.ranking import top_k
-from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
+from mirepoix.operators.ranking import running_offset, top_k
+from mirepoix.operators.skew import lookup_table
 from mirepoix.scratch import materialize_measuring
 from mirepoix.session import task_count
 from mirepoix.similarity import blocks, prefix_filter
@@ -29,6 +29,8 @@ ENTRIES_PER_TASK = 4_000_000
 ENTRIES_PER_PART = 1_000_000
 # A vector costs about as much as this many entries, however short it is.
 _ROW_ENTRIES = 32
+# Loads are summed within sections of terms whose hashes differ only in this many low bits.
+_SECTION_BITS = 54
 
 
 def best_other_matches(vectors: DataFrame, k: int, floor: float, work: Work) -> DataFrame:
@@ -94,6 +96,9 @@ def _place_in_tasks(vectors: DataFrame) -> DataFrame:
     """Each vector in each ``task`` that needs it, with its ``visits``: a ``cell``, a ``side`` and a term's ``place``.
 
     The sides of a cell that joins two parts are 1 and 2. All members of any other cell have side 0.
+
+    Cells are laid end to end and cut into equal shares, so no task exceeds its share by more than one cell. The cells
+    of one term are neighbours, and those that fall to one task need only one copy of their vectors.
     """
     postings = vectors.selectExpr(
         "id", f"size(terms) + {_ROW_ENTRIES} AS entries", "posexplode(slice(terms, 1, leading)) AS (place, term)"
@@ -106,19 +111,24 @@ def _place_in_tasks(vectors: DataFrame) -> DataFrame:
     shared = lists.where("members.count > 1")
     earliest = shared.groupBy("members", "entries").agg(F.min_by("term", "place").alias("term"))
     sized = earliest.selectExpr("term", "entries", f"ceil(entries / {ENTRIES_PER_PART}) AS parts")
-    sized, entries = measured_lookup_table(sized, F.expr("coalesce(sum(entries * parts), 0)"))
+    sized, entries = materialize_measuring(sized, F.expr("coalesce(sum(entries * parts), 0)"))
     tasks = task_count(vectors.sparkSession, entries, ENTRIES_PER_TASK)
+    section, load = F.shiftright("term", _SECTION_BITS), F.col("entries") * F.col("parts")
+    laid = running_offset(sized.withColumn("line", F.lit(0)), "line", section, "term", load, "start").drop("line")
 
     visits = (
-        postings.join(sized.drop("entries"), "term")
+        postings.drop("entries")
+        .join(lookup_table(laid), "term")
         .selectExpr("*", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
+        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
         .selectExpr(
             "id",
             "place",
-            "xxhash64(term, least(own, other), greatest(own, other)) AS cell",
+            "xxhash64(term, low, high) AS cell",
             "tinyint(CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END) AS side",
+            f"int((start + (high * high + 2 * low) * (entries div parts)) div {entries // tasks + 1}) AS task",
         )
     )
-    routes = visits.repartition("id").groupBy("id", hash_bucket("cell", tasks).alias("task"))
+    routes = visits.repartition("id").groupBy("id", "task")
     routes = routes.agg(F.expr("collect_list(struct(cell, side, place)) AS visits"))
     return vectors.select("id", "tie", "mass", "terms", "weights").join(routes, "id").repartitionById(tasks, "task")

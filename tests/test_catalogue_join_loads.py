@@ -19,3 +19,10 @@ def test_no_task_exceeds_its_share_by_more_than_one_cell(spark, monkeypatch):
     total, largest = loads.agg(F.sum("count"), F.max("count")).first()
     assert total == 3_200
     assert largest <= 50
+
+
+def test_the_cells_of_one_term_share_their_copies_of_vectors(spark, monkeypatch):
+    placed = place(spark, monkeypatch, 160, 12)
+    copies, visits = placed.agg(F.count("*"), F.sum(F.size("visits"))).first()
+    assert visits == 2 * 160 * 12
+    assert copies < 0.8 * visits

@@ -9,7 +9,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import broadcast_if_small, lookup_table
+from mirepoix.operators.skew import broadcast_if_small, join_lookup, lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.session import side_by_side
 from mirepoix.similarity.kernel import Work
@@ -119,9 +119,10 @@ class SearchIndex:
 
     def postings_of(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The postings of the documents that some rows name, weighted by count and idf, materialised."""
-        named = lookup_table(rows.select(F.col(id_column).alias("id")).distinct())
+        named = rows.select(F.col(id_column).alias("id")).distinct()
         weight = (F.col("term_count") * self.model.idf).alias("weight")
-        return materialize(self.postings.select("id", "term", "term_count", weight).join(named, "id", "left_semi"))
+        postings = self.postings.select("id", "term", "term_count", weight)
+        return materialize(join_lookup(postings, self.model.frequencies.total, named, ["id"], "left_semi"))
 
     def shared_terms(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
         """A row for each term that a query and a document share, for materialised, distinct ``pairs`` of the two.

@@ -38,3 +38,12 @@ def test_spreading_changes_no_updated_index(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(skew, "task_count", lambda *_: spark.sparkContext.defaultParallelism + 3)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     assert_same_rows(QUERIES["update_inverted_index"](spark, odd_dir), naive(odd_dir).update_inverted_index())
+
+
+def test_the_postings_of_many_recipes_are_fetched_in_tasks_of_bounded_size(spark, monkeypatch):
+    index = index_of_recipes(spark, 3_000)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    fetched = index.postings_of(index.documents, "id")
+    assert fetched.count() == index.model.frequencies.total
+    assert largest_partition(fetched) < 1_500

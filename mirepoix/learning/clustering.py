@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirepoix.learning import dense
-from mirepoix.operators.skew import lookup_table
+from mirepoix.operators.skew import join_lookup, lookup_table, spread
 from mirepoix.scratch import materialize
 from mirepoix.similarity.index import SearchIndex
 from mirepoix.similarity.tfidf import scale_weights
@@ -19,14 +19,16 @@ def cluster_documents(index: SearchIndex, k: int = 20, max_iterations: int = 100
 
     K-means runs on hashed features, so its centres do not grow with the vocabulary. The reported cosine is exact.
     """
-    features = materialize(dense.hash_features(index.postings, _WIDTH))
+    count = index.model.frequencies.total
+    postings = spread(index.postings, count, "id")
+    features = materialize(dense.hash_features(postings, _WIDTH))
     nearest = dense.nearest_centres(features, dense.fit_centres(features, _WIDTH, k, max_iterations), 1, ["id"])
     assigned = lookup_table(nearest.select("id", F.col("centres")[0].alias("cluster_no")))
-    entries = scale_weights(index.postings).join(assigned, "id")
-    centres = lookup_table(entries.groupBy("cluster_no", "term").agg(F.sum("weight").alias("centre")))
+    entries = scale_weights(postings).join(assigned, "id")
+    centres = materialize(entries.groupBy("cluster_no", "term").agg(F.sum("weight").alias("centre")))
     lengths = centres.groupBy("cluster_no").agg(F.sqrt(F.sum(F.col("centre") * F.col("centre"))).alias("length"))
     return (
-        entries.join(centres, ["cluster_no", "term"])
+        join_lookup(entries, count, centres, ["cluster_no", "term"])
         .groupBy("id", "cluster_no")
         .agg(F.sum(F.col("weight") * F.col("centre")).alias("dot"))
         .join(lookup_table(lengths), "cluster_no")

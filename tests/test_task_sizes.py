@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mirepoix.learning import dense
+from mirepoix.learning.clustering import cluster_documents
 from mirepoix.operators import skew
 from mirepoix.similarity import posting_blocks, tfidf
 from mirepoix.similarity.index import SearchIndex
@@ -47,3 +49,18 @@ def test_the_postings_of_many_recipes_are_fetched_in_tasks_of_bounded_size(spark
     fetched = index.postings_of(index.documents, "id")
     assert fetched.count() == index.model.frequencies.total
     assert largest_partition(fetched) < 1_500
+
+
+def test_features_are_clustered_in_tasks_of_bounded_size(spark, monkeypatch):
+    index, largest, fit_centres = index_of_recipes(spark, 1_000), [], dense.fit_centres
+
+    def noting(features, *arguments):
+        largest.append(largest_partition(features))
+        return fit_centres(features, *arguments)
+
+    expected = cluster_documents(index, k=1).collect()
+    monkeypatch.setattr(dense, "fit_centres", noting)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_same_rows(cluster_documents(index, k=1), expected)
+    assert largest[0] < 80

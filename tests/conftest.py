@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # Once its record is full, Spark forgets skipped stages first, even those of a block that is being measured.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,7 +10,8 @@ follows the weight that a term needs if the first thing that a match shares with
 visits another shard only if one of its blocks has such a maximum, and a stored index applies that test in its scan.
 
 A large batch asks for nearly everything, and routing it would shuffle probes times shards. It *sweeps* the shards
-instead: both sides are saved in packs and meet where they lie, in growing waves that hand on each probe's floor.
+instead: both sides are saved in packs and meet where they lie, in growing waves that hand on each probe's floor. There
+the probes that hold a term search its list together, see :mod:`mirepoix.similarity.batch_search`.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from mirepoix.operators.ranking import top_k
 from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.session import side_by_side, task_count
+from mirepoix.similarity import batch_search
 from mirepoix.similarity.kernel import Work, run_bounds, spans
 from mirepoix.similarity.packs import reduce_meetings, save_packs
 from mirepoix.similarity.posting_blocks import SLOT_BITS, PostingBlocks
@@ -37,7 +39,7 @@ from mirepoix.similarity.search import SLACK, best_first
 from mirepoix.similarity.vectors import rounded
 
 # A task takes one shard and one lane of probes. A lane has at most about this many terms in all.
-ENTRIES_PER_LANE = 500_000
+ENTRIES_PER_LANE = 1_000_000
 # Where cores would idle, lanes are made smaller, down to this size.
 _LEAST_ENTRIES_PER_LANE = 4_000
 _BLOCKS_PER_TASK = 10_000
@@ -56,8 +58,9 @@ _WITNESSES = 4
 class Probes:
     """The saved ``entries`` of some queries, of which there are ``size``.
 
-    An entry has a known ``term`` with its unit ``weight``, the norm of the ``rest`` of the probe after it, from rare
-    terms to common ones, and the number of postings that the ``rarer`` terms have.
+    An entry has a known ``term`` with its ``term_count``, ``idf`` and unit ``weight``, the norm of the ``rest`` of the
+    probe after it, from rare terms to common ones, and the number of postings that the ``rarer`` terms have. It is
+    marked ``short`` if its probe can be searched in a batch.
     """
 
     entries: DataFrame
@@ -72,6 +75,9 @@ class Probes:
             F.col("id").alias("probe_id"),
             "term",
             "df",
+            "term_count",
+            "idf",
+            (F.sum("term_count").over(whole) <= batch_search.MAX_TOKENS).alias("short"),
             (F.col("weight") / F.sqrt(mass)).alias("weight"),
             F.sqrt(F.greatest(1 - passed / mass, F.lit(0))).alias("rest"),
             (F.sum("df").over(ordered) - F.col("df")).alias("rarer"),
@@ -128,12 +134,14 @@ def _contenders(matches: DataFrame, k: int) -> DataFrame:
 
 def _sweep(probes: Probes, index: PostingBlocks, k: int, floor: float, work: Work) -> DataFrame:
     """Matches by ``number`` that include each probe's best ``k``. A block is shuffled once, an entry once per wave."""
-    entries = probes.entries.select("probe_id", "term", "weight", F.lit(float(floor)).alias("floor"))
+    entries = probes.entries.drop("df", "rest", "rarer").withColumn("floor", F.lit(float(floor)))
     wanted = lookup_table(entries.select("term").distinct())
     blocks = index.blocks_for(wanted).select("term", "shard", "slots", "weights").join(wanted, "term", "left_semi")
 
     def search(shard: pa.Table, lane: pa.Table) -> pa.Table:
-        return _Shard(shard, k, work).search(lane)
+        found = batch_search.BatchSearch(shard, lane, k, work).best()
+        long = lane.filter(pc.invert(lane["short"]))
+        return pa.concat_tables([found, _Shard(shard, k, work).search(long)]) if len(long) else found
 
     def wave(asking: DataFrame, start: int, stop: int) -> DataFrame:
         shards = min(stop, index.shards) - start

@@ -24,9 +24,14 @@ from mirepoix.similarity.kernel import Work
 from mirepoix.similarity.search import SLACK, best_first, wide_scores
 from mirepoix.similarity.vectors import COSINE
 
-# The cells of a task hold about this many vector entries. A larger cell is cut into parts, of which every two meet.
+# The cells of a task hold about this many vector entries, or one larger cell.
 ENTRIES_PER_TASK = 4_000_000
-ENTRIES_PER_PART = 1_000_000
+# Cutting a term's list into parts, of which every two meet, copies its vectors once per part. So a list stays one part
+# for as long as a task can hold it. A longer one gets smaller parts, since a task then holds two.
+ENTRIES_PER_PART = 16_000_000
+_EXTRA_PARTS = 1.5
+# A task that attaches vectors to their visits supplies this many tasks.
+_SUPPLIED_TASKS = 4
 # A vector costs about as much as this many entries, however short it is.
 _ROW_ENTRIES = 32
 # Loads are summed within sections of terms whose hashes differ only in this many low bits.
@@ -110,7 +115,8 @@ def _place_in_tasks(vectors: DataFrame) -> DataFrame:
     # Of lists with the same members, only the earliest can hold a pair's first shared term.
     shared = lists.where("members.count > 1")
     earliest = shared.groupBy("members", "entries").agg(F.min_by("term", "place").alias("term"))
-    sized = earliest.selectExpr("term", "entries", f"ceil(entries / {ENTRIES_PER_PART}) AS parts")
+    parts = f"if(entries > {ENTRIES_PER_PART}, ceil({_EXTRA_PARTS}D * entries / {ENTRIES_PER_PART}), 1) AS parts"
+    sized = earliest.selectExpr("term", "entries", parts)
     sized, entries = materialize_measuring(sized, F.expr("coalesce(sum(entries * parts), 0)"))
     tasks = task_count(vectors.sparkSession, entries, ENTRIES_PER_TASK)
     section, load = F.shiftright("term", _SECTION_BITS), F.col("entries") * F.col("parts")
@@ -129,6 +135,8 @@ def _place_in_tasks(vectors: DataFrame) -> DataFrame:
             f"int((start + (high * high + 2 * low) * (entries div parts)) div {entries // tasks + 1}) AS task",
         )
     )
-    routes = visits.repartition("id").groupBy("id", "task")
+    suppliers = task_count(vectors.sparkSession, entries, _SUPPLIED_TASKS * ENTRIES_PER_TASK)
+    routes = visits.repartition(suppliers, "id").groupBy("id", "task")
     routes = routes.agg(F.expr("collect_list(struct(cell, side, place)) AS visits"))
-    return vectors.select("id", "tie", "mass", "terms", "weights").join(routes, "id").repartitionById(tasks, "task")
+    sent = vectors.select("id", "tie", "mass", "terms", "weights").repartition(suppliers, "id")
+    return sent.join(routes, "id").repartitionById(tasks, "task")

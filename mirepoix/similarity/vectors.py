@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table
+from mirepoix.operators.skew import hash_bucket, lookup_table, measured_lookup_table, spread
 from mirepoix.scratch import materialize_measuring
 
 MAX_TERMS = 16_384
@@ -108,17 +108,20 @@ def oversized(entries: DataFrame) -> DataFrame | None:
     return ids.select("id") if count else None
 
 
-def search_vectors(entries: DataFrame, ties: DataFrame | None = None, heavy: DataFrame | None = None) -> DataFrame:
+def search_vectors(
+    entries: DataFrame, ties: DataFrame | None = None, heavy: DataFrame | None = None, entry_count: int = 0
+) -> DataFrame:
     """Vectors whose ``terms`` are 64-bit hashes, without the terms that no other vector has.
 
-    ``ties`` gives each ``id`` its ``tie``. The entries of ``heavy`` ids are not brought to one task.
+    ``ties`` gives each ``id`` its ``tie``. The entries of ``heavy`` ids are not brought to one task. Given the
+    ``entry_count``, more entries are gathered by more tasks and not by larger ones.
     """
     if ties is None:
         ties = entries.selectExpr("id", "0 AS tie").where("false")
     entries = entries.selectExpr("id", "df", "xxhash64(term) AS term", "weight")
     listed = F.expr("sort_array(collect_list(struct(df, term, weight)) FILTER (WHERE df > 1)) AS listed")
     rows = entries.unionByName(ties, allowMissingColumns=True)
-    light = rows if heavy is None else rows.join(heavy, "id", "left_anti")
+    light = spread(rows if heavy is None else rows.join(heavy, "id", "left_anti"), entry_count, "id")
     vectors = light.groupBy("id").agg(listed, F.expr("sum(weight * weight) AS mass"), F.expr("max(tie) AS tie"))
     vectors = vectors.where("mass IS NOT NULL").selectExpr("*", f"size(listed) > {MAX_TERMS} AS wide")
     if heavy is not None:

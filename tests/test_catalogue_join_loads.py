@@ -26,3 +26,8 @@ def test_the_cells_of_one_term_share_their_copies_of_vectors(spark, monkeypatch)
     copies, visits = placed.agg(F.count("*"), F.sum(F.size("visits"))).first()
     assert visits == 2 * 160 * 12
     assert copies < 0.8 * visits
+
+
+def test_a_list_of_two_hundred_thousand_vectors_is_sent_once(spark):
+    columns = "id", "0 AS tie", "1D AS mass", "array(7L) AS terms", "array(1D) AS weights", "1 AS leading"
+    assert self_join._place_in_tasks(spark.range(200_000).selectExpr(*columns)).count() == 200_000

@@ -26,7 +26,11 @@ TILE_VISITS = 96
 # A tile with more hopeful pairs than this for each of its vectors is worked out by matrix products.
 DENSE_PAIRS = 4
 _SKETCH_BUCKETS = 128
-_STEP_ENTRIES = 1 << 20
+_MATRIX_CELLS = 1 << 20
+# Beside its vectors, a task works on about this many entries, visits or sketches at a time.
+_STEP_ENTRIES = 1 << 18
+_STEP_VISITS = 1 << 16
+_STEP_SKETCHES = 1 << 11
 
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 """The two vectors of each of some pairs, and their cosines."""
@@ -47,21 +51,29 @@ class _Visits(NamedTuple):
 
 
 class CellPairs:
-    """The vectors of one task, numbered in the order of ties, and their visits."""
+    """The vectors of one task and their visits. Matches are numbered by their ``ranks`` in the order of ties."""
 
     def __init__(self, rows: pa.Table, floor: float, work: kernel.Work) -> None:
-        self.rows, self.floor, self.work = rows.sort_by([("tie", "ascending"), ("id", "ascending")]), floor, work
-        self.vectors, self.least = kernel.UnitVectors(self.rows), max(floor - SLACK, 0)
+        by_tie = pc.sort_indices(rows, [("tie", "ascending"), ("id", "ascending")])
+        self.rows, self.ranks = rows.select(["id", "tie"]).take(by_tie), np.argsort(by_tie.to_numpy())
+        self.visits, self.floor, self.work = rows["visits"], floor, work
+        self.vectors, self.least = kernel.UnitVectors(rows), max(floor - SLACK, 0)
         self.starts = self.vectors.ends - self.vectors.sizes
-        self.passed = np.concatenate([[0], np.cumsum(self.vectors.weights**2)])
-        owners, terms = np.arange(len(rows)).repeat(self.vectors.sizes), self.vectors.terms
-        keys = owners * self.vectors.term_count + terms
-        self.by_key = np.argsort(keys)
-        self.keys = keys[self.by_key]
-        # By Cauchy-Schwarz, the product of two vectors' norms in each bucket of terms bounds their cosine.
-        buckets = owners * _SKETCH_BUCKETS + np.argsort(np.argsort(np.bincount(terms)))[terms] % _SKETCH_BUCKETS
-        folded = np.bincount(buckets, self.vectors.weights**2, len(rows) * _SKETCH_BUCKETS)
-        self.sketches = np.sqrt(folded, dtype=np.float32).reshape(-1, _SKETCH_BUCKETS)
+        self.passed = np.zeros(len(self.vectors.weights) + 1)
+        np.cumsum(np.square(self.vectors.weights, out=self.passed[1:]), out=self.passed[1:])
+        self.sketches = self._sketches()
+
+    def _sketches(self) -> np.ndarray:
+        """By Cauchy-Schwarz, the product of two vectors' norms in each bucket of terms bounds their cosine."""
+        vectors = self.vectors
+        buckets = np.argsort(np.argsort(np.bincount(vectors.terms))) % _SKETCH_BUCKETS
+        sketches = np.empty((len(self.rows), _SKETCH_BUCKETS), np.float32)
+        for some in kernel.runs(np.arange(len(self.rows)), _STEP_SKETCHES):
+            entries = slice(self.starts[some[0]], vectors.ends[some[-1]])
+            cells = np.arange(len(some)).repeat(vectors.sizes[some]) * _SKETCH_BUCKETS + buckets[vectors.terms[entries]]
+            folded = np.bincount(cells, vectors.weights[entries] ** 2, len(some) * _SKETCH_BUCKETS)
+            sketches[some] = np.sqrt(folded, dtype=np.float32).reshape(-1, _SKETCH_BUCKETS)
+        return sketches
 
     def best(self, k: int) -> pa.Table:
         """Each vector's best ``k`` matches. A pair counts for both of its vectors."""
@@ -101,8 +113,8 @@ class CellPairs:
         return pa.table({"probe_id": self.rows["id"].take(moved), "match_id": self.rows["id"].take(roots[moved])})
 
     def _reaching(self) -> Iterator[_Pairs]:
-        """All pairs that these cells own and that reach the floor, with their rounded scores."""
-        listed = self.rows["visits"].combine_chunks()
+        """All pairs that these cells own and that reach the floor, by rank, with their rounded scores."""
+        listed = self.visits.combine_chunks()
         cell, side, place = (column.to_numpy() for column in listed.flatten().flatten())
         vector = pc.list_parent_indices(listed).to_numpy()
         entry = self.starts[vector] + place
@@ -111,7 +123,7 @@ class CellPairs:
             for left, right, cosines in self._score(visits, partners):
                 scores = rounded(cosines)
                 reaching = np.flatnonzero(scores >= self.floor)
-                yield left[reaching], right[reaching], scores[reaching]
+                yield self.ranks[left[reaching]], self.ranks[right[reaching]], scores[reaching]
 
     def _arrange(self, visits: _Visits) -> tuple[_Visits, np.ndarray]:
         """Sort visits by cell and by the mass that they may yet share, and drop those that can meet nobody.
@@ -139,13 +151,15 @@ class CellPairs:
         pairs, overhead = np.bincount(cell, partners), VISIT_COST * np.bincount(cell, choices)
         is_split = 2 * overhead < pairs
         tried = np.flatnonzero(is_split[cell])
-        step = np.cumsum(overhead * is_split)[cell[tried]] // (VISIT_COST * _STEP_ENTRIES)
+        step = np.cumsum(overhead * is_split)[cell[tried]] // (VISIT_COST * _STEP_VISITS)
         for rows in np.split(tried, kernel.run_bounds(step)[1:])[:-1]:
-            entry, parent = kernel.spans(stops[rows], choices[rows]), rows.repeat(choices[rows])
-            parts, part_partners = self._arrange(self._extend(visits._replace(cell=cell).take(parent), entry))
+            parts = visits._replace(cell=cell).take(rows.repeat(choices[rows]))
+            parts = self._extend(parts, kernel.spans(stops[rows], choices[rows]))
+            parts, part_partners = self._arrange(parts)
             origin = parts.cell // (self.vectors.term_count + 1)
             is_split &= 2 * np.bincount(origin, part_partners, len(pairs)) < pairs
-            yield from self._split(parts.take(is_split[origin]), part_partners[is_split[origin]])
+            parts, part_partners = parts.take(is_split[origin]), part_partners[is_split[origin]]
+            yield from self._split(parts, part_partners)
         yield visits.take(~is_split[cell]), partners[~is_split[cell]]
 
     def _extend(self, visits: _Visits, entry: np.ndarray) -> _Visits:
@@ -174,7 +188,7 @@ class CellPairs:
                 elif rows.any():
                     row, column = np.nonzero(hopeful)
                     scattered.append(np.stack([down[row], across[column]]))
-                    waiting += self.vectors.sizes[visits.vector[down[row]]].sum()
+                    waiting += self.vectors.sizes[visits.vector[scattered[-1]]].sum()
                 if waiting > _STEP_ENTRIES:
                     yield self._score_pairs(*map(visits.take, np.hstack(scattered)))
                     scattered, waiting = scattered[:1], 0
@@ -182,20 +196,26 @@ class CellPairs:
 
     def _score_pairs(self, left: _Visits, right: _Visits) -> _Pairs:
         """A cell owns a pair that shares no other term up to the cell's last."""
-        pair, _ = self._shared_entries(left.vector, left.onward, right.vector)
+        pair, _ = self._shared_entries((left.vector, left.onward), (right.vector, right.onward))
         owned = np.bincount(pair, minlength=len(left.vector)) == left.depth
         one, other = left.vector[owned], right.vector[owned]
         self.work.scored.add(len(one))
-        return one, other, np.bincount(*self._shared_entries(one, self.vectors.ends[one], other), len(one))
+        products = self._shared_entries((one, self.vectors.ends[one]), (other, self.vectors.ends[other]))
+        return one, other, np.bincount(*products, len(one))
 
-    def _shared_entries(self, one: np.ndarray, stops: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pair and the product of weights for each entry of ``one``, up to its stop, whose term ``other`` has."""
-        lengths = stops - self.starts[one]
-        pair, entries = np.arange(len(one)).repeat(lengths), kernel.spans(stops, lengths)
-        wanted = other[pair] * self.vectors.term_count + self.vectors.terms[entries]
-        places = self.keys[:-1].searchsorted(wanted)
-        hits = np.flatnonzero(self.keys[places] == wanted)
-        return pair[hits], self.vectors.weights[entries[hits]] * self.vectors.weights[self.by_key[places[hits]]]
+    def _shared_entries(self, *sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The pair and the product of weights for each term that both vectors of a pair have up to their stops."""
+        keyed = []
+        for vectors, stops in sides:
+            entries = kernel.spans(stops, lengths := stops - self.starts[vectors])
+            firsts = np.arange(len(vectors)) * self.vectors.term_count
+            keyed.append((entries, firsts.repeat(lengths) + self.vectors.terms[entries]))
+        (entries, wanted), (held, keys) = keyed
+        held, keys = held[by_key := np.argsort(keys)], keys[by_key]
+        places = keys[:-1].searchsorted(wanted)
+        hits = np.flatnonzero(keys[places] == wanted)
+        products = self.vectors.weights[entries[hits]] * self.vectors.weights[held[places[hits]]]
+        return wanted[hits] // self.vectors.term_count, products
 
     def _score_tile(self, down: _Visits, across: _Visits, hopeful: np.ndarray) -> _Pairs:
         shared = self._products((down.vector, down.onward), (across.vector, across.onward), counting=True)
@@ -214,7 +234,7 @@ class CellPairs:
             values = np.ones(len(entries)) if counting else self.vectors.weights[entries]
             spread.append((len(vectors), np.arange(len(vectors)).repeat(lengths), self.vectors.terms[entries], values))
         products = np.zeros([len(vectors) for vectors, _ in sides])
-        for terms in kernel.runs(np.unique(spread[0][2]), _STEP_ENTRIES // kernel.TILE_MEMBERS):
+        for terms in kernel.runs(np.unique(spread[0][2]), _MATRIX_CELLS // kernel.TILE_MEMBERS):
             matrices = []
             for count, rows, held, values in spread:
                 columns = terms[:-1].searchsorted(held)

@@ -9,7 +9,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirepoix.operators.skew import broadcast_if_small, join_lookup, lookup_table
+from mirepoix.operators.skew import broadcast_if_small, join_lookup, lookup_table, measured_lookup_table, spread
 from mirepoix.scratch import materialize, materialize_measuring
 from mirepoix.session import side_by_side
 from mirepoix.similarity.kernel import Work
@@ -106,7 +106,7 @@ class SearchIndex:
 
     def _search_vectors(self) -> DataFrame:
         weighted = self.postings.withColumn("weight", F.col("term_count") * self.model.idf)
-        return search_vectors(weighted, self.documents, self.heavy())
+        return search_vectors(weighted, self.documents, self.heavy(), self.model.frequencies.total)
 
     def weigh(self, counts: DataFrame) -> DataFrame:
         """The term counts of some queries, weighted for a search."""
@@ -128,16 +128,21 @@ class SearchIndex:
         """A row for each term that a query and a document share, for materialised, distinct ``pairs`` of the two.
 
         The pairs have ``probe_id`` and ``match_id``. Either side gains its ``weight`` at unit norm and the ``norm`` of
-        its TF-IDF vector.
+        its TF-IDF vector. More pairs are joined by more tasks and not by larger ones.
         """
+        postings, sizes = self.postings_of(pairs, "match_id"), F.expr("coalesce(sum(size), 0)")
+        probes, asked, probe_count = measured_lookup_table(vector_totals(entries), sizes, F.count("*"))
+        matches, held = measured_lookup_table(vector_totals(postings), sizes)
+        count = max(asked, pairs.count() * asked // max(probe_count, 1)) + held
 
-        def side(weighted: DataFrame, role: str) -> DataFrame:
+        def side(weighted: DataFrame, totals: DataFrame, role: str) -> DataFrame:
             measures = F.col("weight") / F.col("norm"), F.col("norm") / F.col("token_count")
-            scaled = weighted.join(lookup_table(vector_totals(weighted)), "id").select("id", "term", *measures)
+            scaled = spread(weighted, count, "id").join(totals, "id").select("id", "term", *measures)
             return scaled.toDF(f"{role}_id", "term", f"{role}_weight", f"{role}_norm")
 
-        postings = self.postings_of(pairs, "match_id")
-        return pairs.join(side(entries, "probe"), "probe_id").join(side(postings, "match"), ["match_id", "term"])
+        key = ["match_id", "term"]
+        asking = spread(pairs.join(side(entries, probes, "probe"), "probe_id"), count, *key)
+        return asking.join(spread(side(postings, matches, "match"), count, *key), key)
 
     def score(self, entries: DataFrame, pairs: DataFrame) -> DataFrame:
         """Add to such ``pairs`` the ``dot`` product of their TF-IDF vectors and their ``similarity``; 0 if disjoint."""

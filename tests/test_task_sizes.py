@@ -36,6 +36,12 @@ def test_postings_are_listed_and_read_back_in_tasks_of_bounded_size(spark, monke
     assert largest_partition(made.postings()) < 2_000
 
 
+def test_recipes_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(posting_blocks, "POSTINGS_PER_SHARD", 1_000)
+    assert largest_partition(index_of_recipes(spark, 3_000).make_blocks().documents) < 700
+
+
 def test_spreading_changes_no_updated_index(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(skew, "task_count", lambda *_: spark.sparkContext.defaultParallelism + 3)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
@@ -51,6 +57,18 @@ def test_the_postings_of_many_recipes_are_fetched_in_tasks_of_bounded_size(spark
     assert largest_partition(fetched) < 1_500
 
 
+def test_the_terms_of_many_pairs_are_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    index = index_of_recipes(spark, 3_000)
+    entries = index.postings_of(index.documents, "id")
+    pairs = index.documents.selectExpr("id AS probe_id", "id AS match_id")
+    expected = index.shared_terms(entries, pairs).collect()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_000)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    shared = index.shared_terms(entries, pairs)
+    assert_same_rows(shared, expected)
+    assert largest_partition(shared) < 1_500
+
+
 def test_features_are_clustered_in_tasks_of_bounded_size(spark, monkeypatch):
     index, largest, fit_centres = index_of_recipes(spark, 1_000), [], dense.fit_centres
 

@@ -15,14 +15,22 @@ from pyspark.sql.types import StructType
 from mirepoix.scratch import materialize
 
 
+def to_bytes(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(content: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 def save_packs(rows: DataFrame, number: Column, count: int) -> DataFrame:
     """The rows in ``count`` materialised packs. Each row gains the column ``pack``, its ``number`` from 0."""
 
     def to_row(part: pa.Table) -> pa.Table:
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
-            writer.write_table(part.combine_chunks())
-        return pa.table({"pack": part["pack"][:1], "content": [sink.getvalue().to_pybytes()]})
+        return pa.table({"pack": part["pack"][:1], "content": [to_bytes(part)]})
 
     dealt = rows.withColumn("pack", number.cast("int")).repartitionById(count, "pack")
     return materialize(dealt.groupBy("pack").applyInArrow(to_row, "pack int, content binary"))
@@ -38,11 +46,9 @@ def reduce_meetings(
     """Run ``reduce_meeting`` on the rows of every ``left_pack`` and ``right_pack`` that meet the ``condition``."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcReadOptions(use_threads=False)
         for batch in batches:
             for contents in zip(*batch.columns):
-                sides = (pa.ipc.open_stream(content.as_buffer(), options=options).read_all() for content in contents)
-                yield from reduce_meeting(*sides).to_batches()
+                yield from reduce_meeting(*map(from_bytes, contents)).to_batches()
 
     left, right = left.toDF("left_pack", "left_content"), right.toDF("right_pack", "right_content")
     meetings = left.hint("shuffle_replicate_nl").crossJoin(right).where(condition)

@@ -11,7 +11,9 @@ visits another shard only if one of its blocks has such a maximum, and a stored
 
 A large batch asks for nearly everything, and routing it would shuffle probes times shards. It *sweeps* the shards
 instead: both sides are saved in packs and meet where they lie, in growing waves that hand on each probe's floor. There
-the probes that hold a term search its list together, see :mod:`mirepoix.similarity.batch_search`.
+the probes that hold a term search its list together, see :mod:`mirepoix.similarity.batch_search`. A batch of several
+lanes would prepare each shard for each lane, so once it has floors it is divided by terms instead, see
+:mod:`mirepoix.similarity.term_ranges`.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from mirepoix.similarity.kernel import Work, run_bounds, spans
 from mirepoix.similarity.packs import reduce_meetings, save_packs
 from mirepoix.similarity.posting_blocks import SLOT_BITS, PostingBlocks
 from mirepoix.similarity.search import SLACK, best_first
+from mirepoix.similarity.term_ranges import TermRanges
 from mirepoix.similarity.vectors import rounded
 
 # A task takes one shard and one lane of probes. A lane has at most about this many terms in all.
@@ -46,6 +49,8 @@ _BLOCKS_PER_TASK = 10_000
 # A batch with more entries than this sweeps the shards. Each wave multiplies the shards seen by ``_WAVE_GROWTH``.
 MAX_ROUTED_ENTRIES = 50_000
 _WAVE_GROWTH = 4
+# Sending a shard to the ranges of its terms costs about as much as preparing it for this many lanes.
+_BREAK_EVEN_LANES = 2
 # Scoring costs many additions, so adding goes on until a typical document can gain only this share of the bar.
 _TYPICAL_GAIN = 0.4
 # A document's norm on the longer blocks is known from this many points on.
@@ -56,7 +61,7 @@ _WITNESSES = 4
 
 @dataclass(frozen=True)
 class Probes:
-    """The saved ``entries`` of some queries, of which there are ``size``.
+    """The saved ``entries`` of ``count`` queries. There are ``size`` of them, and ``short_size`` are short.
 
     An entry has a known ``term`` with its ``term_count``, ``idf`` and unit ``weight``, the norm of the ``rest`` of the
     probe after it, from rare terms to common ones, and the number of postings that the ``rarer`` terms have. It is
@@ -65,6 +70,8 @@ class Probes:
 
     entries: DataFrame
     size: int
+    short_size: int
+    count: int
 
     @classmethod
     def of(cls, weighted: DataFrame) -> Probes:
@@ -82,7 +89,8 @@ class Probes:
             F.sqrt(F.greatest(1 - passed / mass, F.lit(0))).alias("rest"),
             (F.sum("df").over(ordered) - F.col("df")).alias("rarer"),
         )
-        return cls(*materialize_measuring(entries.where("df > 0"), F.count("*")))
+        sizes = F.count("*"), F.count_if("short"), F.count_if(F.col("rarer") == 0)
+        return cls(*materialize_measuring(entries.where("df > 0"), *sizes))
 
 
 def best_matches(probes: Probes, index: PostingBlocks, k: int, floor: float, work: Work) -> DataFrame:
@@ -95,7 +103,7 @@ def best_matches(probes: Probes, index: PostingBlocks, k: int, floor: float, wor
         raise ValueError("At least one match must be asked for.")
     if probes.size > MAX_ROUTED_ENTRIES:
         return _ranked(_sweep(probes, index, k, floor, work), index, k)
-    lanes = _lane_count(probes, index.shards)
+    lanes = _lane_count(probes.entries, probes.size, index.shards)
     asking = probes.entries.withColumns({"lane": hash_bucket("probe_id", lanes), "floor": F.lit(float(floor))})
 
     def search(routed: DataFrame) -> DataFrame:
@@ -110,9 +118,9 @@ def best_matches(probes: Probes, index: PostingBlocks, k: int, floor: float, wor
     return _ranked(seeds.union(search(asking.join(later, "probe_id"))), index, k)
 
 
-def _lane_count(probes: Probes, shards: int) -> int:
-    cores_per_shard = math.ceil(probes.entries.sparkSession.sparkContext.defaultParallelism / shards)
-    return max(probes.size // ENTRIES_PER_LANE + 1, min(probes.size // _LEAST_ENTRIES_PER_LANE, cores_per_shard))
+def _lane_count(entries: DataFrame, size: int, shards: int) -> int:
+    cores_per_shard = math.ceil(entries.sparkSession.sparkContext.defaultParallelism / shards)
+    return max(size // ENTRIES_PER_LANE + 1, min(size // _LEAST_ENTRIES_PER_LANE, cores_per_shard))
 
 
 def _match_schema(entries: DataFrame) -> StructType:
@@ -133,30 +141,47 @@ def _contenders(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _sweep(probes: Probes, index: PostingBlocks, k: int, floor: float, work: Work) -> DataFrame:
-    """Matches by ``number`` that include each probe's best ``k``. A block is shuffled once, an entry once per wave."""
+    """Matches by ``number`` that include each probe's best ``k``. A block takes part in one wave, an entry in all."""
     entries = probes.entries.drop("df", "rest", "rarer").withColumn("floor", F.lit(float(floor)))
-    wanted = lookup_table(entries.select("term").distinct())
-    blocks = index.blocks_for(wanted).select("term", "shard", "slots", "weights").join(wanted, "term", "left_semi")
+    wanted, schema = lookup_table(entries.select("term").distinct()), _match_schema(entries)
+    blocks = index.blocks_for(wanted).select("term", "shard", "slots", "term_counts", "weights")
+
+    def blocks_in(shards: range) -> DataFrame:
+        return blocks.where(F.col("shard").between(shards[0], shards[-1]))
 
     def search(shard: pa.Table, lane: pa.Table) -> pa.Table:
-        found = batch_search.BatchSearch(shard, lane, k, work).best()
+        found = batch_search.search_shard(shard, lane, k, work)
         long = lane.filter(pc.invert(lane["short"]))
         return pa.concat_tables([found, _Shard(shard, k, work).search(long)]) if len(long) else found
 
-    def wave(asking: DataFrame, start: int, stop: int) -> DataFrame:
-        shards = min(stop, index.shards) - start
-        lanes, place = _lane_count(probes, shards), F.col("shard") - start
+    def by_shard(asking: DataFrame, size: int, shards: range) -> DataFrame:
+        lanes = _lane_count(asking, size, len(shards))
+        held = blocks_in(shards).drop("term_counts").join(wanted, "term", "left_semi")
         sides = side_by_side(
             entries.sparkSession,
-            lambda: save_packs(blocks.where(F.col("shard").between(start, stop - 1)), place, shards),
+            lambda: save_packs(held, F.col("shard") - shards.start, len(shards)),
             lambda: save_packs(asking, hash_bucket("probe_id", lanes), lanes),
         )
-        return reduce_meetings(*sides, search, _match_schema(entries))
+        return reduce_meetings(*sides, search, schema)
+
+    ranges = None
+    if probes.short_size > _BREAK_EVEN_LANES * ENTRIES_PER_LANE and index.shards > _WAVE_GROWTH:
+        ranges = TermRanges.plan(probes.entries.where("short"), probes.count, index.documents)
+
+    def later_wave(asking: DataFrame, shards: range) -> DataFrame:
+        if ranges is None:
+            return by_shard(asking, probes.size, shards)
+        lanes, long_size = _lane_count(asking, probes.short_size, 1), probes.size - probes.short_size
+        found = ranges.search(
+            asking.where("short"), lanes, ENTRIES_PER_LANE, blocks_in(shards), shards, index.shards, k, work, schema
+        )
+        return found.union(by_shard(asking.where("NOT short"), long_size, shards)) if long_size else found
 
-    found, seen = wave(entries, 0, _WAVE_GROWTH), _WAVE_GROWTH
+    every, seen = range(index.shards), _WAVE_GROWTH
+    found = by_shard(entries, probes.size, every[:seen])
     while seen < index.shards:
         found = materialize(_contenders(found, k))
-        found = found.union(wave(_raise_floors(entries, found, k), seen, seen * _WAVE_GROWTH))
+        found = found.union(later_wave(_raise_floors(entries, found, k), every[seen : seen * _WAVE_GROWTH]))
         seen *= _WAVE_GROWTH
     return found
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from mirepoix.operators.skew import hash_bucket, lookup_table, spread
-from mirepoix.session import task_count
 from mirepoix.similarity.tfidf import IdfModel, vector_totals
 
 POSTINGS_PER_SHARD = 2_000_000
@@ -39,8 +38,8 @@ def _numbered(documents: DataFrame, totals: DataFrame, posting_count: int) -> Da
 
 
 def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Dealt out in turn: hashing would give some tasks several shards and others none."""
-    return rows.repartitionById(min(shards, task_count(rows.sparkSession, shards, 2)), "shard").groupBy("shard")
+    """A task each: hashing would give some tasks several shards and others none."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
 
 
 def _invert(rows: pa.Table) -> pa.Table:

@@ -6,13 +6,14 @@ and a sortable ``load_order``. Where an id repeats, the first record gives the h
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirepoix.functions.ingredients import KeyRule, ingredient_key
 from mirepoix.functions.text import document_text, first_given, or_empty, tokens
 from mirepoix.operators.ranking import number_rows, ordered_list, running_offset
-from mirepoix.scratch import materialize
+from mirepoix.operators.skew import lookup_table
+from mirepoix.scratch import materialize, materialize_measuring
 
 HEADER_FIELDS = ("title", "name", "description")
 RECIPE_COLUMNS = ("recipe_id", *HEADER_FIELDS, "copies", "line_count")
@@ -195,19 +196,38 @@ def comma_joined_lines(lines: DataFrame) -> DataFrame:
     """The lines as an older store read them back, for comparing results during a migration.
 
     That store joined a recipe's lines with commas, split them again and paired fragment ``slot`` with the key of the
-    same number, which loses text wherever a line holds a comma or has no key. Slots are counted here; no recipe is
-    joined into one string.
+    same number, which loses text wherever a line holds a comma or has no key. Lines are gathered here in sections of
+    bounded length. Only a recipe with several sections needs a join to pair its fragments with its keys.
     """
-    lines = materialize(lines)
-    section = F.shiftright("pos", _SECTION_BITS)
-    pieces = lines.select("recipe_id", "pos", F.split("raw_text", ",").alias("pieces"))
-    fragments = (
-        running_offset(pieces, "recipe_id", section, "pos", F.size("pieces"), "first_slot")
-        .select("recipe_id", "first_slot", F.posexplode("pieces").alias("index", "fragment"))
-        .where(F.col("fragment") != "")
-        .select("recipe_id", (F.col("first_slot") + F.col("index")).alias("slot"), "fragment")
-    )
-    keys = running_offset(keyed_only(lines).drop("raw_text"), "recipe_id", section, "pos", F.lit(1), "slot")
-    return fragments.join(keys, ["recipe_id", "slot"]).select(
-        "recipe_id", F.col("slot").cast("int"), "fragment", "normalized_key"
-    )
+    section = F.shiftright("pos", _SECTION_BITS).alias("section")
+    listed = ordered_list("pos", F.struct("raw_text", "normalized_key")).alias("listed")
+    gathered = lines.dropna(subset="recipe_id").groupBy("recipe_id", section).agg(listed)
+    texts, is_later = F.array_compact("listed.raw_text"), F.col("section") != 0
+    lists = {
+        "fragment": F.when(F.size(texts) > 0, F.split(F.concat_ws(",", "listed.raw_text"), ",")).otherwise(F.array()),
+        "normalized_key": F.array_compact("listed.normalized_key"),
+    }
+    sections, any_later = materialize_measuring(gathered.withColumns(lists).drop("listed"), F.count_if(is_later))
+    if any_later:
+        long = lookup_table(sections.where(is_later).select("recipe_id").distinct())
+        across = _pair_across_sections(sections.join(long, "recipe_id", "left_semi"))
+        paired = _pair_within_sections(sections.join(long, "recipe_id", "left_anti")).unionByName(across)
+    else:
+        paired = _pair_within_sections(sections)
+    return keyed_only(paired).where(F.col("fragment") != "")
+
+
+def _pair_within_sections(sections: DataFrame) -> DataFrame:
+    pairs = F.posexplode(F.arrays_zip("fragment", "normalized_key")).alias("slot", "pair")
+    return sections.select("recipe_id", pairs).select("recipe_id", "slot", "pair.*")
+
+
+def _pair_across_sections(sections: DataFrame) -> DataFrame:
+    def numbered(name: str) -> DataFrame:
+        earlier = Window.partitionBy("recipe_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sections.select("recipe_id", "section", F.sum(F.size(name)).over(earlier).alias("start"))
+        placed = sections.join(starts.fillna({"start": 0}), ["recipe_id", "section"])
+        items = placed.select("recipe_id", "start", F.posexplode(name).alias("index", name))
+        return items.select("recipe_id", (F.col("start") + F.col("index")).cast("int").alias("slot"), name)
+
+    return numbered("fragment").join(numbered("normalized_key"), ["recipe_id", "slot"])

@@ -10,6 +10,7 @@ from mirepoix.operators.recipes import comma_joined_lines, recipe_headers
 from mirepoix.plans import index_store, migrations
 from mirepoix.plans.recipe_store import LINES, PAIRS, write_recipe_tables
 from mirepoix.queries import inputs
+from mirepoix.scratch import materialize
 from mirepoix.similarity.duplicates import find_duplicates
 from mirepoix.similarity.index import SearchIndex
 from mirepoix.sources.files import exists
@@ -91,5 +92,6 @@ def split_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_duplicates_comma_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of each upload with the scores of the older store, which compared those cut lines."""
     fragments = split_zip_lines(spark, data_dir).withColumnRenamed("fragment", "raw_text")
-    index = SearchIndex.from_recipes(recipe_headers(inputs.records(spark, data_dir)), fragments)
+    headers = materialize(recipe_headers(inputs.records(spark, data_dir)).select("recipe_id", "title"))
+    index = SearchIndex.from_recipes(headers, fragments)
     return find_duplicates(inputs.uploads(spark, data_dir), index)

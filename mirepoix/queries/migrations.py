@@ -12,7 +12,7 @@ from mirepoix.plans.recipe_store import LINES, PAIRS, write_recipe_tables
 from mirepoix.queries import inputs
 from mirepoix.scratch import materialize
 from mirepoix.similarity.duplicates import find_duplicates
-from mirepoix.similarity.index import SearchIndex
+from mirepoix.similarity.index import InvertedIndex
 from mirepoix.sources.files import exists
 from mirepoix.sources.store import Store
 from mirepoix.sources.tables import load_table, table_path
@@ -93,5 +93,5 @@ def find_duplicates_comma_joined(spark: SparkSession, data_dir: str) -> DataFram
     """The five best matches of each upload with the scores of the older store, which compared those cut lines."""
     fragments = split_zip_lines(spark, data_dir).withColumnRenamed("fragment", "raw_text")
     headers = materialize(recipe_headers(inputs.records(spark, data_dir)).select("recipe_id", "title"))
-    index = SearchIndex.from_recipes(headers, fragments)
+    index = InvertedIndex.from_recipes(headers, fragments)
     return find_duplicates(inputs.uploads(spark, data_dir), index)

@@ -59,3 +59,13 @@ def test_a_stored_index_is_read_once_however_many_waves_search_it(spark, store,
     monkeypatch.setattr(index_store.StoredBlocks, "blocks_for", lambda *_: blocks.mapInArrow(counting, blocks.schema))
     assert_same_rows(search(index, uploads), brute_force(texts, uploads))
     assert read.value == blocks.count()
+
+
+def test_the_postings_of_a_few_recipes_are_counted_from_their_texts_alone(spark):
+    tables = tables_of(spark, catalogue(3_000) | ODD)
+    inverted, plain = (kind.from_recipes(*tables) for kind in (InvertedIndex, SearchIndex))
+    named = spark.createDataFrame([(name,) for name in ("r7", "r7", "bare", "orphan", *ODD)], "match_id string")
+    with measured(spark) as totals:
+        fetched = inverted.postings_of(named, "match_id")
+    assert_same_rows(fetched, plain.postings_of(named, "match_id").collect())
+    assert totals["shuffleWriteRecords"] < 100

stream_cooccurrence_counts: store what each batch adds

Symptom: stream_cooccurrence_counts wrote 720 MB and read 749 MB of shuffle for a 45 MB recipe table.
Evidence: each batch after the first was joined to the whole stored pair table to work out new totals; that stage read 135 MB in the second batch and 209 MB in the third.
Fix: a batch writes only the amounts it adds, and the store sums them in the merge it already does on reading and compaction; readers of such a store need this version too.
Effect: at 1 GB of input CPU 1674 -> 1174 s, shuffle 6.02 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 363 -> 235 MB; at 6 GB of input CPU 5855 -> 5108 s, shuffle 33.27 -> 22.68 GB, spill 0.00 -> 0.00 GB, read 9.87 -> 7.91 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1287 -> 1251 s, shuffle 6.02 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.26 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 363 -> 235 MB.

@@ -157,8 +157,10 @@ def insert_recipes(tables: Transaction, records: DataFrame, key_rule: KeyRule =
     tables.upsert(LINES, changed, ["recipe_id", "pos"] if stored_lines_moved else [])
 
 
-def add_to_pairs(tables: Transaction, earlier: Snapshot, added_lines: DataFrame) -> DataFrame:
-    """Raise the stored pair counts for lines added since ``earlier``. Returns the changed pairs with ``old_count``.
+def add_to_pairs(
+    tables: Transaction, earlier: Snapshot, added_lines: DataFrame, report: bool = True
+) -> DataFrame | None:
+    """Raise the stored pair counts for lines added since ``earlier``; ``report`` the changed pairs with ``old_count``.
 
     A key that is new to its recipe pairs with all the recipe's keys; pairs of two old keys are not made again.
     """
@@ -171,8 +173,8 @@ def add_to_pairs(tables: Transaction, earlier: Snapshot, added_lines: DataFrame)
         .groupBy("recipe_id", F.col("normalized_key").alias("ingredient"))
         .agg(F.bool_and("is_new").alias("is_new"))
     )
-    changed = tables.increment(PAIRS, count_pairs(keys, F.col("is_new")), PAIR_KEY, "pair_count")
-    return changed.select(*PAIR_KEY, "old_count", "pair_count")
+    changed = tables.increment(PAIRS, count_pairs(keys, F.col("is_new")), PAIR_KEY, "pair_count", report)
+    return changed.select(*PAIR_KEY, "old_count", "pair_count") if report else None
 
 
 def append_files(store: Store, files: DataFrame, strict: bool = False, key_rule: KeyRule = ingredient_key) -> DataFrame:

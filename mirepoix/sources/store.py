@@ -3,6 +3,9 @@
 Every write goes to a new folder. A numbered manifest, published last, lists the folders that make up each table.
 Readers therefore see all of a change or none of it, and a job that fails or is stopped leaves the earlier tables
 readable. Nothing is overwritten or deleted. A store has one writer at a time.
+
+The parts of a table with keys are merged when it is read. A later row replaces an earlier one, unless its part ``adds``
+to a column. Such parts always come last: they are turned into totals before any other kind follows them.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from mirepoix.operators.skew import broadcast_if_small
-from mirepoix.scratch import materialize, scratch_path
+from mirepoix.operators.skew import broadcast_if_small, lookup_table
+from mirepoix.scratch import materialize_measuring, scratch_path
 from mirepoix.sources import files
 
 # This many parts of one tier are rewritten as one part of the next, so a stream leaves few parts behind.
@@ -62,11 +66,23 @@ class Snapshot:
         if matching is not None:
             rows = rows.where(_may_match(matching)).join(matching, matching.columns, "left_semi")
         if keys and len(parts) > 1:
-            newest = [F.max_by(name, "_part").alias(name) for name in rows.columns if name not in keys]
-            rows = rows.groupBy(*keys).agg(*newest)
+            current = [_current(field, parts).alias(field.name) for field in rows.schema if field.name not in keys]
+            rows = rows.groupBy(*keys).agg(*current)
         return rows.select(*schema.names)
 
 
+def _current(field: StructField, parts: list[dict]) -> Column:
+    """An aggregate over the rows of one key: the newest value of a column, plus all that was added to it since."""
+    adding = [number for number, part in enumerate(parts) if part.get("adds") == field.name]
+    if not adding:
+        return F.max_by(field.name, "_part")
+    if len(adding) == len(parts):
+        return F.sum(field.name).cast(field.dataType)
+    is_added = F.col("_part") >= adding[0]
+    newest, added = F.max_by(field.name, F.when(~is_added, F.col("_part"))), F.sum(F.when(is_added, F.col(field.name)))
+    return F.coalesce(newest + added, newest, added).cast(field.dataType)
+
+
 def _may_match(matching: DataFrame) -> Column:
     """A filter that a scan can apply and every match passes: the values of the first column, if they are few."""
     key = matching.schema[0]
@@ -98,26 +114,24 @@ class Transaction(Snapshot):
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same ``keys``. Only the given rows are written."""
-        table = self.tables.setdefault(name, _new_table(rows))
-        table["keys"] = list(keys) or table["keys"]
-        part = self._write_part(name, rows.to(StructType.fromJson(table["schema"])), tier=0)
-        written = self._read_parts(table, [part])
-        if not table["parts"] or not written.isEmpty():
-            table["parts"].append(part)
-            self._compact(name)
-        return written
+        return self._add_part(name, rows, keys)
+
+    def increment(
+        self, name: str, rows: DataFrame, keys: Sequence[str], count: str, report: bool = True
+    ) -> DataFrame | None:
+        """Add the ``count`` of ``rows``, one per key, to the stored one. Only the amounts to add are written.
 
-    def increment(self, name: str, rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-        """Upsert ``rows`` with the stored ``count`` of their key added. Returns them with that ``old_count``."""
-        rows = materialize(rows)
-        if name in self:
-            stored = self.read(name, matching=broadcast_if_small(rows.select(*keys)))
-            rows = rows.join(stored.select(*keys, F.col(count).alias("old_count")), list(keys), "left")
-            rows = materialize(rows.fillna({"old_count": 0}).withColumn(count, F.col(count) + F.col("old_count")))
+        The ``report`` has the rows with their new ``count`` and their ``old_count``, for which it reads the table.
+        A null matches no key and adds up to null, so a batch that holds one is upserted with its totals instead.
+        """
+        has_null = reduce(or_, map(F.isnull, [*keys, count]))
+        rows, any_null = materialize_measuring(rows, F.count_if(has_null))
+        totals = self._with_stored_counts(name, rows, keys, count) if report or any_null else None
+        if any_null:
+            self.upsert(name, totals.drop("old_count"), keys)
         else:
-            rows = rows.withColumn("old_count", F.lit(0).cast("bigint"))
-        self.upsert(name, rows.drop("old_count"), keys)
-        return rows
+            self._add_part(name, rows, keys, adds=count)
+        return totals if report else None
 
     def adopt(self, name: str, path: str) -> None:
         """Make an existing Parquet table, which is neither copied nor ever changed, the table ``name``."""
@@ -130,18 +144,49 @@ class Transaction(Snapshot):
         self.tables.clear()
         self.properties.clear()
 
-    def _write_part(self, name: str, rows: DataFrame, tier: int) -> dict:
+    def _with_stored_counts(self, name: str, rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+        if name not in self:
+            return rows.withColumn("old_count", F.lit(0).cast("bigint"))
+        stored = self.read(name, matching=broadcast_if_small(rows.select(*keys)))
+        rows = rows.join(stored.select(*keys, F.col(count).alias("old_count")), list(keys), "left")
+        return rows.fillna({"old_count": 0}).withColumn(count, F.col(count) + F.col("old_count"))
+
+    def _add_part(self, name: str, rows: DataFrame, keys: Sequence[str], adds: str | None = None) -> DataFrame:
+        table = self.tables.setdefault(name, _new_table(rows))
+        table["keys"] = list(keys) or table["keys"]
+        part = self._write_part(name, rows.to(StructType.fromJson(table["schema"])), tier=0, adds=adds)
+        written = self._read_parts(table, [part])
+        if not table["parts"] or not written.isEmpty():
+            if table["parts"] and table["parts"][-1].get("adds") != adds:
+                self._settle(name)
+            table["parts"].append(part)
+            self._compact(name)
+        return written
+
+    def _settle(self, name: str) -> None:
+        """Replace the parts that add to a column, if there are any, by one that holds the totals of their keys."""
+        table = self.tables[name]
+        if adding := [part for part in table["parts"] if "adds" in part]:
+            raised = lookup_table(self._read_parts(table, adding).select(*table["keys"]))
+            table["parts"][-len(adding) :] = [self._write_part(name, self.read(name, raised), adding[0]["tier"])]
+
+    def _write_part(self, name: str, rows: DataFrame, tier: int, adds: str | None = None) -> dict:
         path = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         writer = rows.write.options(**self.tables[name].get("options", {}))
         writer.parquet(f"{self.root}/{path}", partitionBy=self.tables[name].get("partition_by"))
-        return {"path": path, "tier": tier}
+        return {"path": path, "tier": tier} | ({"adds": adds} if adds else {})
 
     def _compact(self, name: str) -> None:
         table = self.tables[name]
         parts = table["parts"]
         while len(parts) >= PARTS_PER_TIER and parts[-PARTS_PER_TIER]["tier"] == parts[-1]["tier"]:
-            merged = self._read_parts(table, parts[-PARTS_PER_TIER:])
-            parts[-PARTS_PER_TIER:] = [self._write_part(name, merged, parts[-1]["tier"] + 1)]
+            first = len(parts) - PARTS_PER_TIER
+            adds = parts[first].get("adds")
+            # Amounts that are merged into totals must take in what the earlier parts hold for their keys.
+            if first and not adds:
+                self._settle(name)
+            merged = self._read_parts(table, parts[first:])
+            parts[first:] = [self._write_part(name, merged, parts[first]["tier"] + 1, adds)]
 
 
 class Store:

@@ -37,7 +37,7 @@ def maintain_pair_counts(
 
     def apply_batch(tables: Transaction, batch: DataFrame) -> None:
         lines = with_keys(unordered_lines(batch), key_rule).drop("raw_text")
-        add_to_pairs(tables, store.snapshot(tables.version), tables.append(LINES, lines))
+        add_to_pairs(tables, store.snapshot(tables.version), tables.append(LINES, lines), report=False)
 
     records = scraped_records(scraped).select("recipe_id", "ingredients")
     return commit_batches(records, store, "maintain_pair_counts", apply_batch, trigger)
